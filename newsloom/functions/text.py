@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole run of ASCII word characters that has two or more characters and no digit.
-WORD_PATTERN = r"(?<!\w)[A-Za-z_]{2,}+(?!\d)"
+WORD_PATTERN = r"(?<!\w)[A-Za-z_]{2,}(?!\w)"
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
 

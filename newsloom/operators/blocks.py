@@ -32,38 +32,51 @@ def first_best(scores: np.ndarray, tolerance: float | np.ndarray) -> tuple[np.nd
     return best, scores[np.arange(len(scores)), best]
 
 
-class SparseBlock:
-    """A batch of sparse vectors, as a matrix over the distinct ``features`` that occur in it."""
+class SparseRows:
+    """A batch of sparse vectors as flat arrays: entry ``i`` has ``indices[i]`` and belongs to row ``owners[i]``."""
 
     def __init__(self, batch: pa.RecordBatch):
         self.batch = batch
         self.n_rows = batch.num_rows
-        self.features, self._columns = np.unique(np.asarray(batch[INDICES].flatten()), return_inverse=True)
-        self._values = np.asarray(batch[VALUES].flatten())
-        self._rows = np.repeat(np.arange(self.n_rows), np.asarray(batch[INDICES].value_lengths()))
+        self.indices = np.asarray(batch[INDICES].flatten())
+        self.values = np.asarray(batch[VALUES].flatten())
+        self.owners = np.repeat(np.arange(self.n_rows), np.asarray(batch[INDICES].value_lengths()))
 
     def __getitem__(self, name: str) -> np.ndarray:
         return np.asarray(self.batch[name])
 
     def row_sums(self, power: int = 1) -> np.ndarray:
         """Each vector's sum of values raised to ``power``."""
-        return np.bincount(self._rows, self._values**power, self.n_rows)
+        return np.bincount(self.owners, self.values**power, self.n_rows)
+
+    def values_at(self, features: np.ndarray) -> np.ndarray:
+        """Each vector's value at its own one of ``features``."""
+        hits = self.indices == features[self.owners]
+        return np.bincount(self.owners[hits], self.values[hits], self.n_rows)
 
     def dense(self, width: int) -> np.ndarray:
         """The vectors with their zeros written out."""
         matrix = np.zeros((self.n_rows, width))
-        matrix[self._rows, self.features[self._columns]] = self._values
+        matrix[self.owners, self.indices] = self.values
         return matrix
 
+
+class SparseBlock(SparseRows):
+    """The same as a matrix over the distinct ``features`` that occur in the batch."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        super().__init__(batch)
+        self.features, self._columns = np.unique(self.indices, return_inverse=True)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The block times a features-by-columns matrix."""
-        return self._multiply(weights, self._columns, self._rows, self.n_rows)
+        return self._multiply(weights, self._columns, self.owners, self.n_rows)
 
     def transposed_times(self, coefficients: np.ndarray) -> np.ndarray:
         """The transposed block times a rows-by-columns matrix."""
-        return self._multiply(coefficients, self._rows, self._columns, len(self.features))
+        return self._multiply(coefficients, self.owners, self._columns, len(self.features))
 
     def _multiply(self, dense: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
         columns = np.ascontiguousarray(dense.T)
-        sums = [np.bincount(targets, column[sources] * self._values, size) for column in columns]
+        sums = [np.bincount(targets, column[sources] * self.values, size) for column in columns]
         return np.array(sums, dtype=np.float64).T

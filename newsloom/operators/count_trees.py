@@ -1,118 +1,172 @@
 """Gini classification trees over wide, sparse count vectors.
 
 Spark's own tree learner expands every row to one value per feature, which at 100,000 hash buckets is a
-thousand times the size of a news article. Here each level is one aggregation of the non-zero counts alone;
-what lies at zero follows by subtraction. Any number of trees grow together, told apart by ``tree_no``.
+thousand times the size of a news article. Here a level is one pass over the non-zero counts alone, and what
+lies at zero follows by subtraction. Tasks count their rows into histogram cells, the cells are shuffled by
+feature, and each share of the features proposes its best splits. Any number of trees grow in the same
+passes, told apart by ``tree_no``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType
 
-from newsloom.operators.vectors import INDICES, VALUES
+from newsloom.operators.blocks import SparseRows
+from newsloom.operators.vectors import INDICES, VALUES, Vectors
+from newsloom.session import shuffle_partitions
 
-# A count falls in one of 32 bins, named by their lower edges: 0 to 16, then the powers of two up to 2^19.
-_EXACT_COUNTS = 16
-_LARGEST_EXPONENT = 19
+# The lower edges of the 32 bins that counts fall in: every count up to 16, then powers of two.
+BIN_EDGES = np.array([*range(17), *(2**exponent for exponent in range(5, 20))])
 _MIN_GAIN = 1e-12
-_NODE = ["tree_no", "node"]
+_CELLS_PER_SHARE = 2**23
+_PROPOSAL_SCHEMA = "place long, gain double, feature long, threshold long, own long, left long, right long"
 
 
 @dataclass(frozen=True)
-class CountTree:
-    """Node 1 is the root. ``splits[n] = (feature, count)`` sends a row to node ``2n + 1`` if it has at least
-    that count of the feature, else to ``2n``. ``leaves[n]`` is the class that node ``n`` predicts.
-    """
-
-    splits: dict[int, tuple[int, int]] = field(default_factory=dict)
-    leaves: dict[int, int] = field(default_factory=dict)
-
-    def prediction(self) -> Column:
-        """The class of a row's vector; null if the tree had no training rows."""
-        return self._descend(lambda node: self.leaves.get(node, "null")).cast("long")
-
-    def node(self) -> Column:
-        """The deepest node that a row's vector reaches."""
-        return self._descend(lambda node: node)
-
-    def _descend(self, outcome: Callable[[int], object]) -> Column:
-        def below(node: int) -> str:
-            if node not in self.splits:
-                return str(outcome(node))
-            feature, count = self.splits[node]
-            value = f"get({VALUES}, int(array_position({INDICES}, {feature})) - 1)"
-            return f"if({value} >= {count}, {below(2 * node + 1)}, {below(2 * node)})"
-
-        return F.expr(below(1))
-
-
-def by_tree(values: Sequence[Column]) -> Column:
-    """The one of ``values`` that a row's ``tree_no`` selects."""
-    return F.coalesce(*(F.when(F.col("tree_no") == i, value) for i, value in enumerate(values)))
-
-
-def grow_trees(rows: DataFrame, features: DataFrame, n_trees: int, depth: int = 5) -> list[CountTree]:
-    """Grow trees from checkpointed vectors with ``tree_no`` and ``label``, one pass per level.
+class CountTrees:
+    """Arrays by tree and node. Node 1 is the root, and a node whose feature is -1 is a leaf.
 
-    ``features`` lists each ``tree_no`` and ``feature_id`` that may be split on.
+    Node ``n`` sends a row on to ``2n + 1`` if its count of the feature reaches the threshold, else to ``2n``.
     """
-    trees = [CountTree() for _ in range(n_trees)]
 
-    def located() -> DataFrame:
-        return rows.withColumn("node", by_tree([tree.node() for tree in trees]))
-
-    for level in range(depth):
-        splits = _best_splits(located().where(F.col("node") >= 2**level), features).collect()
-        for tree_no, node, (feature, count) in splits:
-            trees[tree_no].splits[node] = feature, count
-        if not splits:
-            break
-    commonest = F.max_by("label", F.struct("count", -F.col("label")))
-    for tree_no, node, label in located().groupBy(*_NODE, "label").count().groupBy(*_NODE).agg(commonest).collect():
-        trees[tree_no].leaves[node] = label
-    return trees
-
-
-def _best_splits(rows: DataFrame, features: DataFrame) -> DataFrame:
-    """Per node, the (feature, count) that lowers Gini impurity most, if any does.
-
-    With T rows of a class in the node and R of them sent right, a split is judged by the sums over classes
-    of R, R*R and T*R. Each bin adds its part to these, so a running sum down the bins gives every split.
+    features: np.ndarray
+    thresholds: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def grow(cls, vectors: Vectors, allowed: np.ndarray, n_classes: int, n_entries: int, depth: int) -> CountTrees:
+        """Learn the ``label`` of checkpointed vectors that hold ``n_entries`` counts in all.
+
+        ``allowed[tree_no, feature]`` says which features each tree may split on.
+        """
+        trees = cls(*np.full((3, len(allowed), 2 ** (depth + 1)), -1))
+        shape = trees.features.size, vectors.width + 1, max(n_classes, 1), len(BIN_EDGES)
+        most_cells = min(math.prod(shape), n_entries)
+        n_shares = max(shuffle_partitions(vectors.rows.sparkSession), math.ceil(most_cells / _CELLS_PER_SHARE))
+        for level in range(depth):
+            proposals = _proposals(vectors, trees, allowed, level, shape, n_shares).collect()
+            best = {row.place: row for row in sorted(proposals, key=lambda row: (row.gain, -row.feature))}
+            for row in best.values():
+                tree, node = divmod(row.place, trees.features.shape[1])
+                trees.classes[tree, node] = row.own
+                if row.gain > _MIN_GAIN:
+                    trees.features[tree, node], trees.thresholds[tree, node] = row.feature, row.threshold
+                    trees.classes[tree, 2 * node : 2 * node + 2] = row.left, row.right
+        return trees
+
+    def predict(self, vectors: Vectors) -> DataFrame:
+        """The carried columns and the ``prediction`` of each row's tree; null if that had no training rows."""
+        carried = vectors.carried
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = SparseRows(batch)
+                classes = self.classes[rows["tree_no"], self.nodes(rows)]
+                yield batch.select(carried).append_column("prediction", pa.array(classes, mask=classes < 0))
+
+        return vectors.rows.mapInArrow(task, vectors.carried_schema.add("prediction", LongType()))
+
+    def nodes(self, rows: SparseRows) -> np.ndarray:
+        """The leaf that each row reaches."""
+        trees, nodes = rows["tree_no"], np.ones(rows.n_rows, dtype=np.int64)
+        while ((features := self.features[trees, nodes]) >= 0).any():
+            goes_right = rows.values_at(features) >= self.thresholds[trees, nodes]
+            nodes = np.where(features >= 0, 2 * nodes + goes_right, nodes)
+        return nodes
+
+
+def _proposals(
+    vectors: Vectors, trees: CountTrees, allowed: np.ndarray, level: int, shape: tuple[int, ...], n_shares: int
+) -> DataFrame:
+    """The best split of each node of a level, within each share of the features.
+
+    A cell is a position in ``shape``: place (tree and node), feature, class and bin. Every row also counts in
+    one extra feature, which gives the class totals of its node and goes to all shares.
     """
-    value = F.col(VALUES)
-    exponent = F.least(F.floor(F.log2(value + 0.5)), F.lit(_LARGEST_EXPONENT))
-    bin_edge = F.when(value <= _EXACT_COUNTS, value).otherwise(F.pow(2, exponent)).cast("int")
-    histogram = (
-        rows.select(*_NODE, "label", F.inline(F.arrays_zip(INDICES, VALUES)))
-        .groupBy(*_NODE, F.col(INDICES).alias("feature_id"), bin_edge.alias("bin"), "label")
-        .agg(F.count("*").cast("double").alias("n"))
-    )
-
-    in_class, node = F.count("*").cast("double"), Window.partitionBy(*_NODE)
-    totals = rows.groupBy(*_NODE, "label").agg(
-        in_class.alias("t"), F.sum(in_class).over(node).alias("size"), F.sum(in_class**2).over(node).alias("tt")
-    )
-
-    feature = [*_NODE, "feature_id"]
-    n, so_far = F.col("n"), F.col("so_far")
-    from_top = Window.partitionBy(*feature).orderBy(F.desc("bin"))
-    sums = (
-        histogram.join(totals, [*_NODE, "label"])
-        .join(features, ["tree_no", "feature_id"], "left_semi")
-        .repartition(*feature)
-        .withColumn("so_far", F.sum(n).over(Window.partitionBy(*feature, "label").orderBy(F.desc("bin"))))
-        .withColumns(
-            {
-                "r": F.sum(n).over(from_top),
-                "rr": F.sum(n * (2 * so_far - n)).over(from_top),
-                "tr": F.sum(n * F.col("t")).over(from_top),
-            }
-        )
+    totals_feature = vectors.width
+
+    def cells_of(rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        tree_nos, labels, nodes = rows["tree_no"], rows["label"], trees.nodes(rows)
+        places, is_open = tree_nos * trees.features.shape[1] + nodes, nodes >= 2**level
+        used = is_open[rows.owners] & allowed[tree_nos[rows.owners], rows.indices]
+        owners, bins = rows.owners[used], BIN_EDGES.searchsorted(rows.values[used], "right") - 1
+        entries = np.ravel_multi_index((places[owners], rows.indices[used], labels[owners], bins), shape)
+        totals = np.ravel_multi_index((places[is_open], totals_feature, labels[is_open], 0), shape)
+        return np.unique(np.concatenate([entries, totals]), return_counts=True)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, counts = _add_up(cells_of(SparseRows(batch)) for batch in batches)
+        features = np.unravel_index(cells, shape)[1]
+        shares = np.where(features == totals_feature, n_shares, features % n_shares)
+        order = np.argsort(shares)
+        *members, totals = np.split(order, shares[order].searchsorted(np.arange(n_shares), "right"))
+        picks = [np.concatenate([member, totals]) for member in members]
+        if len(cells):
+            columns = {"cells": [cells[pick] for pick in picks], "counts": [counts[pick] for pick in picks]}
+            yield pa.record_batch({"share": np.arange(n_shares), **columns})
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ((batch["cells"].flatten(), batch["counts"].flatten()) for batch in batches)
+        yield _best_splits(*_add_up(parts), shape)
+
+    rows = vectors.rows.select("tree_no", "label", INDICES, VALUES)
+    histograms = rows.mapInArrow(count, "share long, cells array<long>, counts array<double>")
+    return histograms.repartition(n_shares, "share").groupBy("share").applyInArrow(propose, _PROPOSAL_SCHEMA)
+
+
+def _add_up(histograms: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge pairs of cells and counts into one pair, with rising cells."""
+    cells, counts = np.empty(0, dtype=np.int64), np.empty(0)
+    for more_cells, more_counts in histograms:
+        cells, positions = np.unique(np.concatenate([cells, more_cells]), return_inverse=True)
+        counts = np.bincount(positions, np.concatenate([counts, more_counts]))
+    return cells, counts
+
+
+def _best_splits(cells: np.ndarray, counts: np.ndarray, shape: tuple[int, ...]) -> pa.RecordBatch:
+    """Per place, the split that lowers Gini impurity most, and the commonest class there and on each side.
+
+    With T rows of a class in the node and R of them sent right, a split is judged by the sums over classes of
+    R, R*R and T*R. Each cell adds its part to these, so summing down from the top bin gives every split.
+    """
+    place, feature, label, bin_no = np.unravel_index(cells, shape)
+    totals = _by_place_and_class(place, label, counts * (feature == shape[1] - 1), shape)
+    above = _sums_from_top(cells // len(BIN_EDGES), counts)
+    split_shape = shape[0], shape[1], len(BIN_EDGES)
+    splits, split_no = np.unique(np.ravel_multi_index((place, feature, bin_no), split_shape), return_inverse=True)
+    r, rr, tr = (
+        _sums_from_top(splits // len(BIN_EDGES), np.bincount(split_no, counts * factor))
+        for factor in (1.0, 2 * above - counts, totals[place, label])
     )
-    gain = F.expr("(rr / r + try_divide(tt - 2 * tr + rr, size - r) - tt / size) / size")
-    best = F.max_by(F.struct("feature_id", "bin"), F.struct("gain", -F.col("feature_id"), -F.col("bin")))
-    return sums.withColumn("gain", gain).where(F.col("gain") > _MIN_GAIN).groupBy(*_NODE).agg(best)
+    at, on_feature, from_bin = np.unravel_index(splits, split_shape)
+    n, tt = totals.sum(axis=1)[at], (totals**2).sum(axis=1)[at]
+    gains = np.where(r < n, (rr / r + (tt - 2 * tr + rr) / np.maximum(n - r, 1) - tt / n) / n, 0.0)
+
+    places, firsts = np.unique(at, return_index=True)
+    best = firsts + [of_place.argmax() for of_place in np.split(gains, firsts[1:])]
+    chosen = best[places.searchsorted(place)]
+    goes_right = (feature == on_feature[chosen]) & (bin_no >= from_bin[chosen])
+    right = _by_place_and_class(place, label, counts * goes_right, shape)
+    sides = {"own": totals, "left": totals - right, "right": right}
+    split = {"gain": gains[best], "feature": on_feature[best], "threshold": BIN_EDGES[from_bin[best]]}
+    return pa.record_batch({"place": places, **split, **{name: side[places].argmax(axis=1) for name, side in sides.items()}})
+
+
+def _by_place_and_class(place: np.ndarray, label: np.ndarray, counts: np.ndarray, shape: tuple) -> np.ndarray:
+    n_places, _, n_classes, _ = shape
+    return np.bincount(place * n_classes + label, counts, n_places * n_classes).reshape(n_places, n_classes)
+
+
+def _sums_from_top(segments: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each value plus the later ones of its segment, which has one value per bin at most."""
+    sums = values.copy()
+    for shift in (1, 2, 4, 8, 16):
+        sums[:-shift] += np.where(segments[:-shift] == segments[shift:], sums[shift:], 0.0)
+    return sums

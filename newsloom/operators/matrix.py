@@ -136,7 +136,7 @@ def score(
     ``conclude`` gets a block of vectors and its product with the matrix, and returns one array per column.
     """
     carried, head_start = vectors.carried, matrix.head_start
-    output = StructType([*(vectors.rows.schema[name] for name in carried), *StructType.fromDDL(schema)])
+    output = StructType([*vectors.carried_schema, *StructType.fromDDL(schema)])
     if matrix.n_columns == 0:
         return small_table(matrix.spark, [], output)
     head, names = matrix.spark.sparkContext.broadcast(matrix.head), output.names

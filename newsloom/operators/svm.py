@@ -14,6 +14,7 @@ from newsloom.functions.draws import uniform_draw
 from newsloom.operators.blocks import SparseBlock, first_best, to_lists
 from newsloom.operators.matrix import Matrix, accumulate, score
 from newsloom.operators.vectors import Vectors
+from newsloom.session import shuffle_partitions
 
 # Margins this close count as equal, so that the order of summation decides nothing.
 MARGIN_TOLERANCE = 1e-9
@@ -43,6 +44,8 @@ class SvmModel:
 
     def feature_weights(self, features: DataFrame, feature: str) -> DataFrame:
         """One row per row of ``features`` and ``class_no``, with the ``weight`` of its ``feature`` id."""
+        # A fixed partition count, because adaptive execution cannot foresee the growth by the class count.
+        features = features.repartition(shuffle_partitions(features.sparkSession), feature)
         weights = features.join(self.weights.rows().toDF(feature, "weight"), feature, "left")
         zeros = F.array_repeat(F.lit(0.0), len(self.classes))
         return self._per_class(weights.withColumn("weight", F.coalesce("weight", zeros)), "weight")

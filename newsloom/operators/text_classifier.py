@@ -11,17 +11,19 @@ from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import inverse_document_frequency
 from newsloom.functions.text import whitespace_tokens
-from newsloom.operators.count_trees import CountTree, by_tree, grow_trees
+from newsloom.operators.count_trees import CountTrees
 from newsloom.operators.features import MIN_DF, hashed_vectors
+from newsloom.operators.labels import check_class_count
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.metrics import class_counts, model_measures
 from newsloom.operators.stopwords import listed_stop_terms, remove_terms
-from newsloom.operators.vectors import Vectors
+from newsloom.operators.vectors import INDICES, Vectors
 from newsloom.session import checkpoint, checkpoint_measured
 
 CANDIDATE_WIDTHS = (100, 1_000, 100_000)
@@ -42,18 +44,18 @@ class TextClassifier:
     """A tree over ``width`` buckets. ``idf`` lists each ``feature_id`` whose ``idf`` is not 0."""
 
     width: int
-    tree: CountTree
+    tree: CountTrees
     idf: DataFrame
 
     @classmethod
     def fit(cls, corpus: DataFrame, key: str, width: int = 1_000, depth: int = 5) -> TextClassifier:
         """Learn the ``label`` of a corpus of ``words``."""
-        return _fit_together(_vectors_per_tree(corpus, key, [(width, F.lit(True))]), [width], depth)[0]
+        return cls(width, *_grow(_vectors_per_tree(corpus, key, [(width, F.lit(True))]), 1, depth))
 
     def predict(self, corpus: DataFrame, key: str) -> DataFrame:
         """The corpus's carried columns and the class number ``prediction``."""
-        vectors = hashed_vectors(corpus, key, self.width, _bucket)
-        return vectors.rows.select(*vectors.carried, self.tree.prediction().alias("prediction"))
+        vectors = hashed_vectors(corpus, key, self.width, _bucket).with_column("tree_no", F.lit(0))
+        return self.tree.predict(vectors).drop("tree_no")
 
     def preview(self, corpus: DataFrame, key: str, n_rows: int = 1) -> DataFrame:
         """The predictions for the ``n_rows`` lowest keys, each with its non-zero TF-IDF ``features``."""
@@ -84,11 +86,9 @@ def cross_validate(
     corpus, fold = checkpoint(corpus), F.col("fold")
     trials = list(product(widths, range(n_folds)))
     training = _vectors_per_tree(corpus, key, [(width, fold != held) for width, held in trials])
-    models = _fit_together(training, [width for width, _ in trials], depth)
-
+    trees, _ = _grow(training, len(trials), depth)
     held_out = _vectors_per_tree(corpus, key, [(width, fold == held) for width, held in trials])
-    prediction = by_tree([model.tree.prediction() for model in models]).alias("prediction")
-    predictions = checkpoint(held_out.rows.select(*held_out.carried, prediction).drop("tree_no"))
+    predictions = checkpoint(trees.predict(held_out).drop("tree_no"))
     per_fold = model_measures(class_counts(predictions, ["width", "fold"]), ["width", "fold"])
     scores = dict(per_fold.groupBy("width").agg(F.avg("weighted_f1")).collect())
     return CrossValidation(predictions, {width: scores.get(width) for width in widths})
@@ -105,14 +105,19 @@ def _vectors_per_tree(corpus: DataFrame, key: str, trees: Sequence[tuple[int, Co
     return hashed_vectors(copies, key, widest, lambda word, _: _bucket(word, F.col("width")))
 
 
-def _fit_together(vectors: Vectors, widths: Sequence[int], depth: int) -> list[TextClassifier]:
-    sizes = {str(i): F.count(F.when(F.col("tree_no") == i, 1)) for i in range(len(widths))}
-    rows, n_docs = checkpoint_measured(vectors.rows, **sizes)
-    idf = inverse_document_frequency(F.count("*"), by_tree([F.lit(n) for n in n_docs.values()]), MIN_DF)
-    entries = Vectors(rows, vectors.key, vectors.width).entries()
-    weights = checkpoint(entries.groupBy("tree_no", "feature_id").agg(idf.alias("idf")).where("idf > 0"))
-    trees = grow_trees(rows, weights, len(widths), depth)
-    return [
-        TextClassifier(width, tree, weights.where(F.col("tree_no") == tree_no).drop("tree_no"))
-        for tree_no, (width, tree) in enumerate(zip(widths, trees))
-    ]
+def _grow(vectors: Vectors, n_trees: int, depth: int) -> tuple[CountTrees, DataFrame]:
+    """The trees of ``_vectors_per_tree``, and each tree's non-zero ``idf`` per ``feature_id``."""
+    n_docs = F.array(*(F.count(F.when(F.col("tree_no") == tree_no, 1)) for tree_no in range(n_trees)))
+    rows, measured = checkpoint_measured(
+        vectors.rows, n_docs=n_docs, n_classes=F.max("label") + 1, n_entries=F.sum(F.size(INDICES))
+    )
+    vectors = Vectors(rows, vectors.key, vectors.width)
+    idf = inverse_document_frequency(F.count("*"), F.lit(measured["n_docs"])[F.col("tree_no")], MIN_DF)
+    weights = vectors.entries().groupBy("tree_no", "feature_id").agg(idf.alias("idf")).where("idf > 0")
+
+    # There is one row per tree and hash bucket at most, however large the corpus.
+    weighted = weights.toArrow()
+    allowed = np.zeros((n_trees, vectors.width), dtype=bool)
+    allowed[weighted["tree_no"].to_numpy(), weighted["feature_id"].to_numpy()] = True
+    n_classes = check_class_count(measured["n_classes"])
+    return CountTrees.grow(vectors, allowed, n_classes, measured["n_entries"], depth), weights

@@ -11,7 +11,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from newsloom.session import checkpoint
 
@@ -43,6 +43,11 @@ class Vectors:
         """The names of all columns but the vector's own."""
         return [name for name in self.rows.columns if name not in (INDICES, VALUES)]
 
+    @property
+    def carried_schema(self) -> StructType:
+        """A new schema of the carried columns, to which a kernel's own columns can be added."""
+        return StructType([self.rows.schema[name] for name in self.carried])
+
     def where(self, condition: Column | str) -> Vectors:
         """The rows that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
@@ -88,5 +93,5 @@ class Vectors:
                 features = pa.StructArray.from_arrays(parts, type=layout)
                 yield batch.select(carried).append_column("features", features)
 
-        features = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
-        return self.rows.mapInArrow(wrap, StructType([*(self.rows.schema[name] for name in carried), features]))
+        schema = self.carried_schema.add("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": width}})
+        return self.rows.mapInArrow(wrap, schema)

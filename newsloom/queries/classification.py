@@ -41,7 +41,7 @@ FEED_PREDICTIONS = f"""{_TERM_SVM}, {sql.FEED},
 
 def svm_binary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a two-class SVM for 100 steps on the sparse text file, and score its points."""
-    points, rejected = parse_points(spread(read_table(spark, data_dir, "point_lines")), labels=(0.0, 1.0))
+    points, rejected = parse_points(spread(read_table(spark, data_dir, "point_lines"), "line_id"), labels=(0.0, 1.0))
     inputs.output_store(spark, output, "svm_binary").save("rejected", rejected)
     vectors = point_vectors(points.withColumn("label", F.col("label").cast("long")))
     if vectors.width > _MAX_RAW_WIDTH:

@@ -108,7 +108,7 @@ FROM step{t} now JOIN step{t - 1} earlier USING (doc) HAVING count(*) > 0"""
 def kmeans_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the complete, labelled document embeddings by five k-means steps from their labels."""
     is_complete = (F.size("embedding") == inputs.EMBEDDING_WIDTH) & F.forall("embedding", lambda x: is_finite(x))
-    rows = spread(read_table(spark, data_dir, "embeddings")).where(F.col("label").isNotNull() & is_complete)
+    rows = spread(read_table(spark, data_dir, "embeddings"), "vec_id").where(F.col("label").isNotNull() & is_complete)
     vectors = Vectors.from_dense(rows, "vec_id", "embedding", inputs.EMBEDDING_WIDTH)
     return kmeans.run(vectors, steps=5).select("vec_id", "label", "cluster", "sq_distance")
 

@@ -19,7 +19,7 @@ EMBEDDING_WIDTH = 64
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive, ready for work on its texts."""
-    return spread(read_table(spark, data_dir, "articles"))
+    return spread(read_table(spark, data_dir, "articles"), "article_id")
 
 
 def archive_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def archive_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the delivered article files, ready for work on their texts."""
-    return spread(read_table(spark, data_dir, "article_lines"))
+    return spread(read_table(spark, data_dir, "article_lines"), "line_id")
 
 
 def delivered_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +49,13 @@ def keyed_incoming_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_points(spark: SparkSession, data_dir: str) -> Vectors:
     """The count vectors that have a label."""
-    points = spread(read_table(spark, data_dir, "labelled_points"))
+    points = spread(read_table(spark, data_dir, "labelled_points"), "point_id")
     return Vectors(points, "point_id", POINT_WIDTH).where("label is not null")
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied word vectors."""
-    return spread(read_table(spark, data_dir, "word_vectors"))
+    return spread(read_table(spark, data_dir, "word_vectors"), "term")
 
 
 def official_labels(spark: SparkSession, data_dir: str) -> Labels:

@@ -79,7 +79,7 @@ FROM labelled_points LEFT JOIN category_list USING (label)"""
 
 def read_sparse_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the features of the valid "label index:value" lines, and set the invalid lines aside."""
-    points, rejected = parse_points(spread(read_table(spark, data_dir, "point_lines")))
+    points, rejected = parse_points(spread(read_table(spark, data_dir, "point_lines"), "line_id"))
     inputs.output_store(spark, output, "read_sparse_points").save("rejected", rejected)
     vectors = point_vectors(points)
     width = F.lit(vectors.width).cast("long").alias("width")

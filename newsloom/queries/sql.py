@@ -121,11 +121,13 @@ informative AS (
     SELECT * FROM vocabulary
     WHERE term_id < size - floor(size * {ratio}) AND df < (SELECT count(*) FROM corpus)),
 group_sizes AS (SELECT {group}, count(*) AS n_docs FROM {groups} GROUP BY ALL),
+group_terms AS MATERIALIZED (
+    SELECT {group}, term, sum(tf)::BIGINT AS term_count FROM corpus_tf JOIN {groups} USING (doc) GROUP BY ALL),
 clouds AS (
-    SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY sum(tf) DESC, term) AS term_rank,
-           term, sum(tf)::BIGINT AS term_count, n_docs
-    FROM corpus_tf JOIN informative USING (term) JOIN {groups} USING (doc) JOIN group_sizes USING ({group})
-    GROUP BY {group}, term, n_docs QUALIFY term_rank <= {n_words})"""
+    SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY term_count DESC, term) AS term_rank,
+           term, term_count, n_docs
+    FROM group_terms SEMI JOIN informative USING (term) JOIN group_sizes USING ({group})
+    QUALIFY term_rank <= {n_words})"""
 
 
 def margins(name: str, rows: str, entries: str, weights: str = "weights") -> str:

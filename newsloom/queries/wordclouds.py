@@ -56,7 +56,7 @@ USING (category)"""
 
 def wordcloud_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten most frequent informative words of each language in the untitled documents."""
-    corpus = tokenize(spread(read_table(spark, data_dir, "documents")), ["text"])
+    corpus = tokenize(spread(read_table(spark, data_dir, "documents"), "doc_id"), ["text"])
     return top_terms(Profile.fit(corpus, "lang"), n_words=10)
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.errors import require_none
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.ordering import number_rows, running_totals, with_row_key
+from newsloom.operators.sampling import sample_with_replacement
 from newsloom.sources.tables import spread
 
 
@@ -28,7 +29,7 @@ class ParsedLines(NamedTuple):
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines from a Parquet table of lines, if ``path`` ends in ``.parquet``, or else from text files."""
     if path.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.parquet(path))
+        return spread(spark.read.parquet(path), "line_id")
     return read_text_lines(spark, path)
 
 
@@ -39,10 +40,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     the line counts of the splits are sorted for this, not the text.
     """
     split = F.concat_ws("\0", "_metadata.file_path", F.format_string("%020d", "_metadata.file_block_start"))
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = with_row_key(
-        spark.read.text(path).select(split.alias("split"), file_name.alias("file_name"), F.col("value").alias("line"))
-    )
+    lines = with_row_key(spark.read.text(path).select(split.alias("split"), *_file_and_line()))
     splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("row_key").alias("last_key"))
     splits = number_rows(splits, ["split"], "split_no")
     ends = running_totals(splits.rows.withColumn("load", F.lit(0)), ["load"], "split_no", ["n_lines"])
@@ -51,3 +49,23 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     shifted = Lookup(shifts, "split", splits.n_bytes).attach(lines, "shift")
     return shifted.select((F.col("row_key") + F.col("shift")).alias("line_id"), "file_name", "line")
+
+
+def stream_text_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The lines of the text files that arrive in a folder. A stream has no fixed order, so no ``line_id``."""
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return text.select(F.lit(None).cast("long").alias("line_id"), *_file_and_line())
+
+
+def sample_lines(lines: DataFrame, fraction: float, seed: int = 1) -> DataFrame:
+    """A repeatable sample with replacement. The copies of line 7 get the ids 701, 702 and so on."""
+    if not 0 < fraction <= 1:
+        raise ValueError(f"the sample must be a share of the lines, got {fraction}")
+    copies = sample_with_replacement(lines, "line_id", fraction, seed)
+    return copies.withColumn("line_id", F.col("line_id") * 100 + F.col("copy_no")).drop("copy_no")
+
+
+def _file_and_line() -> tuple[Column, Column]:
+    # Spark reports file names percent-encoded, with "+" standing for itself.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return file_name.alias("file_name"), F.col("value").alias("line")

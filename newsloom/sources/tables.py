@@ -36,15 +36,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(source: DataFrame) -> DataFrame:
+def spread(source: DataFrame, *key: str) -> DataFrame:
     """Deal a file source's rows out to all cores, if it is too small for its scan to occupy them.
 
     A Parquet row group is read by a single task, which would then do all the tokenizing too. A source with
     a full task's bytes for every core is returned as it is, so large inputs are never shuffled for this.
+    Dealing by a unique ``key`` spares a later grouping by that key its shuffle.
     """
     n_tasks = useful_tasks(source)
     is_small = _file_bytes(source) < n_tasks * _FULL_TASK_BYTES
-    return source.repartition(n_tasks) if n_tasks > 1 and is_small else source
+    return source.repartition(n_tasks, *key) if n_tasks > 1 and is_small else source
 
 
 def useful_tasks(source: DataFrame, share: float = 1.0) -> int:
