@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import half_up
 from newsloom.operators.blocks import SparseBlock, first_best, one_hot
-from newsloom.operators.labels import MAX_CLASSES, Labels, check_class_count, for_each_class
+from newsloom.operators.labels import MAX_CLASSES, Labels, check_class_count, distinct_labels, for_each_class
 from newsloom.operators.matrix import Matrix, accumulate, score
 from newsloom.operators.profile import Profile
 from newsloom.operators.sampling import times_drawn
@@ -36,8 +36,7 @@ class Centroids:
     @classmethod
     def of_labels(cls, vectors: Vectors, weight: str | None = None) -> Centroids:
         """The mean vector of each ``label``, optionally weighted by a column."""
-        labels = vectors.rows.select("label").distinct().take(MAX_CLASSES + 1)
-        clusters = np.array(sorted(label for (label,) in labels), dtype=np.int64)
+        clusters = distinct_labels(vectors.rows)
 
         def membership(block: SparseBlock) -> tuple:
             shares = one_hot(clusters.searchsorted(block["label"]), len(clusters))

@@ -36,6 +36,13 @@ def class_count(rows: DataFrame) -> int:
     return check_class_count(0 if largest is None else largest + 1)
 
 
+def distinct_labels(rows: DataFrame) -> np.ndarray:
+    """The values of ``label`` that occur, in rising order."""
+    labels = rows.select("label").distinct().orderBy("label").take(MAX_CLASSES + 1)
+    check_class_count(len(labels))
+    return np.array([label for (label,) in labels], dtype=np.int64)
+
+
 @dataclass(frozen=True)
 class Labels:
     """A label dictionary. ``table`` maps each ``category`` to a ``label`` below ``size``."""

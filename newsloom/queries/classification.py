@@ -110,9 +110,8 @@ SELECT article_id, predicted_category, margin FROM winners JOIN feed USING (doc)
 
 def svm_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train an SVM on a fresh tenth of the training points in each of 20 steps, and predict all points."""
-    return _predict_points(
-        spark, data_dir, lambda points, n_classes: train_svm(points, range(n_classes), 20, batch_fraction=0.1)
-    )
+    classes = range(class_count(read_table(spark, data_dir, "labelled_points")))
+    return _predict_points(spark, data_dir, lambda points: train_svm(points, classes, 20, batch_fraction=0.1))
 
 
 def naive_bayes_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +216,7 @@ def _split_points(spark: SparkSession, data_dir: str) -> Vectors:
 
 def _predict_points(spark: SparkSession, data_dir: str, fit: Callable) -> DataFrame:
     points = _split_points(spark, data_dir)
-    model = fit(points.where("not held_out"), class_count(read_table(spark, data_dir, "labelled_points")))
-    return model.predict(points).select("point_id", "label", "held_out", "prediction")
+    return fit(points.where("not held_out")).predict(points).select("point_id", "label", "held_out", "prediction")
 
 
 def _labelled_words(spark: SparkSession, data_dir: str) -> tuple[Labels, DataFrame]:

@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,10 +76,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint a table and total ``measures`` in the same pass. A total over no rows is 0."""
-    observation = Observation()
-    saved = checkpoint(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return saved, {name: total or 0 for name, total in observation.get.items()}
+    """Checkpoint a table and aggregate ``measures`` over the saved rows. A total over no rows is 0."""
+    # An Observation would save this second read, but in Spark 4.1 it leaves the session unserializable,
+    # and every two-class pyspark.ml model in that session then fails to predict.
+    saved = checkpoint(frame)
+    return saved, {name: total or 0 for name, total in zip(measures, saved.agg(*measures.values()).first())}
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

@@ -2,12 +2,91 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from newsloom.operators.vectors import Vectors
+from newsloom.session import small_table
+from newsloom.sources.tables import SCHEMAS
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def write_rows(path: Path, name: str, rows: Sequence[Sequence]) -> None:
+    """Write rows of one of the input tables as a Parquet file."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
+def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
+    """Make ``folder`` a data folder."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+def lines_of(spark: SparkSession, lines: Sequence[str]) -> DataFrame:
+    """A table of the lines of one file."""
+    rows = [(line_id, "input.tsv", line) for line_id, line in enumerate(lines)]
+    return small_table(spark, rows, SCHEMAS["prediction_lines"])
+
+
+def sparse_rows(matrix: np.ndarray, labels: Sequence[int | None]) -> list[tuple]:
+    """The rows of a matrix as labelled points, keyed by their position."""
+    return [
+        (point_id, label, np.flatnonzero(row).tolist(), row[row != 0].astype(float).tolist())
+        for point_id, (row, label) in enumerate(zip(matrix, labels))
+    ]
+
+
+def vectors_of(spark: SparkSession, matrix: np.ndarray, labels: Sequence[int]) -> Vectors:
+    """The rows of a matrix as vectors."""
+    rows = small_table(spark, sparse_rows(matrix, labels), SCHEMAS["labelled_points"])
+    return Vectors(rows.repartition(3), "point_id", matrix.shape[1])
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as tuples, sorted with nulls first."""
+    rows = map(tuple, frame.select(*(columns or ["*"])).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def column_of(frame: DataFrame, column: str, key: str = "point_id") -> np.ndarray:
+    """One column in the order of a key."""
+    return np.array([value for _, value in rows_of(frame, key, column)])
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a report's part files, in order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
+def written_records(folder: Path) -> list[dict]:
+    """The records of a JSON report."""
+    return [json.loads(line) for line in written_lines(folder)]
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -22,7 +101,8 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order, with doubles equal to about nine digits."""
     actual, expected = _normalized(actual), _normalized(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if pa.types.is_floating(actual[name].type):
@@ -38,7 +118,7 @@ def _normalized(table: pa.Table) -> pa.Table:
         for name, column in zip(table.column_names, table.columns)
     }
     exact = {name: column for name, column in columns.items() if not pa.types.is_floating(column.type)}
-    coarse = {name: pc.add(column.cast(pa.float32(), safe=False), 0.0) for name, column in columns.items() if name not in exact}
-    fine = {f"{name} in full": columns[name] for name in coarse}
+    fine = {name: column for name, column in columns.items() if name not in exact}
+    coarse = {f"roughly {name}": pc.add(column, 1e-3).cast(pa.float32(), safe=False) for name, column in fine.items()}
     keys = pa.table(exact | coarse | fine)
     return pa.table(columns).take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
