@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,6 +23,25 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.reshape(-1))
 
 
+def owners_of(lists: pa.Array) -> np.ndarray:
+    """For each element of a column of lists, the row that it belongs to."""
+    return np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
+
+
+def split_by_owner(elements: np.ndarray | pa.Array, owners: np.ndarray, n_rows: int) -> pa.Array:
+    """The column of lists that has these elements, whose ``owners`` must not fall."""
+    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(n_rows + 1)), elements)
+
+
+def summed_entries(owners: np.ndarray, indices: np.ndarray, values: np.ndarray, n_rows: int) -> list[pa.Array]:
+    """Loose entries as the two columns of sparse vectors: indices rising, repeats added up, zeros gone."""
+    width = indices.max(initial=0) + 1
+    cells, positions = np.unique(owners * width + indices, return_inverse=True)
+    sums = np.bincount(positions, values).astype(np.float64, copy=False)
+    owners, indices = np.divmod(cells[sums != 0], width)
+    return [split_by_owner(column, owners, n_rows) for column in (indices, sums[sums != 0])]
+
+
 def one_hot(choices: np.ndarray, n_columns: int) -> np.ndarray:
     """A matrix with a single 1 in each row, in the chosen column."""
     return (choices[:, None] == np.arange(n_columns)).astype(np.float64)
@@ -40,7 +61,7 @@ class SparseRows:
         self.n_rows = batch.num_rows
         self.indices = np.asarray(batch[INDICES].flatten())
         self.values = np.asarray(batch[VALUES].flatten())
-        self.owners = np.repeat(np.arange(self.n_rows), np.asarray(batch[INDICES].value_lengths()))
+        self.owners = owners_of(batch[INDICES])
 
     def __getitem__(self, name: str) -> np.ndarray:
         return np.asarray(self.batch[name])
@@ -70,13 +91,26 @@ class SparseBlock(SparseRows):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The block times a features-by-columns matrix."""
-        return self._multiply(weights, self._columns, self.owners, self.n_rows)
+        starts = np.flatnonzero(np.diff(self.owners, prepend=-1))
+        product = np.zeros((self.n_rows, weights.shape[1]))
+        for k, terms in enumerate(self._terms(weights, self._columns)):
+            product[self.owners[starts], k] = np.add.reduceat(terms, starts)
+        return product
 
     def transposed_times(self, coefficients: np.ndarray) -> np.ndarray:
         """The transposed block times a rows-by-columns matrix."""
-        return self._multiply(coefficients, self.owners, self._columns, len(self.features))
-
-    def _multiply(self, dense: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
-        columns = np.ascontiguousarray(dense.T)
-        sums = [np.bincount(targets, column[sources] * self.values, size) for column in columns]
-        return np.array(sums, dtype=np.float64).T
+        product = np.zeros((len(self.features), coefficients.shape[1]))
+        if np.count_nonzero(coefficients, axis=1).max() <= 1:
+            # Each row counts for a single class, so one sweep serves all columns.
+            cells = self._columns * product.shape[1] + (coefficients != 0).argmax(axis=1)[self.owners]
+            np.add.at(product.reshape(-1), cells, self.values * coefficients.sum(axis=1)[self.owners])
+        else:
+            for k, terms in enumerate(self._terms(coefficients, self.owners)):
+                product[:, k] = np.bincount(self._columns, terms)
+        return product
+
+    def _terms(self, dense: np.ndarray, positions: np.ndarray) -> Iterator[np.ndarray]:
+        """For each column of ``dense``, every entry's value times the cell at its position, in one reused array."""
+        terms = np.empty(len(positions))
+        for column in np.ascontiguousarray(dense.T, dtype=np.float64):
+            yield np.multiply(column.take(positions, out=terms, mode="clip"), self.values, out=terms)

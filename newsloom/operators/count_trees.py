@@ -11,16 +11,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType
 
 from newsloom.operators.blocks import SparseRows
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
-from newsloom.session import shuffle_partitions
+from newsloom.session import extended_schema, shuffle_partitions
 
 # The lower edges of the 32 bins that counts fall in: every count up to 16, then powers of two.
 BIN_EDGES = np.array([*range(17), *(2**exponent for exponent in range(5, 20))])
@@ -29,8 +28,7 @@ _CELLS_PER_SHARE = 2**23
 _PROPOSAL_SCHEMA = "place long, gain double, feature long, threshold long, own long, left long, right long"
 
 
-@dataclass(frozen=True)
-class CountTrees:
+class CountTrees(NamedTuple):
     """Arrays by tree and node. Node 1 is the root, and a node whose feature is -1 is a leaf.
 
     Node ``n`` sends a row on to ``2n + 1`` if its count of the feature reaches the threshold, else to ``2n``.
@@ -47,7 +45,7 @@ class CountTrees:
         ``allowed[tree_no, feature]`` says which features each tree may split on.
         """
         trees = cls(*np.full((3, len(allowed), 2 ** (depth + 1)), -1))
-        shape = trees.features.size, vectors.width + 1, max(n_classes, 1), len(BIN_EDGES)
+        shape = trees.features.size, vectors.width + 1, n_classes, len(BIN_EDGES)
         most_cells = min(math.prod(shape), n_entries)
         n_shares = max(shuffle_partitions(vectors.rows.sparkSession), math.ceil(most_cells / _CELLS_PER_SHARE))
         for level in range(depth):
@@ -71,7 +69,7 @@ class CountTrees:
                 classes = self.classes[rows["tree_no"], self.nodes(rows)]
                 yield batch.select(carried).append_column("prediction", pa.array(classes, mask=classes < 0))
 
-        return vectors.rows.mapInArrow(task, vectors.carried_schema.add("prediction", LongType()))
+        return vectors.rows.mapInArrow(task, extended_schema(vectors.carried_schema, "prediction long"))
 
     def nodes(self, rows: SparseRows) -> np.ndarray:
         """The leaf that each row reaches."""
@@ -156,7 +154,8 @@ def _best_splits(cells: np.ndarray, counts: np.ndarray, shape: tuple[int, ...])
     right = _by_place_and_class(place, label, counts * goes_right, shape)
     sides = {"own": totals, "left": totals - right, "right": right}
     split = {"gain": gains[best], "feature": on_feature[best], "threshold": BIN_EDGES[from_bin[best]]}
-    return pa.record_batch({"place": places, **split, **{name: side[places].argmax(axis=1) for name, side in sides.items()}})
+    commonest = {name: side[places].argmax(axis=1) for name, side in sides.items()}
+    return pa.record_batch({"place": places} | split | commonest)
 
 
 def _by_place_and_class(place: np.ndarray, label: np.ndarray, counts: np.ndarray, shape: tuple) -> np.ndarray:

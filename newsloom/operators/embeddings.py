@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import array_sum
 from newsloom.operators.corpus import token_rows
-from newsloom.operators.lookup import Lookup
 from newsloom.operators.ordering import number_rows
 from newsloom.session import broadcast_budget, checkpoint_measured, small_table
 
@@ -59,26 +58,22 @@ def learn_word_vectors(
         ).fit(sentences)
         vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
     if n_trained < terms.n_rows:
-        frequencies = Lookup(terms.rows, "term", terms.n_bytes, F.col("place"))
-        contexts = _contexts(sentences, frequencies, F.col("term_count") < trained_count, window)
-        vectors = vectors.unionByName(_mean_vectors(contexts, vectors, dimensions))
+        vectors = vectors.unionByName(_context_means(sentences, vectors, dimensions, window))
     return terms.rows.join(vectors, "term", "left").select(
         "term", "term_count", F.coalesce("vector", _untrained_vector(dimensions, seed)).alias("vector")
     )
 
 
-def _contexts(sentences: DataFrame, frequencies: Lookup, is_wanted: Column, window: int) -> DataFrame:
-    """One row per occurrence of a wanted ``term`` and ``context`` word within the window around it."""
+def _context_means(sentences: DataFrame, trained: DataFrame, dimensions: int, window: int) -> DataFrame:
+    """For every other term, the mean of the ``trained`` vectors within the window around its occurrences.
+
+    The trained vectors fit the broadcast budget, because their number was chosen so.
+    """
     tokens = sentences.select("tokens", F.posexplode("tokens").alias("position", "term"))
+    untrained = tokens.join(F.broadcast(trained.select("term")), "term", "left_anti")
     first = F.greatest(F.col("position") - window, F.lit(0))
-    around = F.slice("tokens", first + 1, F.col("position") + window + 1 - first)
-    wanted = frequencies.attach(tokens.select("term", around.alias("around")), is_wanted.alias("is_wanted"))
-    return wanted.where("is_wanted").select("term", F.explode("around").alias("context"))
-
-
-def _mean_vectors(contexts: DataFrame, trained: DataFrame, dimensions: int) -> DataFrame:
-    """Each term's mean context vector. The ``trained`` vectors fit the broadcast budget by construction."""
-    known = contexts.join(F.broadcast(trained.withColumnRenamed("term", "context")), "context")
+    context = F.explode(F.slice("tokens", first + 1, F.col("position") + window + 1 - first)).alias("context")
+    known = untrained.select("term", context).join(F.broadcast(trained.toDF("context", "vector")), "context")
     sums = known.groupBy("term").agg(array_sum("vector", dimensions).alias("sums"), F.count("*").alias("n"))
     return sums.select("term", F.transform("sums", lambda total: total / F.col("n")).alias("vector"))
 

@@ -1,4 +1,4 @@
-"""From tokens to feature vectors: exact counts, hashed counts and TF-IDF."""
+"""Hashed counts, and TF-IDF weights as rows."""
 
 from __future__ import annotations
 
@@ -10,57 +10,24 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import item_counts
 from newsloom.functions.numbers import inverse_document_frequency
 from newsloom.functions.text import term_bucket, term_hash
-from newsloom.operators.corpus import carried_columns, term_counts, token_rows
+from newsloom.operators.corpus import carried_columns, term_counts
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.ordering import number_rows
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
-from newsloom.operators.vocabulary import Vocabulary
+from newsloom.operators.vocabulary import MIN_DF, Vocabulary
 
-# Features that fewer documents hold get an inverse document frequency of 0.
-MIN_DF = 3
 _FREQUENCY_ROW_BYTES = 48
 
 
-def count_vectors(corpus: DataFrame, key: str, vocabulary: Vocabulary) -> Vectors:
-    """Term counts by term id. Unknown terms are dropped; a document may become the zero vector."""
-    return mapped_counts(corpus, key, vocabulary.lookup, "term_id", vocabulary.size)
-
-
-def mapped_counts(corpus: DataFrame, key: str, features: Lookup, feature: str, width: int) -> Vectors:
-    """Token counts by the ``feature`` that a dictionary gives each term. Other tokens are dropped."""
-    documents = _translate(corpus, features, F.col(feature))
-    return _vectors(documents, key, width, item_counts("tokens", "index", "value"))
-
-
-def tfidf_vectors(corpus: DataFrame, key: str, vocabulary: Vocabulary, min_df: int = MIN_DF) -> Vectors:
-    """Term counts times the vocabulary's inverse document frequencies, not normalized."""
-    idf = vocabulary.idf(min_df)
-    documents = _translate(corpus, vocabulary.lookup, F.when(idf > 0, F.struct("term_id", idf.alias("idf"))))
-    entries = F.transform(
-        item_counts("tokens", "term", "tf"),
-        lambda run: F.struct(run.term.term_id.alias("index"), (run.tf * run.term.idf).alias("value")),
-    )
-    return _vectors(documents, key, vocabulary.size, entries)
-
-
 def hashed_vectors(
-    corpus: DataFrame, key: str, width: int, bucket: Callable[[Column, int], Column] = term_bucket
+    corpus: DataFrame, key: str | None, width: int, bucket: Callable[[Column, int], Column] = term_bucket
 ) -> Vectors:
     """Token counts in ``width`` hash buckets; colliding terms add up. Needs no vocabulary and no shuffle."""
     buckets = F.transform("tokens", lambda token: bucket(token, width))
     return _vectors(corpus, key, width, item_counts(buckets, "index", "value"))
 
 
-def _translate(corpus: DataFrame, dictionary: Lookup, value: Column) -> DataFrame:
-    """Replace each token by its ``value`` in the dictionary, in any order, dropping nulls.
-
-    A document's tokens are gathered again before they leave their task, so only whole documents are shuffled.
-    """
-    translated = dictionary.attach(token_rows(corpus, keep_empty=True), value.alias("translation"))
-    return translated.groupBy(*carried_columns(corpus)).agg(F.collect_list("translation").alias("tokens"))
-
-
-def _vectors(corpus: DataFrame, key: str, width: int, entries: Column) -> Vectors:
+def _vectors(corpus: DataFrame, key: str | None, width: int, entries: Column) -> Vectors:
     rows = corpus.withColumn("tokens", entries).select(
         *carried_columns(corpus),
         F.col("tokens.index").alias(INDICES),
@@ -88,6 +55,7 @@ def renumber_by_frequency(vectors: Vectors) -> Vectors:
 
     Models broadcast the weights of the highest ids, so this suits vectors whose ids are scattered widely.
     """
+    vectors = vectors.keyed()
     entries = vectors.entries(keep_empty=True)
     used = vectors.entries().groupBy("feature_id").agg(F.count("*").alias("df"))
     ids = number_rows(used, ["df", "feature_id"], "index")

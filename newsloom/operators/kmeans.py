@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.numbers import half_up
 from newsloom.operators.blocks import SparseBlock, first_best, one_hot
 from newsloom.operators.labels import MAX_CLASSES, Labels, check_class_count, distinct_labels, for_each_class
-from newsloom.operators.matrix import Matrix, accumulate, score
+from newsloom.operators.matrix import Matrix, accumulate, repeated_passes, score
 from newsloom.operators.profile import Profile
 from newsloom.operators.sampling import times_drawn
 from newsloom.operators.vectors import Vectors
@@ -62,7 +63,7 @@ class Centroids:
 
     def assign(self, vectors: Vectors) -> DataFrame:
         """Each row's nearest ``cluster`` and its squared Euclidean ``sq_distance`` to it."""
-        clusters, norms = self.clusters, self.squared_norms()
+        clusters, norms = self.clusters, self.squared_norms
 
         def conclude(block: SparseBlock, products: np.ndarray) -> tuple:
             nearest, distance = _nearest(block, products, norms)
@@ -81,6 +82,7 @@ class Centroids:
             n_docs.cast("long").alias("n_docs"),
         )
 
+    @cached_property
     def squared_norms(self) -> np.ndarray:
         """The squared length of each mean; infinite for an empty cluster, which puts it out of reach."""
         return np.where(self.sizes > 0, self.means.column_sums(power=2), np.inf)
@@ -108,7 +110,7 @@ def step(vectors: Vectors, current: Centroids, previous: Centroids | None = None
     """
     clusters = current.clusters
     compared = [current] if previous is None else [current, previous]
-    norms = [centroids.squared_norms() for centroids in compared]
+    norms = [centroids.squared_norms for centroids in compared]
 
     def reassign(block: SparseBlock, products: np.ndarray, earlier: np.ndarray | None = None) -> tuple:
         nearest, distance = _nearest(block, products, norms[0])
@@ -127,8 +129,9 @@ def run(vectors: Vectors, steps: int) -> DataFrame:
         raise ValueError(f"k-means needs at least one step, got {steps}")
     vectors = vectors.checkpoint()
     centroids = Centroids.of_labels(vectors)
-    for _ in range(steps - 1):
-        centroids = step(vectors, centroids).centroids
+    with repeated_passes(vectors, len(centroids.clusters)) as rows:
+        for _ in range(steps - 1):
+            centroids = step(rows, centroids).centroids
     return centroids.assign(vectors)
 
 
@@ -136,11 +139,12 @@ def trace(vectors: Vectors, steps: int) -> Iterator[Step]:
     """The outcome of each of ``steps`` steps from the labels. Yields nothing if there are no rows."""
     vectors = vectors.checkpoint()
     previous, current, outcome = None, Centroids.of_labels(vectors), None
-    for _ in range(steps if current.sizes.any() else 0):
-        if outcome is None or outcome.n_moved:
-            outcome = step(vectors, current, previous)
-            previous, current = current, outcome.centroids
-        yield outcome
+    with repeated_passes(vectors, len(current.clusters)) as rows:
+        for _ in range(steps if current.sizes.any() else 0):
+            if outcome is None or outcome.n_moved:
+                outcome = step(rows, current, previous)
+                previous, current = current, outcome.centroids
+            yield outcome
 
 
 def with_sample_weights(vectors: Vectors, fraction: float, seed: int = 1) -> Vectors:

@@ -41,21 +41,29 @@ class Lookup:
         """Wrap a dictionary whose size is not known yet."""
         return cls(table, key, table_bytes(table), popularity)
 
+    @property
+    def fits_budget(self) -> bool:
+        """Whether the whole dictionary may be broadcast."""
+        return self.n_bytes <= broadcast_budget(self.table.sparkSession)
+
+    @property
+    def head(self) -> DataFrame:
+        """The rows that may be broadcast: all if they fit, else as many of the most popular as surely do."""
+        if self.fits_budget:
+            return self.table
+        if self.popularity is None:
+            return self.table.limit(0)
+        popular = self.popularity < broadcast_budget(self.table.sparkSession) // _MAX_HEAD_ROW_BYTES
+        return self.table.where(popular & (row_bytes(self.table) <= _MAX_HEAD_ROW_BYTES))
+
     def attach(self, facts: DataFrame, *columns: Column | str) -> DataFrame:
         """Add ``columns`` of the dictionary to every row of ``facts``; they are null for unknown keys.
 
-        A dictionary within the broadcast budget is broadcast. Of a larger one only the most popular rows
-        are, which settles the hot keys in place, and just the remaining facts are shuffled. Without a
-        popularity order, adaptive execution splits the hot partitions of a shuffle join.
+        Broadcasting the ``head`` settles the hot keys in place, and only the remaining facts are shuffled.
+        Without a popularity order, adaptive execution splits the hot partitions of a shuffle join.
         """
-        budget = broadcast_budget(facts.sparkSession)
-        whole = self.table.select(self.key, *columns)
-        if self.n_bytes <= budget:
-            return facts.join(F.broadcast(whole), self.key, "left")
-        if self.popularity is None:
-            return facts.join(whole, self.key, "left")
-        popular = self.popularity < budget // _MAX_HEAD_ROW_BYTES
-        head = self.table.where(popular & (row_bytes(self.table) <= _MAX_HEAD_ROW_BYTES))
-        head = F.broadcast(head.select(self.key, *columns))
-        rare = facts.join(head, self.key, "left_anti").join(whole, self.key, "left")
+        head = F.broadcast(self.head.select(self.key, *columns))
+        if self.fits_budget:
+            return facts.join(head, self.key, "left")
+        rare = facts.join(head, self.key, "left_anti").join(self.table.select(self.key, *columns), self.key, "left")
         return facts.join(head, self.key).unionByName(rare)

@@ -9,23 +9,26 @@ few entries of rare features. A small model has no tail.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from newsloom.functions.arrays import array_sum
 from newsloom.operators.blocks import SparseBlock, from_lists, to_lists
 from newsloom.operators.labels import check_class_count
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
-from newsloom.session import broadcast_budget, checkpoint, small_table
+from newsloom.session import broadcast_budget, checkpoint, extended_schema, shuffle_partitions, small_table
 
 ROW_SCHEMA = "feature_id long, weights array<double>"
 # Partial sums up to this size in all are added up directly, which saves a shuffle in every pass.
 _DIRECT_SUM_BYTES = 4 * 1024**2
+_HEAD_BYTES_PER_TASK = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class Matrix:
     @classmethod
     def zeros(cls, spark: SparkSession, width: int, n_columns: int) -> Matrix:
         """An all-zero matrix of ``width`` rows."""
-        head_size = min(width, broadcast_budget(spark) // (8 * max(check_class_count(n_columns), 1)))
+        head_size = min(width, _head_capacity(spark, check_class_count(n_columns)))
         return cls(spark, width - head_size, np.zeros((head_size, n_columns)))
 
     @classmethod
@@ -78,10 +81,22 @@ class Matrix:
     def n_columns(self) -> int:
         return self.head.shape[1]
 
+    @cached_property
+    def shared_head(self) -> Broadcast:
+        """The head, broadcast once however often the matrix is applied."""
+        return self.spark.sparkContext.broadcast(self.head)
+
     def rows(self) -> DataFrame:
         """The matrix as a table of ``feature_id`` and ``weights``. All-zero rows may be missing."""
-        head = pa.Table.from_batches([_row_batch(np.arange(self.head_start, self.width), self.head)])
-        head = self.spark.createDataFrame(head, ROW_SCHEMA)
+        shared, head_start = self.shared_head, self.head_start
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = np.asarray(batch["id"])
+                yield _row_batch(ids, shared.value[ids - head_start])
+
+        n_tasks = 1 + self.head.nbytes // _HEAD_BYTES_PER_TASK
+        head = self.spark.range(head_start, self.width, numPartitions=n_tasks).mapInArrow(task, ROW_SCHEMA)
         return head if self.tail is None else head.unionByName(self.tail)
 
     def cells(self) -> DataFrame:
@@ -136,10 +151,10 @@ def score(
     ``conclude`` gets a block of vectors and its product with the matrix, and returns one array per column.
     """
     carried, head_start = vectors.carried, matrix.head_start
-    output = StructType([*vectors.carried_schema, *StructType.fromDDL(schema)])
+    output = extended_schema(vectors.carried_schema, schema)
     if matrix.n_columns == 0:
         return small_table(matrix.spark, [], output)
-    head, names = matrix.spark.sparkContext.broadcast(matrix.head), output.names
+    head, names = matrix.shared_head, output.names
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,8 +215,33 @@ def accumulate(
         heads.destroy()
 
 
+@contextmanager
+def repeated_passes(vectors: Vectors, n_columns: int) -> Iterator[Vectors]:
+    """Hold checkpointed vectors ready for several passes of ``accumulate``.
+
+    If the model will have a tail, every pass joins the tail's products back to the vectors. The vectors are
+    then cached partitioned by key, so that they are shuffled once and not in every pass.
+    """
+    spark = vectors.rows.sparkSession
+    if vectors.width <= _head_capacity(spark, n_columns):
+        yield vectors.checkpoint()
+        return
+    vectors = vectors.keyed().checkpoint()
+    rows = vectors.rows.repartition(shuffle_partitions(spark), vectors.key).sortWithinPartitions(vectors.key)
+    try:
+        yield replace(vectors, rows=rows.persist())
+    finally:
+        rows.unpersist()
+
+
+def _head_capacity(spark: SparkSession, n_columns: int) -> int:
+    return broadcast_budget(spark) // (8 * max(n_columns, 1))
+
+
 def _with_tail_products(vectors: Vectors, inputs: Sequence[str], matrices: Sequence[Matrix]) -> DataFrame:
     """The vectors, with a column ``tail_<i>`` for each matrix that has a tail: their product with it."""
+    if any(matrix.tail is not None for matrix in matrices):
+        vectors = vectors.keyed().checkpoint()
     rows, products = vectors.rows, []
     for i, matrix in enumerate(matrices):
         if matrix.tail is not None:

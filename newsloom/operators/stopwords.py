@@ -7,13 +7,13 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators.corpus import carried_columns, token_rows
+from newsloom.operators.corpus import carried_columns, starts_document, token_rows
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.vocabulary import Vocabulary
 from newsloom.session import broadcast_budget
 
 # A list up to this size travels inside the plan.
-_INLINE_LIST_BYTES = 2 * 1024**2
+_INLINE_LIST_BYTES = 256 * 1024
 
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
@@ -34,8 +34,8 @@ def corpus_stop_terms(vocabulary: Vocabulary, ratio: float = 0.03) -> Lookup:
 def remove_terms(corpus: DataFrame, stop_terms: Lookup) -> DataFrame:
     """Drop the stop terms from ``tokens``, keeping order and repeats, and count them in ``n_removed``.
 
-    A short list is applied inside each row. A long one is joined to the tokens, which are then put back
-    together by the carried columns, so these must identify a document.
+    A short list is applied inside each row. A long one is joined to the tokens, and those that remain are put
+    back together by the carried columns, so these must identify a document.
     """
     carried = carried_columns(corpus)
     if stop_terms.n_bytes <= min(_INLINE_LIST_BYTES, broadcast_budget(corpus.sparkSession)):
@@ -45,8 +45,9 @@ def remove_terms(corpus: DataFrame, stop_terms: Lookup) -> DataFrame:
         return remover.transform(corpus).select(
             *carried, F.col("kept").alias("tokens"), n_removed.alias("n_removed")
         )
-    marked = stop_terms.attach(token_rows(corpus, keep_empty=True), F.lit(True).alias("is_stop"))
+    sized = corpus.withColumn("n_tokens", F.size("tokens"))
+    marked = stop_terms.attach(token_rows(sized, keep_empty=True), F.lit(True).alias("is_stop"))
     kept = F.when(F.col("is_stop").isNull() & F.col("term").isNotNull(), F.struct("token_no", "term"))
-    return marked.groupBy(*carried).agg(
-        F.sort_array(F.collect_list(kept))["term"].alias("tokens"), F.count("is_stop").alias("n_removed")
-    )
+    documents = marked.where(kept.isNotNull() | starts_document()).groupBy(*carried)
+    n_removed = F.max("n_tokens") - F.count(kept)
+    return documents.agg(F.sort_array(F.collect_list(kept))["term"].alias("tokens"), n_removed.alias("n_removed"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.draws import uniform_draw
 from newsloom.operators.blocks import SparseBlock, first_best, to_lists
-from newsloom.operators.matrix import Matrix, accumulate, score
+from newsloom.operators.matrix import Matrix, accumulate, repeated_passes, score
 from newsloom.operators.vectors import Vectors
 from newsloom.session import shuffle_partitions
 
@@ -73,8 +74,8 @@ def train_svm(
     ``batch_fraction`` below 1 every step draws a fresh share of the rows. A positive ``tolerance`` ends
     training once no class's weights move by more than that share of their length.
     """
-    if steps > 1:
-        vectors = vectors.checkpoint()
+    if batch_fraction < 1:
+        vectors = vectors.keyed()
     codes = np.array(classes, dtype=np.int64)
     weights = Matrix.zeros(vectors.rows.sparkSession, vectors.width, len(codes))
 
@@ -82,17 +83,18 @@ def train_svm(
         signs = np.where(block["label"][:, None] == codes, 1.0, -1.0)
         return signs * (signs * margins < 1 - MARGIN_TOLERANCE), np.full(len(codes), block.n_rows)
 
-    for step in range(1, steps + 1):
-        batch = vectors
-        if batch_fraction < 1:
-            batch = vectors.where(uniform_draw(vectors.key, f"batch {step}", seed) < batch_fraction)
-        pull, (sizes,) = accumulate(batch, ["label"], [weights] if step > 1 else [], hinge, len(codes), 1)
-        if not sizes.any():
-            continue
-        rate = step_size / math.sqrt(step)
-        previous, weights = weights, weights.blend(1 - regularization * rate, pull, rate / sizes[0])
-        if tolerance > 0 and _has_settled(previous, weights, tolerance):
-            break
+    with repeated_passes(vectors, len(codes)) if steps > 1 else nullcontext(vectors) as examples:
+        for step in range(1, steps + 1):
+            batch = examples
+            if batch_fraction < 1:
+                batch = examples.where(uniform_draw(examples.key, f"batch {step}", seed) < batch_fraction)
+            pull, (sizes,) = accumulate(batch, ["label"], [weights] if step > 1 else [], hinge, len(codes), 1)
+            if not sizes.any():
+                continue
+            rate = step_size / math.sqrt(step)
+            previous, weights = weights, weights.blend(1 - regularization * rate, pull, rate / sizes[0])
+            if tolerance > 0 and _has_settled(previous, weights, tolerance):
+                break
     return SvmModel(weights, codes)
 
 

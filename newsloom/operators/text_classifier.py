@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +23,7 @@ from newsloom.operators.lookup import Lookup
 from newsloom.operators.metrics import class_counts, model_measures
 from newsloom.operators.stopwords import listed_stop_terms, remove_terms
 from newsloom.operators.vectors import INDICES, Vectors
-from newsloom.session import checkpoint, checkpoint_measured
+from newsloom.session import checkpoint
 
 CANDIDATE_WIDTHS = (100, 1_000, 100_000)
 
@@ -41,21 +40,23 @@ def _bucket(word: Column, width: Column | int) -> Column:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A tree over ``width`` buckets. ``idf`` lists each ``feature_id`` whose ``idf`` is not 0."""
+    """The non-zero ``idf`` per ``feature_id`` of ``width`` buckets, and the stacked arrays of a ``CountTrees``."""
 
-    width: int
-    tree: CountTrees
     idf: DataFrame
+    width: int
+    tree: np.ndarray
 
     @classmethod
-    def fit(cls, corpus: DataFrame, key: str, width: int = 1_000, depth: int = 5) -> TextClassifier:
+    def fit(cls, corpus: DataFrame, width: int = 1_000, depth: int = 5) -> TextClassifier:
         """Learn the ``label`` of a corpus of ``words``."""
-        return cls(width, *_grow(_vectors_per_tree(corpus, key, [(width, F.lit(True))]), 1, depth))
+        vectors = hashed_vectors(corpus.select("label", "tokens"), None, width, _bucket).checkpoint()
+        tree, idf = _grow(vectors.with_column("tree_no", F.lit(0)), 1, depth)
+        return cls(idf.drop("tree_no"), width, np.array(tree))
 
-    def predict(self, corpus: DataFrame, key: str) -> DataFrame:
+    def predict(self, corpus: DataFrame) -> DataFrame:
         """The corpus's carried columns and the class number ``prediction``."""
-        vectors = hashed_vectors(corpus, key, self.width, _bucket).with_column("tree_no", F.lit(0))
-        return self.tree.predict(vectors).drop("tree_no")
+        vectors = hashed_vectors(corpus, None, self.width, _bucket).with_column("tree_no", F.lit(0))
+        return CountTrees(*self.tree).predict(vectors).drop("tree_no")
 
     def preview(self, corpus: DataFrame, key: str, n_rows: int = 1) -> DataFrame:
         """The predictions for the ``n_rows`` lowest keys, each with its non-zero TF-IDF ``features``."""
@@ -64,7 +65,7 @@ class TextClassifier:
         weight = F.col("feature_value") * F.col("idf")
         weighted = F.collect_list(F.when(weight > 0, F.struct("feature_id", weight.alias("weight"))))
         features = Lookup.measured(self.idf, "feature_id").attach(entries, "idf").groupBy(key)
-        return self.predict(shown, key).join(features.agg(F.sort_array(weighted).alias("features")), key)
+        return self.predict(shown).join(features.agg(F.sort_array(weighted).alias("features")), key)
 
 
 class CrossValidation(NamedTuple):
@@ -80,44 +81,32 @@ class CrossValidation(NamedTuple):
 
 
 def cross_validate(
-    corpus: DataFrame, key: str, n_folds: int, widths: Sequence[int] = CANDIDATE_WIDTHS, depth: int = 5
+    corpus: DataFrame, n_folds: int, widths: Sequence[int] = CANDIDATE_WIDTHS, depth: int = 5
 ) -> CrossValidation:
     """Score hash widths on a corpus of ``words`` with ``label`` and ``fold``. All trees grow in the same passes."""
-    corpus, fold = checkpoint(corpus), F.col("fold")
-    trials = list(product(widths, range(n_folds)))
-    training = _vectors_per_tree(corpus, key, [(width, fold != held) for width, held in trials])
-    trees, _ = _grow(training, len(trials), depth)
-    held_out = _vectors_per_tree(corpus, key, [(width, fold == held) for width, held in trials])
-    predictions = checkpoint(trees.predict(held_out).drop("tree_no"))
+    copies = corpus.select("*", F.posexplode(F.lit(list(widths))).alias("width_no", "width"))
+    vectors = hashed_vectors(copies, None, max(widths), lambda word, _: _bucket(word, F.col("width"))).checkpoint()
+
+    # Each width has one tree per fold, which learns from all other folds and predicts its own.
+    first_tree = F.col("width_no") * n_folds
+    own_tree = first_tree + F.col("fold").cast("int")
+    other_trees = F.explode(F.array_remove(F.sequence(first_tree, first_tree + n_folds - 1), own_tree))
+    trees, _ = _grow(vectors.with_column("tree_no", other_trees), len(widths) * n_folds, depth)
+    predictions = checkpoint(trees.predict(vectors.with_column("tree_no", own_tree)).drop("tree_no", "width_no"))
     per_fold = model_measures(class_counts(predictions, ["width", "fold"]), ["width", "fold"])
     scores = dict(per_fold.groupBy("width").agg(F.avg("weighted_f1")).collect())
     return CrossValidation(predictions, {width: scores.get(width) for width in widths})
 
 
-def _vectors_per_tree(corpus: DataFrame, key: str, trees: Sequence[tuple[int, Column]]) -> Vectors:
-    """Hash each document once for every (width, condition) whose condition it meets, as ``tree_no``."""
-    uses = [
-        F.when(condition, F.struct(F.lit(tree_no).alias("tree_no"), F.lit(width).alias("width")))
-        for tree_no, (width, condition) in enumerate(trees)
-    ]
-    copies = corpus.select("*", F.inline(F.array_compact(F.array(*uses))))
-    widest = max(width for width, _ in trees)
-    return hashed_vectors(copies, key, widest, lambda word, _: _bucket(word, F.col("width")))
-
-
 def _grow(vectors: Vectors, n_trees: int, depth: int) -> tuple[CountTrees, DataFrame]:
-    """The trees of ``_vectors_per_tree``, and each tree's non-zero ``idf`` per ``feature_id``."""
-    n_docs = F.array(*(F.count(F.when(F.col("tree_no") == tree_no, 1)) for tree_no in range(n_trees)))
-    rows, measured = checkpoint_measured(
-        vectors.rows, n_docs=n_docs, n_classes=F.max("label") + 1, n_entries=F.sum(F.size(INDICES))
-    )
-    vectors = Vectors(rows, vectors.key, vectors.width)
-    idf = inverse_document_frequency(F.count("*"), F.lit(measured["n_docs"])[F.col("tree_no")], MIN_DF)
+    """The trees of vectors with a ``tree_no``, and each tree's non-zero ``idf`` per ``feature_id``."""
+    per_tree = F.array(*(F.count_if(F.col("tree_no") == tree_no) for tree_no in range(n_trees)))
+    n_docs, n_classes, n_entries = vectors.rows.agg(per_tree, F.max("label") + 1, F.sum(F.size(INDICES))).first()
+    idf = inverse_document_frequency(F.count("*"), F.lit(n_docs)[F.col("tree_no")], MIN_DF)
     weights = vectors.entries().groupBy("tree_no", "feature_id").agg(idf.alias("idf")).where("idf > 0")
 
     # There is one row per tree and hash bucket at most, however large the corpus.
     weighted = weights.toArrow()
     allowed = np.zeros((n_trees, vectors.width), dtype=bool)
     allowed[weighted["tree_no"].to_numpy(), weighted["feature_id"].to_numpy()] = True
-    n_classes = check_class_count(measured["n_classes"])
-    return CountTrees.grow(vectors, allowed, n_classes, measured["n_entries"], depth), weights
+    return CountTrees.grow(vectors, allowed, check_class_count(n_classes or 1), n_entries or 0, depth), weights

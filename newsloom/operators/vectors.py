@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from newsloom.operators.ordering import with_row_key
 from newsloom.session import checkpoint
 
 INDICES = "feature_indices"
@@ -23,12 +24,12 @@ VALUES = "feature_values"
 class Vectors:
     """A table of sparse vectors of one ``width``.
 
-    Each row has rising ``feature_indices``, their ``feature_values``, a unique ``key`` and any further
-    columns, such as a ``label``. ``n_partitions`` is known once the rows are checkpointed.
+    Each row has rising ``feature_indices``, their ``feature_values`` and any further columns, such as a
+    ``label``. ``key`` names a unique column if there is one. ``n_partitions`` is known of saved rows.
     """
 
     rows: DataFrame
-    key: str
+    key: str | None
     width: int
     n_partitions: int | None = field(default=None, compare=False)
 
@@ -45,7 +46,7 @@ class Vectors:
 
     @property
     def carried_schema(self) -> StructType:
-        """A new schema of the carried columns, to which a kernel's own columns can be added."""
+        """The schema of the carried columns."""
         return StructType([self.rows.schema[name] for name in self.carried])
 
     def where(self, condition: Column | str) -> Vectors:
@@ -62,10 +63,17 @@ class Vectors:
 
     def checkpoint(self) -> Vectors:
         """Compute the rows once, for an algorithm that passes over them repeatedly."""
-        if self.n_partitions is not None:
+        return self if self.n_partitions is not None else self.transform(checkpoint).as_saved()
+
+    def as_saved(self) -> Vectors:
+        """Declare that the rows are read straight from files, so that they need no checkpoint."""
+        return replace(self, n_partitions=self.rows.rdd.getNumPartitions())
+
+    def keyed(self) -> Vectors:
+        """The same vectors, with a ``row_key`` added if they have no key."""
+        if self.key is not None:
             return self
-        rows = checkpoint(self.rows)
-        return replace(self, rows=rows, n_partitions=rows.rdd.getNumPartitions())
+        return Vectors(with_row_key(self.rows, "row_key"), "row_key", self.width).as_saved()
 
     def entries(self, keep_empty: bool = False) -> DataFrame:
         """One row per listed ``feature_id`` and ``feature_value``.

@@ -14,6 +14,9 @@ from newsloom.operators.lookup import Lookup
 from newsloom.operators.ordering import Numbered, number_rows
 from newsloom.session import checkpoint, concurrently
 
+# Features that fewer documents hold get an inverse document frequency of 0.
+MIN_DF = 3
+
 
 def document_frequencies(corpus: DataFrame) -> DataFrame:
     """One row per ``term`` with ``df``, the number of documents that hold it."""
@@ -23,12 +26,16 @@ def document_frequencies(corpus: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``terms`` holds ``term``, ``term_id`` and ``df``. Ids run from 0, the rarest term, to ``size - 1``."""
+    """``terms`` holds ``term``, ``term_id`` and ``df``. Ids run from 0, the rarest term, to ``size - 1``.
+
+    The last ``n_merged`` ids were added by later deliveries and stand outside that order.
+    """
 
     terms: DataFrame
     size: int
     n_docs: int
     n_bytes: int
+    n_merged: int = 0
 
     @classmethod
     def fit(cls, corpus: DataFrame) -> Vocabulary:
@@ -51,15 +58,16 @@ class Vocabulary:
 
     @property
     def popularity(self) -> Column:
-        """A term's place from 0 when the most widespread term comes first."""
-        return self.size - 1 - F.col("term_id")
+        """A term's place from 0 when the most widespread term comes first and merged terms come last."""
+        term_id, n_ranked = F.col("term_id"), self.size - self.n_merged
+        return F.when(term_id < n_ranked, n_ranked - 1 - term_id).otherwise(term_id)
 
     def idf(self, min_df: int = 0) -> Column:
         """The inverse document frequency, as an expression over the ``df`` column."""
         return inverse_document_frequency(F.col("df"), self.n_docs, min_df)
 
     def most_widespread(self, ratio: float) -> DataFrame:
-        """The ``floor(size * ratio)`` terms with the highest ids."""
+        """The ``floor(size * ratio)`` terms that come first by ``popularity``."""
         return self.terms.where(self._is_widespread(ratio))
 
     def informative(self, ratio: float) -> DataFrame:
@@ -87,6 +95,7 @@ class Vocabulary:
             self.size + new.n_rows,
             self.n_docs + delivery.count(),
             self.n_bytes + new.n_bytes,
+            self.n_merged + new.n_rows,
         )
 
 

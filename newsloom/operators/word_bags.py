@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.features import mapped_counts
 from newsloom.operators.lookup import Lookup, row_bytes
 from newsloom.operators.ordering import number_rows
 from newsloom.operators.similarity import WordIndex, synonyms
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vectors import Vectors
 from newsloom.session import checkpoint_measured
 
@@ -69,4 +69,4 @@ class WordBags:
 
     def vectors(self, corpus: DataFrame, key: str) -> Vectors:
         """Each document's token counts per bag. Tokens without a bag are dropped."""
-        return mapped_counts(corpus, key, self.lookup, "bag_id", self.size)
+        return Vectorizer.of(self.lookup, "bag_id", self.size).apply(corpus, key)

@@ -13,7 +13,8 @@ from newsloom.operators.sampling import is_held_out
 from newsloom.operators.svm import SvmModel, train_svm
 from newsloom.operators.vectors import VALUES, Vectors
 from newsloom.operators.word_bags import WordBags
-from newsloom.plans.preparation import stage_dictionaries, stage_term_counts
+from newsloom.plans.preparation import stage_corpus, stage_term_counts
+from newsloom.plans.training_set import TrainingSet
 from newsloom.session import checkpoint, concurrently
 from newsloom.sources.articles import labelled, parse_articles
 from newsloom.sources.files import publishing
@@ -71,11 +72,11 @@ def classify_from_raw_lines(lines: DataFrame, output: str, steps: int = 3) -> Da
     """
     store = Store(lines.sparkSession, output)
     store.claim({"lines": fingerprint(lines), "steps": steps})
-    training = stage_dictionaries(lines, store)
-    stage_term_counts(lines, training, store)
-    labels = training.labels
-    model = store.stage("model", lambda: train_svm(store.load("train_tf"), range(labels.size), steps))
-    predictions = store.stage("predictions", lambda: labels.decode(model.predict(store.load("test_tf"))))
+    corpus = stage_corpus(lines, store)
+    training = TrainingSet.staged(corpus, "line_id", store)
+    known, unseen = stage_term_counts(corpus, training, store)
+    model = store.stage("model", lambda: train_svm(known, range(training.labels.size), steps))
+    predictions = store.stage("predictions", lambda: training.labels.decode(model.predict(unseen)))
     if not store.has("predicted_categories"):
         with publishing(store.spark, store.path("predicted_categories")) as draft:
             write_predicted_categories(predictions, draft)

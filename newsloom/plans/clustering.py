@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from newsloom.operators import kmeans
+from newsloom.operators.corpus import tokenize
 from newsloom.operators.labels import Labels
+from newsloom.operators.matrix import repeated_passes
 from newsloom.operators.vectors import Vectors
 from newsloom.plans.training_set import TrainingSet
 from newsloom.session import checkpoint
@@ -30,11 +32,12 @@ def cluster_resumably(articles: DataFrame, output: str, steps: int = 5) -> DataF
     """
     store = Store(articles.sparkSession, output)
     store.claim({"articles": fingerprint(articles)})
-    vectors = store.stage("vectors", lambda: TrainingSet.of(articles).count_vectors())
-
-    finished = max((n for n in range(1, steps + 1) if store.has(f"centroids-{n}")), default=0)
-    centroids = store.load(f"centroids-{finished}") if finished else None
-    for n in range(finished + 1, steps + 1):
-        centroids = kmeans.step(vectors, centroids).centroids if n > 1 else kmeans.Centroids.of_labels(vectors)
-        store.save(f"centroids-{n}", centroids)
+    vectors = store.stage("vectors", lambda: TrainingSet.of(tokenize(articles)).count_vectors())
+
+    finished = max((n for n in range(2, steps + 1) if store.has(f"centroids-{n}")), default=1)
+    centroids = store.stage(f"centroids-{finished}", lambda: kmeans.Centroids.of_labels(vectors))
+    with repeated_passes(vectors, len(centroids.clusters)) as rows:
+        for n in range(finished + 1, steps + 1):
+            centroids = kmeans.step(rows, centroids).centroids
+            store.save(f"centroids-{n}", centroids)
     return centroids.assign(vectors)

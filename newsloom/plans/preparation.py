@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from newsloom.operators.corpus import tokenize
 from newsloom.operators.embeddings import learn_word_vectors
-from newsloom.operators.features import count_vectors, hashed_vectors
+from newsloom.operators.features import hashed_vectors
 from newsloom.operators.stopwords import corpus_stop_terms, remove_terms
+from newsloom.operators.vectors import Vectors
 from newsloom.operators.word_bags import WordBags
 from newsloom.plans.training_set import TrainingSet
 from newsloom.session import concurrently
@@ -18,39 +19,39 @@ from newsloom.sources.store import Store, fingerprint
 def prepare_features(lines: DataFrame, output: str, hash_width: int = 1000, stopword_ratio: float = 0.03) -> Store:
     """Store every kind of feature for the article ``lines``. A stopped run can be started again.
 
-    Entries: ``rejected``, ``labels``, ``vocabulary``, ``word_vectors`` and ``word_bags``; the labelled lines'
-    vectors ``train_tf``, ``train_hashed`` and ``train_bags``; and the unlabelled lines' vectors ``test_tf``.
+    Entries: ``rejected``, ``corpus``, ``labels``, ``vocabulary``, ``word_vectors`` and ``word_bags``; the
+    labelled lines' vectors ``train_tf``, ``train_hashed`` and ``train_bags``; and the others' ``test_tf``.
     """
     store = Store(lines.sparkSession, output)
     store.claim({"lines": fingerprint(lines), "hash_width": hash_width, "stopword_ratio": stopword_ratio})
-    training = stage_dictionaries(lines, store)
+    corpus = stage_corpus(lines, store)
+    training = TrainingSet.staged(corpus, "line_id", store)
     concurrently(
         store.spark,
         lambda: _stage_word_bags(training, store, stopword_ratio),
-        lambda: stage_term_counts(lines, training, store),
+        lambda: stage_term_counts(corpus, training, store),
         lambda: store.stage("train_hashed", lambda: hashed_vectors(training.corpus, "line_id", hash_width)),
     )
     return store
 
 
-def stage_dictionaries(lines: DataFrame, store: Store) -> TrainingSet:
-    """Stage the ``rejected`` lines, and the ``labels`` and ``vocabulary`` of the labelled ones."""
+def stage_corpus(lines: DataFrame, store: Store) -> DataFrame:
+    """Stage the tokenized articles as ``corpus``, so that no later stage parses text, and the ``rejected``."""
     articles, rejected = parse_articles(lines)
-    training, _ = concurrently(
+    corpus, _ = concurrently(
         store.spark,
-        lambda: TrainingSet.staged(articles, "line_id", store),
+        lambda: store.stage("corpus", lambda: tokenize(articles)),
         lambda: store.stage("rejected", lambda: rejected),
     )
-    return training
+    return corpus
 
 
-def stage_term_counts(lines: DataFrame, training: TrainingSet, store: Store) -> None:
+def stage_term_counts(corpus: DataFrame, training: TrainingSet, store: Store) -> list[Vectors]:
     """Stage the count vectors of the labelled lines as ``train_tf`` and of the others as ``test_tf``."""
-    unseen = tokenize(unlabelled(parse_articles(lines).rows))
-    concurrently(
+    return concurrently(
         store.spark,
         lambda: store.stage("train_tf", training.count_vectors),
-        lambda: store.stage("test_tf", lambda: count_vectors(unseen, "line_id", training.vocabulary)),
+        lambda: store.stage("test_tf", lambda: training.vectorizer.apply(unlabelled(corpus), "line_id")),
     )
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from newsloom.operators.corpus import tokenize
-from newsloom.operators.features import count_vectors
 from newsloom.operators.labels import Labels
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vectors import Vectors
 from newsloom.operators.vocabulary import Vocabulary
 from newsloom.session import concurrently
@@ -26,18 +26,18 @@ class TrainingSet:
     vocabulary: Vocabulary
 
     @classmethod
-    def of(cls, articles: DataFrame, key: str = "article_id") -> TrainingSet:
-        """Tokenize the articles that have a category, and number their categories and terms."""
-        corpus = tokenize(labelled(articles))
+    def of(cls, corpus: DataFrame, key: str = "article_id") -> TrainingSet:
+        """Take the documents that have a category, and number their categories and terms."""
+        corpus = labelled(corpus)
         labels, vocabulary = concurrently(
-            articles.sparkSession, lambda: Labels.fit(corpus), lambda: Vocabulary.fit(corpus)
+            corpus.sparkSession, lambda: Labels.fit(corpus), lambda: Vocabulary.fit(corpus)
         )
         return cls(labels.encode(corpus), key, labels, vocabulary)
 
     @classmethod
-    def staged(cls, articles: DataFrame, key: str, store: Store) -> TrainingSet:
+    def staged(cls, corpus: DataFrame, key: str, store: Store) -> TrainingSet:
         """The same, with the ``labels`` and ``vocabulary`` kept in a store and reused if they are there."""
-        corpus = tokenize(labelled(articles))
+        corpus = labelled(corpus)
         labels, vocabulary = concurrently(
             store.spark,
             lambda: store.stage("labels", lambda: Labels.fit(corpus)),
@@ -45,6 +45,11 @@ class TrainingSet:
         )
         return cls(labels.encode(corpus), key, labels, vocabulary)
 
+    @cached_property
+    def vectorizer(self) -> Vectorizer:
+        """Counts the terms of this or any other corpus over the training vocabulary."""
+        return Vectorizer.counts(self.vocabulary)
+
     def count_vectors(self) -> Vectors:
         """The documents' raw term counts."""
-        return count_vectors(self.corpus, self.key, self.vocabulary)
+        return self.vectorizer.apply(self.corpus, self.key)

@@ -40,17 +40,17 @@ def tune_text_classifier(
 
     corpus = words(labels.encode(articles.drop("title")), stop_words)
     corpus = checkpoint(corpus.withColumn("held_out", is_held_out("article_id")))
-    training = corpus.where("not held_out").select("line_id", "label", fold_of("article_id", n_folds).alias("fold"), "tokens")
-    validation = cross_validate(training, "line_id", n_folds, widths)
+    training = corpus.where("not held_out").select("label", fold_of("article_id", n_folds).alias("fold"), "tokens")
+    validation = cross_validate(training, n_folds, widths)
     logger.info("mean weighted F1 by hash width: %s", validation.mean_f1)
-    model = TextClassifier.fit(training, "line_id", validation.best_width)
+    model = TextClassifier.fit(training, validation.best_width)
 
     def show_example() -> None:
         preview = store.keep("preview", labels.decode(model.preview(corpus.where("held_out"), "line_id")))
         logger.info("a held-out article: %s", preview.first())
 
     def predict() -> DataFrame:
-        predictions = with_held_out_rmse(labels.decode(model.predict(corpus, "line_id")))
+        predictions = with_held_out_rmse(labels.decode(model.predict(corpus)))
         return store.keep("predictions", predictions.withColumn("width", F.lit(model.width).cast("long")))
 
     return concurrently(store.spark, predict, show_example)[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.numbers import half_up
 from newsloom.operators import estimators
 from newsloom.operators.bayes import BayesModel, bayes_table
-from newsloom.operators.features import count_vectors, renumber_by_frequency, tfidf_vectors
+from newsloom.operators.features import renumber_by_frequency
 from newsloom.operators.labels import Labels, class_count
 from newsloom.operators.metrics import with_held_out_rmse
 from newsloom.operators.ordering import top_k
@@ -18,13 +18,13 @@ from newsloom.operators.profile import Profile
 from newsloom.operators.sampling import fold_of, is_held_out
 from newsloom.operators.svm import SvmModel, train_svm
 from newsloom.operators.text_classifier import TextClassifier, cross_validate, words
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vectors import Vectors
-from newsloom.plans.training_set import TrainingSet
+from newsloom.operators.vocabulary import Vocabulary
 from newsloom.queries import inputs, sql
-from newsloom.session import concurrently
 from newsloom.sources.articles import labelled
 from newsloom.sources.points import parse_points, point_vectors
-from newsloom.sources.tables import read_table, spread
+from newsloom.sources.tables import read_table
 
 # Beyond this width a file's feature ids may be mostly unused, and are renumbered before training.
 _MAX_RAW_WIDTH = 2**16
@@ -41,7 +41,7 @@ FEED_PREDICTIONS = f"""{_TERM_SVM}, {sql.FEED},
 
 def svm_binary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a two-class SVM for 100 steps on the sparse text file, and score its points."""
-    points, rejected = parse_points(spread(read_table(spark, data_dir, "point_lines"), "line_id"), labels=(0.0, 1.0))
+    points, rejected = parse_points(inputs.lines(spark, data_dir, "point_lines", spread_out=True), labels=(0.0, 1.0))
     inputs.output_store(spark, output, "svm_binary").save("rejected", rejected)
     vectors = point_vectors(points.withColumn("label", F.col("label").cast("long")))
     if vectors.width > _MAX_RAW_WIDTH:
@@ -52,7 +52,7 @@ def svm_binary(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def svm_multiclass_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one SVM per category on term counts, and return every category's weight for every term."""
-    training = TrainingSet.of(inputs.articles(spark, data_dir))
+    training = inputs.training_set(spark, data_dir)
     model = train_svm(training.count_vectors(), range(training.labels.size))
     weights = model.feature_weights(training.vocabulary.terms, "term_id")
     return training.labels.decode(weights, "class_no", "category").select("category", "term", "class_no", "weight")
@@ -76,7 +76,7 @@ FROM term_weights QUALIFY term_rank <= 20"""
 
 def svm_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every incoming row its raw SVM margin for every category."""
-    labels, model, feed = _svm_and_feed(spark, data_dir, count_vectors)
+    labels, model, feed = _svm_and_feed(spark, data_dir, Vectorizer.counts)
     return labels.decode(model.margins(feed), "class_no", "category").select("article_id", "category", "margin")
 
 
@@ -86,7 +86,7 @@ SELECT article_id, category, margin FROM scores JOIN feed USING (doc) JOIN class
 
 def svm_multiclass_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the category of every incoming row by the largest SVM margin on term counts."""
-    labels, model, feed = _svm_and_feed(spark, data_dir, count_vectors)
+    labels, model, feed = _svm_and_feed(spark, data_dir, Vectorizer.counts)
     return labels.decode(model.predict(feed)).select("article_id", "predicted_category", "margin")
 
 
@@ -96,7 +96,7 @@ SELECT article_id, predicted_category, margin FROM winners JOIN feed USING (doc)
 
 def svm_tfidf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the category of every incoming row by the largest SVM margin on TF-IDF weights."""
-    labels, model, feed = _svm_and_feed(spark, data_dir, tfidf_vectors)
+    labels, model, feed = _svm_and_feed(spark, data_dir, Vectorizer.tfidf)
     return labels.decode(model.predict(feed)).select("article_id", "predicted_category", "margin")
 
 
@@ -131,13 +131,11 @@ FROM smoothed JOIN classes USING (category)"""
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the category of every incoming row by multinomial naive Bayes."""
     profile = Profile.fit(inputs.archive_corpus(spark, data_dir))
-    vocabulary, labels, feed = concurrently(
-        spark, lambda: profile.vocabulary, lambda: profile.labels, lambda: inputs.keyed_incoming_corpus(spark, data_dir)
-    )
+    vocabulary, labels = profile.vocabulary, profile.labels
     terms = vocabulary.lookup.attach(profile.terms, "term_id")
     model = BayesModel.from_term_counts(terms, "term_id", vocabulary.size, labels)
-    predictions = labels.decode(model.predict(count_vectors(feed, "row_key", vocabulary)))
-    return predictions.select("article_id", "predicted_category", "score")
+    feed = Vectorizer.counts(vocabulary).apply(inputs.incoming_corpus(spark, data_dir))
+    return labels.decode(model.predict(feed)).select("article_id", "predicted_category", "score")
 
 
 NAIVE_BAYES_PREDICT_SQL = f"""WITH {sql.TRAINING}, {sql.CATEGORY_TERMS}, {sql.FEED},
@@ -170,7 +168,7 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_classifier_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree on the archive's hashed words, and apply it unchanged to every delivered article."""
     labels, model, delivered = _text_classifier_and_delivery(spark, data_dir)
-    return labels.decode(model.predict(delivered, "line_id")).select("line_id", "category", "predicted_category")
+    return labels.decode(model.predict(delivered)).select("line_id", "category", "predicted_category")
 
 
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +183,7 @@ def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_hash_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score three hash widths for the text classifier by two-fold cross-validation, and mark the best."""
     labels, corpus = _labelled_words(spark, data_dir)
-    result = cross_validate(corpus.withColumn("fold", fold_of("article_id", 2)), "article_id", 2)
+    result = cross_validate(corpus.withColumn("fold", fold_of("article_id", 2)), n_folds=2)
     mean_f1 = F.coalesce(*(F.when(F.col("width") == width, f1) for width, f1 in result.mean_f1.items()))
     return labels.decode(result.predictions).select(
         F.col("width").cast("long"),
@@ -199,15 +197,12 @@ def cross_validate_hash_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _svm_and_feed(
-    spark: SparkSession, data_dir: str, vectorize: Callable[..., Vectors]
+    spark: SparkSession, data_dir: str, vectorizer_of: Callable[[Vocabulary], Vectorizer]
 ) -> tuple[Labels, SvmModel, Vectors]:
-    training = TrainingSet.of(inputs.articles(spark, data_dir))
-    model, feed = concurrently(
-        spark,
-        lambda: train_svm(vectorize(training.corpus, training.key, training.vocabulary), range(training.labels.size)),
-        lambda: vectorize(inputs.keyed_incoming_corpus(spark, data_dir), "row_key", training.vocabulary),
-    )
-    return training.labels, model, feed
+    training = inputs.training_set(spark, data_dir)
+    vectorizer = vectorizer_of(training.vocabulary)
+    model = train_svm(vectorizer.apply(training.corpus, training.key), range(training.labels.size))
+    return training.labels, model, vectorizer.apply(inputs.incoming_corpus(spark, data_dir))
 
 
 def _split_points(spark: SparkSession, data_dir: str) -> Vectors:
@@ -229,4 +224,4 @@ def _text_classifier_and_delivery(spark: SparkSession, data_dir: str) -> tuple[L
     labels, corpus = _labelled_words(spark, data_dir)
     delivered = inputs.delivered_articles(spark, data_dir).select("line_id", "category", "text")
     stop_words = read_table(spark, data_dir, "stop_words")
-    return labels, TextClassifier.fit(corpus, "article_id"), words(delivered, stop_words)
+    return labels, TextClassifier.fit(corpus), words(delivered, stop_words)

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import is_finite
 from newsloom.operators import kmeans
-from newsloom.operators.features import count_vectors
 from newsloom.operators.kmeans import Centroids
 from newsloom.operators.profile import Profile
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vectors import Vectors
 from newsloom.operators.wordclouds import rank_terms
 from newsloom.plans import cluster_resumably
-from newsloom.plans.training_set import TrainingSet
 from newsloom.queries import inputs, sql
-from newsloom.session import concurrently, small_table
+from newsloom.session import small_table
 from newsloom.sources.tables import read_table, spread
 
 _ARTICLES = f"{sql.TRAINING}, {sql.TERM_VECTORS}"
@@ -41,10 +40,8 @@ SELECT category, term, term_count / n_docs AS mean_tf, n_docs FROM category_term
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each incoming row to the category whose mean vector is nearest."""
     profile = Profile.fit(inputs.archive_corpus(spark, data_dir))
-    centroids, feed = concurrently(
-        spark, lambda: Centroids.of_categories(profile), lambda: inputs.keyed_incoming_corpus(spark, data_dir)
-    )
-    nearest = centroids.assign(count_vectors(feed, "row_key", profile.vocabulary))
+    feed = Vectorizer.counts(profile.vocabulary).apply(inputs.incoming_corpus(spark, data_dir))
+    nearest = Centroids.of_categories(profile).assign(feed)
     return profile.labels.decode(nearest, "cluster", "category").select("article_id", "category", "sq_distance")
 
 
@@ -53,7 +50,7 @@ NEAREST_CENTROID_SQL = f"WITH {NEAREST_CATEGORIES} SELECT article_id, category,
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one k-means step from the categories and show where each article moves."""
-    vectors = TrainingSet.of(inputs.articles(spark, data_dir)).count_vectors()
+    vectors = inputs.training_set(spark, data_dir).count_vectors()
     return kmeans.run(vectors, steps=1).select("article_id", "label", "cluster", "sq_distance")
 
 
@@ -124,7 +121,7 @@ SELECT doc AS vec_id, label, cluster, sq_distance FROM examples JOIN step5 USING
 
 def cluster_wordclouds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each cluster after one k-means step by its 100 most frequent informative terms."""
-    training = TrainingSet.of(inputs.articles(spark, data_dir))
+    training = inputs.training_set(spark, data_dir)
     vectors = training.count_vectors().checkpoint()
     totals = kmeans.step(vectors, Centroids.of_labels(vectors)).centroids.totals()
     counts = totals.join(training.vocabulary.informative(0.02), F.col("feature_id") == F.col("term_id"))

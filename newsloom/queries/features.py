@@ -12,13 +12,12 @@ from newsloom.operators.stopwords import corpus_stop_terms, remove_terms
 from newsloom.operators.text_classifier import CANDIDATE_WIDTHS
 from newsloom.operators.vocabulary import Vocabulary, document_frequencies
 from newsloom.operators.word_bags import WordBags
-from newsloom.plans.training_set import TrainingSet
 from newsloom.queries import inputs, sql
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the labelled articles into term counts by feature id, with their class numbers."""
-    training = TrainingSet.of(inputs.articles(spark, data_dir))
+    training = inputs.training_set(spark, data_dir)
     return features.term_weights(training.corpus, training.vocabulary).select("article_id", "term_id", "tf", "label")
 
 
@@ -29,8 +28,7 @@ FROM corpus_tf JOIN vocabulary USING (term) JOIN corpus USING (doc) JOIN classes
 
 def vectorize_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each incoming row's terms over the frozen training vocabulary. A row without any has id -1."""
-    vocabulary = TrainingSet.of(inputs.articles(spark, data_dir)).vocabulary
-    vectors = features.count_vectors(inputs.keyed_incoming_corpus(spark, data_dir), "row_key", vocabulary)
+    vectors = inputs.training_set(spark, data_dir).vectorizer.apply(inputs.incoming_corpus(spark, data_dir))
     counts = _counts(vectors.entries(keep_empty=True), "term_id")
     return counts.withColumn("width", F.lit(vectors.width).cast("long"))
 
@@ -63,10 +61,8 @@ SELECT doc AS article_id, term, tf, if(df < 3, 0, tf * idf) AS weight FROM corpu
 
 def hashed_tfidf_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the feed's counts in 100,000 buckets by inverse document frequencies frozen on the archive."""
-    feed, archive = (
-        features.hashed_vectors(corpus(spark, data_dir), "article_id", 100_000)
-        for corpus in (inputs.incoming_corpus, inputs.archive_corpus)
-    )
+    feed = features.hashed_vectors(inputs.incoming_corpus(spark, data_dir), None, 100_000)
+    archive = features.hashed_vectors(inputs.archive_corpus(spark, data_dir), "article_id", 100_000)
     return _counts(features.frozen_idf_entries(feed, archive), "bucket", "weight")
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators.corpus import tokenize
 from newsloom.operators.labels import Labels
-from newsloom.operators.ordering import with_row_key
 from newsloom.operators.vectors import Vectors
+from newsloom.plans.training_set import TrainingSet
 from newsloom.session import new_folder
+from newsloom.sources import files
 from newsloom.sources.articles import parse_articles
+from newsloom.sources.lines import read_text_lines
 from newsloom.sources.store import Store
-from newsloom.sources.tables import read_table, spread
+from newsloom.sources.tables import read_table, spread, table_path
 
 POINT_WIDTH = 100
 EMBEDDING_WIDTH = 64
@@ -27,9 +29,22 @@ def archive_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize(articles(spark, data_dir))
 
 
+def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    """The archived articles that have a category, with their label dictionary and vocabulary."""
+    return TrainingSet.of(archive_corpus(spark, data_dir))
+
+
+def lines(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """A table of lines or, if the data folder lacks it, the lines of the text files in its subfolder ``name``."""
+    if files.exists(spark, f"{data_dir}/{name}") and not files.exists(spark, table_path(data_dir, name)):
+        return read_text_lines(spark, f"{data_dir}/{name}")
+    table = read_table(spark, data_dir, name)
+    return spread(table, "line_id") if spread_out else table
+
+
 def article_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the delivered article files, ready for work on their texts."""
-    return spread(read_table(spark, data_dir, "article_lines"), "line_id")
+    return lines(spark, data_dir, "article_lines", spread_out=True)
 
 
 def delivered_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +57,6 @@ def incoming_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize(spread(read_table(spark, data_dir, "incoming_articles")))
 
 
-def keyed_incoming_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's tokens, with a ``row_key`` that keeps repeated rows apart."""
-    return with_row_key(incoming_corpus(spark, data_dir).select("article_id", "tokens"))
-
-
 def labelled_points(spark: SparkSession, data_dir: str) -> Vectors:
     """The count vectors that have a label."""
     points = spread(read_table(spark, data_dir, "labelled_points"), "point_id")

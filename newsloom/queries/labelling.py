@@ -114,4 +114,4 @@ FROM {sql.LABELLED_LINES}"""
 
 
 def _labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled(parse_articles(read_table(spark, data_dir, "article_lines")).rows)
+    return labelled(parse_articles(inputs.lines(spark, data_dir, "article_lines")).rows)

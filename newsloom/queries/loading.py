@@ -11,14 +11,14 @@ from newsloom.session import concurrently
 from newsloom.sources.articles import parse_articles
 from newsloom.sources.points import parse_points, point_vectors
 from newsloom.sources.predictions import parse_predictions, read_prediction_files, write_prediction_files
-from newsloom.sources.tables import read_table, spread
+from newsloom.sources.tables import read_table
 
 ARTICLE_VIEW = "delivered_articles"
 
 
 def read_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the valid lines of the article files as a typed table, which SQL sees as ``delivered_articles``."""
-    parsed = parse_articles(read_table(spark, data_dir, "article_lines"))
+    parsed = parse_articles(inputs.lines(spark, data_dir, "article_lines"))
     typed = inputs.output_store(spark, output, "read_articles").keep("articles", parsed.rows)
     typed.createOrReplaceTempView(ARTICLE_VIEW)
     return typed
@@ -29,7 +29,7 @@ READ_ARTICLES_SQL = f"WITH {sql.PARSED} FROM parsed"
 
 def articles_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the delivered articles per category in SQL, through the view over the parsed files."""
-    parse_articles(read_table(spark, data_dir, "article_lines")).rows.createOrReplaceTempView(ARTICLE_VIEW)
+    parse_articles(inputs.lines(spark, data_dir, "article_lines")).rows.createOrReplaceTempView(ARTICLE_VIEW)
     return spark.sql(f"""
         SELECT category, count(*) AS n_lines, count(DISTINCT article_id) AS n_articles,
                sum(length(text)) AS n_characters
@@ -44,7 +44,7 @@ FROM parsed GROUP BY category"""
 
 def validate_articles(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Quarantine the corrupt lines of the article files with a reason; if ``strict``, then fail on any."""
-    parsed = parse_articles(read_table(spark, data_dir, "article_lines"))
+    parsed = parse_articles(inputs.lines(spark, data_dir, "article_lines"))
     quarantine = inputs.output_store(spark, output, "validate_articles").keep("rejected", parsed.rejected)
     if strict:
         parsed._replace(rejected=quarantine).strict()
@@ -52,7 +52,7 @@ def validate_articles(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 VALIDATE_ARTICLES_SQL = f"""WITH {sql.PARSED}
-SELECT line_id, file_name, len(fields) AS n_fields, reason, line FROM judged WHERE reason IS NOT NULL"""
+SELECT line_id, file_name, len(fields) AS n_fields, reason, line FROM inspected WHERE reason IS NOT NULL"""
 
 
 def feature_tables_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ FROM labelled_points LEFT JOIN category_list USING (label)"""
 
 def read_sparse_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the features of the valid "label index:value" lines, and set the invalid lines aside."""
-    points, rejected = parse_points(spread(read_table(spark, data_dir, "point_lines"), "line_id"))
+    points, rejected = parse_points(inputs.lines(spark, data_dir, "point_lines", spread_out=True))
     inputs.output_store(spark, output, "read_sparse_points").save("rejected", rejected)
     vectors = point_vectors(points)
     width = F.lit(vectors.width).cast("long").alias("width")
@@ -115,7 +115,7 @@ SELECT model, label, prediction FROM predictions WHERE isfinite(label) AND isfin
 
 def read_predictions(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Type the valid lines of the prediction files and set the others aside; if ``strict``, fail on any."""
-    parsed = parse_predictions(read_table(spark, data_dir, "prediction_lines"))
+    parsed = parse_predictions(inputs.lines(spark, data_dir, "prediction_lines"))
     inputs.output_store(spark, output, "read_predictions").save("rejected", parsed.rejected)
     return parsed.strict() if strict else parsed.rows
 

@@ -14,14 +14,14 @@ TAB_FIELDS = "CASE WHEN rtrim(line, chr(9)) = '' THEN [] ELSE string_split(rtrim
 
 PARSED = f"""
 split_lines AS (SELECT *, {TAB_FIELDS} AS fields FROM article_lines),
-judged AS (
+inspected AS (
     SELECT *, CASE WHEN len(fields) NOT IN (3, 4) THEN 'field_count'
                    WHEN NOT regexp_full_match(fields[1], '[0-9]{{1,18}}') THEN 'bad_id' END AS reason
     FROM split_lines),
 parsed AS (
     SELECT line_id, TRY_CAST(fields[1] AS BIGINT) AS article_id, fields[2] AS title, fields[3] AS text,
            fields[4] AS category
-    FROM judged WHERE reason IS NULL)"""
+    FROM inspected WHERE reason IS NULL)"""
 
 PARSED_PREDICTIONS = f"""
 pair_fields AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.operators.kmeans import Centroids
 from newsloom.operators.profile import Profile
 from newsloom.operators.svm import train_svm
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.wordclouds import top_terms
 from newsloom.plans.training_set import TrainingSet
 from newsloom.queries import inputs, sql
@@ -55,11 +56,11 @@ def stream_classify_articles(spark: SparkSession, data_dir: str, output: str | N
     store = inputs.output_store(spark, output, "stream_classify")
     training, feed = concurrently(
         spark,
-        lambda: TrainingSet.staged(inputs.articles(spark, data_dir), "article_id", store),
+        lambda: TrainingSet.staged(inputs.archive_corpus(spark, data_dir), "article_id", store),
         lambda: table_stream(data_dir, "incoming_articles", store),
     )
     model = store.stage("model", lambda: train_svm(training.count_vectors(), range(training.labels.size)))
-    run_to_end(scoring.classify_articles(feed, model, training.vocabulary, training.labels, store.folder))
+    run_to_end(scoring.classify_articles(feed, model, training.vectorizer, training.labels, store.folder))
     return scoring.classified_articles(spark, store.folder)
 
 
@@ -71,11 +72,15 @@ FROM winners JOIN feed USING (doc)"""
 def stream_daily_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the feed per day and nearest category centroid, correcting past days when rows come late."""
     store = inputs.output_store(spark, output, "stream_daily_clusters")
-    profile = Profile.fit(inputs.archive_corpus(spark, data_dir))
-    centroids, feed = concurrently(
-        spark, lambda: Centroids.of_categories(profile), lambda: table_stream(data_dir, "incoming_articles", store)
+    profile = cache(lambda: Profile.fit(inputs.archive_corpus(spark, data_dir)))
+    centroids = store.stage("centroids", lambda: Centroids.of_categories(profile()))
+    vocabulary, labels, feed = concurrently(
+        spark,
+        lambda: store.stage("vocabulary", lambda: profile().vocabulary),
+        lambda: store.stage("labels", lambda: profile().labels),
+        lambda: table_stream(data_dir, "incoming_articles", store),
     )
-    run_to_end(scoring.count_daily_clusters(feed, centroids, profile.vocabulary, profile.labels, store.folder))
+    run_to_end(scoring.count_daily_clusters(feed, centroids, Vectorizer.counts(vocabulary), labels, store.folder))
     return scoring.daily_clusters(spark, store.folder)
 
 

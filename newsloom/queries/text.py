@@ -147,7 +147,7 @@ def merge_term_statistics(spark: SparkSession, data_dir: str, output: str | None
     _, delivery_id = concurrently(
         spark,
         lambda: history.start(inputs.archive_corpus(spark, data_dir)),
-        lambda: fingerprint(read_table(spark, data_dir, "article_lines").select("file_name", "line")),
+        lambda: fingerprint(inputs.lines(spark, data_dir, "article_lines").select("file_name", "line")),
     )
     merged = history.merge(tokenize(inputs.delivered_articles(spark, data_dir)), delivery_id)
     return merged.terms.select("term", "term_id", "df", merged.idf().alias("idf"), "is_new")

@@ -91,6 +91,11 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def extended_schema(schema: StructType, columns: str) -> StructType:
+    """A schema followed by further ``columns``, given in SQL."""
+    return StructType([*schema, *StructType.fromDDL(columns)])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

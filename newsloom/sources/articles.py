@@ -12,16 +12,16 @@ from newsloom.sources.lines import ParsedLines
 ID_PATTERN = r"\A[0-9]{1,18}\z"
 
 
-def judge_article_lines(lines: DataFrame) -> DataFrame:
+def inspect_article_lines(lines: DataFrame) -> DataFrame:
     """Add ``n_fields``, the ``reason`` why a line is invalid and, if there is none, the article's fields.
 
     Trailing tabs do not count, so a line with an empty category is unlabelled. Works on streams too.
     """
     fields, n_fields = F.col("fields"), F.size("fields").cast("long")
     reason = F.when(~n_fields.isin(3, 4), "field_count").when(~F.get(fields, 0).rlike(ID_PATTERN), "bad_id")
-    judged = lines.withColumn("fields", once(tab_fields("line"))).withColumn("reason", reason)
+    inspected = lines.withColumn("fields", once(tab_fields("line"))).withColumn("reason", reason)
     valid = F.when(F.col("reason").isNull(), fields)
-    return judged.select(
+    return inspected.select(
         *lines.columns,
         n_fields.alias("n_fields"),
         "reason",
@@ -34,10 +34,10 @@ def judge_article_lines(lines: DataFrame) -> DataFrame:
 
 def parse_articles(lines: DataFrame) -> ParsedLines:
     """Split lines into articles, keyed by ``line_id``, and rejects."""
-    judged = judge_article_lines(lines)
+    inspected = inspect_article_lines(lines)
     return ParsedLines(
-        judged.where(F.col("reason").isNull()).select("line_id", "article_id", "title", "text", "category"),
-        judged.where(F.col("reason").isNotNull()).select("line_id", "file_name", "n_fields", "reason", "line"),
+        inspected.where(F.col("reason").isNull()).select("line_id", "article_id", "title", "text", "category"),
+        inspected.where(F.col("reason").isNotNull()).select("line_id", "file_name", "n_fields", "reason", "line"),
     )
 
 

@@ -20,6 +20,7 @@ from newsloom.operators.kmeans import Centroids
 from newsloom.operators.labels import Labels
 from newsloom.operators.matrix import Matrix
 from newsloom.operators.svm import SvmModel
+from newsloom.operators.text_classifier import TextClassifier
 from newsloom.operators.vectors import Vectors
 from newsloom.operators.vocabulary import Vocabulary
 from newsloom.operators.word_bags import WordBags
@@ -28,7 +29,10 @@ from newsloom.sources import files
 Entry = TypeVar("Entry")
 
 # Each of these is a dataclass whose first field is a table or a matrix, and whose other fields are small.
-_KINDS = {kind.__name__: kind for kind in (Vectors, Labels, Vocabulary, WordBags, SvmModel, BayesModel, Centroids)}
+_KINDS = {
+    kind.__name__: kind
+    for kind in (Vectors, Labels, Vocabulary, WordBags, SvmModel, BayesModel, Centroids, TextClassifier)
+}
 _PROPERTIES = "_properties.json"
 
 
@@ -108,4 +112,5 @@ def _put_together(table: DataFrame, properties: dict[str, Any]) -> Any:
         return table
     content = Matrix.from_rows(table, *properties["shape"]) if "shape" in properties else table
     arrays = {name: np.array(items) for name, items in properties["arrays"].items()}
-    return _KINDS[properties["kind"]](content, **properties["values"], **arrays)
+    entry = _KINDS[properties["kind"]](content, **properties["values"], **arrays)
+    return entry.as_saved() if isinstance(entry, Vectors) else entry

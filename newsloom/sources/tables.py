@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "articles": "article_id long, title string, text string, category string",
@@ -23,6 +24,7 @@ SCHEMAS = {
 }
 
 _SMALLEST_TASK_BYTES = 128 * 1024
+_WORTH_CHECKING_BYTES = 16 * 1024**2
 _FULL_TASK_BYTES = 128 * 1024**2
 
 
@@ -39,13 +41,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(source: DataFrame, *key: str) -> DataFrame:
     """Deal a file source's rows out to all cores, if it is too small for its scan to occupy them.
 
-    A Parquet row group is read by a single task, which would then do all the tokenizing too. A source with
-    a full task's bytes for every core is returned as it is, so large inputs are never shuffled for this.
-    Dealing by a unique ``key`` spares a later grouping by that key its shuffle.
+    A Parquet row group is read by a single task, which would then do all the tokenizing too. A source that is
+    large, or whose scan tasks are even already, is returned as it is and not shuffled. Dealing by a unique
+    ``key`` spares a later grouping by that key its shuffle.
     """
-    n_tasks = useful_tasks(source)
-    is_small = _file_bytes(source) < n_tasks * _FULL_TASK_BYTES
-    return source.repartition(n_tasks, *key) if n_tasks > 1 and is_small else source
+    n_tasks, n_bytes = useful_tasks(source), _file_bytes(source)
+    if n_tasks == 1 or n_bytes >= n_tasks * _FULL_TASK_BYTES:
+        return source
+    if n_bytes > _WORTH_CHECKING_BYTES:
+        tasks = source.groupBy(F.spark_partition_id()).count()
+        if tasks.agg(F.max("count") <= 2 * F.sum("count") / n_tasks).first()[0]:
+            return source
+    return source.repartition(n_tasks, *key)
 
 
 def useful_tasks(source: DataFrame, share: float = 1.0) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.functions.text import word_tokens
-from newsloom.sources.articles import judge_article_lines
+from newsloom.sources.articles import inspect_article_lines
 
 _SCHEMA = (
     "line_id long, file_name string, article_id long, category string, tokens array<string>, "
@@ -32,7 +32,7 @@ def ingest_articles(lines: DataFrame, output: str) -> DataStreamWriter:
     """
     is_valid = F.col("reason").isNull()
     kind = F.when(~is_valid, "rejected").when(F.col("category").isNull(), "unlabelled").otherwise("labelled")
-    rows = judge_article_lines(lines).select(
+    rows = inspect_article_lines(lines).select(
         "line_id",
         "file_name",
         "article_id",

@@ -8,24 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from newsloom.functions.numbers import utc_day
 from newsloom.operators.corpus import tokenize
-from newsloom.operators.features import count_vectors
 from newsloom.operators.kmeans import Centroids
 from newsloom.operators.labels import Labels
-from newsloom.operators.ordering import with_row_key
 from newsloom.operators.svm import SvmModel
-from newsloom.operators.vectors import Vectors
-from newsloom.operators.vocabulary import Vocabulary
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.streaming.batch_table import AppendTable, TotalsTable, for_each_batch
 
 
 def classify_articles(
-    feed: DataFrame, model: SvmModel, vocabulary: Vocabulary, labels: Labels, output: str
+    feed: DataFrame, model: SvmModel, vectorizer: Vectorizer, labels: Labels, output: str
 ) -> DataStreamWriter:
     """Append every arriving row's predicted category and margin."""
     predictions = _predictions(feed.sparkSession, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        predictions.add(batch_id, labels.decode(model.predict(_vectors(batch, vocabulary))))
+        predictions.add(batch_id, labels.decode(model.predict(vectorizer.apply(tokenize(batch)))))
 
     return for_each_batch(feed, output, update)
 
@@ -36,13 +33,13 @@ def classified_articles(spark: SparkSession, output: str) -> DataFrame:
 
 
 def count_daily_clusters(
-    feed: DataFrame, centroids: Centroids, vocabulary: Vocabulary, labels: Labels, output: str
+    feed: DataFrame, centroids: Centroids, vectorizer: Vectorizer, labels: Labels, output: str
 ) -> DataStreamWriter:
     """Count arriving rows by their UTC day of publication and nearest category centroid."""
     totals = _daily_totals(feed.sparkSession, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        nearest = centroids.assign(_vectors(batch, vocabulary))
+        nearest = centroids.assign(vectorizer.apply(tokenize(batch)))
         days = nearest.groupBy(utc_day("published_at").alias("published_day"), "cluster").agg(
             F.count("*").alias("n_docs"), F.sum("sq_distance").alias("total_sq_distance")
         )
@@ -57,10 +54,6 @@ def daily_clusters(spark: SparkSession, output: str) -> DataFrame:
     return _daily_totals(spark, output).read().select("published_day", "category", "n_docs", mean)
 
 
-def _vectors(batch: DataFrame, vocabulary: Vocabulary) -> Vectors:
-    return count_vectors(with_row_key(tokenize(batch)), "row_key", vocabulary)
-
-
 def _predictions(spark: SparkSession, output: str) -> AppendTable:
     schema = "article_id long, published_at timestamp, predicted_category string, margin double"
     return AppendTable(spark, f"{output}/predictions", schema)

@@ -85,7 +85,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "9\tfive\tfields\there\tSport",
         "10\t1\t2",
     ]
-    feed = [(n % 7, title, text, [LATE_EVENING, MIDNIGHT, None][n % 3]) for n, (title, text, _) in enumerate(stories(12, 3))]
+    times = [LATE_EVENING, MIDNIGHT, None]
+    feed = [(n % 7, title, text, times[n % 3]) for n, (title, text, _) in enumerate(stories(12, 3))]
     random_numbers = np.random.default_rng(1)
     counts = random_numbers.poisson(0.2, (30, 100))
     counts[0], counts[1], counts[3, 5] = 0, counts[2], 10_000
@@ -114,7 +115,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ),
         "predictions": [
             *(
-                (n, model, label, prediction, [LATE_EVENING, MIDNIGHT, None][n % 3])
+                (n, model, label, prediction, times[n % 3])
                 for model in ['Bêta "2"/50% a+b', "007", ""]
                 for label in numbers
                 for n, prediction in enumerate(numbers[len(model) % 4 :])

@@ -24,7 +24,7 @@ def distances_to_line(points, corners):
 
 def test_measures_agree_with_the_spark_evaluator(spark):
     draw = np.random.default_rng(1)
-    pairs = small_table(spark, [("m", *pair) for pair in zip(draw.integers(0, 5, 200), draw.integers(1, 7, 200))], PAIRS)
+    pairs = small_table(spark, [("m", draw.integers(0, 5), draw.integers(1, 7)) for _ in range(200)], PAIRS)
     ours = metrics.model_measures(metrics.class_counts(pairs)).first()
     names = {
         "accuracy": "accuracy",
@@ -91,4 +91,5 @@ def test_exported_curves_are_in_class_order_and_name_unlisted_classes_null(spark
     evaluation.roc_thinned(spark, awkward_data, str(tmp_path))
     records = {record["desc"]: record["roc"] for record in written_records(tmp_path / "roc")}
     assert records.keys() == {"a", "A"}
-    assert [(curve["class_no"], curve["name"]) for curve in records["a"]] == [(0, 'Café "talk"'), (1, "Politics"), (30, None)]
+    classes = [(curve["class_no"], curve["name"]) for curve in records["a"]]
+    assert classes == [(0, 'Café "talk"'), (1, "Politics"), (30, None)]

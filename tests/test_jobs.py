@@ -157,7 +157,8 @@ def test_prediction_files_become_a_report_and_curves(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "svm.tsv").write_text("label\tprediction\n0\t0\n0\t1\n1\t1\n1\t1\n")
     write_tables(tmp_path, category_list=[("No", 0), ("Yes", 1)])
-    run(spark, "evaluate-prediction-files", tmp_path / "in", tmp_path, "--categories", tmp_path / "category_list.parquet")
+    categories = tmp_path / "category_list.parquet"
+    run(spark, "evaluate-prediction-files", tmp_path / "in", tmp_path, "--categories", categories)
     assert written_lines(tmp_path / "quality")[1].startswith("svm.tsv\t0.75\t")
     curves = [
         {"name": "No", "values": [[0, 0], [0, 0.5], [1, 1], [1, 1]]},

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from newsloom.operators import kmeans
+from newsloom.operators.corpus import tokenize
 from newsloom.plans import cluster_resumably
 from newsloom.plans.training_set import TrainingSet
 from newsloom.queries import inputs
@@ -44,13 +45,13 @@ def test_the_trace_goes_on_after_nothing_moves(spark):
 
 
 def test_absent_terms_count_as_zero_in_a_mean(four_articles):
-    result = kmeans.run(TrainingSet.of(four_articles).count_vectors(), steps=1)
+    result = kmeans.run(TrainingSet.of(tokenize(four_articles)).count_vectors(), steps=1)
     assert rows_of(result, "article_id", "sq_distance") == [(1, 1.75), (2, 1.75), (3, 0.0), (4, 0.0)]
 
 
 def test_a_stopped_run_resumes_after_its_last_finished_step(spark, awkward_data, tmp_path, monkeypatch):
     articles = inputs.articles(spark, awkward_data)
-    expected = rows_of(kmeans.run(TrainingSet.of(articles).count_vectors(), 4), "article_id", "cluster")
+    expected = rows_of(kmeans.run(TrainingSet.of(tokenize(articles)).count_vectors(), 4), "article_id", "cluster")
     real_step, calls = kmeans.step, []
 
     def fail_the_second_time(*arguments):

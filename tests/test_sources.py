@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from functools import partial
 
 import numpy as np
 import pytest
@@ -62,7 +63,14 @@ def test_strict_loading_fails_only_on_invalid_lines(spark, awkward_data, tmp_pat
 
 def test_typed_articles_are_stored_and_visible_to_sql(spark, awkward_data, tmp_path):
     typed = rows_of(loading.read_articles(spark, awkward_data, str(tmp_path)))
-    assert rows_of(spark.table(loading.ARTICLE_VIEW)) == rows_of(spark.read.parquet(str(tmp_path / "articles"))) == typed
+    assert rows_of(spark.table(loading.ARTICLE_VIEW)) == typed
+    assert rows_of(spark.read.parquet(str(tmp_path / "articles"))) == typed
+
+
+def test_a_data_folder_may_hold_text_files_instead_of_a_table_of_lines(spark, tmp_path):
+    (tmp_path / "article_lines").mkdir()
+    (tmp_path / "article_lines" / "train.csv").write_text("7\ttitle\ttext\tNews\n")
+    assert rows_of(loading.read_articles(spark, str(tmp_path))) == [(0, 7, "title", "text", "News")]
 
 
 def test_sparse_points_agree_with_the_spark_reader(spark, tmp_path):
@@ -100,7 +108,7 @@ def test_the_quality_report_has_three_decimals_and_always_a_header(spark, empty_
     assert written_lines(tmp_path / "none" / "quality") == [header]
 
 
-@pytest.mark.parametrize("train", [lambda vectors: train_svm(vectors, range(3), 1), lambda vectors: BayesModel.fit(vectors, 3)])
+@pytest.mark.parametrize("train", [partial(train_svm, classes=range(3)), partial(BayesModel.fit, n_classes=3)])
 def test_a_stored_model_predicts_the_same_under_a_smaller_budget(spark, tmp_path, request, train):
     draw = np.random.default_rng(1)
     vectors = vectors_of(spark, draw.poisson(0.5, (20, 40)), draw.integers(0, 3, 20))

@@ -70,25 +70,25 @@ def test_words_are_lower_cased_and_stop_words_are_optional(spark):
     assert rows_of(words(documents, None)) == [(1, ["the", "goal,", "the"]), (2, [])]
 
 
-def test_words_without_weight_cannot_be_split_on(spark):
+def test_words_without_weight_cannot_be_split_on(spark, tmp_path):
     # Only a word of two documents, or the count of a word of all documents, tells class 2 from class 0.
     documents = [(0, ["all"])] * 4 + [(1, ["all", "three", "three"])] * 3 + [(2, ["all", "all", "two"])] * 2
     corpus = small_table(spark, [(n, label, 0, tokens) for n, (label, tokens) in enumerate(documents)], CORPUS)
-    model = TextClassifier.fit(corpus, "id")
-    assert column_of(model.predict(corpus, "id"), "prediction", "id").tolist() == [0] * 4 + [1] * 3 + [0] * 2
+    model = Store(spark, str(tmp_path)).keep("model", TextClassifier.fit(corpus))
+    assert column_of(model.predict(corpus), "prediction", "id").tolist() == [0] * 4 + [1] * 3 + [0] * 2
     (example,) = model.preview(corpus.where("label = 1"), "id").collect()
     assert (example.id, [feature.weight for feature in example.features]) == (4, [pytest.approx(2 * math.log(10 / 4))])
 
 
 def test_an_empty_fold_gives_no_predictions_and_the_smallest_width(spark):
-    result = cross_validate(small_table(spark, [(1, 0, 0, ["alone"])], CORPUS), "id", 2, widths=(50, 10))
+    result = cross_validate(small_table(spark, [(1, 0, 0, ["alone"])], CORPUS), 2, widths=(50, 10))
     assert rows_of(result.predictions, "width", "prediction") == [(10, None), (50, None)]
     assert result.best_width == 10
 
 
 def test_a_fold_is_never_predicted_by_a_model_that_saw_it(spark):
     corpus = small_table(spark, [(n, n % 2, n % 2, [f"word{n % 2}"]) for n in range(12)], CORPUS)
-    assert cross_validate(corpus, "id", 2, widths=(100,)).mean_f1 == {100: 0.0}
+    assert cross_validate(corpus, 2, widths=(100,)).mean_f1 == {100: 0.0}
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
@@ -122,6 +122,7 @@ def test_tuning_refits_one_width_and_reports_its_held_out_error(spark, small_dat
     held_out = result[result.held_out]
     assert accuracy(held_out) > commonest_share(result)
     assert result.width.nunique() == 1
-    assert result.rmse.unique().tolist() == [pytest.approx(np.sqrt(np.mean((held_out.prediction - held_out.label) ** 2)))]
+    errors = held_out.prediction - held_out.label
+    assert result.rmse.unique().tolist() == [pytest.approx(np.sqrt(np.mean(errors**2)))]
     assert spark.sql("SELECT id, title, text, label FROM labelled_articles").count() == len(result)
     assert Store(spark, str(tmp_path)).load("preview").first().line_id == held_out.line_id.min()

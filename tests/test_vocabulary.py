@@ -10,9 +10,9 @@ from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
 from newsloom.operators.corpus import tokenize
-from newsloom.operators.features import count_vectors, tfidf_vectors
 from newsloom.operators.profile import Profile
 from newsloom.operators.sketches import dominant_terms, vocabulary_sizes, widespread_terms
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vocabulary import Vocabulary
 from newsloom.operators.wordclouds import top_terms
 from newsloom.plans.vocabulary_history import VocabularyHistory
@@ -54,9 +54,9 @@ def test_a_term_in_every_document_is_never_in_a_cloud(corpus):
 
 def test_tfidf_vectors_agree_with_the_spark_estimator(corpus, any_budget):
     vocabulary = Vocabulary.fit(corpus)
-    counts = count_vectors(corpus, "article_id", vocabulary).to_ml()
+    counts = Vectorizer.counts(vocabulary).apply(corpus).to_ml()
     theirs = IDF(inputCol="features", outputCol="weights", minDocFreq=2).fit(counts).transform(counts)
-    ours = dict(rows_of(tfidf_vectors(corpus, "article_id", vocabulary, min_df=2).to_ml(), "article_id", "features"))
+    ours = dict(rows_of(Vectorizer.tfidf(vocabulary, min_df=2).apply(corpus).to_ml(), "article_id", "features"))
     for article_id, weights in rows_of(theirs, "article_id", "weights"):
         np.testing.assert_allclose(ours[article_id].toArray(), weights.toArray())
 

@@ -103,7 +103,8 @@ def test_words_of_one_subject_end_up_close_even_beyond_the_model_s_room(spark, t
 
 
 def test_a_single_frequent_word_gets_a_vector(spark):
-    ((term, count, vector),) = rows_of(learn_word_vectors(small_table(spark, [(["only"] * 6,)], "tokens array<string>")))
+    corpus = small_table(spark, [(["only"] * 6,)], "tokens array<string>")
+    ((term, count, vector),) = rows_of(learn_word_vectors(corpus))
     assert (term, count, len(vector), any(vector)) == ("only", 6, 100, True)
 
 
