@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from newsloom.operators.blocks import SparseRows
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
-from newsloom.session import extended_schema, shuffle_partitions
+from newsloom.session import extended_schema
 
 # The lower edges of the 32 bins that counts fall in: every count up to 16, then powers of two.
 BIN_EDGES = np.array([*range(17), *(2**exponent for exponent in range(5, 20))])
@@ -47,7 +47,8 @@ class CountTrees(NamedTuple):
         trees = cls(*np.full((3, len(allowed), 2 ** (depth + 1)), -1))
         shape = trees.features.size, vectors.width + 1, n_classes, len(BIN_EDGES)
         most_cells = min(math.prod(shape), n_entries)
-        n_shares = max(shuffle_partitions(vectors.rows.sparkSession), math.ceil(most_cells / _CELLS_PER_SHARE))
+        cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
+        n_shares = max(cores, math.ceil(most_cells / _CELLS_PER_SHARE))
         for level in range(depth):
             proposals = _proposals(vectors, trees, allowed, level, shape, n_shares).collect()
             best = {row.place: row for row in sorted(proposals, key=lambda row: (row.gain, -row.feature))}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.errors import require_none
 from newsloom.functions.text import trim_controls
 from newsloom.operators.lookup import Lookup, row_bytes
-from newsloom.operators.ordering import number_rows
+from newsloom.operators.ordering import Numbered, number_rows
 
 # Models score every row against every class, so they refuse more classes than this.
 MAX_CLASSES = 10_000
@@ -25,11 +25,21 @@ def check_class_count(n_classes: int) -> int:
     return n_classes
 
 
-def category_counts(documents: DataFrame) -> DataFrame:
+def count_categories(documents: DataFrame) -> DataFrame:
     """``n_docs`` per non-null ``category``."""
     return documents.where(F.col("category").isNotNull()).groupBy("category").agg(F.count("*").alias("n_docs"))
 
 
+def largest_first(counts: DataFrame) -> DataFrame:
+    """Sort category counts into class order: by falling count, ties by code point."""
+    return counts.orderBy(F.desc("n_docs"), "category")
+
+
+def number_categories(counts: DataFrame) -> Numbered:
+    """Give any number of category counts their ``label`` in class order."""
+    return number_rows(counts, [F.desc("n_docs"), "category"], "label")
+
+
 def class_count(rows: DataFrame) -> int:
     """The number of classes from 0 to the largest ``label``, used or not."""
     largest = rows.agg(F.max("label")).first()[0]
@@ -54,15 +64,17 @@ class Labels:
     @classmethod
     def fit(cls, documents: DataFrame) -> Labels:
         """Number the documents' categories from 0 by falling count, ties by code point."""
-        return cls.from_counts(category_counts(documents))
+        return cls.from_counts(count_categories(documents))
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> Labels:
-        """Number the categories of a ``category``, ``n_docs`` table. The counts stay in the dictionary."""
-        order = [F.desc("n_docs"), "category"]
-        first = counts.orderBy(*order).limit(MAX_CLASSES + 1).toArrow()
+        """Number the categories of a ``category``, ``n_docs`` table. The counts stay in the dictionary.
+
+        A dictionary small enough for a model is kept in the plan, which makes every later join with it cheap.
+        """
+        first = largest_first(counts).limit(MAX_CLASSES + 1).toArrow()
         if first.num_rows > MAX_CLASSES:
-            return cls(*number_rows(counts, order, "label"))
+            return cls(*number_categories(counts))
         table = first.append_column("label", pa.array(range(first.num_rows), pa.int64()))
         return cls(counts.sparkSession.createDataFrame(table), table.num_rows, table.nbytes)
 
@@ -100,7 +112,7 @@ class Labels:
 
 def unknown_categories(encoded: DataFrame) -> DataFrame:
     """The names that ``Labels.encode`` could not resolve, with their row counts."""
-    return category_counts(encoded.where(F.col("label").isNull()))
+    return count_categories(encoded.where(F.col("label").isNull()))
 
 
 def for_each_class(rows: DataFrame, n_classes: int, name: str = "class_no") -> DataFrame:

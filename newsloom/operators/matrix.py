@@ -28,7 +28,7 @@ from newsloom.session import broadcast_budget, checkpoint, extended_schema, shuf
 ROW_SCHEMA = "feature_id long, weights array<double>"
 # Partial sums up to this size in all are added up directly, which saves a shuffle in every pass.
 _DIRECT_SUM_BYTES = 4 * 1024**2
-_HEAD_BYTES_PER_TASK = 4 * 1024**2
+_BATCH_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -93,9 +93,9 @@ class Matrix:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = np.asarray(batch["id"])
-                yield _row_batch(ids, shared.value[ids - head_start])
+                yield from _row_batches(ids, shared.value[ids - head_start])
 
-        n_tasks = 1 + self.head.nbytes // _HEAD_BYTES_PER_TASK
+        n_tasks = 1 + self.head.nbytes // _BATCH_BYTES
         head = self.spark.range(head_start, self.width, numPartitions=n_tasks).mapInArrow(task, ROW_SCHEMA)
         return head if self.tail is None else head.unionByName(self.tail)
 
@@ -197,9 +197,9 @@ def accumulate(
             sums, n_rare = block.transposed_times(coefficients), block.features.searchsorted(head_start)
             head_sums[block.features[n_rare:] - head_start] += sums[n_rare:]
             tally_sums += np.reshape(tallies, tally_sums.shape)
-            yield _row_batch(block.features[:n_rare], sums[:n_rare])
-        yield _row_batch(head_start + np.arange(len(head_sums)), head_sums)
-        yield _row_batch(-1 - np.arange(n_tallies), tally_sums)
+            yield from _row_batches(block.features[:n_rare], sums[:n_rare])
+        yield from _row_batches(head_start + np.arange(len(head_sums)), head_sums)
+        yield from _row_batches(-1 - np.arange(n_tallies), tally_sums)
 
     rows = _with_tail_products(vectors, inputs, matrices).mapInArrow(task, ROW_SCHEMA)
     is_small = (
@@ -264,9 +264,11 @@ def _product(block: SparseBlock, matrix_no: int, head: np.ndarray, head_start: i
     return product
 
 
-def _row_batch(ids: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    used = weights.any(axis=1)
-    return pa.record_batch({"feature_id": ids[used].astype(np.int64), "weights": to_lists(weights[used])})
+def _row_batches(ids: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows that are not all zero, in batches of moderate size."""
+    for part in np.array_split(np.flatnonzero(weights.any(axis=1)), 1 + weights.nbytes // _BATCH_BYTES):
+        if len(part):
+            yield pa.record_batch({"feature_id": ids[part].astype(np.int64), "weights": to_lists(weights[part])})
 
 
 def _add_rows(target: np.ndarray, positions: np.ndarray, rows: np.ndarray) -> None:

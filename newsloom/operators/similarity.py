@@ -1,8 +1,11 @@
 """Nearest words by the cosine of their vectors.
 
-Words are clustered by direction into cells, and a word is sent only to the cells that can hold a neighbour.
-A large cell is split into shards and its visitors into chunks, so each task compares a tile of bounded size
-and emits no more than each visitor's best few.
+A few words are looked up by broadcasting them to one scan. For many, the words are clustered by direction
+into cells, and each is sent only to the cells that can hold a neighbour. A large cell is split into shards
+and its visitors into chunks, so a task compares a tile of bounded size and emits only each visitor's best.
+
+Both searches return ``term``, its ``length``, ``neighbour``, ``cosine`` and ``neighbour_rank`` from 1, with
+ties going by code point. They leave out neighbours that are clearly below a query's ``floor`` column.
 """
 
 from __future__ import annotations
@@ -15,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from newsloom.functions.arrays import once
 from newsloom.functions.draws import uniform_draw
 from newsloom.operators.blocks import from_lists
 from newsloom.operators.ordering import top_k
-from newsloom.session import broadcast_budget, checkpoint, checkpoint_measured
+from newsloom.session import broadcast_budget, checkpoint, checkpoint_measured, extended_schema
 
 TILE_SIDE = 8192
 _QUERIES_PER_PRODUCT = 256
@@ -29,11 +33,32 @@ _SAMPLE_PER_CELL = 32
 _RECALL_SAMPLE = 400
 # Bounds are loosened by this much, so that floating-point error never hides a neighbour.
 _SLACK = 1e-6
+_PAIR_SCHEMA = "term string, length double, neighbour string, cosine double"
+
+
+def searchable_words(word_vectors: DataFrame) -> DataFrame:
+    """The non-zero vectors of a ``term``, ``vector`` table, with their ``length`` and the lowest ``floor``."""
+    squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    words = word_vectors.select("term", "vector", once(F.sqrt(squares)).alias("length"))
+    return words.where(F.col("length") > 0).withColumn("floor", F.lit(-1.0))
+
+
+def neighbours_of_few(words: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    """The ``k`` nearest other ``words`` of up to ``TILE_SIDE`` of them, exactly and without shuffling the words."""
+    if queries.num_rows > TILE_SIDE:
+        raise ValueError(f"use a WordIndex for more than {TILE_SIDE} queries")
+    shared = words.sparkSession.sparkContext.broadcast(queries)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_pairs(shared.value, pa.table(batch), k + 1).to_batches()
+
+    return _ranked(words.mapInArrow(task, _PAIR_SCHEMA), k)
 
 
 @dataclass(frozen=True)
 class WordIndex:
-    """``words`` has ``term``, ``vector``, ``length`` and ``cell``.
+    """``words`` are ``searchable_words`` with their ``cell``.
 
     A cell holds ``sizes[cell]`` words, all within the angle ``radii[cell]`` of the unit vector ``centres[cell]``.
     """
@@ -50,9 +75,9 @@ class WordIndex:
 
         By default a cell holds about the square root of the number of words.
         """
-        squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-        words = word_vectors.select("term", "vector", F.sqrt(squares).alias("length")).where("length > 0")
-        words, measured = checkpoint_measured(words, n=F.count("*"), dimensions=F.max(F.size("vector")))
+        words, measured = checkpoint_measured(
+            searchable_words(word_vectors), n=F.count("*"), dimensions=F.max(F.size("vector"))
+        )
         n_words, dimensions = measured["n"], max(measured["dimensions"], 1)
         most_cells = broadcast_budget(words.sparkSession) // (8 * dimensions)
         n_cells = min(n_words // (cell_size or math.isqrt(n_words) + 64), most_cells)
@@ -67,34 +92,27 @@ class WordIndex:
             radii[cell], sizes[cell] = radius, size
         return cls(words.drop("angle"), centres, radii, sizes, tile_side)
 
-    def neighbours(
-        self, queries: DataFrame, k: int, min_cosine: Column | float = -1.0, n_probes: int | None = None
-    ) -> DataFrame:
-        """The ``k`` nearest other words of ``queries``, which are rows of ``words``; ties go by code point.
+    def neighbours(self, queries: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
+        """The ``k`` nearest other words of any number of ``queries``, which are rows of ``words``.
 
-        Columns: ``term``, its ``length``, ``neighbour``, ``cosine`` and ``neighbour_rank``. Neighbours clearly
-        below ``min_cosine`` are left out. The search is exact, unless ``n_probes`` confines it to each word's
-        nearest cells.
+        The search is exact, unless ``n_probes`` confines it to each query's nearest cells.
         """
-        queries, members = queries.withColumn("floor", F.lit(min_cosine)), self.words
+        members = self.words
         shards = _ceil_divide(self.sizes, self.tile_side)
         if shards.sum() > 1:
-            queries = self._routed(queries, k, n_probes, shards)
+            queries = checkpoint(self._routed(queries, k, n_probes, shards))
         else:
             queries = queries.withColumn("cells", F.array("cell"))
         if shards.max() > 1:
             # Of many equal vectors, only the first few can be among anyone's nearest.
-            members = top_k(members, ["vector"], ["term"], k + 1).drop("rank")
-        visits = checkpoint(queries).withColumn("cell", F.explode("cells")).drop("cells")
+            members = checkpoint(top_k(members, ["vector"], ["term"], k + 1).drop("rank"))
+            shards = _ceil_divide(self._rows_per_cell(members), self.tile_side)
+        visits = queries.withColumn("cell", F.explode("cells")).drop("cells")
         chunks = self._chunks_per_cell(visits)
         visits = visits.withColumn("chunk", _one_of(chunks)).withColumn("shard", _each_of(shards))
         members = members.withColumn("shard", _one_of(shards)).withColumn("chunk", _each_of(chunks))
-        pairs = _by_tile(visits, members, ["cell", "shard", "chunk"]).applyInArrow(
-            lambda left, right: _best_pairs(left, right, k + 1),
-            "term string, length double, neighbour string, cosine double",
-        )
-        others = pairs.where(F.col("term") != F.col("neighbour"))
-        return top_k(others, ["term"], [F.desc("cosine"), "neighbour"], k, "neighbour_rank")
+        tiles = _by_tile(visits, members, ["cell", "shard", "chunk"])
+        return _ranked(tiles.applyInArrow(lambda left, right: _best_pairs(left, right, k + 1), _PAIR_SCHEMA), k)
 
     def probes_for_recall(self, k: int, recall: float, seed: int = 1) -> int:
         """How many nearest cells hold ``recall`` of the true ``k`` nearest words, measured on a sample."""
@@ -102,7 +120,8 @@ class WordIndex:
             return 1
         sample = self.words.where(uniform_draw("term", "recall", seed) < _RECALL_SAMPLE / self.sizes.sum())
         homes = self.words.select(F.col("term").alias("neighbour"), "cell")
-        pairs = self.neighbours(sample, k).join(homes, "neighbour").join(sample.select("term", "vector"), "term")
+        nearest = neighbours_of_few(self.words, sample.limit(TILE_SIDE).toArrow(), k)
+        pairs = nearest.join(homes, "neighbour").join(sample.select("term", "vector"), "term")
         centres = self.words.sparkSession.sparkContext.broadcast(self.centres)
 
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,31 +155,41 @@ class WordIndex:
             return visitors.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
         visitors, residents = (rows.withColumn("shard", _one_of(shards)) for rows in (queries, self.words))
-        schema = visitors.withColumn("cells", F.lit(None).cast("array<int>")).schema.simpleString()
+        schema = extended_schema(visitors.schema, "cells array<int>")
         return _by_tile(visitors, residents, ["cell", "shard"]).applyInArrow(route, schema).drop("shard")
 
-    def _chunks_per_cell(self, visits: DataFrame) -> np.ndarray:
-        """Chunks small enough to fit a tile and, when there are few visits, to occupy every core."""
+    def _rows_per_cell(self, rows: DataFrame) -> np.ndarray:
         counts = np.zeros(len(self.centres), dtype=np.int64)
-        for cell, count in visits.groupBy("cell").count().collect():
+        for cell, count in rows.groupBy("cell").count().collect():
             counts[cell] = count
+        return counts
+
+    def _chunks_per_cell(self, visits: DataFrame) -> np.ndarray:
+        """Chunks small enough to fit a tile and, when there are few visits, to occupy every core."""
+        counts = self._rows_per_cell(visits)
         even_share = counts.sum() // (2 * visits.sparkSession.sparkContext.defaultParallelism)
         return _ceil_divide(counts, min(max(even_share, _QUERIES_PER_PRODUCT), self.tile_side))
 
 
-def synonyms(index: WordIndex, words: DataFrame, k: int = 1000, threshold: float = 1.0) -> DataFrame:
-    """Among the ``k`` nearest of each of the index's ``words``, those whose ``score`` exceeds ``threshold``.
+def synonym_queries(words: DataFrame, threshold: float) -> DataFrame:
+    """The ``words`` that are long enough to have synonyms, with the cosine that one needs as their ``floor``."""
+    return words.where(F.col("length") > threshold - _SLACK).withColumn("floor", threshold / F.col("length"))
 
-    The score is the cosine times the length of the word's own vector, so a short vector has no synonyms.
-    """
-    candidates = words.where(F.col("length") > threshold - _SLACK)
-    nearest = index.neighbours(candidates, k, min_cosine=threshold / F.col("length"))
+
+def synonyms_among(nearest: DataFrame, threshold: float) -> DataFrame:
+    """The neighbours whose ``score``, the cosine times the length of the word's own vector, exceeds a threshold."""
     score = F.col("cosine") * F.col("length")
     return nearest.where(score > threshold).select(
         "term", F.col("neighbour").alias("synonym"), "cosine", score.alias("score")
     )
 
 
+def synonyms(word_vectors: DataFrame, k: int = 1000, threshold: float = 1.0) -> DataFrame:
+    """The synonyms among the ``k`` nearest words of every word, exactly."""
+    index = WordIndex.build(word_vectors, cell_size=4 * k)
+    return synonyms_among(index.neighbours(synonym_queries(index.words, threshold), k), threshold)
+
+
 def approximate_neighbours(word_vectors: DataFrame, k: int = 10, recall: float = 0.96) -> DataFrame:
     """About the ``k`` nearest words of every word, searching just enough cells to find ``recall`` of them."""
     index = WordIndex.build(word_vectors)
@@ -187,10 +216,15 @@ def _with_nearest_cell(words: DataFrame, centres: np.ndarray) -> DataFrame:
                 part = part.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int32()))
                 yield part.append_column("angle", pa.array(_angle(cosines.max(axis=1))))
 
-    return words.mapInArrow(assign, f"{words.schema.toDDL()}, cell int, angle double")
+    return words.mapInArrow(assign, extended_schema(words.schema, "cell int, angle double"))
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    others = pairs.where(F.col("term") != F.col("neighbour"))
+    return top_k(others, ["term"], [F.desc("cosine"), "neighbour"], k, "neighbour_rank")
 
 
-def _by_tile(left: DataFrame, right: DataFrame, tile: list[str]):
+def _by_tile(left: DataFrame, right: DataFrame, tile: list[str]) -> PandasCogroupedOps:
     # Fresh column identities keep the two sides apart although both stem from the same table.
     return left.groupBy(*tile).cogroup(right.toDF(*right.columns).groupBy(*tile))
 

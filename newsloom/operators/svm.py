@@ -90,6 +90,8 @@ def train_svm(
                 batch = examples.where(uniform_draw(examples.key, f"batch {step}", seed) < batch_fraction)
             pull, (sizes,) = accumulate(batch, ["label"], [weights] if step > 1 else [], hinge, len(codes), 1)
             if not sizes.any():
+                if batch is examples:
+                    break
                 continue
             rate = step_size / math.sqrt(step)
             previous, weights = weights, weights.blend(1 - regularization * rate, pull, rate / sizes[0])

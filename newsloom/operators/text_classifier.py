@@ -54,9 +54,9 @@ class TextClassifier:
         return cls(idf.drop("tree_no"), width, np.array(tree))
 
     def predict(self, corpus: DataFrame) -> DataFrame:
-        """The corpus's carried columns and the class number ``prediction``."""
+        """The corpus's carried columns and the ``prediction``, which is 0 if there were no training rows."""
         vectors = hashed_vectors(corpus, None, self.width, _bucket).with_column("tree_no", F.lit(0))
-        return CountTrees(*self.tree).predict(vectors).drop("tree_no")
+        return CountTrees(*self.tree).predict(vectors).drop("tree_no").fillna(0, "prediction")
 
     def preview(self, corpus: DataFrame, key: str, n_rows: int = 1) -> DataFrame:
         """The predictions for the ``n_rows`` lowest keys, each with its non-zero TF-IDF ``features``."""

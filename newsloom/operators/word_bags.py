@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,13 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.lookup import Lookup, row_bytes
-from newsloom.operators.ordering import number_rows
-from newsloom.operators.similarity import WordIndex, synonyms
+from newsloom.operators.similarity import (
+    TILE_SIDE,
+    neighbours_of_few,
+    searchable_words,
+    synonym_queries,
+    synonyms,
+    synonyms_among,
+)
 from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vectors import Vectors
-from newsloom.session import checkpoint_measured
+from newsloom.session import checkpoint, checkpoint_measured
 
-_BATCH_GROWTH = 8
+_TRIES_PER_BAG = 5
 
 
 @dataclass(frozen=True)
@@ -38,21 +45,17 @@ class WordBags:
         """Try the words as seeds in code point order, until ``max_bags`` bags have formed.
 
         A seed forms a bag with its later ``synonyms`` if there are ``min_size`` of them. Bags may overlap, and
-        the last one that holds a word owns it. No seed depends on another, so they are tried in growing
-        batches, and the words after the last bag's seed need no search at all.
+        the last one that holds a word owns it. No seed depends on another, so many are tried at a time.
         """
-        index = WordIndex.build(word_vectors, cell_size=4 * n_neighbours)
-        candidates = number_rows(index.words.where(F.col("length") >= threshold), ["term"], "place")
-        seeds, batches, start, stop = [], [], 0, _BATCH_GROWTH * max_bags
-        while not batches or (len(seeds) < max_bags and start < candidates.n_rows):
-            tried = candidates.rows.where(F.col("place").between(start, stop - 1)).drop("place")
-            later = synonyms(index, tried, n_neighbours, threshold).where(F.col("synonym") > F.col("term"))
+        seeds, batches = [], []
+        for pairs in _synonyms_in_seed_order(word_vectors, _TRIES_PER_BAG * max_bags, n_neighbours, threshold):
+            later = pairs.where(F.col("synonym") > F.col("term"))
             bags = later.groupBy(F.col("term").alias("seed_term")).agg(F.collect_list("synonym").alias("words"))
             formed = bags.where(F.size("words") >= min_size).orderBy("seed_term").limit(max_bags - len(seeds))
-            formed, measured = checkpoint_measured(formed, seeds=F.collect_list("seed_term"))
-            batches.append(formed)
-            seeds += sorted(measured["seeds"] or [])
-            start, stop = stop, stop * _BATCH_GROWTH
+            batches.append(checkpoint(formed))
+            seeds += sorted(seed for (seed,) in batches[-1].select("seed_term").collect())
+            if len(seeds) == max_bags:
+                break
 
         members = reduce(DataFrame.union, batches).select(
             F.explode(F.array_append("words", F.col("seed_term"))).alias("term"), "seed_term"
@@ -70,3 +73,19 @@ class WordBags:
     def vectors(self, corpus: DataFrame, key: str) -> Vectors:
         """Each document's token counts per bag. Tokens without a bag are dropped."""
         return Vectorizer.of(self.lookup, "bag_id", self.size).apply(corpus, key)
+
+
+def _synonyms_in_seed_order(word_vectors: DataFrame, first_page: int, k: int, threshold: float) -> Iterator[DataFrame]:
+    """All synonyms, as tables for consecutive stretches of the words in code point order.
+
+    The bags usually fill up within the first page or two, which cost one scan each. Only if they do not is the
+    whole remainder searched.
+    """
+    words, is_untried = searchable_words(word_vectors), F.lit(True)
+    for size in (min(first_page, TILE_SIDE), TILE_SIDE):
+        page = synonym_queries(words, threshold).where(is_untried).orderBy("term").limit(size).toArrow()
+        yield synonyms_among(neighbours_of_few(words, page, k), threshold)
+        if page.num_rows < size:
+            return
+        is_untried = F.col("term") > max(page["term"].to_pylist())
+    yield synonyms(word_vectors, k, threshold).where(is_untried)

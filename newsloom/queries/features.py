@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import features
 from newsloom.operators.embeddings import learn_word_vectors
-from newsloom.operators.similarity import WordIndex, approximate_neighbours, synonyms
+from newsloom.operators.similarity import approximate_neighbours, synonyms
 from newsloom.operators.stopwords import corpus_stop_terms, remove_terms
 from newsloom.operators.text_classifier import CANDIDATE_WIDTHS
 from newsloom.operators.vocabulary import Vocabulary, document_frequencies
@@ -94,8 +94,7 @@ def word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the close neighbours of every word among the supplied word vectors, exactly."""
-    index = WordIndex.build(inputs.word_vectors(spark, data_dir), cell_size=4000)
-    return synonyms(index, index.words)
+    return synonyms(inputs.word_vectors(spark, data_dir))
 
 
 WORD_SYNONYMS_SQL = f"WITH {sql.SYNONYMS} FROM synonyms"

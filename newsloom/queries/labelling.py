@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import labels as label_operators
-from newsloom.operators.labels import Labels, class_count, one_vs_rest, unknown_categories
+from newsloom.operators.labels import (
+    Labels,
+    class_count,
+    count_categories,
+    number_categories,
+    one_vs_rest,
+    unknown_categories,
+)
 from newsloom.operators.sampling import is_held_out, sample_with_replacement
 from newsloom.queries import inputs, sql
 from newsloom.session import checkpoint, concurrently
@@ -18,7 +24,7 @@ from newsloom.sources.tables import read_table
 def category_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the articles per category, and publish the counts as a table and as a list."""
     store = inputs.output_store(spark, output, "category_counts")
-    counts = checkpoint(label_operators.category_counts(read_table(spark, data_dir, "articles")))
+    counts = checkpoint(count_categories(read_table(spark, data_dir, "articles")))
     concurrently(
         spark,
         lambda: write_category_table(counts, store.path("category_table")),
@@ -32,7 +38,8 @@ CATEGORY_COUNTS_SQL = f"WITH {sql.classes('articles')} SELECT category, n_docs F
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the archive's categories from the most to the least common."""
-    return Labels.fit(read_table(spark, data_dir, "articles")).table.select("category", "label", "n_docs")
+    counts = count_categories(read_table(spark, data_dir, "articles"))
+    return number_categories(counts).rows.select("category", "label", "n_docs")
 
 
 LABEL_INDEX_SQL = f"WITH {sql.classes('articles')} FROM classes"

@@ -6,8 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from newsloom.operators import word_bags
 from newsloom.operators.embeddings import learn_word_vectors
-from newsloom.operators.similarity import WordIndex, approximate_neighbours, synonyms
+from newsloom.operators.similarity import WordIndex, approximate_neighbours, synonym_queries, synonyms_among
 from newsloom.operators.word_bags import WordBags
 from newsloom.queries import features, text
 from newsloom.session import BROADCAST_SETTING, small_table
@@ -49,7 +50,8 @@ def test_synonyms_are_exact_however_the_words_are_tiled(spark, cell_size, tile_s
     vectors = clustered_vectors(240, copies=80)
     index = WordIndex.build(table_of(spark, vectors), cell_size, tile_side)
     expected = sorted((term, name) for term, names in plain_synonyms(vectors, 18).items() for name in names)
-    assert rows_of(synonyms(index, index.words, k=18), "term", "synonym") == expected
+    nearest = index.neighbours(synonym_queries(index.words, 1.0), k=18)
+    assert rows_of(synonyms_among(nearest, 1.0), "term", "synonym") == expected
 
 
 @pytest.mark.parametrize("spread", [0.2, 50.0])
@@ -69,8 +71,9 @@ def test_clustered_words_need_few_probes(spark):
     assert index.probes_for_recall(10, 0.96) <= len(index.centres) / 3
 
 
-@pytest.mark.parametrize(("max_bags", "min_size"), [(1, 29), (12, 15), (2, 500)])
-def test_bags_equal_trying_one_seed_after_the_other(spark, max_bags, min_size):
+@pytest.mark.parametrize(("max_bags", "min_size"), [(1, 29), (12, 15), (40, 15), (2, 500)])
+def test_bags_equal_trying_one_seed_after_the_other(spark, monkeypatch, max_bags, min_size):
+    monkeypatch.setattr(word_bags, "TILE_SIDE", 20)
     vectors = clustered_vectors(240)
     owners, n_bags = {}, 0
     for seed, names in sorted(plain_synonyms(vectors, 30).items()):
