@@ -41,8 +41,3 @@ def item_counts(items: Column | str, item: str, count: str) -> Column:
         )
 
     return bind(F.sort_array(items), runs)
-
-
-def array_sum(name: str, length: int, times: str = "1D") -> Column:
-    """Aggregate: the element-wise sum of an array column, each row weighted by the column ``times``."""
-    return F.expr("array({})".format(", ".join(f"sum({times} * {name}[{i}])" for i in range(length))))

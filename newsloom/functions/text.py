@@ -19,10 +19,15 @@ def word_tokens(*columns: Column | str, pattern: str = WORD_PATTERN) -> Column:
     return F.transform(words, lambda word: F.lower(word))
 
 
+def unicode_lower(column: Column | str) -> Column:
+    """Lower-case by Unicode's default rules. Plain ``lower`` follows the JVM's locale for non-ASCII text."""
+    return F.lower(F.collate(column, "UNICODE")).cast("string")
+
+
 def whitespace_tokens(column: Column | str) -> Column:
     """Lower-cased text split at every ASCII white space character. Empty pieces stay, except at the end."""
     trimmed = F.rtrim(column, F.lit(ASCII_WHITESPACE))
-    return F.when(trimmed != "", F.split(F.lower(trimmed), r"\s")).otherwise(F.array())
+    return F.when(trimmed != "", F.split(unicode_lower(trimmed), r"\s")).otherwise(F.array())
 
 
 def term_hash(term: Column) -> Column:

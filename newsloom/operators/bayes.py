@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.blocks import SparseBlock, first_best, one_hot
+from newsloom.operators.blocks import SparseBlock, first_best
 from newsloom.operators.labels import Labels
-from newsloom.operators.matrix import Matrix, accumulate, score
+from newsloom.operators.matrix import Matrix, class_sums, score
 from newsloom.operators.profile import Profile
 from newsloom.operators.vectors import Vectors
 
@@ -29,21 +29,16 @@ class BayesModel:
     @classmethod
     def fit(cls, vectors: Vectors, n_classes: int, smoothing: float = 1.0) -> BayesModel:
         """Count the features of vectors that have a ``label`` below ``n_classes``."""
-
-        def membership(block: SparseBlock) -> tuple:
-            members = one_hot(block["label"], n_classes)
-            return members, members.sum(axis=0)
-
-        counts, (sizes,) = accumulate(vectors, ["label"], [], membership, n_classes, 1)
-        return cls(counts, sizes, smoothing)
+        return cls(*class_sums(vectors, np.arange(n_classes)), smoothing)
 
     @classmethod
     def from_term_counts(
         cls, terms: DataFrame, feature: str, width: int, labels: Labels, smoothing: float = 1.0
     ) -> BayesModel:
         """Use a profile's ``term_count`` per ``category``, adding up the terms that share a ``feature``."""
-        cells = labels.encode(terms).select(feature, "label", "term_count")
-        return cls(Matrix.from_cells(cells, width, labels.size), labels.class_sizes(), smoothing)
+        entries = Vectors.from_entries(labels.encode(terms), feature, "term_count", width)
+        counts, _ = class_sums(entries, np.arange(labels.size))
+        return cls(counts, labels.class_sizes(), smoothing)
 
     def predict(self, vectors: Vectors) -> DataFrame:
         """Each row's ``prediction``, the class with the highest log probability ``score``.

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import array_sum
+from newsloom.operators.array_sums import sum_arrays
 from newsloom.operators.corpus import token_rows
 from newsloom.operators.ordering import number_rows
 from newsloom.session import broadcast_budget, checkpoint_measured, small_table
@@ -73,9 +73,10 @@ def _context_means(sentences: DataFrame, trained: DataFrame, dimensions: int, wi
     untrained = tokens.join(F.broadcast(trained.select("term")), "term", "left_anti")
     first = F.greatest(F.col("position") - window, F.lit(0))
     context = F.explode(F.slice("tokens", first + 1, F.col("position") + window + 1 - first)).alias("context")
-    known = untrained.select("term", context).join(F.broadcast(trained.toDF("context", "vector")), "context")
-    sums = known.groupBy("term").agg(array_sum("vector", dimensions).alias("sums"), F.count("*").alias("n"))
-    return sums.select("term", F.transform("sums", lambda total: total / F.col("n")).alias("vector"))
+    with_counter = trained.select(F.col("term").alias("context"), F.array_append("vector", 1.0).alias("sums"))
+    known = untrained.select("term", context).join(F.broadcast(with_counter), "context")
+    mean = F.transform(F.slice("sums", 1, dimensions), lambda total: total / F.col("sums")[dimensions])
+    return sum_arrays(known, "term", "sums", dimensions + 1).select("term", mean.alias("vector"))
 
 
 def _untrained_vector(dimensions: int, seed: int) -> Column:

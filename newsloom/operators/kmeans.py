@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.numbers import half_up
 from newsloom.operators.blocks import SparseBlock, first_best, one_hot
 from newsloom.operators.labels import MAX_CLASSES, Labels, check_class_count, distinct_labels, for_each_class
-from newsloom.operators.matrix import Matrix, accumulate, repeated_passes, score
+from newsloom.operators.matrix import Matrix, accumulate, class_sums, repeated_passes, score
 from newsloom.operators.profile import Profile
 from newsloom.operators.sampling import times_drawn
 from newsloom.operators.vectors import Vectors
@@ -38,24 +38,17 @@ class Centroids:
     def of_labels(cls, vectors: Vectors, weight: str | None = None) -> Centroids:
         """The mean vector of each ``label``, optionally weighted by a column."""
         clusters = distinct_labels(vectors.rows)
-
-        def membership(block: SparseBlock) -> tuple:
-            shares = one_hot(clusters.searchsorted(block["label"]), len(clusters))
-            if weight:
-                shares *= block[weight][:, None]
-            return shares, shares.sum(axis=0)
-
-        inputs = ["label", weight] if weight else ["label"]
-        sums, (sizes,) = accumulate(vectors, inputs, [], membership, len(clusters), 1)
+        sums, sizes = class_sums(vectors, clusters, weight)
         return cls._of_sums(sums, clusters, sizes)
 
     @classmethod
     def of_categories(cls, profile: Profile) -> Centroids:
         """The mean term-count vector of each category, straight from a corpus's profile."""
         labels, vocabulary = profile.labels, profile.vocabulary
-        cells = vocabulary.lookup.attach(labels.encode(profile.terms), "term_id")
-        sums = Matrix.from_cells(cells.select("term_id", "label", "term_count"), vocabulary.size, labels.size)
-        return cls._of_sums(sums, np.arange(labels.size), labels.class_sizes())
+        terms = vocabulary.lookup.attach(labels.encode(profile.terms), "term_id")
+        clusters = np.arange(labels.size)
+        sums, _ = class_sums(Vectors.from_entries(terms, "term_id", "term_count", vocabulary.size), clusters)
+        return cls._of_sums(sums, clusters, labels.class_sizes())
 
     @classmethod
     def _of_sums(cls, sums: Matrix, clusters: np.ndarray, sizes: np.ndarray) -> Centroids:

@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import array_sum
-from newsloom.operators.blocks import SparseBlock, from_lists, to_lists
+from newsloom.operators.array_sums import sum_arrays
+from newsloom.operators.blocks import SparseBlock, from_lists, one_hot, to_lists
 from newsloom.operators.labels import check_class_count
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
 from newsloom.session import broadcast_budget, checkpoint, extended_schema, shuffle_partitions, small_table
@@ -51,14 +51,6 @@ class Matrix:
         """Build a matrix from a table with at most one row of ``weights`` per ``feature_id``."""
         return cls.zeros(rows.sparkSession, width, n_columns)._filled(rows)[0]
 
-    @classmethod
-    def from_cells(cls, cells: DataFrame, width: int, n_columns: int) -> Matrix:
-        """Build a matrix by adding up rows of three columns: feature id, column number and value."""
-        sums = ", ".join(f"sum(if(column_no = {k}, value, 0))" for k in range(n_columns))
-        rows = cells.toDF("feature_id", "column_no", "value").dropna().groupBy("feature_id")
-        weights = F.expr(f"array({sums})").cast("array<double>").alias("weights")
-        return cls.from_rows(rows.agg(weights), width, n_columns)
-
     def _filled(self, rows: DataFrame, n_tallies: int = 0) -> tuple[Matrix, np.ndarray]:
         """A matrix of this shape with the given rows, and the tallies found under ids -1, -2 and so on."""
         tail = None
@@ -129,8 +121,8 @@ class Matrix:
         if not tails:
             return replace(self, head=head)
         rows = tails[0] if len(tails) == 1 else tails[0].unionByName(tails[1])
-        weights = array_sum("weights", self.n_columns, times="factor").alias("weights")
-        return replace(self, head=head, tail=checkpoint(rows.groupBy("feature_id").agg(weights)))
+        tail = sum_arrays(rows, "feature_id", "weights", self.n_columns, times="factor")
+        return replace(self, head=head, tail=checkpoint(tail))
 
     def column_sums(self, power: int = 1) -> np.ndarray:
         """Each column's sum of cells raised to ``power``."""
@@ -208,13 +200,26 @@ def accumulate(
         and vectors.n_partitions * (vectors.width + n_tallies) * (n_columns + 1) * 8 <= _DIRECT_SUM_BYTES
     )
     if not is_small:
-        rows = rows.groupBy("feature_id").agg(array_sum("weights", n_columns).alias("weights"))
+        rows = sum_arrays(rows, "feature_id", "weights", n_columns)
     try:
         return result._filled(rows, n_tallies)
     finally:
         heads.destroy()
 
 
+def class_sums(vectors: Vectors, classes: np.ndarray, weight: str | None = None) -> tuple[Matrix, np.ndarray]:
+    """The sum and the number of the vectors of each ``label`` in the rising ``classes``, optionally weighted."""
+
+    def membership(block: SparseBlock) -> tuple:
+        shares = one_hot(classes.searchsorted(block["label"]), len(classes))
+        if weight:
+            shares *= block[weight][:, None]
+        return shares, shares.sum(axis=0)
+
+    sums, (sizes,) = accumulate(vectors, ["label", weight] if weight else ["label"], [], membership, len(classes), 1)
+    return sums, sizes
+
+
 @contextmanager
 def repeated_passes(vectors: Vectors, n_columns: int) -> Iterator[Vectors]:
     """Hold checkpointed vectors ready for several passes of ``accumulate``.
@@ -246,9 +251,9 @@ def _with_tail_products(vectors: Vectors, inputs: Sequence[str], matrices: Seque
     for i, matrix in enumerate(matrices):
         if matrix.tail is not None:
             rare = vectors.entries().where(F.col("feature_id") < matrix.head_start)
-            product = array_sum("weights", matrix.n_columns, times="feature_value").alias(f"tail_{i}")
-            per_row = rare.join(matrix.tail, "feature_id").groupBy(vectors.key).agg(product)
-            rows = rows.join(per_row, vectors.key, "left")
+            weighted = rare.join(matrix.tail, "feature_id")
+            per_row = sum_arrays(weighted, vectors.key, "weights", matrix.n_columns, times="feature_value")
+            rows = rows.join(per_row.withColumnRenamed("weights", f"tail_{i}"), vectors.key, "left")
             products.append(f"tail_{i}")
     return rows.select(*inputs, INDICES, VALUES, *products)
 

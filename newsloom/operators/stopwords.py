@@ -7,6 +7,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import unicode_lower
 from newsloom.operators.corpus import carried_columns, starts_document, token_rows
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.vocabulary import Vocabulary
@@ -23,7 +24,7 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
 
 def listed_stop_terms(stop_words: DataFrame) -> Lookup:
     """The distinct lower-cased entries of a hand-kept ``word`` table."""
-    return Lookup.measured(stop_words.select(F.lower("word").alias("term")).dropna().distinct(), "term")
+    return Lookup.measured(stop_words.select(unicode_lower("word").alias("term")).dropna().distinct(), "term")
 
 
 def corpus_stop_terms(vocabulary: Vocabulary, ratio: float = 0.03) -> Lookup:

@@ -39,6 +39,12 @@ class Vectors:
         columns = {INDICES: F.sequence(F.lit(0), F.lit(width - 1)), VALUES: F.col(column).cast("array<double>")}
         return cls(rows.withColumns(columns).drop(column), key, width)
 
+    @classmethod
+    def from_entries(cls, entries: DataFrame, index: str, value: str, width: int) -> Vectors:
+        """Make each row a vector of one entry. Rows with a null ``index`` are dropped."""
+        columns = {INDICES: F.array(index), VALUES: F.array(F.col(value).cast("double"))}
+        return cls(entries.dropna(subset=index).withColumns(columns), None, width)
+
     @property
     def carried(self) -> list[str]:
         """The names of all columns but the vector's own."""

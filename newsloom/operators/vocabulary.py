@@ -74,6 +74,10 @@ class Vocabulary:
         """All terms but the most widespread ``ratio`` and those that are in every document."""
         return self.terms.where(~self._is_widespread(ratio) & (F.col("df") < self.n_docs))
 
+    def uninformative(self, ratio: float) -> DataFrame:
+        """The terms that ``informative`` leaves out."""
+        return self.terms.where(self._is_widespread(ratio) | (F.col("df") == self.n_docs))
+
     def _is_widespread(self, ratio: float) -> Column:
         if not 0 <= ratio <= 1:
             raise ValueError(f"the ratio must lie between 0 and 1, got {ratio}")

@@ -14,7 +14,7 @@ LARGEST_WEIGHT = 100.0
 
 def top_terms(profile: Profile, n_words: int = 100, stopword_ratio: float = 0.02) -> DataFrame:
     """Each group's cloud, after dropping the most widespread ``stopword_ratio`` of the vocabulary."""
-    informative = profile.terms.join(profile.vocabulary.informative(stopword_ratio), "term", "left_semi")
+    informative = profile.terms.join(profile.vocabulary.uninformative(stopword_ratio), "term", "left_anti")
     return rank_terms(profile.with_group_sizes(informative), profile.group, n_words)
 
 

@@ -104,7 +104,7 @@ FROM points"""
 
 def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each model's label and prediction pairs as tab-separated files, and read them back."""
-    path = inputs.output_store(spark, output, "write_predictions").path("predictions")
+    path = inputs.output_store(spark, output, "write_predictions").folder
     write_prediction_files(read_table(spark, data_dir, "predictions"), path)
     return read_prediction_files(spark, path)
 

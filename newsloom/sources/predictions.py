@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import once
 from newsloom.functions.numbers import is_finite, parse_decimal
 from newsloom.functions.text import tab_fields
+from newsloom.operators.lookup import Lookup
 from newsloom.sources.lines import ParsedLines
+from newsloom.sources.store import Store
 
 
 def parse_predictions(lines: DataFrame) -> ParsedLines:
@@ -27,14 +29,19 @@ def parse_predictions(lines: DataFrame) -> ParsedLines:
 def write_prediction_files(predictions: DataFrame, path: str) -> None:
     """Write the finite pairs of each ``model`` to a folder of its own, with every digit, without a shuffle.
 
-    Folder names are URL-encoded, so they are plain ASCII on every file system and never a reserved name.
+    A model's name may be long or hold anything, so its folder is named by a plain abbreviation and a digest.
+    The folders lie under ``pairs``, and the table ``models`` beside that has the full names.
     """
-    folder = F.regexp_replace(F.url_encode("model"), "^_", "%5F").alias("model")
-    pairs = predictions.where(is_finite("label") & is_finite("prediction")).select(folder, "label", "prediction")
-    pairs.write.partitionBy("model").csv(path, sep="\t")
+    store = Store(predictions.sparkSession, path)
+    pairs = predictions.where(is_finite("label") & is_finite("prediction"))
+    folder = F.concat_ws("-", F.regexp_replace(F.substring("model", 1, 40), "[^A-Za-z0-9]+", "-"), F.md5("model"))
+    models = store.keep("models", predictions.select("model").distinct().withColumn("folder", folder))
+    lines = Lookup.measured(models, "model").attach(pairs, "folder").select("folder", "label", "prediction")
+    lines.write.partitionBy("folder").csv(store.path("pairs"), sep="\t")
 
 
 def read_prediction_files(spark: SparkSession, path: str) -> DataFrame:
     """Read back what ``write_prediction_files`` wrote. A damaged line is an error."""
-    pairs = spark.read.csv(path, "label double, prediction double, model string", sep="\t", mode="FAILFAST")
-    return pairs.select(F.coalesce(F.url_decode("model"), F.lit("")).alias("model"), "label", "prediction")
+    store, schema = Store(spark, path), "label double, prediction double, folder string"
+    pairs = spark.read.csv(store.path("pairs"), schema, sep="\t", mode="FAILFAST")
+    return Lookup.measured(store.load("models"), "folder").attach(pairs, "model").select("model", "label", "prediction")

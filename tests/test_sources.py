@@ -81,12 +81,13 @@ def test_sparse_points_agree_with_the_spark_reader(spark, tmp_path):
 
 
 def test_prediction_files_keep_every_digit_and_every_name(spark, tmp_path):
-    names = ["a b", "A B", 'é"/\\=%+*', "007", "", "__HIVE_DEFAULT_PARTITION__", "..", "null"]
+    names = ["a b", "A B", 'é"/\\=%+*', "007", "", "__HIVE_DEFAULT_PARTITION__", "..", "null", "é" * 300]
     rows = sorted((name, 0.1 + 0.2, value) for name in names for value in (-1.2345678901234568e118, 5e-324, 5e-324))
     write_prediction_files(small_table(spark, rows, "model string, label double, prediction double"), f"{tmp_path}/out")
     assert rows_of(read_prediction_files(spark, f"{tmp_path}/out")) == rows
-    assert len(list(tmp_path.glob("out/model=*"))) == len(names)
-    assert min(written_lines(tmp_path / "out" / "model=007")) == "0.30000000000000004\t-1.2345678901234568E118"
+    assert len(list(tmp_path.glob("out/pairs/folder=*"))) == len(names)
+    (folder,) = tmp_path.glob("out/pairs/folder=007-*")
+    assert min(written_lines(folder)) == "0.30000000000000004\t-1.2345678901234568E118"
 
 
 def test_category_reports_list_names_unchanged_and_largest_first(spark, tmp_path):

@@ -9,8 +9,9 @@ from pyspark.mllib.regression import LabeledPoint
 
 from newsloom.operators.svm import train_svm
 from newsloom.queries.classification import svm_binary
+from newsloom.session import BROADCAST_SETTING
 from newsloom.sources.store import Store
-from tests.tables import column_of, rows_of, vectors_of, write_tables
+from tests.tables import column_of, rows_of, setting, vectors_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,14 @@ def test_training_equals_a_plain_loop(spark, points, any_budget):
     np.testing.assert_array_equal(column_of(model.predict(vectors), "prediction"), expected.argmax(axis=1))
 
 
+def test_many_classes_train_like_a_few(spark, points):
+    matrix, labels = points[0], np.arange(50) * 2
+    vectors = vectors_of(spark, matrix, labels)
+    with setting(spark, BROADCAST_SETTING, 8 * 99 * 10):
+        margins = margins_of(train_svm(vectors, range(99), steps=2), vectors)
+    np.testing.assert_allclose(margins, matrix @ plain_training(matrix, labels, range(99), 2).T, atol=1e-9)
+
+
 def test_weights_agree_with_the_spark_solver(spark, points):
     matrix, labels = points
     examples = spark.sparkContext.parallelize([LabeledPoint(label == 1, row) for row, label in zip(matrix, labels)], 1)
