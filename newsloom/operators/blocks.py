@@ -100,7 +100,7 @@ class SparseBlock(SparseRows):
     def transposed_times(self, coefficients: np.ndarray) -> np.ndarray:
         """The transposed block times a rows-by-columns matrix."""
         product = np.zeros((len(self.features), coefficients.shape[1]))
-        if np.count_nonzero(coefficients, axis=1).max() <= 1:
+        if np.count_nonzero(coefficients, axis=1).max(initial=0) <= 1:
             # Each row counts for a single class, so one sweep serves all columns.
             cells = self._columns * product.shape[1] + (coefficients != 0).argmax(axis=1)[self.owners]
             np.add.at(product.reshape(-1), cells, self.values * coefficients.sum(axis=1)[self.owners])

@@ -24,6 +24,8 @@ from newsloom.operators.vectors import Vectors
 
 # Distances that differ by less than this share count as equal, and the lowest cluster wins.
 DISTANCE_TOLERANCE = 1e-9
+# A distance below this share of the row's squared length is floating-point noise: the row is the mean.
+_CANCELLATION_ERROR = 1e-14
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,9 @@ class Centroids:
 
 
 def _nearest(block: SparseBlock, products: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distances = np.maximum(block.row_sums(power=2)[:, None] - 2 * products + norms, 0.0)
+    own_norms = block.row_sums(power=2)[:, None]
+    distances = own_norms - 2 * products + norms
+    distances[distances < _CANCELLATION_ERROR * own_norms] = 0.0
     nearest, negated = first_best(-distances, DISTANCE_TOLERANCE * distances.min(axis=1))
     return nearest, -negated
 

@@ -52,7 +52,10 @@ class Matrix:
         return cls.zeros(rows.sparkSession, width, n_columns)._filled(rows)[0]
 
     def _filled(self, rows: DataFrame, n_tallies: int = 0) -> tuple[Matrix, np.ndarray]:
-        """A matrix of this shape with the given rows, and the tallies found under ids -1, -2 and so on."""
+        """A matrix of this shape with the given rows, and the tallies found under ids -1, -2 and so on.
+
+        Only the rows of the head are fetched, so the broadcast budget bounds what leaves the executors.
+        """
         tail = None
         if self.head_start > 0:
             rows = checkpoint(rows)
@@ -171,7 +174,7 @@ def accumulate(
     It returns the rows-by-columns coefficients and then ``n_tallies`` arrays with one number per column.
     The result is the matrix of weighted sums, and the totals of the tallies.
 
-    Every task adds up its own rows first, so the shuffle holds one row per task and feature.
+    Every task adds up its own rows first, so a widespread feature sends one row per task to the shuffle.
     """
     spark = vectors.rows.sparkSession
     result = Matrix.zeros(spark, vectors.width, n_columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import unicode_lower
 from newsloom.operators.corpus import carried_columns, starts_document, token_rows
 from newsloom.operators.lookup import Lookup
+from newsloom.operators.ordering import with_row_key
 from newsloom.operators.vocabulary import Vocabulary
 from newsloom.session import broadcast_budget
 
@@ -32,11 +33,11 @@ def corpus_stop_terms(vocabulary: Vocabulary, ratio: float = 0.03) -> Lookup:
     return Lookup.measured(vocabulary.most_widespread(ratio), "term", vocabulary.popularity)
 
 
-def remove_terms(corpus: DataFrame, stop_terms: Lookup) -> DataFrame:
+def remove_terms(corpus: DataFrame, stop_terms: Lookup, key: str | None = None) -> DataFrame:
     """Drop the stop terms from ``tokens``, keeping order and repeats, and count them in ``n_removed``.
 
     A short list is applied inside each row. A long one is joined to the tokens, and those that remain are put
-    back together by the carried columns, so these must identify a document.
+    back together by document. Naming the corpus's unique ``key`` saves making one up for that.
     """
     carried = carried_columns(corpus)
     if stop_terms.n_bytes <= min(_INLINE_LIST_BYTES, broadcast_budget(corpus.sparkSession)):
@@ -46,9 +47,12 @@ def remove_terms(corpus: DataFrame, stop_terms: Lookup) -> DataFrame:
         return remover.transform(corpus).select(
             *carried, F.col("kept").alias("tokens"), n_removed.alias("n_removed")
         )
-    sized = corpus.withColumn("n_tokens", F.size("tokens"))
+    keyed = corpus if key else with_row_key(corpus)
+    sized = keyed.withColumn("n_tokens", F.size("tokens"))
     marked = stop_terms.attach(token_rows(sized, keep_empty=True), F.lit(True).alias("is_stop"))
     kept = F.when(F.col("is_stop").isNull() & F.col("term").isNotNull(), F.struct("token_no", "term"))
-    documents = marked.where(kept.isNotNull() | starts_document()).groupBy(*carried)
-    n_removed = F.max("n_tokens") - F.count(kept)
-    return documents.agg(F.sort_array(F.collect_list(kept))["term"].alias("tokens"), n_removed.alias("n_removed"))
+    documents = marked.where(kept.isNotNull() | starts_document()).groupBy(*carried_columns(keyed))
+    return documents.agg(
+        F.sort_array(F.collect_list(kept))["term"].alias("tokens"),
+        (F.max("n_tokens") - F.count(kept)).alias("n_removed"),
+    ).select(*carried, "tokens", "n_removed")

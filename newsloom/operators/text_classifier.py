@@ -17,21 +17,24 @@ from pyspark.sql import functions as F
 from newsloom.functions.numbers import inverse_document_frequency
 from newsloom.functions.text import whitespace_tokens
 from newsloom.operators.count_trees import CountTrees
-from newsloom.operators.features import MIN_DF, hashed_vectors
+from newsloom.operators.features import hashed_vectors
 from newsloom.operators.labels import check_class_count
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.metrics import class_counts, model_measures
 from newsloom.operators.stopwords import listed_stop_terms, remove_terms
 from newsloom.operators.vectors import INDICES, Vectors
+from newsloom.operators.vocabulary import MIN_DF
 from newsloom.session import checkpoint
 
 CANDIDATE_WIDTHS = (100, 1_000, 100_000)
 
 
-def words(documents: DataFrame, stop_words: DataFrame | None, column: str = "text") -> DataFrame:
-    """Replace the text ``column`` by ``tokens``: its lower-cased words that are not among ``stop_words``."""
-    corpus = documents.withColumn("tokens", F.array_remove(whitespace_tokens(column), "")).drop(column)
-    return corpus if stop_words is None else remove_terms(corpus, listed_stop_terms(stop_words)).drop("n_removed")
+def words(documents: DataFrame, stop_words: DataFrame | None, key: str | None = None) -> DataFrame:
+    """Replace ``text`` by ``tokens``: its lower-cased words that are not among ``stop_words``."""
+    corpus = documents.withColumn("tokens", F.array_remove(whitespace_tokens("text"), "")).drop("text")
+    if stop_words is None:
+        return corpus
+    return remove_terms(corpus, listed_stop_terms(stop_words), key).drop("n_removed")
 
 
 def _bucket(word: Column, width: Column | int) -> Column:

@@ -51,7 +51,7 @@ class Vectorizer:
         return cls.of(vocabulary.lookup, "term_id", vocabulary.size, vocabulary.idf(min_df))
 
     def apply(self, corpus: DataFrame, key: str | None = None) -> Vectors:
-        """The vectors of a corpus. ``key`` names its unique column, if it has one."""
+        """The vectors of a corpus. ``key`` names its unique column; without one, a join adds a ``row_key``."""
         rows = self._apply_head(corpus)
         if self.rest is None:
             return Vectors(rows.drop("leftover"), key, self.width)

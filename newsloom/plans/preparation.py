@@ -58,7 +58,7 @@ def stage_term_counts(corpus: DataFrame, training: TrainingSet, store: Store) ->
 def _stage_word_bags(training: TrainingSet, store: Store, stopword_ratio: float) -> None:
     def learn() -> DataFrame:
         stop_terms = corpus_stop_terms(training.vocabulary, stopword_ratio)
-        return learn_word_vectors(remove_terms(training.corpus.select("line_id", "tokens"), stop_terms))
+        return learn_word_vectors(remove_terms(training.corpus.select("line_id", "tokens"), stop_terms, "line_id"))
 
     word_vectors = store.stage("word_vectors", learn)
     bags = store.stage("word_bags", lambda: WordBags.fit(word_vectors))

@@ -38,7 +38,7 @@ def tune_text_classifier(
     articles.selectExpr("article_id AS id", "title", "text", "category AS label").createOrReplaceTempView(view)
     labels, _ = concurrently(store.spark, lambda: Labels.fit(articles), lambda: store.save("rejected", rejected))
 
-    corpus = words(labels.encode(articles.drop("title")), stop_words)
+    corpus = words(labels.encode(articles.drop("title")), stop_words, "line_id")
     corpus = checkpoint(corpus.withColumn("held_out", is_held_out("article_id")))
     training = corpus.where("not held_out").select("label", fold_of("article_id", n_folds).alias("fold"), "tokens")
     validation = cross_validate(training, n_folds, widths)

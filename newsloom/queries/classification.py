@@ -217,11 +217,11 @@ def _predict_points(spark: SparkSession, data_dir: str, fit: Callable) -> DataFr
 def _labelled_words(spark: SparkSession, data_dir: str) -> tuple[Labels, DataFrame]:
     labels = Labels.fit(read_table(spark, data_dir, "articles"))
     articles = labels.encode(labelled(inputs.articles(spark, data_dir)).drop("title"))
-    return labels, words(articles, read_table(spark, data_dir, "stop_words"))
+    return labels, words(articles, read_table(spark, data_dir, "stop_words"), "article_id")
 
 
 def _text_classifier_and_delivery(spark: SparkSession, data_dir: str) -> tuple[Labels, TextClassifier, DataFrame]:
     labels, corpus = _labelled_words(spark, data_dir)
     delivered = inputs.delivered_articles(spark, data_dir).select("line_id", "category", "text")
     stop_words = read_table(spark, data_dir, "stop_words")
-    return labels, TextClassifier.fit(corpus), words(delivered, stop_words)
+    return labels, TextClassifier.fit(corpus), words(delivered, stop_words, "line_id")

@@ -89,7 +89,7 @@ FROM widths LEFT JOIN buckets USING (width) GROUP BY width"""
 def word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for every frequent word, after removing the archive's own stop words."""
     corpus = inputs.archive_corpus(spark, data_dir).select("article_id", "tokens")
-    return learn_word_vectors(remove_terms(corpus, corpus_stop_terms(Vocabulary.fit(corpus), 0.03)))
+    return learn_word_vectors(remove_terms(corpus, corpus_stop_terms(Vocabulary.fit(corpus), 0.03), "article_id"))
 
 
 def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:

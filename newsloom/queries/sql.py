@@ -173,7 +173,8 @@ def nearest(name: str, members: str, rows: str = "examples", entries: str = "ent
     SELECT cluster, term, sum(x * n_uses) / size AS mean
     FROM entries JOIN {members} USING (doc) JOIN {name}_sizes USING (cluster) GROUP BY cluster, term, size),
 {name}_distances AS (
-    SELECT doc, cluster, greatest(coalesce(xx, 0) - 2 * coalesce(xm, 0) + coalesce(mm, 0), 0) AS d
+    SELECT doc, cluster, coalesce(xx, 0) - 2 * coalesce(xm, 0) + coalesce(mm, 0) AS expanded,
+           if(expanded < 1e-14 * xx, 0, expanded) AS d
     FROM (SELECT doc, cluster FROM {rows}, {name}_sizes)
     LEFT JOIN (SELECT doc, sum(x * x) AS xx FROM {entries} GROUP BY ALL) USING (doc)
     LEFT JOIN (SELECT cluster, sum(mean * mean) AS mm FROM {name}_means GROUP BY ALL) USING (cluster)

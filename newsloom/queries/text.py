@@ -60,7 +60,7 @@ SELECT article_id, unnest(range(len(tokens))) AS token_no, unnest(tokens) AS tok
 def remove_listed_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the words of the hand-kept stop list from the whitespace-split bodies."""
     stop_terms = listed_stop_terms(read_table(spark, data_dir, "stop_words"))
-    return _removal_report(remove_terms(_whitespace_corpus(spark, data_dir), stop_terms))
+    return _removal_report(remove_terms(_whitespace_corpus(spark, data_dir), stop_terms, "article_id"))
 
 
 REMOVE_LISTED_STOPWORDS_SQL = f"""WITH {_PIECES}, stop_terms AS (SELECT lower(word) AS term FROM stop_words)
@@ -114,7 +114,7 @@ def corpus_stopwords_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_corpus_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the archive's most widespread 3% of terms from every article."""
     corpus = inputs.archive_corpus(spark, data_dir).select("article_id", "tokens")
-    return _removal_report(remove_terms(corpus, corpus_stop_terms(Vocabulary.fit(corpus), 0.03)))
+    return _removal_report(remove_terms(corpus, corpus_stop_terms(Vocabulary.fit(corpus), 0.03), "article_id"))
 
 
 REMOVE_CORPUS_STOPWORDS_SQL = f"""WITH {sql.ARCHIVE}, stop_terms AS ({_WIDESPREAD})

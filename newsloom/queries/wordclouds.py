@@ -67,4 +67,4 @@ WORDCLOUD_BY_LANGUAGE_SQL = f"WITH {_DOCUMENTS}, {sql.VOCABULARY}, {sql.clouds(0
 def top_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that make up 0.5% of a category once listed stop words are gone, in a single pass."""
     stop_terms = listed_stop_terms(read_table(spark, data_dir, "stop_words"))
-    return dominant_terms(remove_terms(labelled(inputs.archive_corpus(spark, data_dir)), stop_terms))
+    return dominant_terms(remove_terms(labelled(inputs.archive_corpus(spark, data_dir)), stop_terms, "article_id"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.errors import require_none
 from newsloom.operators.lookup import Lookup
-from newsloom.operators.ordering import number_rows, running_totals, with_row_key
+from newsloom.operators.ordering import with_row_key
 from newsloom.operators.sampling import sample_with_replacement
 from newsloom.sources.tables import spread
 
@@ -36,18 +38,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` of a text file, a folder of them or a glob.
 
-    ``line_id`` counts the lines from 0 through the files in path order, however Spark splits the files. Only
-    the line counts of the splits are sorted for this, not the text.
+    ``line_id`` counts the lines from 0 through the files in path order, however Spark splits the files. The
+    text is not shuffled for this. One line count per split is fetched, which is no more than the file listing.
     """
     split = F.concat_ws("\0", "_metadata.file_path", F.format_string("%020d", "_metadata.file_block_start"))
     lines = with_row_key(spark.read.text(path).select(split.alias("split"), *_file_and_line()))
     splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("row_key").alias("last_key"))
-    splits = number_rows(splits, ["split"], "split_no")
-    ends = running_totals(splits.rows.withColumn("load", F.lit(0)), ["load"], "split_no", ["n_lines"])
-    shifts = splits.rows.join(ends, "split_no").select(
-        "split", (F.col("running_n_lines") - 1 - F.col("last_key")).alias("shift")
-    )
-    shifted = Lookup(shifts, "split", splits.n_bytes).attach(lines, "shift")
+    splits = splits.toArrow().sort_by("split")
+    last_ids = np.cumsum(splits["n_lines"]) - 1
+    shifts = pa.table({"split": splits["split"], "shift": last_ids - splits["last_key"]})
+    shifted = Lookup(spark.createDataFrame(shifts), "split", shifts.nbytes).attach(lines, "shift")
     return shifted.select((F.col("row_key") + F.col("shift")).alias("line_id"), "file_name", "line")
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from newsloom import cli
 from newsloom.plans import classification
-from newsloom.queries import jobs
+from newsloom.queries import clustering, jobs, labelling
 from newsloom.sources.store import Store
 from tests.samples import TOPICS, article_file, subject_lines
 from tests.tables import lines_of, rows_of, write_tables, written_lines, written_records
@@ -99,6 +99,20 @@ def test_compared_models_share_a_split_and_learn_from_word_bags(spark, small_dat
     assert {model: float(value) for model, value in reported.items()} == pytest.approx(accuracy.to_dict(), abs=5e-4)
 
 
+@pytest.mark.parametrize(
+    ("job", "labelled", "key", "n_models"),
+    [
+        (jobs.compare_classifiers, clustering.kmeans_step, "article_id", 6),
+        (jobs.classify_with_word_bags, labelling.train_test_split, "line_id", 1),
+        (jobs.tune_text_classifier, labelling.train_test_split, "line_id", 1),
+    ],
+)
+def test_no_labelled_row_is_too_awkward_for_a_prediction(spark, awkward_data, job, labelled, key, n_models):
+    result = job(spark, awkward_data).toPandas()
+    assert Counter(result[key]) == {row_id: n_models for (row_id,) in rows_of(labelled(spark, awkward_data), key)}
+    assert set(result.predicted_category) <= set(result.category)
+
+
 def test_unlabelled_articles_are_classified_from_stored_features(spark, features, tmp_path):
     run(spark, "classify-unlabelled", features, tmp_path, "--steps", 5)
     predicted = predicted_categories(tmp_path)

@@ -39,6 +39,12 @@ def test_ties_go_to_the_lowest_cluster_and_an_emptied_cluster_never_returns(spar
     assert column_of(result, "sq_distance").tolist() == [16, 16, 1, 1]
 
 
+def test_copies_of_one_vector_all_join_the_lowest_cluster_at_distance_zero(spark):
+    matrix = np.tile(np.random.default_rng(1).normal(size=64), (21, 1))
+    result = kmeans.run(vectors_of(spark, matrix, [4] * 3 + [5] * 7 + [6] * 11), steps=1)
+    assert rows_of(result, "cluster", "sq_distance") == [(4, 0.0)] * 21
+
+
 def test_the_trace_goes_on_after_nothing_moves(spark):
     trace = kmeans.trace(vectors_of(spark, np.array([[0.0], [1.0], [9.0]]), [0, 1, 1]), 4)
     assert [(step.n_moved, step.cost) for step in trace] == [(1, 17.0), (0, 0.5), (0, 0.5), (0, 0.5)]

@@ -36,6 +36,11 @@ def test_lines_are_numbered_through_split_and_compressed_files(spark, tmp_path):
     assert numbered == [(line_id, *row) for line_id, row in enumerate(expected)]
 
 
+def test_an_empty_file_has_no_lines(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    assert read_text_lines(spark, str(tmp_path)).count() == 0
+
+
 def test_sampled_lines_keep_unique_ids(spark):
     sample = rows_of(sample_lines(lines_of(spark, [str(n) for n in range(200)]), 1.0), "line_id", "line")
     assert len(dict(sample)) == len(sample) > len({line for _, line in sample})

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from newsloom.operators.corpus import tokenize
 from newsloom.operators.profile import Profile
 from newsloom.operators.sketches import dominant_terms, vocabulary_sizes, widespread_terms
+from newsloom.operators.stopwords import corpus_stop_terms, remove_terms
 from newsloom.operators.vectorizer import Vectorizer
+from newsloom.operators.vectors import INDICES, VALUES
 from newsloom.operators.vocabulary import Vocabulary
 from newsloom.operators.wordclouds import top_terms
 from newsloom.plans.vocabulary_history import VocabularyHistory
@@ -61,6 +63,14 @@ def test_tfidf_vectors_agree_with_the_spark_estimator(corpus, any_budget):
         np.testing.assert_allclose(ours[article_id].toArray(), weights.toArray())
 
 
+def test_equal_documents_without_a_key_stay_apart(spark, corpus, any_budget):
+    vocabulary = Vocabulary.fit(corpus)
+    copies = small_table(spark, [(["the", "film", "new", "film"],)] * 2 + [([],)], "tokens array<string>")
+    vectors = Vectorizer.counts(vocabulary).apply(copies)
+    assert rows_of(vectors.rows, INDICES, VALUES) == [([], []), *[([0, 7], [2, 1])] * 2]
+    assert rows_of(remove_terms(copies, corpus_stop_terms(vocabulary, 1.0))) == [([], 0), *[(["new"], 3)] * 2]
+
+
 def test_a_delivery_counts_once_even_after_an_interruption(spark, corpus, tmp_path):
     history = VocabularyHistory(spark, str(tmp_path))
     original_ids = rows_of(history.start(corpus).terms, "term", "term_id")
@@ -95,6 +105,14 @@ def test_vocabulary_sizes_are_close_and_the_other_counts_exact(spark, skewed_doc
         assert n_terms == pytest.approx(len(set().union(*documents)), rel=0.02)
 
 
+def test_the_sketches_are_exact_on_a_small_awkward_archive(spark, awkward_data):
+    terms = rows_of(wordclouds.category_term_counts(spark, awkward_data), "category", "term")
+    expected = {None: len({term for _, term in terms}), "Wordless": 0, **Counter(category for category, _ in terms)}
+    assert dict(rows_of(text.vocabulary_size_approx(spark, awkward_data), "category", "n_terms")) == expected
+    exact = set(rows_of(text.corpus_stopwords(spark, awkward_data)))
+    assert exact < set(rows_of(text.corpus_stopwords_approx(spark, awkward_data)))
+
+
 def assert_dominant(reported, counts):
     found = {(category, term): (count, n_tokens) for category, term, count, n_tokens in reported}
     assert len(found) == len(reported)

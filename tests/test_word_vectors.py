@@ -13,6 +13,7 @@ from newsloom.operators.word_bags import WordBags
 from newsloom.queries import features, text
 from newsloom.session import BROADCAST_SETTING, small_table
 from newsloom.sources.tables import SCHEMAS
+from tests.samples import awkward_tables
 from tests.tables import rows_of, setting
 
 
@@ -66,6 +67,17 @@ def test_approximate_neighbours_find_most_true_ones_with_or_without_clusters(spa
     assert (ranked.groupby("term").cumcount() + 1 == ranked.neighbour_rank).all()
 
 
+def test_a_small_table_with_zero_equal_and_opposite_vectors_is_searched_exactly(spark, awkward_data):
+    vectors = {term: np.array(vector) for term, vector in awkward_tables()["word_vectors"]}
+    expected = [
+        (term, rank, name)
+        for term, nearest in sorted(plain_neighbours(vectors, 10).items())
+        for rank, (_, name) in enumerate(nearest, start=1)
+    ]
+    found = features.word_synonyms_approx(spark, awkward_data)
+    assert rows_of(found, "term", "neighbour_rank", "neighbour") == expected
+
+
 def test_clustered_words_need_few_probes(spark):
     index = WordIndex.build(table_of(spark, clustered_vectors(600)), cell_size=30)
     assert index.probes_for_recall(10, 0.96) <= len(index.centres) / 3
