@@ -14,8 +14,8 @@ from newsloom.session import broadcast_budget, checkpoint_measured, small_table
 
 # Word2Vec averages what its tasks learn, so a task with too little text dilutes the result.
 MIN_TOKENS_PER_TASK = 100_000
-# Word2Vec keeps two single-precision layers per word, and about as much again for its code tree.
-_MODEL_BYTES_PER_VALUE = 16
+# Word2Vec broadcasts two single-precision layers.
+_MODEL_BYTES_PER_VALUE = 8
 
 
 def learn_word_vectors(

@@ -15,8 +15,13 @@ def times_drawn(key: Column | str, fraction: float, seed: int = 1) -> Column:
 
 def sample_with_replacement(rows: DataFrame, key: str, fraction: float, seed: int = 1) -> DataFrame:
     """One row per drawn copy, numbered from 1 by ``copy_no``."""
-    copies = F.array_repeat(F.lit(0), times_drawn(key, fraction, seed).cast("int"))
-    return rows.withColumn("copy_no", F.explode(F.transform(copies, lambda _, i: (i + 1).cast("long"))))
+    return repeat_rows(rows, times_drawn(key, fraction, seed))
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row as many ``times`` as it says, which may be none, numbered from 1 by ``copy_no``."""
+    copies = F.when(times > 0, F.sequence(F.lit(1).cast("long"), times))
+    return rows.withColumn("copy_no", F.explode(copies))
 
 
 def is_held_out(key: Column | str, fraction: float = 0.3, seed: int = 1) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.newsloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024**2
+DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import once
 from newsloom.functions.text import tab_fields
+from newsloom.operators.sampling import repeat_rows, times_drawn
 from newsloom.sources.lines import ParsedLines
 
 ID_PATTERN = r"\A[0-9]{1,18}\z"
@@ -41,6 +42,18 @@ def parse_articles(lines: DataFrame) -> ParsedLines:
     )
 
 
+def sample_labelled_lines(lines: DataFrame, fraction: float, seed: int = 1) -> DataFrame:
+    """Replace the labelled lines by a repeatable sample with replacement, and keep all others.
+
+    The copies of line 7 get the ids 701, 702 and so on.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"the sample must be a share of the lines, got {fraction}")
+    times = F.when(F.col("category").isNotNull(), times_drawn("line_id", fraction, seed)).otherwise(1)
+    copies = repeat_rows(inspect_article_lines(lines), times)
+    return copies.withColumn("line_id", F.col("line_id") * 100 + F.col("copy_no")).select(*lines.columns)
+
+
 def labelled(articles: DataFrame) -> DataFrame:
     """The rows that have a category."""
     return articles.where(F.col("category").isNotNull())

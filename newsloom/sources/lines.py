@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from newsloom.errors import require_none
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.ordering import with_row_key
-from newsloom.operators.sampling import sample_with_replacement
 from newsloom.sources.tables import spread
 
 
@@ -57,14 +56,6 @@ def stream_text_lines(spark: SparkSession, folder: str, files_per_batch: int = 1
     return text.select(F.lit(None).cast("long").alias("line_id"), *_file_and_line())
 
 
-def sample_lines(lines: DataFrame, fraction: float, seed: int = 1) -> DataFrame:
-    """A repeatable sample with replacement. The copies of line 7 get the ids 701, 702 and so on."""
-    if not 0 < fraction <= 1:
-        raise ValueError(f"the sample must be a share of the lines, got {fraction}")
-    copies = sample_with_replacement(lines, "line_id", fraction, seed)
-    return copies.withColumn("line_id", F.col("line_id") * 100 + F.col("copy_no")).drop("copy_no")
-
-
 def _file_and_line() -> tuple[Column, Column]:
     # Spark reports file names percent-encoded, with "+" standing for itself.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
 
 from newsloom.queries.catalog import named_queries
 from tests.tables import assert_same_table, run_sql, setting
@@ -33,23 +33,27 @@ BROADCASTING = [
 ]
 
 
-def assert_scalable_plan(result: DataFrame, capsys: pytest.CaptureFixture) -> None:
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected queries' results by data folder and name. They run side by side, as each leaves most cores idle."""
 
+    def run(name, data_dir):
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return result, result.toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_the_sample_tables(spark, small_data, name, capsys):
-    result = QUERIES[name](spark, small_data)
-    assert_scalable_plan(result, capsys)
-    assert_same_table(result.toArrow(), run_sql(STATEMENTS[name], small_data))
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (data, name): pool.submit(run, name, request.getfixturevalue(data))
+            for data, name in dict.fromkeys((case["data"], case["name"]) for case in cases)
+        }
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_rows(spark, awkward_data, name):
-    assert_same_table(QUERIES[name](spark, awkward_data).toArrow(), run_sql(STATEMENTS[name], awkward_data))
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+def test_matches_sql(runs, request, data, name):
+    _, rows = runs[data, name].result()
+    assert_same_table(rows, run_sql(STATEMENTS[name], request.getfixturevalue(data)))
 
 
 @pytest.mark.parametrize("name", BROADCASTING)
@@ -58,12 +62,19 @@ def test_matches_sql_when_little_can_be_broadcast(spark, awkward_data, tight_bud
         assert_same_table(QUERIES[name](spark, awkward_data).toArrow(), run_sql(STATEMENTS[name], awkward_data))
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("data", ["empty_data"])
+def test_gives_nothing_for_nothing(runs, data, name):
+    _, rows = runs[data, name].result()
+    overall_size = {"category": None, "n_docs": 0, "n_tokens": 0, "n_terms": 0}
+    assert rows.to_pylist() == ([overall_size] if name == "vocabulary_size_approx" else [])
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data).toArrow()
-    if name in STATEMENTS:
-        assert_same_table(result, run_sql(STATEMENTS[name], empty_data))
-    elif name == "vocabulary_size_approx":
-        assert result.to_pylist() == [{"category": None, "n_docs": 0, "n_tokens": 0, "n_terms": 0}]
-    else:
-        assert result.num_rows == 0
+@pytest.mark.parametrize("data", ["awkward_data"])
+def test_plan_has_no_cross_join_global_window_or_row_by_row_python(runs, capsys, data, name):
+    result, _ = runs[data, name].result()
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -16,8 +17,8 @@ from newsloom.operators.bayes import BayesModel
 from newsloom.operators.svm import train_svm
 from newsloom.queries import evaluation, labelling, loading
 from newsloom.session import small_table
-from newsloom.sources.articles import parse_articles
-from newsloom.sources.lines import read_text_lines, sample_lines
+from newsloom.sources.articles import parse_articles, sample_labelled_lines
+from newsloom.sources.lines import read_text_lines
 from newsloom.sources.points import parse_points, point_vectors
 from newsloom.sources.predictions import read_prediction_files, write_prediction_files
 from newsloom.sources.store import Store, fingerprint
@@ -41,9 +42,13 @@ def test_an_empty_file_has_no_lines(spark, tmp_path):
     assert read_text_lines(spark, str(tmp_path)).count() == 0
 
 
-def test_sampled_lines_keep_unique_ids(spark):
-    sample = rows_of(sample_lines(lines_of(spark, [str(n) for n in range(200)]), 1.0), "line_id", "line")
-    assert len(dict(sample)) == len(sample) > len({line for _, line in sample})
+def test_only_labelled_lines_are_sampled_and_copies_get_unique_ids(spark):
+    labelled, others = [f"{n}\ta\tb\tNews" for n in range(200)], [*(f"{n}\ta\tb" for n in range(20)), "cut"]
+    sample = rows_of(sample_labelled_lines(lines_of(spark, labelled + others), 1.0), "line_id", "line")
+    copies = Counter(line for _, line in sample)
+    assert len(dict(sample)) == len(sample)
+    assert {copies[line] for line in others} == {1}
+    assert {copies[line] for line in labelled} >= {0, 1, 2}
 
 
 def test_the_field_count_decides_what_a_line_is(spark):

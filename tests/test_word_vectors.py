@@ -106,7 +106,7 @@ def test_words_of_one_subject_end_up_close_even_beyond_the_model_s_room(spark, t
     ]
     sentences += [[], ["too", "rare"], *[["hermit"]] * 5]
     corpus = small_table(spark, [(tokens,) for tokens in sentences], "tokens array<string>")
-    with setting(spark, BROADCAST_SETTING, trained_words * 16 * 10):
+    with setting(spark, BROADCAST_SETTING, trained_words * 8 * 10):
         learned = rows_of(learn_word_vectors(corpus, dimensions=10))
 
     counts = Counter(token for tokens in sentences for token in tokens)
