@@ -24,7 +24,9 @@ from newsloom.session import extended_schema
 # The lower edges of the 32 bins that counts fall in: every count up to 16, then powers of two.
 BIN_EDGES = np.array([*range(17), *(2**exponent for exponent in range(5, 20))])
 _MIN_GAIN = 1e-12
-_CELLS_PER_SHARE = 2**23
+# Every share needs its own copy of the class totals, so beyond a few dozen there are only as many as memory asks.
+_SHARES_FOR_SPEED = 64
+_CELLS_PER_SHARE = 2**24
 _PROPOSAL_SCHEMA = "place long, gain double, feature long, threshold long, own long, left long, right long"
 
 
@@ -46,10 +48,10 @@ class CountTrees(NamedTuple):
         """
         trees = cls(*np.full((3, len(allowed), 2 ** (depth + 1)), -1))
         shape = trees.features.size, vectors.width + 1, n_classes, len(BIN_EDGES)
-        most_cells = min(math.prod(shape), n_entries)
-        cores = vectors.rows.sparkSession.sparkContext.defaultParallelism
-        n_shares = max(cores, math.ceil(most_cells / _CELLS_PER_SHARE))
+        fewest_shares = min(vectors.rows.sparkSession.sparkContext.defaultParallelism, _SHARES_FOR_SPEED)
         for level in range(depth):
+            most_cells = min(len(allowed) * 2**level * math.prod(shape[1:]), n_entries)
+            n_shares = max(fewest_shares, math.ceil(most_cells / _CELLS_PER_SHARE))
             proposals = _proposals(vectors, trees, allowed, level, shape, n_shares).collect()
             best = {row.place: row for row in sorted(proposals, key=lambda row: (row.gain, -row.feature))}
             for row in best.values():

@@ -12,8 +12,6 @@ from newsloom.operators.corpus import token_rows
 from newsloom.operators.ordering import number_rows
 from newsloom.session import broadcast_budget, checkpoint_measured, small_table
 
-# Word2Vec averages what its tasks learn, so a task with too little text dilutes the result.
-MIN_TOKENS_PER_TASK = 100_000
 # Word2Vec broadcasts two single-precision layers.
 _MODEL_BYTES_PER_VALUE = 8
 
@@ -45,7 +43,6 @@ def learn_word_vectors(
 
     vectors = small_table(spark, [], "term string, vector array<double>")
     if n_trained:
-        n_tasks = max(1, min(text["n_tokens"] // MIN_TOKENS_PER_TASK, spark.sparkContext.defaultParallelism))
         model = Word2Vec(
             inputCol="tokens",
             vectorSize=dimensions,
@@ -53,7 +50,7 @@ def learn_word_vectors(
             minCount=trained_count,
             stepSize=step_size,
             maxIter=passes,
-            numPartitions=n_tasks,
+            numPartitions=_training_tasks(text["n_tokens"], spark.sparkContext.defaultParallelism),
             seed=seed,
         ).fit(sentences)
         vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
@@ -64,6 +61,15 @@ def learn_word_vectors(
     )
 
 
+def _training_tasks(n_tokens: int, cores: int) -> int:
+    """Word2Vec averages what its tasks learn, so many tasks with little text each would leave it untrained.
+
+    A small corpus gets up to 8 tasks of 100,000 tokens or more, and further tasks come with 5 million each.
+    """
+    wanted = max(1, min(n_tokens // 100_000, 8), n_tokens // 5_000_000)
+    return min(wanted, cores)
+
+
 def _context_means(sentences: DataFrame, trained: DataFrame, dimensions: int, window: int) -> DataFrame:
     """For every other term, the mean of the ``trained`` vectors within the window around its occurrences.
 

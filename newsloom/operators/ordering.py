@@ -88,7 +88,9 @@ def running_totals(
     in_slice = [*group, "slice_no"]
     names = [*amounts, "steps"]
 
-    steps = sliced.withColumn("slice_no", F.col("slice_no").cast("int")).groupBy(*in_slice, by)
+    # Were the slice nullable, one use of the steps would get a filter of its own and repeat their shuffle.
+    slice_no = F.coalesce(F.col("slice_no").cast("int"), F.lit(0))
+    steps = sliced.withColumn("slice_no", slice_no).groupBy(*in_slice, by)
     steps = steps.agg(*(F.sum(name).alias(name) for name in amounts)).withColumn("steps", F.lit(1))
     slices = Window.partitionBy(*group).orderBy(direction("slice_no"))
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)

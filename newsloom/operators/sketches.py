@@ -4,26 +4,29 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.corpus import starts_document, token_rows
 from newsloom.session import checkpoint
 
+_SKETCHES_PER_MERGE = 1000
 
-def vocabulary_sizes(corpus: DataFrame, group: str = "category", precision_bits: int = 16) -> DataFrame:
+
+def vocabulary_sizes(corpus: DataFrame, group: str = "category", precision_bits: int = 15) -> DataFrame:
     """Exact ``n_docs`` and ``n_tokens`` and an estimate of ``n_terms``, per group and, as null, overall.
 
     Only HyperLogLog sketches are shuffled. Their standard error is about ``2 ** (-precision_bits / 2)``.
     """
     groups = (
         token_rows(corpus.select(group, "tokens"), keep_empty=True)
-        .groupBy(group)
+        .groupBy(group, _merge_share())
         .agg(
             F.count_if(starts_document()).alias("n_docs"),
             F.count("term").alias("n_tokens"),
             F.hll_sketch_agg("term", precision_bits).alias("sketch"),
         )
+        .drop("share")
         .withColumn(group, F.explode(F.array(group, F.lit(None))))
     )
     even_if_empty = corpus.sparkSession.range(1, numPartitions=1).selectExpr("0L n_docs", "0L n_tokens")
@@ -63,8 +66,16 @@ def dominant_terms(
     tracked = max(math.ceil(3.5 / error), most_reported)
     sketches = (
         token_rows(corpus.select(group, "tokens"))
+        .groupBy(group, _merge_share())
+        .agg(F.count("*").alias("n_tokens"), F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
         .groupBy(group)
-        .agg(F.count("*").alias("n_tokens"), F.expr(f"approx_top_k(term, {most_reported}, {tracked}) top"))
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     )
-    terms = sketches.select(group, F.inline("top").alias("term", "term_count"), "n_tokens")
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
+    terms = sketches.select(group, F.inline(top).alias("term", "term_count"), "n_tokens")
     return terms.where(F.col("term_count") >= (min_share - error) * F.col("n_tokens"))
+
+
+def _merge_share() -> Column:
+    """A second grouping key, so that no single task has to merge a group's sketches from all other tasks."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("share")

@@ -58,6 +58,15 @@ def test_the_area_agrees_with_the_spark_evaluator(spark):
     assert roc.areas(scores).first().area == pytest.approx(theirs)
 
 
+@pytest.mark.parametrize("query", [evaluation.roc_from_scores, evaluation.roc_area])
+def test_the_scores_are_grouped_only_once(spark, tiny_data, capsys, query):
+    result = query(spark, tiny_data)
+    result.collect()
+    result.explain()
+    final_plan, _ = capsys.readouterr().out.split("Initial Plan")
+    assert final_plan.count("FileScan") == 1
+
+
 @pytest.fixture
 def long_curves(spark, tmp_path):
     draw = np.random.default_rng(1)

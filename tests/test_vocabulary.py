@@ -28,9 +28,10 @@ def corpus(four_articles):
     return tokenize(four_articles)
 
 
-@pytest.fixture(scope="module")
-def skewed_documents():
+@pytest.fixture
+def skewed_documents(monkeypatch):
     """Far more distinct terms than a sketch tracks, with a few very frequent ones, and an empty category."""
+    monkeypatch.setattr("newsloom.operators.sketches._SKETCHES_PER_MERGE", 2)
     draws = np.random.default_rng(1).zipf(1.15, (300, 500))
     documents = [("ab"[n % 3 == 0], [f"w{word}" for word in words]) for n, words in enumerate(draws)]
     return [*documents, ("silent", [])]
