@@ -44,7 +44,8 @@ def starts_document() -> Column:
 
 def term_counts(corpus: DataFrame) -> DataFrame:
     """One row per document and distinct ``term``, with its count ``tf``. Needs no shuffle."""
-    return corpus.select(*carried_columns(corpus), F.inline(item_counts("tokens", "term", "tf")))
+    counted = corpus.withColumn("tokens", item_counts("tokens", "term", "tf"))
+    return counted.select(*carried_columns(corpus), F.inline_outer("tokens")).where(F.col("term").isNotNull())
 
 
 def dimensions(corpus: DataFrame, group: str = "category") -> DataFrame:

@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import item_counts
 from newsloom.operators.labels import Labels
 from newsloom.operators.lookup import Lookup, row_bytes
 from newsloom.operators.vocabulary import Vocabulary
@@ -21,9 +20,13 @@ def group_counts(corpus: DataFrame, group: str = "category") -> DataFrame:
     Each group also has a row with a null term, which counts all its tokens and all its documents. The table
     is additive: summing the counts of two corpora gives the counts of their union.
     """
-    total = F.struct(F.lit(None).cast("string").alias("term"), F.size("tokens").cast("long").alias("tf"))
-    counts = corpus.select(group, F.inline(F.concat(item_counts("tokens", "term", "tf"), F.array(total))))
-    return counts.groupBy(group, "term").agg(F.sum("tf").alias("term_count"), F.count("*").alias("df"))
+    # A document lists its tokens, then its distinct terms, then one null.
+    listing = F.concat("tokens", F.array_distinct("tokens"), F.array(F.lit(None)))
+    documents = corpus.select(group, F.size("tokens").alias("n_tokens"), listing.alias("listing"))
+    items = documents.select(group, "n_tokens", F.posexplode_outer("listing").alias("position", "term"))
+    is_token = F.col("position") < F.col("n_tokens")
+    occurrences = F.when(F.col("term").isNull(), F.col("n_tokens")).otherwise(is_token.cast("int"))
+    return items.groupBy(group, "term").agg(F.sum(occurrences).alias("term_count"), F.count_if(~is_token).alias("df"))
 
 
 @dataclass(frozen=True)
