@@ -60,6 +60,8 @@ class CountTrees(NamedTuple):
                 if row.gain > _MIN_GAIN:
                     trees.features[tree, node], trees.thresholds[tree, node] = row.feature, row.threshold
                     trees.classes[tree, 2 * node : 2 * node + 2] = row.left, row.right
+            if (trees.features[:, 2**level :] < 0).all():
+                break
         return trees
 
     def predict(self, vectors: Vectors) -> DataFrame:
