@@ -50,7 +50,7 @@ def learn_word_vectors(
             minCount=trained_count,
             stepSize=step_size,
             maxIter=passes,
-            numPartitions=_training_tasks(text["n_tokens"], spark.sparkContext.defaultParallelism),
+            numPartitions=training_tasks(text["n_tokens"], spark.sparkContext.defaultParallelism),
             seed=seed,
         ).fit(sentences)
         vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
@@ -61,7 +61,7 @@ def learn_word_vectors(
     )
 
 
-def _training_tasks(n_tokens: int, cores: int) -> int:
+def training_tasks(n_tokens: int, cores: int) -> int:
     """Word2Vec averages what its tasks learn, so many tasks with little text each would leave it untrained.
 
     A small corpus gets up to 8 tasks of 100,000 tokens or more, and further tasks come with 5 million each.

@@ -247,7 +247,10 @@ def _head_capacity(spark: SparkSession, n_columns: int) -> int:
 
 
 def _with_tail_products(vectors: Vectors, inputs: Sequence[str], matrices: Sequence[Matrix]) -> DataFrame:
-    """The vectors, with a column ``tail_<i>`` for each matrix that has a tail: their product with it."""
+    """The vectors, with a column ``tail_<i>`` for each matrix that has a tail: their product with it.
+
+    A feature that was rare in training may be hot in new rows. Adaptive execution then splits its partition.
+    """
     if any(matrix.tail is not None for matrix in matrices):
         vectors = vectors.keyed().checkpoint()
     rows, products = vectors.rows, []

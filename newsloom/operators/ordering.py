@@ -31,7 +31,7 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> N
     """Number all rows from 0 in a total ``order``.
 
     Rows are sorted into ranges and checkpointed, which fixes the ranges. A row's number is its position in
-    its range plus the sizes of the ranges before it.
+    its range plus the sizes of the ranges before it, and only those sizes are fetched.
     """
     ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = checkpoint(ranged.withColumn(name, F.monotonically_increasing_id()))

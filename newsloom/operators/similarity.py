@@ -185,7 +185,10 @@ def synonyms_among(nearest: DataFrame, threshold: float) -> DataFrame:
 
 
 def synonyms(word_vectors: DataFrame, k: int = 1000, threshold: float = 1.0) -> DataFrame:
-    """The synonyms among the ``k`` nearest words of every word, exactly."""
+    """The synonyms among the ``k`` nearest words of every word, exactly.
+
+    On vectors of length 1, the ``threshold`` is a plain cosine.
+    """
     index = WordIndex.build(word_vectors, cell_size=4 * k)
     return synonyms_among(index.neighbours(synonym_queries(index.words, threshold), k), threshold)
 

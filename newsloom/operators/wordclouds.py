@@ -25,7 +25,7 @@ def rank_terms(counts: DataFrame, group: str, n_words: int) -> DataFrame:
 
 
 def with_display_weights(clouds: DataFrame, group: str = "category") -> DataFrame:
-    """Scale each cloud's counts linearly to a ``weight`` from 10 to 100. Equal counts all get 100."""
+    """Scale the counts of ``top_terms`` linearly to a ``weight`` from 10 to 100. Equal counts all get 100."""
     cloud = Window.partitionBy(group)
     least, most = F.min("term_count").over(cloud), F.max("term_count").over(cloud)
     position = F.coalesce(F.try_divide(F.col("term_count") - least, most - least), F.lit(1.0))

@@ -13,10 +13,10 @@ from newsloom.sources.lines import ParsedLines
 from newsloom.sources.store import Store
 
 
-def parse_predictions(lines: DataFrame) -> ParsedLines:
+def parse_predictions(lines: DataFrame, label_first: bool = True) -> ParsedLines:
     """Split lines into rows of ``label`` and ``prediction``, both finite doubles, and rejects."""
     numbers = F.transform(tab_fields("line"), lambda field: parse_decimal(F.trim(field)))
-    label, prediction = F.get("numbers", 0), F.get("numbers", 1)
+    label, prediction = (F.get("numbers", field) for field in ((0, 1) if label_first else (1, 0)))
     reason = F.when(F.size("numbers") != 2, "field_count").when(label.isNull() | prediction.isNull(), "bad_number")
     parsed = lines.withColumn("numbers", once(numbers)).withColumn("reason", reason)
     is_valid = F.col("reason").isNull()

@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn400m"
         ),
         "spark.sql.artifact.isolation.enabled": "false",
+        # Small Arrow batches, so that most tasks have to combine several.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
         # Far from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -20,7 +20,7 @@ from newsloom.session import small_table
 from newsloom.sources.articles import parse_articles, sample_labelled_lines
 from newsloom.sources.lines import read_text_lines
 from newsloom.sources.points import parse_points, point_vectors
-from newsloom.sources.predictions import read_prediction_files, write_prediction_files
+from newsloom.sources.predictions import parse_predictions, read_prediction_files, write_prediction_files
 from newsloom.sources.store import Store, fingerprint
 from newsloom.sources.tables import read_table, spread
 from tests.tables import lines_of, rows_of, setting, vectors_of, write_tables, written_lines
@@ -90,6 +90,11 @@ def test_sparse_points_agree_with_the_spark_reader(spark, tmp_path):
     assert rows_of(ours, "label", vector_to_array("features")) == rows_of(theirs, "label", vector_to_array("features"))
 
 
+def test_prediction_lines_may_hold_the_prediction_first(spark):
+    pairs = parse_predictions(lines_of(spark, ["0.5\t2"]), label_first=False).strict()
+    assert rows_of(pairs, "label", "prediction") == [(2.0, 0.5)]
+
+
 def test_prediction_files_keep_every_digit_and_every_name(spark, tmp_path):
     names = ["a b", "A B", 'é"/\\=%+*', "007", "", "__HIVE_DEFAULT_PARTITION__", "..", "null", "é" * 300]
     rows = sorted((name, 0.1 + 0.2, value) for name in names for value in (-1.2345678901234568e118, 5e-324, 5e-324))
@@ -148,6 +153,15 @@ def test_a_fingerprint_ignores_order_but_not_repeats(spark):
     assert of(1, 1, 2) == of(2, 1, 1) != of(1, 2, 2)
 
 
+def test_a_table_is_not_spread_if_its_scan_is_even_already(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("newsloom.sources.tables._WORTH_CHECKING_BYTES", 0)
+    cores = spark.sparkContext.defaultParallelism
+    for n_files in {1, cores}:
+        spark.range(200_000, numPartitions=n_files).write.parquet(f"{tmp_path}/{n_files}")
+        table = spark.read.parquet(f"{tmp_path}/{n_files}")
+        assert (spread(table) is table) == (2 * n_files >= cores)
+
+
 def test_spreading_a_small_table_keeps_pruning_and_pushdown(spark, small_data, capsys):
     articles = spread(read_table(spark, small_data, "articles"), "article_id")
     articles.where("category = 'Stage'").select("title").explain("formatted")

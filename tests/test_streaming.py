@@ -13,7 +13,7 @@ from newsloom.streaming.backfill import run_to_end
 from newsloom.streaming.batch_table import AppendTable, LatestTable, TotalsTable
 from newsloom.streaming.ingest import ingest_articles, ingested_tables
 from newsloom.streaming.monitoring import daily_measures, monitor_models
-from tests.samples import LATE_EVENING, MIDNIGHT
+from tests.samples import FOUR_ARTICLES, LATE_EVENING, MIDNIGHT
 from tests.tables import assert_same_table, rows_of, run_sql, write_rows
 
 
@@ -43,6 +43,16 @@ def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(
     assert_same_table(query(spark, awkward_data, str(tmp_path)).toArrow(), run_sql(statement, awkward_data))
 
 
+def test_a_folder_of_files_is_streamed_where_it_lies(spark, tmp_path):
+    (tmp_path / "articles.parquet").mkdir()
+    for n, article in enumerate(FOUR_ARTICLES):
+        write_rows(tmp_path / "articles.parquet" / f"{n}.parquet", "articles", [article])
+    clouds = streams.stream_wordclouds(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_table(clouds.toArrow(), run_sql(streams.STREAM_WORDCLOUDS_SQL, tmp_path))
+    assert len(list(tmp_path.glob("out/counts/batch-*"))) > 1
+    assert not (tmp_path / "out" / "source").exists()
+
+
 def test_ingestion_picks_up_new_text_files_and_repeats_no_batch(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from newsloom.operators import word_bags
-from newsloom.operators.embeddings import learn_word_vectors
+from newsloom.operators.embeddings import learn_word_vectors, training_tasks
 from newsloom.operators.similarity import WordIndex, approximate_neighbours, synonym_queries, synonyms_among
 from newsloom.operators.word_bags import WordBags
 from newsloom.queries import features, text
@@ -117,6 +117,10 @@ def test_words_of_one_subject_end_up_close_even_beyond_the_model_s_room(spark, t
     assert all(term[0] == name[0] for term, ((_, name),) in plain_neighbours(vectors, 1).items())
 
 
+def test_a_small_corpus_is_not_thinned_out_over_a_large_cluster():
+    assert [training_tasks(n_tokens, cores=1000) for n_tokens in (10, 10**6, 10**8, 10**12)] == [1, 8, 20, 1000]
+
+
 def test_a_single_frequent_word_gets_a_vector(spark):
     corpus = small_table(spark, [(["only"] * 6,)], "tokens array<string>")
     ((term, count, vector),) = rows_of(learn_word_vectors(corpus))
