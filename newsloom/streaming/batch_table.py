@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,14 @@ from pyspark.sql.types import StructType
 from newsloom.session import small_table
 from newsloom.sources import files
 
+# PySpark sets up its callbacks on the first foreachBatch, which is not safe from two threads at once.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def for_each_batch(stream: DataFrame, output: str, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Call ``update`` on every micro-batch and record the progress under ``output``."""
-    return stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{output}/progress")
+    with _CALLBACK_SETUP:
+        return stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{output}/progress")
 
 
 @dataclass(frozen=True)
