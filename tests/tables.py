@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,6 +69,19 @@ def vectors_of(spark: SparkSession, matrix: np.ndarray, labels: Sequence[int]) -
     return Vectors(rows.repartition(3), "point_id", matrix.shape[1])
 
 
+def flaky(frame: DataFrame) -> DataFrame:
+    """The same rows, from tasks that first die after their output and then succeed in another order."""
+
+    def fail_once(batches):
+        if TaskContext.get().attemptNumber() == 0:
+            yield from batches
+            raise ConnectionError("a failure made up for the test")
+        for batch in batches:
+            yield batch[::-1]
+
+    return frame.repartition(2).mapInArrow(fail_once, frame.schema)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as tuples, sorted with nulls first."""
     rows = map(tuple, frame.select(*(columns or ["*"])).collect())

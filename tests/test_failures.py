@@ -2,26 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
-
 from newsloom.operators import kmeans
 from newsloom.operators.svm import train_svm
 from newsloom.plans.training_set import TrainingSet
 from newsloom.queries import inputs
-from tests.tables import assert_same_table
-
-
-def flaky(frame):
-    """The same rows, from tasks that first die after their output and then succeed in another order."""
-
-    def fail_once(batches):
-        if TaskContext.get().attemptNumber() == 0:
-            yield from batches
-            raise ConnectionError("a failure made up for the test")
-        for batch in batches:
-            yield batch[::-1]
-
-    return frame.repartition(2).mapInArrow(fail_once, frame.schema)
+from tests.tables import assert_same_table, flaky
 
 
 def test_retried_tasks_change_no_prediction(spark, awkward_data, any_budget):
