@@ -28,13 +28,12 @@ from newsloom.llm.words import DIGIT, Alphabet, Characters, Words, decoded
 from newsloom.operators.blocks import split_by_owner
 from newsloom.session import small_table
 
-_FEATURE_BITS = 21
+_FEATURE_BITS = 20
 _PREFIXES = (3, 4, 5, 6, 7)
 _SUFFIXES = (4,)
-# The word itself and its prefixes of four characters or more: the features that can be blamed for a document's label.
-_CUE_FEATURES = [0, 2, 3, 4, 5]
-_CUE_LIFT = 20
-_LEAST_GAIN = 1.5
+# A cue is this many times as frequent in toxic as in clean text. A rare one must explain this many texts.
+_CUE_LIFT = 10
+_LEAST_GAIN = 1.05
 # Marginals below this are the background of clean text, which would add up over a long document.
 _BACKGROUND = 0.02
 _FEATURE_MULTIPLIERS = mix(np.arange(1 + len(_PREFIXES) + len(_SUFFIXES))) | 1
@@ -170,16 +169,17 @@ class _Sample:
         n_toxic, n_clean, n_texts = (voters & toxic).sum(), (voters & ~toxic).sum(), len(toxic)
         if not n_toxic or not n_clean:
             return np.zeros(len(self.kinds), bool)
-        pairs = np.unique((self.kinds * n_texts + self.owners)[voters[self.owners]])
+        pairs, repeats = np.unique((self.kinds * n_texts + self.owners)[voters[self.owners]], return_counts=True)
         kinds, owners = np.divmod(pairs, n_texts)
-        beyond_chance = math.log(self.features.size) / math.log1p(n_clean / n_toxic)
+        toxic_odds = repeats[toxic[owners]].sum() / repeats[~toxic[owners]].sum()
         blamed, doubtful = np.zeros(self.features.shape[1], bool), []
-        for cues in self.features[_CUE_FEATURES]:
-            found, holders = np.divmod(np.unique(cues[kinds].astype(np.int64) * n_texts + owners), n_texts)
-            in_toxic, in_clean = (np.bincount(found[toxic[holders] == side], None, 2**_FEATURE_BITS) for side in (1, 0))
-            telling = (in_toxic >= 2) & (in_toxic * n_clean >= _CUE_LIFT * in_clean * n_toxic)
-            blamed |= (telling & (in_toxic >= beyond_chance + 2 * in_clean))[cues]
-            rare = np.flatnonzero((telling & (in_clean == 0))[cues[kinds]])
+        for cues in self.features[: 1 + len(_PREFIXES)]:
+            found, holders = np.divmod(_distinct(cues[kinds].astype(np.int64) * n_texts + owners), n_texts)
+            texts, words = _by_class(found, toxic[holders]), _by_class(cues[kinds], toxic[owners], repeats)
+            telling = (texts[1] >= 2) & (words[1] >= _CUE_LIFT * toxic_odds * words[0])
+            surprise = texts * np.log(texts.clip(1) / texts.sum(axis=0).clip(1) * voters.sum() / [[n_clean], [n_toxic]])
+            blamed |= (telling & (surprise.sum(axis=0) >= math.log(len(cues))))[cues]
+            rare = np.flatnonzero((telling & (words[1] >= 3 * words[0]))[cues[kinds]])
             rare = rare[cues[kinds[rare]].argsort()]
             doubtful += np.split(rare, run_bounds(cues[kinds[rare]])[1:-1])
         _blame_greedily(blamed, doubtful, kinds, owners, np.diff(self.bounds))
@@ -229,7 +229,7 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, class_sizes: np.ndarray)
     if not toxic.any():
         return np.array([-math.log(len(toxic) + 2), 0, 0])
     weights = (class_sizes / class_sizes.sum() * len(toxic) / np.bincount(toxic).clip(1))[toxic.astype(int)]
-    penalties = np.array([0.01, 0.01, 10])
+    penalties = np.array([0.01, 0.01, 1.0])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         margins = evidence @ point
@@ -248,6 +248,16 @@ def _features(words: Words) -> np.ndarray:
     return (hashes * _FEATURE_MULTIPLIERS[:, None] >> (64 - _FEATURE_BITS)).astype(np.int32)
 
 
+def _by_class(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """How often each feature occurs, in a row for clean and a row for toxic texts."""
+    return np.bincount(features + toxic * 2**_FEATURE_BITS, weights, 2 << _FEATURE_BITS).reshape(2, -1)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
 def _continues(owners: np.ndarray) -> np.ndarray:
     return np.diff(owners, prepend=-1) == 0
 
