@@ -68,19 +68,22 @@ class ParagraphSearch:
         self._banding, self._work = banding, work
         sketch = partial(_sketch_paragraphs, max(min_words, banding.shingle_words), banding)
         schema = f"{ROW_KEY_SCHEMA}, first long, n_words long, node long, bands array<long>"
-        self._occurrences = work.table(texts.mapInArrow(sketch, schema))
-        earliest = F.min(F.struct(*ROW_KEY, "first", "n_words", "bands")).alias("earliest")
-        paragraphs = self._occurrences.groupBy("node").agg(F.count("*").alias("copies"), earliest)
-        paragraphs = work.table(paragraphs.select("node", "copies", "earliest.*"))
-
-        banded = paragraphs.withColumn("bucket", F.explode("bands"))
-        n_tiles = F.ceil(F.greatest(F.count("*") / banding.tile_size, F.sum("n_words") / _TILE_WORDS))
-        buckets = banded.groupBy("bucket").agg(
-            F.count("*").alias("size"), n_tiles.alias("n_tiles"), F.max_by("node", "copies").alias("pivot")
-        )
-        buckets = work.table(buckets.where("size > 1"))
-        self._members = work.table(banded.select("bucket", "node").join(buckets, "bucket"))
-        self.requests = paragraphs.join(self._members, "node", "left_semi").select(*ROW_KEY, "first", "n_words")
+        with Workspace(texts.sparkSession, "bands") as bands:
+            sketches = bands.table(texts.mapInArrow(sketch, schema))
+            earliest = F.min(F.struct(*ROW_KEY, "first", "n_words", "bands")).alias("earliest")
+            paragraphs = sketches.groupBy("node").agg(F.count("*").alias("copies"), earliest)
+            paragraphs = bands.table(paragraphs.select("node", "copies", "earliest.*"))
+
+            banded = paragraphs.withColumn("bucket", F.explode("bands"))
+            n_tiles = F.ceil(F.greatest(F.count("*") / banding.tile_size, F.sum("n_words") / _TILE_WORDS))
+            buckets = banded.groupBy("bucket").agg(
+                F.count("*").alias("size"), n_tiles.alias("n_tiles"), F.max_by("node", "copies").alias("pivot")
+            )
+            buckets = bands.table(buckets.where("size > 1"))
+            self._members = work.table(banded.select("bucket", "node").join(buckets, "bucket"))
+            self._occurrences = work.table(sketches.drop("bands"))
+            colliding = paragraphs.join(self._members, "node", "left_semi")
+            self.requests = work.table(colliding.select(*ROW_KEY, "first", "n_words"))
 
     def repeats(self, fetched: DataFrame) -> DataFrame:
         """The paragraphs whose cluster has one in a document with a smaller id.
@@ -90,7 +93,7 @@ class ParagraphSearch:
         shingle = partial(_shingle_paragraphs, self._banding.shingle_words)
         shingles = self._work.table(fetched.mapInArrow(shingle, "node long, shingles array<long>"))
         components = self._work.table(connected_components(self._links(shingles), self._work))
-        clustered = self._occurrences.drop("bands").join(components, "node", "left")
+        clustered = self._occurrences.join(components, "node", "left")
         cluster = F.coalesce("component", "node").alias("cluster")
         clustered = self._work.table(clustered.select(*ROW_KEY, "first", "n_words", cluster))
         return later_occurrences(clustered, "cluster", self._work)

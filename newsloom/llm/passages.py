@@ -31,16 +31,17 @@ class PassageSearch:
 
     def __init__(self, texts: DataFrame, width: int, work: Workspace):
         self._width, self._work = width, work
-        segments = work.table(texts.mapInArrow(partial(_segments, width), f"{_STRETCH_SCHEMA}, bucket long"))
-        buckets = segments.groupBy("bucket").agg(
-            F.min("doc_key").alias("owner"),
-            F.min_by("content", "doc_key").alias("original"),
-            (F.min("doc_key") < F.max("doc_key")).alias("shared"),
-            (F.min("content") < F.max("content")).alias("varied"),
-        )
-        colliding = segments.join(work.table(buckets.where("shared")), "bucket")
-        copied = F.expr("content = original AND doc_key > owner").alias("copied")
-        colliding = work.table(colliding.select(*ROW_KEY, "first", "n_words", copied, "varied"))
+        with Workspace(texts.sparkSession, "segments") as search:
+            segments = search.table(texts.mapInArrow(partial(_segments, width), f"{_STRETCH_SCHEMA}, bucket long"))
+            buckets = segments.groupBy("bucket").agg(
+                F.min("doc_key").alias("owner"),
+                F.min_by("content", "doc_key").alias("original"),
+                (F.min("doc_key") < F.max("doc_key")).alias("shared"),
+                (F.min("content") < F.max("content")).alias("varied"),
+            )
+            colliding = segments.join(search.table(buckets.where("shared")), "bucket")
+            copied = F.expr("content = original AND doc_key > owner").alias("copied")
+            colliding = work.table(colliding.select(*ROW_KEY, "first", "n_words", copied, "varied"))
         self._copied = colliding.where("copied").drop("copied", "varied")
         self.requests = colliding.where("varied AND NOT copied").drop("copied", "varied")
 
