@@ -32,5 +32,8 @@ def keyed_texts(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def join_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join by row key. The document's own columns are tucked into the struct ``row``, where they cannot clash."""
-    return documents.select(*row_key(), F.struct("*").alias("row")).join(findings, ROW_KEY, how)
+    """Join by row key. The document's own columns are tucked into the struct ``row``, where they cannot clash.
+
+    Findings grow with the corpus, so they are not broadcast. Each task hashes its share, and the texts need no sort.
+    """
+    return documents.select(*row_key(), F.struct("*").alias("row")).join(findings.hint("shuffle_hash"), ROW_KEY, how)

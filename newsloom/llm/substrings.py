@@ -40,7 +40,7 @@ def find_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = B
         requests = requests.groupBy(*ROW_KEY).agg(
             *(F.collect_set(F.when(F.col("search") == name, stretch)).alias(name) for name in searches)
         )
-        fetched = work.table(texts.join(requests, ROW_KEY).dropDuplicates(ROW_KEY))
+        fetched = work.table(texts.join(requests.hint("shuffle_hash"), ROW_KEY).dropDuplicates(ROW_KEY))
         repeats = [
             search.repeats(fetched.where(F.size(name) > 0).select(*ROW_KEY, "text", F.col(name).alias("stretches")))
             for name, search in searches.items()
