@@ -32,13 +32,15 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     links = work.table(links.select("node", "target").where("node != target"))
     n_links = n_given = links.count()
     n_tasks = task_count(links.sparkSession, 2 * n_given, _LINKS_PER_TASK)
-    links = links.mapInArrow(partial(_merge_batches, n_tasks), _DEALT_LINK_SCHEMA)
+    links = work.table(links.mapInArrow(partial(_merge_batches, n_tasks), _DEALT_LINK_SCHEMA))
     one_end = cycle([["target"], ["node"]])
     while True:
         # Renewing a link at both ends takes the fewest rounds, but can double the links of a long chain.
         renewed_at = ["node", "target"] if n_links <= 2 * n_given else next(one_end)
-        tasks = F.explode(F.array_distinct(F.array("node_task", "target_task")))
-        dealt = links.select("node", "target", tasks.alias("task")).repartitionById(n_tasks, "task")
+        # A task's nodes with one target get merged there, so the target's task needs to hear of only one of them.
+        inward = links.where("node_task != target_task").groupBy("target", "target_task", "node_task")
+        inward = inward.agg(F.min("node").alias("node")).select("node", "target", "target_task")
+        dealt = links.selectExpr("node", "target", "node_task AS task").union(inward).repartitionById(n_tasks, "task")
         schema = f"{_DEALT_LINK_SCHEMA}, own boolean, settled boolean"
         links = work.table(dealt.mapInArrow(partial(_merge_task, n_tasks, renewed_at), schema))
         n_links, n_settled = links.agg(F.count("*"), F.count_if("settled")).first()
