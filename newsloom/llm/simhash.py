@@ -94,21 +94,19 @@ def _bounded_buckets(nodes: DataFrame, radius: int, bucket_size: int, work: Work
 
     A bucket holds the nodes that agree in the bits of a ``mask``. The number of masks depends on the radius alone.
     """
-    crowded_nodes, masks, bounded = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        wider = [(mask, _wider_masks(mask, radius)) for mask in masks]
-        wider = F.broadcast(small_table(nodes.sparkSession, wider, "mask long, wider array<long>"))
-        entries = crowded_nodes.join(wider, "mask").select("node", F.explode("wider").alias("mask"))
+    entries, bounded = nodes.withColumn("wider", F.lit(_wider_masks(0, radius)).cast("array<long>")), []
+    while True:
+        entries = entries.select("node", F.explode("wider").alias("mask"))
         entries = entries.withColumn("bucket", F.xxhash64("mask", F.expr("node & mask")))
         sizes = entries.groupBy("mask", "bucket").count()
         crowded = work.table(sizes.where(f"count > {bucket_size} AND bit_count(~mask) > {radius}"))
-        masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-        if masks:
-            entries = work.table(entries.join(crowded, ["mask", "bucket"], "left"))
-            crowded_nodes, entries = entries.where("count IS NOT NULL"), entries.where("count IS NULL")
-            crowded_nodes = crowded_nodes.select("node", "mask").distinct()
-        bounded.append(entries.select("bucket", "node"))
-    return reduce(DataFrame.union, bounded)
+        wider = [(mask, _wider_masks(mask, radius)) for (mask,) in crowded.select("mask").distinct().collect()]
+        if not wider:
+            return reduce(DataFrame.union, (level.select("bucket", "node") for level in [*bounded, entries]))
+        entries = work.table(entries.join(crowded, ["mask", "bucket"], "left"))
+        bounded.append(entries.where("count IS NULL"))
+        wider = F.broadcast(small_table(nodes.sparkSession, wider, "mask long, wider array<long>"))
+        entries = entries.where("count IS NOT NULL").select("node", "mask").distinct().join(wider, "mask")
 
 
 def _wider_masks(mask: int, radius: int) -> list[int]:
