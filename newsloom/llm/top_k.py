@@ -76,7 +76,7 @@ def top_inner_products(
 def block_winners(
     queries: np.ndarray, block: np.ndarray, open_pairs: np.ndarray, floors: np.ndarray, k: int
 ) -> tuple[np.ndarray, int]:
-    """The pairs of a query and a row of ``block`` that are among the query's ``k`` best, and the depth read.
+    """Each query's ``k`` best rows of ``block``, as columns of query, row and score, and the depth that was read.
 
     Only ``open_pairs`` compete, and only with a score of at least the query's floor. Ties go to the earlier row.
     """
@@ -108,7 +108,9 @@ def block_winners(
         winners.append([asking[decided][query_no], rows[row_no]])
         contested = open_pairs[~decided].any(axis=0)
         asking, rows, open_pairs = asking[~decided], rows[contested], open_pairs[~decided][:, contested]
-    return np.concatenate(winners, axis=1), depth
+    query_no, row_no = np.concatenate(winners, axis=1)
+    scores = (queries[query_no] * block[row_no]).sum(axis=1)
+    return np.array([query_no, row_no, scores], np.int64)[:, scores >= floors[query_no]], depth
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -131,10 +133,8 @@ def _search_tile(asking: pa.Table, stored: pa.Table, width: int, k: int, skip_ow
         for start in range(0, len(vectors), block_rows):
             rows = slice(start, start + block_rows)
             open_pairs = (query_ids[chosen, None] != ids[rows]) | (not skip_own_id)
-            (query_no, row_no), _ = block_winners(batch, vectors[rows].astype(number), open_pairs, floors, k)
-            query_no, row_no = query_no + first, row_no + start
-            scores = (queries[query_no] * vectors[row_no]).sum(axis=1)
-            best = np.concatenate([best, [query_no, row_no, scores]], axis=1)
+            winners, _ = block_winners(batch, vectors[rows].astype(number), open_pairs, floors, k)
+            best = np.concatenate([best, winners + [[first], [start], [0]]], axis=1)
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             counts = np.diff(run_bounds(best[0]))
             _, ranks = expand_ranges(np.ones_like(counts), counts)
