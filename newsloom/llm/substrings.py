@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arrays import once
+from newsloom.functions.arrays import bind, once
 from newsloom.llm.documents import ROW_KEY, join_findings, keyed_texts, utf8
 from newsloom.llm.paragraphs import Banding, ParagraphSearch
 from newsloom.llm.passages import PassageSearch
@@ -45,8 +45,8 @@ def find_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = B
             search.repeats(fetched.where(F.size(name) > 0).select(*ROW_KEY, "text", F.col(name).alias("stretches")))
             for name, search in searches.items()
         ]
-        stretches = DataFrame.union(*repeats).groupBy(*ROW_KEY).agg(F.collect_set(stretch).alias("stretches"))
-        return work.result(stretches.select(*ROW_KEY, _merged(F.sort_array("stretches")).alias("cuts")))
+        cuts = bind(F.sort_array(F.collect_set(stretch)), _merged).alias("cuts")
+        return work.result(DataFrame.union(*repeats).groupBy(*ROW_KEY).agg(cuts))
 
 
 def report_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:
@@ -81,16 +81,19 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, banding: Banding =
 def _merged(stretches: Column) -> Column:
     """Sorted stretches, with those that touch or overlap joined."""
 
-    def add(cuts: Column, stretch: Column) -> Column:
-        last = F.element_at(cuts, -1)
+    def add(state: Column, stretch: Column) -> Column:
+        last = state["last"]
         reach = F.greatest(last["n_words"], stretch["first"] + stretch["n_words"] - last["first"])
-        extended = F.array_append(F.slice(cuts, 1, F.size(cuts) - 1), last.withField("n_words", reach))
-        return F.when(stretch["first"] <= last["first"] + last["n_words"], extended).otherwise(
-            F.array_append(cuts, stretch)
-        )
+        begun = F.struct(closed(state).alias("cuts"), stretch.alias("last"))
+        touches = stretch["first"] <= last["first"] + last["n_words"]
+        return F.when(touches, state.withField("last.n_words", reach)).otherwise(begun)
+
+    def closed(state: Column) -> Column:
+        return F.array_append(state["cuts"], state["last"])
 
-    start = F.slice(stretches, 1, 1).cast("array<struct<first: long, n_words: long>>")
-    return F.aggregate(stretches, start, add)
+    cut = "struct<first: long, n_words: long>"
+    start = F.struct(F.array(), stretches[0]).cast(f"struct<cuts: array<{cut}>, last: {cut}>")
+    return F.aggregate(stretches, start, add, closed)
 
 
 def _remaining_text() -> Column:
