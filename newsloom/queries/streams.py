@@ -17,6 +17,8 @@ from newsloom.queries import inputs, sql
 from newsloom.queries.classification import FEED_PREDICTIONS
 from newsloom.queries.clustering import NEAREST_CATEGORIES
 from newsloom.session import concurrently
+from newsloom.sources.store import Store, fingerprint
+from newsloom.sources.tables import read_table
 from newsloom.streaming import ingest, monitoring, scoring, wordclouds
 from newsloom.streaming.backfill import run_to_end, table_stream
 
@@ -53,7 +55,7 @@ STREAM_WORDCLOUDS_SQL = f"WITH {sql.TRAINING}, {sql.clouds(0.02, 100)} FROM clou
 
 def stream_classify_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label the feed as it arrives, with an SVM that is trained on the archive and stored beforehand."""
-    store = inputs.output_store(spark, output, "stream_classify")
+    store = _model_store(spark, data_dir, output, "stream_classify")
     training, feed = concurrently(
         spark,
         lambda: TrainingSet.staged(inputs.archive_corpus(spark, data_dir), "article_id", store),
@@ -71,7 +73,7 @@ FROM winners JOIN feed USING (doc)"""
 
 def stream_daily_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the feed per day and nearest category centroid, correcting past days when rows come late."""
-    store = inputs.output_store(spark, output, "stream_daily_clusters")
+    store = _model_store(spark, data_dir, output, "stream_daily_clusters")
     profile = cache(lambda: Profile.fit(inputs.archive_corpus(spark, data_dir)))
     centroids = store.stage("centroids", lambda: Centroids.of_categories(profile()))
     vocabulary, labels, feed = concurrently(
@@ -100,3 +102,10 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, output: str | None
 _DAILY_LOG = "(SELECT *, make_timestamp(epoch_us(scored_at))::DATE AS scored_day FROM predictions)"
 STREAM_DAILY_METRICS_SQL = f"""WITH {sql.measures(_DAILY_LOG, "model, scored_day")}
 SELECT model, scored_day, n_rows, accuracy, weighted_f1 FROM measures"""
+
+
+def _model_store(spark: SparkSession, data_dir: str, output: str | None, name: str) -> Store:
+    """An output folder that is tied to the archive, so that a model of another archive is never reused."""
+    store = inputs.output_store(spark, output, name)
+    store.claim({"archive": fingerprint(read_table(spark, data_dir, "articles"))})
+    return store

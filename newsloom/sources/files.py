@@ -23,6 +23,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_version(spark: SparkSession, path: str) -> list[int] | None:
+    """The length and the modification time of a plain file; None for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return [status.getLen(), status.getModificationTime()] if status.isFile() else None
+
+
+def enclosing_folder(spark: SparkSession, path: str) -> str:
+    """The absolute path, without scheme, of a folder itself or of the nearest one above a file or a glob."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    while not location.isRoot() and not file_system.isDirectory(location):
+        location = location.getParent()
+    return location.toUri().getPath().rstrip("/")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

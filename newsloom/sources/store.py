@@ -73,12 +73,12 @@ class Store:
         """The entry that an earlier run finished, or else a newly computed and saved one."""
         return self.load(name) if self.has(name) else self.keep(name, compute())
 
-    def claim(self, run: dict[str, Any]) -> None:
+    def claim(self, run: dict[str, Any], name: str = "run") -> None:
         """Tie the folder to one input and set of parameters, so that stages of another run are never reused."""
-        if not self.has("run.json"):
-            with files.publishing(self.spark, self.path("run.json")) as draft:
+        if not self.has(f"{name}.json"):
+            with files.publishing(self.spark, self.path(f"{name}.json")) as draft:
                 files.write_json(self.spark, draft, run)
-        earlier = files.read_json(self.spark, self.path("run.json"))
+        earlier = files.read_json(self.spark, self.path(f"{name}.json"))
         if earlier != run:
             raise ValueError(f"{self.folder} belongs to another run: {earlier}, not {run}")
 

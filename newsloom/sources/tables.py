@@ -45,7 +45,7 @@ def spread(source: DataFrame, *key: str) -> DataFrame:
     large, or whose scan tasks are even already, is returned as it is and not shuffled. Dealing by a unique
     ``key`` spares a later grouping by that key its shuffle.
     """
-    n_tasks, n_bytes = useful_tasks(source), _file_bytes(source)
+    n_tasks, n_bytes = useful_tasks(source), file_bytes(source)
     if n_tasks == 1 or n_bytes >= n_tasks * _FULL_TASK_BYTES:
         return source
     if n_bytes > _WORTH_CHECKING_BYTES:
@@ -58,8 +58,9 @@ def spread(source: DataFrame, *key: str) -> DataFrame:
 def useful_tasks(source: DataFrame, share: float = 1.0) -> int:
     """How many of the cores a ``share`` of a file source's rows can keep busy."""
     cores = source.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(share * _file_bytes(source) / _SMALLEST_TASK_BYTES)))
+    return max(1, min(cores, math.ceil(share * file_bytes(source) / _SMALLEST_TASK_BYTES)))
 
 
-def _file_bytes(source: DataFrame) -> int:
+def file_bytes(source: DataFrame) -> int:
+    """The size of a file source, as Spark listed it."""
     return int(source._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -7,23 +7,28 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from newsloom.sources import files
 from newsloom.sources.store import Store
-from newsloom.sources.tables import read_table, table_path, useful_tasks
+from newsloom.sources.tables import file_bytes, read_table, table_path, useful_tasks
 
 
-def table_stream(data_dir: str, name: str, store: Store, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` micro-batches.
+def table_stream(data_dir: str, name: str, store: Store, n_batches: int = 3, batch_bytes: int = 2**36) -> DataFrame:
+    """A stored table as a stream of about ``n_batches`` micro-batches, or of more if they exceed ``batch_bytes``.
 
-    A stream advances file by file. A table of enough files is read where it lies. One of fewer is copied
-    into ``store``, row for row, as more files, and a restarted job finds that copy again.
+    A folder is always read where it lies, so a later run picks up the files that have arrived since. A stream advances
+    file by file, so a table that is one plain file is copied into ``store`` as several. A later run finds that copy
+    again, and fails if the file has changed.
     """
-    table, folder = read_table(store.spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files < max(n_batches, 2):
-        copy = store.stage("source", lambda: table.repartition(n_batches * useful_tasks(table, 1 / n_batches)))
-        folder, n_files = store.path("source"), len(copy.inputFiles())
+    table, path = read_table(store.spark, data_dir, name), table_path(data_dir, name)
+    n_bytes, version = file_bytes(table), files.file_version(store.spark, path)
+    n_batches = max(n_batches, math.ceil(n_bytes / batch_bytes))
+    store.claim({"table": path, "file_version": version}, "source")
     reader = store.spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(folder)
+    if version is None:
+        return reader.option("maxBytesPerTrigger", n_bytes // n_batches + 1).parquet(path)
+    files_per_batch = useful_tasks(table, 1 / n_batches)
+    store.stage("source", lambda: table.repartition(n_batches * files_per_batch))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(store.path("source"))
 
 
 def run_to_end(job: DataStreamWriter) -> None:

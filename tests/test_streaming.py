@@ -13,8 +13,8 @@ from newsloom.streaming.backfill import run_to_end
 from newsloom.streaming.batch_table import AppendTable, LatestTable, TotalsTable
 from newsloom.streaming.ingest import ingest_articles, ingested_tables
 from newsloom.streaming.monitoring import daily_measures, monitor_models
-from tests.samples import FOUR_ARTICLES, LATE_EVENING, MIDNIGHT
-from tests.tables import assert_same_table, rows_of, run_sql, write_rows
+from tests.samples import FOUR_ARTICLES, LATE_EVENING, MIDNIGHT, awkward_tables
+from tests.tables import assert_same_table, rows_of, run_sql, write_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -53,6 +53,37 @@ def test_a_folder_of_files_is_streamed_where_it_lies(spark, tmp_path):
     assert not (tmp_path / "out" / "source").exists()
 
 
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("stream_ingest_articles", "article_lines"),
+        ("stream_wordclouds", "articles"),
+        ("stream_classify_articles", "incoming_articles"),
+        ("stream_daily_clusters", "incoming_articles"),
+        ("stream_daily_metrics", "predictions"),
+    ],
+)
+def test_a_folder_that_grows_between_runs_always_gives_the_batch_result(spark, tmp_path, name, source):
+    tables, folder = awkward_tables(), tmp_path / f"{source}.parquet"
+    rows = tables.pop(source)
+    write_tables(tmp_path, **tables)
+    folder.mkdir()
+    for arrivals in ([0], [1], [2, 3]):
+        for n in arrivals:
+            write_rows(folder / f"{n}.parquet", source, rows[n::4])
+        result = getattr(streams, name)(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same_table(result.toArrow(), run_sql(getattr(streams, f"{name.upper()}_SQL"), tmp_path))
+
+
+@pytest.mark.parametrize("changed", ["articles", "incoming_articles"])
+def test_an_output_is_not_reused_for_another_archive_or_a_replaced_file(spark, tmp_path, changed):
+    tables = awkward_tables()
+    streams.stream_daily_clusters(spark, write_tables(tmp_path, **tables), str(tmp_path / "out"))
+    write_tables(tmp_path, **{changed: tables[changed][:5]})
+    with pytest.raises(ValueError, match="another run"):
+        streams.stream_daily_clusters(spark, str(tmp_path), str(tmp_path / "out"))
+
+
 def test_ingestion_picks_up_new_text_files_and_repeats_no_batch(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
