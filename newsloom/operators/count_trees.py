@@ -16,17 +16,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.operators.blocks import SparseRows
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
 from newsloom.session import extended_schema
 
-# The lower edges of the 32 bins that counts fall in: every count up to 16, then powers of two.
-BIN_EDGES = np.array([*range(17), *(2**exponent for exponent in range(5, 20))])
+# Every count that a feature has in a node is a bin. Only if there are more than this do they share quantile bins.
+MAX_BINS = 32
 _MIN_GAIN = 1e-12
 # Every share needs its own copy of the class totals, so beyond a few dozen there are only as many as memory asks.
 _SHARES_FOR_SPEED = 64
 _CELLS_PER_SHARE = 2**24
+_CELLS_PER_MERGE = 2**21
 _PROPOSAL_SCHEMA = "place long, gain double, feature long, threshold long, own long, left long, right long"
 
 
@@ -41,16 +43,18 @@ class CountTrees(NamedTuple):
     classes: np.ndarray
 
     @classmethod
-    def grow(cls, vectors: Vectors, allowed: np.ndarray, n_classes: int, n_entries: int, depth: int) -> CountTrees:
-        """Learn the ``label`` of checkpointed vectors that hold ``n_entries`` counts in all.
+    def grow(cls, vectors: Vectors, allowed: np.ndarray, n_classes: int, depth: int) -> CountTrees:
+        """Learn the ``label`` of checkpointed count vectors.
 
         ``allowed[tree_no, feature]`` says which features each tree may split on.
         """
         trees = cls(*np.full((3, len(allowed), 2 ** (depth + 1)), -1))
-        shape = trees.features.size, vectors.width + 1, n_classes, len(BIN_EDGES)
+        # It takes n * n / 2 tokens to make n different counts, so these rows are few for any corpus.
+        n_entries = dict(vectors.rows.select(F.explode(VALUES)).groupBy("col").count().collect())
+        shape = trees.features.size, vectors.width + 1, n_classes, int(max(n_entries, default=0)) + 1
         fewest_shares = min(vectors.rows.sparkSession.sparkContext.defaultParallelism, _SHARES_FOR_SPEED)
         for level in range(depth):
-            most_cells = min(len(allowed) * 2**level * math.prod(shape[1:]), n_entries)
+            most_cells = sum(min(len(allowed) * 2**level * math.prod(shape[1:3]), n) for n in n_entries.values())
             n_shares = max(fewest_shares, math.ceil(most_cells / _CELLS_PER_SHARE))
             proposals = _proposals(vectors, trees, allowed, level, shape, n_shares).collect()
             best = {row.place: row for row in sorted(proposals, key=lambda row: (row.gain, -row.feature))}
@@ -90,7 +94,7 @@ def _proposals(
 ) -> DataFrame:
     """The best split of each node of a level, within each share of the features.
 
-    A cell is a position in ``shape``: place (tree and node), feature, class and bin. Every row also counts in
+    A cell is a position in ``shape``: place (tree and node), feature, class and count. Every row also counts in
     one extra feature, which gives the class totals of its node and goes to all shares.
     """
     totals_feature = vectors.width
@@ -99,7 +103,7 @@ def _proposals(
         tree_nos, labels, nodes = rows["tree_no"], rows["label"], trees.nodes(rows)
         places, is_open = tree_nos * trees.features.shape[1] + nodes, nodes >= 2**level
         used = is_open[rows.owners] & allowed[tree_nos[rows.owners], rows.indices]
-        owners, bins = rows.owners[used], BIN_EDGES.searchsorted(rows.values[used], "right") - 1
+        owners, bins = rows.owners[used], rows.values[used].astype(np.int64)
         entries = np.ravel_multi_index((places[owners], rows.indices[used], labels[owners], bins), shape)
         totals = np.ravel_multi_index((places[is_open], totals_feature, labels[is_open], 0), shape)
         return np.unique(np.concatenate([entries, totals]), return_counts=True)
@@ -125,12 +129,23 @@ def _proposals(
 
 
 def _add_up(histograms: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge pairs of cells and counts into one pair, with rising cells."""
-    cells, counts = np.empty(0, dtype=np.int64), np.empty(0)
-    for more_cells, more_counts in histograms:
-        cells, positions = np.unique(np.concatenate([cells, more_cells]), return_inverse=True)
-        counts = np.bincount(positions, np.concatenate([counts, more_counts]))
-    return cells, counts
+    """Merge pairs of cells and counts into one pair, with rising cells.
+
+    Parts wait until they outweigh what is merged already, so each cell is sorted only a few times.
+    """
+
+    def merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        cells, counts = map(np.concatenate, zip(*parts))
+        cells, positions = np.unique(cells, return_inverse=True)
+        return cells, np.bincount(positions, counts)
+
+    parts, n_waiting = [(np.empty(0, dtype=np.int64), np.empty(0))], 0
+    for histogram in histograms:
+        parts.append(histogram)
+        n_waiting += len(histogram[0])
+        if n_waiting > max(len(parts[0][0]), _CELLS_PER_MERGE):
+            parts, n_waiting = [merged(parts)], 0
+    return merged(parts)
 
 
 def _best_splits(cells: np.ndarray, counts: np.ndarray, shape: tuple[int, ...]) -> pa.RecordBatch:
@@ -141,16 +156,17 @@ def _best_splits(cells: np.ndarray, counts: np.ndarray, shape: tuple[int, ...])
     """
     place, feature, label, bin_no = np.unravel_index(cells, shape)
     totals = _by_place_and_class(place, label, counts * (feature == shape[1] - 1), shape)
-    above = _sums_from_top(cells // len(BIN_EDGES), counts)
-    split_shape = shape[0], shape[1], len(BIN_EDGES)
+    above = _sums_from_top(cells // shape[3], counts)
+    split_shape = shape[0], shape[1], shape[3]
     splits, split_no = np.unique(np.ravel_multi_index((place, feature, bin_no), split_shape), return_inverse=True)
     r, rr, tr = (
-        _sums_from_top(splits // len(BIN_EDGES), np.bincount(split_no, counts * factor))
+        _sums_from_top(splits // shape[3], np.bincount(split_no, counts * factor))
         for factor in (1.0, 2 * above - counts, totals[place, label])
     )
     at, on_feature, from_bin = np.unravel_index(splits, split_shape)
     n, tt = totals.sum(axis=1)[at], (totals**2).sum(axis=1)[at]
     gains = np.where(r < n, (rr / r + (tt - 2 * tr + rr) / np.maximum(n - r, 1) - tt / n) / n, 0.0)
+    gains *= _is_bin_edge(splits // shape[3], r)
 
     places, firsts = np.unique(at, return_index=True)
     best = firsts + [of_place.argmax() for of_place in np.split(gains, firsts[1:])]
@@ -158,7 +174,7 @@ def _best_splits(cells: np.ndarray, counts: np.ndarray, shape: tuple[int, ...])
     goes_right = (feature == on_feature[chosen]) & (bin_no >= from_bin[chosen])
     right = _by_place_and_class(place, label, counts * goes_right, shape)
     sides = {"own": totals, "left": totals - right, "right": right}
-    split = {"gain": gains[best], "feature": on_feature[best], "threshold": BIN_EDGES[from_bin[best]]}
+    split = {"gain": gains[best], "feature": on_feature[best], "threshold": from_bin[best]}
     commonest = {name: side[places].argmax(axis=1) for name, side in sides.items()}
     return pa.record_batch({"place": places} | split | commonest)
 
@@ -168,9 +184,17 @@ def _by_place_and_class(place: np.ndarray, label: np.ndarray, counts: np.ndarray
     return np.bincount(place * n_classes + label, counts, n_places * n_classes).reshape(n_places, n_classes)
 
 
+def _is_bin_edge(segments: np.ndarray, rows_from_here: np.ndarray) -> np.ndarray:
+    """Which of the rising counts of each segment open one of at most ``MAX_BINS`` bins, the first being for zero."""
+    _, firsts, segment_no, sizes = np.unique(segments, return_index=True, return_inverse=True, return_counts=True)
+    quantiles = np.ceil((MAX_BINS - 1) * rows_from_here / rows_from_here[firsts][segment_no])
+    return (sizes[segment_no] < MAX_BINS) | (np.diff(segment_no * MAX_BINS + quantiles, prepend=-1) != 0)
+
+
 def _sums_from_top(segments: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Each value plus the later ones of its segment, which has one value per bin at most."""
-    sums = values.copy()
-    for shift in (1, 2, 4, 8, 16):
-        sums[:-shift] += np.where(segments[:-shift] == segments[shift:], sums[shift:], 0.0)
+    """Each value plus the later ones of its segment."""
+    sums, shift = values.copy(), 1
+    while (same := segments[:-shift] == segments[shift:]).any():
+        sums[:-shift] += np.where(same, sums[shift:], 0.0)
+        shift *= 2
     return sums

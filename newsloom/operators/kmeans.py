@@ -15,17 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.numbers import half_up
-from newsloom.operators.blocks import SparseBlock, first_best, one_hot
-from newsloom.operators.labels import MAX_CLASSES, Labels, check_class_count, distinct_labels, for_each_class
-from newsloom.operators.matrix import Matrix, accumulate, class_sums, repeated_passes, score
+from newsloom.operators.blocks import first_best, one_hot
+from newsloom.operators.labels import Labels, check_class_count, class_capacity, distinct_labels, for_each_class
+from newsloom.operators.matrix import (
+    Matrix,
+    WeightedBlock,
+    accumulate,
+    class_sums,
+    repeated_passes,
+    score,
+    split_squares,
+)
 from newsloom.operators.profile import Profile
-from newsloom.operators.sampling import times_drawn
-from newsloom.operators.vectors import Vectors
+from newsloom.operators.sampling import repeat_rows, times_drawn
+from newsloom.operators.vectors import INDICES, VALUES, Vectors
 
 # Distances that differ by less than this share count as equal, and the lowest cluster wins.
 DISTANCE_TOLERANCE = 1e-9
-# A distance below this share of the row's squared length is floating-point noise: the row is the mean.
-_CANCELLATION_ERROR = 1e-14
+# The relative rounding error that a mean, or a sum of products, may have.
+_ROUNDING = 2.0**-45
 
 
 @dataclass(frozen=True)
@@ -58,10 +66,10 @@ class Centroids:
 
     def assign(self, vectors: Vectors) -> DataFrame:
         """Each row's nearest ``cluster`` and its squared Euclidean ``sq_distance`` to it."""
-        clusters, norms = self.clusters, self.squared_norms
+        clusters, norms = self.clusters, self.norms
 
-        def conclude(block: SparseBlock, products: np.ndarray) -> tuple:
-            nearest, distance = _nearest(block, products, norms)
+        def conclude(block: WeightedBlock, products: np.ndarray) -> tuple:
+            nearest, distance = _nearest(block, block.weights[0], products, norms)
             return clusters[nearest], distance
 
         return score(vectors, self.means, conclude, "cluster long, sq_distance double")
@@ -78,15 +86,45 @@ class Centroids:
         )
 
     @cached_property
-    def squared_norms(self) -> np.ndarray:
-        """The squared length of each mean; infinite for an empty cluster, which puts it out of reach."""
-        return np.where(self.sizes > 0, self.means.column_sums(power=2), np.inf)
+    def norms(self) -> Norms:
+        """The squared lengths of the means."""
+        squared = self.means.column_sums(power=2)
+        scale = np.ldexp(2.0, np.frexp(squared)[1])
+        return Norms(np.where(self.sizes > 0, squared, np.inf), scale, self.means.split_square_sums(scale))
 
 
-def _nearest(block: SparseBlock, products: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class Norms(NamedTuple):
+    """Each mean's ``squared`` length, which is infinite for an empty cluster to put it out of reach.
+
+    ``parts`` has it to twice the precision, as the sums of ``split_squares`` by ``scale``.
+    """
+
+    squared: np.ndarray
+    scale: np.ndarray
+    parts: np.ndarray
+
+
+def _nearest(block: WeightedBlock, means: np.ndarray, products: np.ndarray, norms: Norms) -> tuple:
+    """Each row's nearest mean and its distance.
+
+    Expanding the square serves all pairs at once, but cancels when a row is much longer than its distance. Those pairs
+    are measured again if they can be the nearest.
+    """
     own_norms = block.row_sums(power=2)[:, None]
-    distances = own_norms - 2 * products + norms
-    distances[distances < _CANCELLATION_ERROR * own_norms] = 0.0
+    distances = own_norms - 2 * products + norms.squared
+    errors = _ROUNDING * (own_norms + norms.parts[0])
+    contends = distances - errors <= (distances + errors).min(axis=1, keepdims=True) * (1 + DISTANCE_TOLERANCE)
+    doubtful = contends & (errors > distances * DISTANCE_TOLERANCE / 10)
+    for cluster in np.flatnonzero(doubtful.any(axis=0)):
+        rows = doubtful[:, cluster]
+        chosen = rows[block.owners]
+        owners, values = block.owners[chosen], block.values[chosen]
+        mean = means[block.features.searchsorted(block.indices[chosen]), cluster]
+        differences = np.where(np.abs(values - mean) > _ROUNDING * np.abs(values), values - mean, 0.0)
+        listed = [np.bincount(owners, part, block.n_rows) for part in split_squares(mean, norms.scale[cluster])]
+        unlisted = (norms.parts[:, [cluster]] - listed).sum(axis=0)
+        unlisted[unlisted < _ROUNDING**2 * norms.squared[cluster]] = 0.0
+        distances[rows, cluster] = (np.bincount(owners, differences**2, block.n_rows) + unlisted)[rows]
     nearest, negated = first_best(-distances, DISTANCE_TOLERANCE * distances.min(axis=1))
     return nearest, -negated
 
@@ -107,11 +145,13 @@ def step(vectors: Vectors, current: Centroids, previous: Centroids | None = None
     """
     clusters = current.clusters
     compared = [current] if previous is None else [current, previous]
-    norms = [centroids.squared_norms for centroids in compared]
+    norms = [centroids.norms for centroids in compared]
 
-    def reassign(block: SparseBlock, products: np.ndarray, earlier: np.ndarray | None = None) -> tuple:
-        nearest, distance = _nearest(block, products, norms[0])
-        before = block["label"] if earlier is None else clusters[_nearest(block, earlier, norms[1])[0]]
+    def reassign(block: WeightedBlock, products: np.ndarray, earlier: np.ndarray | None = None) -> tuple:
+        nearest, distance = _nearest(block, block.weights[0], products, norms[0])
+        before = block["label"]
+        if earlier is not None:
+            before = clusters[_nearest(block, block.weights[1], earlier, norms[1])[0]]
         members = one_hot(nearest, len(clusters))
         return members, members.sum(axis=0), distance @ members, (clusters[nearest] != before) @ members
 
@@ -120,13 +160,20 @@ def step(vectors: Vectors, current: Centroids, previous: Centroids | None = None
     return Step(Centroids._of_sums(sums, clusters, sizes), float(costs.sum()), int(moves.sum()))
 
 
-def run(vectors: Vectors, steps: int) -> DataFrame:
-    """Each row's ``cluster`` and ``sq_distance`` after ``steps`` steps from its ``label``."""
+def run(vectors: Vectors, steps: int, sample: float = 1.0) -> DataFrame:
+    """Each row's ``cluster`` and ``sq_distance`` after ``steps`` steps from its ``label``.
+
+    With a ``sample`` below 1, the centroids come from that share of the rows, as ``with_sample_weights`` draws it.
+    Only the last step then reads all rows.
+    """
     if steps < 1:
         raise ValueError(f"k-means needs at least one step, got {steps}")
-    vectors = vectors.checkpoint()
-    centroids = Centroids.of_labels(vectors)
-    with repeated_passes(vectors, len(centroids.clusters)) as rows:
+    vectors = fitted = vectors.checkpoint()
+    if sample < 1:
+        drawn = repeat_rows(with_sample_weights(vectors.keyed(), sample).rows, F.col("n_uses"))
+        fitted = Vectors(drawn.select("label", INDICES, VALUES), None, vectors.width).checkpoint()
+    centroids = Centroids.of_labels(fitted)
+    with repeated_passes(fitted, len(centroids.clusters)) as rows:
         for _ in range(steps - 1):
             centroids = step(rows, centroids).centroids
     return centroids.assign(vectors)
@@ -149,8 +196,9 @@ def with_sample_weights(vectors: Vectors, fraction: float, seed: int = 1) -> Vec
 
     The extra use gives every label a centroid, however small the sample.
     """
-    firsts = vectors.rows.groupBy("label").agg(F.min(vectors.key)).take(MAX_CLASSES + 1)
-    check_class_count(len(firsts))
+    spark = vectors.rows.sparkSession
+    firsts = vectors.rows.groupBy("label").agg(F.min(vectors.key)).take(class_capacity(spark) + 1)
+    check_class_count(spark, len(firsts))
     is_first = F.col(vectors.key).isin([key for _, key in firsts])
     return vectors.with_column("n_uses", times_drawn(vectors.key, fraction, seed) + is_first.cast("long"))
 

@@ -6,22 +6,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.errors import require_none
 from newsloom.functions.text import trim_controls
 from newsloom.operators.lookup import Lookup, row_bytes
 from newsloom.operators.ordering import Numbered, number_rows
+from newsloom.session import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, broadcast_budget
 
-# Models score every row against every class, so they refuse more classes than this.
-MAX_CLASSES = 10_000
+# A dictionary of up to this many categories travels inside the plan.
+INLINE_CATEGORIES = 10_000
+_BYTES_PER_CLASS = 64
 
 
-def check_class_count(n_classes: int) -> int:
+def class_capacity(spark: SparkSession) -> int:
+    """How many classes a model has room for, at a name and a few numbers each: a million, or more with more memory."""
+    return max(broadcast_budget(spark), DEFAULT_BROADCAST_BYTES) // _BYTES_PER_CLASS
+
+
+def check_class_count(spark: SparkSession, n_classes: int) -> int:
     """Return ``n_classes`` if a model can hold that many."""
-    if n_classes > MAX_CLASSES:
-        raise ValueError(f"a model can have at most {MAX_CLASSES} classes")
+    if n_classes > class_capacity(spark):
+        raise ValueError(f"a model can have at most {class_capacity(spark)} classes; raise {BROADCAST_SETTING}")
     return n_classes
 
 
@@ -43,14 +50,14 @@ def number_categories(counts: DataFrame) -> Numbered:
 def class_count(rows: DataFrame) -> int:
     """The number of classes from 0 to the largest ``label``, used or not."""
     largest = rows.agg(F.max("label")).first()[0]
-    return check_class_count(0 if largest is None else largest + 1)
+    return 0 if largest is None else largest + 1
 
 
 def distinct_labels(rows: DataFrame) -> np.ndarray:
     """The values of ``label`` that occur, in rising order."""
-    labels = rows.select("label").distinct().orderBy("label").take(MAX_CLASSES + 1)
-    check_class_count(len(labels))
-    return np.array([label for (label,) in labels], dtype=np.int64)
+    labels = rows.select("label").distinct().take(class_capacity(rows.sparkSession) + 1)
+    check_class_count(rows.sparkSession, len(labels))
+    return np.array(sorted(label for (label,) in labels), dtype=np.int64)
 
 
 @dataclass(frozen=True)
@@ -70,10 +77,10 @@ class Labels:
     def from_counts(cls, counts: DataFrame) -> Labels:
         """Number the categories of a ``category``, ``n_docs`` table. The counts stay in the dictionary.
 
-        A dictionary small enough for a model is kept in the plan, which makes every later join with it cheap.
+        A small dictionary is kept in the plan, which makes every later join with it cheap.
         """
-        first = largest_first(counts).limit(MAX_CLASSES + 1).toArrow()
-        if first.num_rows > MAX_CLASSES:
+        first = largest_first(counts).limit(INLINE_CATEGORIES + 1).toArrow()
+        if first.num_rows > INLINE_CATEGORIES:
             return cls(*number_categories(counts))
         table = first.append_column("label", pa.array(range(first.num_rows), pa.int64()))
         return cls(counts.sparkSession.createDataFrame(table), table.num_rows, table.nbytes)
@@ -86,12 +93,12 @@ class Labels:
 
     def names(self) -> list[str]:
         """The category names in class order."""
-        check_class_count(self.size)
+        check_class_count(self.table.sparkSession, self.size)
         return [name for _, name in sorted(self.table.select("label", "category").collect())]
 
     def class_sizes(self) -> np.ndarray:
         """The document count of each class of a fitted dictionary, in class order."""
-        check_class_count(self.size)
+        check_class_count(self.table.sparkSession, self.size)
         return np.array([n for _, n in sorted(self.table.select("label", "n_docs").collect())], dtype=float)
 
     def encode(self, rows: DataFrame, trim: bool = False, strict: bool = False) -> DataFrame:
@@ -117,7 +124,7 @@ def unknown_categories(encoded: DataFrame) -> DataFrame:
 
 def for_each_class(rows: DataFrame, n_classes: int, name: str = "class_no") -> DataFrame:
     """Repeat every row once for each class number."""
-    numbers = F.slice(F.sequence(F.lit(0).cast("long"), F.lit(check_class_count(n_classes))), 1, n_classes)
+    numbers = F.slice(F.sequence(F.lit(0).cast("long"), F.lit(n_classes)), 1, n_classes)
     return rows.withColumn(name, F.explode(numbers))
 
 

@@ -12,11 +12,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators.array_sums import sum_arrays
@@ -29,6 +30,9 @@ ROW_SCHEMA = "feature_id long, weights array<double>"
 # Partial sums up to this size in all are added up directly, which saves a shuffle in every pass.
 _DIRECT_SUM_BYTES = 4 * 1024**2
 _BATCH_BYTES = 4 * 1024**2
+# Batches are cut to about this many entries times classes, so a model with many classes needs no more memory.
+_BLOCK_CELLS = 2**25
+_TRAINING_TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class Matrix:
     @classmethod
     def zeros(cls, spark: SparkSession, width: int, n_columns: int) -> Matrix:
         """An all-zero matrix of ``width`` rows."""
-        head_size = min(width, _head_capacity(spark, check_class_count(n_columns)))
+        head_size = min(width, _head_capacity(spark, check_class_count(spark, n_columns)))
         return cls(spark, width - head_size, np.zeros((head_size, n_columns)))
 
     @classmethod
@@ -129,17 +133,48 @@ class Matrix:
 
     def column_sums(self, power: int = 1) -> np.ndarray:
         """Each column's sum of cells raised to ``power``."""
-        sums = (self.head**power).sum(axis=0)
-        if self.tail is None:
-            return sums
-        powers = self.tail.select(F.posexplode("weights")).groupBy("pos").agg(F.sum(F.pow("col", power)))
-        for column, total in powers.collect():
-            sums[column] += total
+        return (self.head**power).sum(axis=0) + self._tail_sums(F.pow("col", power))[0]
+
+    def split_square_sums(self, scale: np.ndarray) -> np.ndarray:
+        """Each column's sums of the two parts that ``split_squares`` makes of its cells."""
+        square, bound = F.col("col") * F.col("col"), F.lit(scale)[F.col("pos")]
+        coarse = square + bound - bound
+        return split_squares(self.head, scale).sum(axis=1) + self._tail_sums(coarse, square - coarse)
+
+    def _tail_sums(self, *terms: Column) -> np.ndarray:
+        sums = np.zeros((len(terms), self.n_columns))
+        if self.tail is not None:
+            cells = self.tail.select(F.posexplode("weights"))
+            for column, *totals in cells.groupBy("pos").agg(*map(F.sum, terms)).collect():
+                sums[:, column] = totals
         return sums
 
 
+class WeightedBlock(SparseBlock):
+    """A block with its part of each matrix: row ``i`` of ``weights[m]`` is matrix ``m``'s row of ``features[i]``."""
+
+    def __init__(self, batch: pa.RecordBatch, heads: Sequence[tuple[np.ndarray, int]]):
+        super().__init__(batch)
+        self.weights = []
+        for matrix_no, (head, head_start) in enumerate(heads):
+            n_rare = self.features.searchsorted(head_start)
+            weights = np.zeros((len(self.features), head.shape[1]))
+            weights[n_rare:] = head[self.features[n_rare:] - head_start]
+            if f"tail_{matrix_no}" in batch.column_names:
+                features, rows = batch[f"tail_{matrix_no}"].flatten().flatten()
+                weights[self.features.searchsorted(features)] = from_lists(rows, head.shape[1])
+            self.weights.append(weights)
+
+
+def split_squares(values: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Squares as coarse parts, whose sums are exact while they stay below the power of two ``scale``, and rests."""
+    squares = values * values
+    coarse = squares + scale - scale
+    return np.array([coarse, squares - coarse])
+
+
 def score(
-    vectors: Vectors, matrix: Matrix, conclude: Callable[[SparseBlock, np.ndarray], Sequence], schema: str
+    vectors: Vectors, matrix: Matrix, conclude: Callable[[WeightedBlock, np.ndarray], Sequence], schema: str
 ) -> DataFrame:
     """The vectors' carried columns, and the columns of ``schema`` that follow from their products.
 
@@ -152,12 +187,12 @@ def score(
     head, names = matrix.shared_head, output.names
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = SparseBlock(batch)
-            results = conclude(block, _product(block, 0, head.value, head_start))
+        for batch in _bounded(batches, head.value.shape[1]):
+            block = WeightedBlock(batch, [(head.value, head_start)])
+            results = conclude(block, block.times(block.weights[0]))
             yield pa.record_batch([*(batch[name] for name in carried), *results], names=names)
 
-    return _with_tail_products(vectors, carried, [matrix]).mapInArrow(task, output)
+    return _with_tail_rows(vectors, carried, [matrix]).mapInArrow(task, output)
 
 
 def accumulate(
@@ -175,6 +210,7 @@ def accumulate(
     The result is the matrix of weighted sums, and the totals of the tallies.
 
     Every task adds up its own rows first, so a widespread feature sends one row per task to the shuffle.
+    For that reason a pass has only a few tasks per core, however many partitions the vectors have.
     """
     spark = vectors.rows.sparkSession
     result = Matrix.zeros(spark, vectors.width, n_columns)
@@ -185,10 +221,9 @@ def accumulate(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head_sums, tally_sums = np.zeros(head_shape), np.zeros((n_tallies, n_columns))
-        for batch in batches:
-            block = SparseBlock(batch)
-            products = [_product(block, i, *head) for i, head in enumerate(heads.value)]
-            coefficients, *tallies = rule(block, *products)
+        for batch in _bounded(batches, n_columns):
+            block = WeightedBlock(batch, heads.value)
+            coefficients, *tallies = rule(block, *map(block.times, block.weights))
             sums, n_rare = block.transposed_times(coefficients), block.features.searchsorted(head_start)
             head_sums[block.features[n_rare:] - head_start] += sums[n_rare:]
             tally_sums += np.reshape(tallies, tally_sums.shape)
@@ -196,7 +231,8 @@ def accumulate(
         yield from _row_batches(head_start + np.arange(len(head_sums)), head_sums)
         yield from _row_batches(-1 - np.arange(n_tallies), tally_sums)
 
-    rows = _with_tail_products(vectors, inputs, matrices).mapInArrow(task, ROW_SCHEMA)
+    n_tasks = max(_TRAINING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    rows = _with_tail_rows(vectors, inputs, matrices).coalesce(n_tasks).mapInArrow(task, ROW_SCHEMA)
     is_small = (
         head_start == 0
         and vectors.n_partitions is not None
@@ -227,7 +263,7 @@ def class_sums(vectors: Vectors, classes: np.ndarray, weight: str | None = None)
 def repeated_passes(vectors: Vectors, n_columns: int) -> Iterator[Vectors]:
     """Hold checkpointed vectors ready for several passes of ``accumulate``.
 
-    If the model will have a tail, every pass joins the tail's products back to the vectors. The vectors are
+    If the model will have a tail, every pass joins the tail's rows back to the vectors. The vectors are
     then cached partitioned by key, so that they are shuffled once and not in every pass.
     """
     spark = vectors.rows.sparkSession
@@ -246,33 +282,29 @@ def _head_capacity(spark: SparkSession, n_columns: int) -> int:
     return broadcast_budget(spark) // (8 * max(n_columns, 1))
 
 
-def _with_tail_products(vectors: Vectors, inputs: Sequence[str], matrices: Sequence[Matrix]) -> DataFrame:
-    """The vectors, with a column ``tail_<i>`` for each matrix that has a tail: their product with it.
+def _with_tail_rows(vectors: Vectors, inputs: Sequence[str], matrices: Sequence[Matrix]) -> DataFrame:
+    """The vectors, with a column ``tail_<i>`` for each matrix that has a tail: the rows of their features there.
 
     A feature that was rare in training may be hot in new rows. Adaptive execution then splits its partition.
     """
     if any(matrix.tail is not None for matrix in matrices):
         vectors = vectors.keyed().checkpoint()
-    rows, products = vectors.rows, []
+    rows, tails = vectors.rows, []
     for i, matrix in enumerate(matrices):
         if matrix.tail is not None:
-            rare = vectors.entries().where(F.col("feature_id") < matrix.head_start)
-            weighted = rare.join(matrix.tail, "feature_id")
-            per_row = sum_arrays(weighted, vectors.key, "weights", matrix.n_columns, times="feature_value")
-            rows = rows.join(per_row.withColumnRenamed("weights", f"tail_{i}"), vectors.key, "left")
-            products.append(f"tail_{i}")
-    return rows.select(*inputs, INDICES, VALUES, *products)
-
-
-def _product(block: SparseBlock, matrix_no: int, head: np.ndarray, head_start: int) -> np.ndarray:
-    n_rare = block.features.searchsorted(head_start)
-    weights = np.zeros((len(block.features), head.shape[1]))
-    weights[n_rare:] = head[block.features[n_rare:] - head_start]
-    product = block.times(weights)
-    if f"tail_{matrix_no}" in block.batch.column_names:
-        tail = block.batch[f"tail_{matrix_no}"]
-        product[np.asarray(tail.is_valid())] += from_lists(tail.drop_null(), head.shape[1])
-    return product
+            rare = vectors.entries().where(F.col("feature_id") < matrix.head_start).join(matrix.tail, "feature_id")
+            tail = F.collect_list(F.struct("feature_id", "weights")).alias(f"tail_{i}")
+            rows = rows.join(rare.groupBy(vectors.key).agg(tail), vectors.key, "left")
+            tails.append(f"tail_{i}")
+    return rows.select(*inputs, INDICES, VALUES, *tails)
+
+
+def _bounded(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_cells = np.cumsum(np.asarray(batch[INDICES].value_lengths()) + 1) * n_columns
+        starts = np.flatnonzero(np.diff(n_cells // _BLOCK_CELLS, prepend=-1))
+        for start, stop in pairwise([*starts, batch.num_rows]):
+            yield batch[start:stop]
 
 
 def _row_batches(ids: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -67,12 +67,14 @@ def train_svm(
     batch_fraction: float = 1.0,
     tolerance: float = 0.0,
     seed: int = 1,
+    hinge_slack: float = MARGIN_TOLERANCE,
 ) -> SvmModel:
     """Minimize hinge loss with an L2 penalty for each of ``classes``, against each row's ``label``.
 
     Step ``t`` has rate ``step_size / sqrt(t)`` and is a single pass that serves all classes. With a
     ``batch_fraction`` below 1 every step draws a fresh share of the rows. A positive ``tolerance`` ends
-    training once no class's weights move by more than that share of their length.
+    training once no class's weights move by more than that share of their length. A row pulls on a class
+    while its signed margin is below ``1 - hinge_slack``.
     """
     if batch_fraction < 1:
         vectors = vectors.keyed()
@@ -81,7 +83,7 @@ def train_svm(
 
     def hinge(block: SparseBlock, margins: np.ndarray | float = 0.0) -> tuple:
         signs = np.where(block["label"][:, None] == codes, 1.0, -1.0)
-        return signs * (signs * margins < 1 - MARGIN_TOLERANCE), np.full(len(codes), block.n_rows)
+        return signs * (signs * margins < 1 - hinge_slack), np.full(len(codes), block.n_rows)
 
     with repeated_passes(vectors, len(codes)) if steps > 1 else nullcontext(vectors) as examples:
         for step in range(1, steps + 1):

@@ -22,7 +22,7 @@ from newsloom.operators.labels import check_class_count
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.metrics import class_counts, model_measures
 from newsloom.operators.stopwords import listed_stop_terms, remove_terms
-from newsloom.operators.vectors import INDICES, Vectors
+from newsloom.operators.vectors import Vectors
 from newsloom.operators.vocabulary import MIN_DF
 from newsloom.session import checkpoint
 
@@ -104,7 +104,7 @@ def cross_validate(
 def _grow(vectors: Vectors, n_trees: int, depth: int) -> tuple[CountTrees, DataFrame]:
     """The trees of vectors with a ``tree_no``, and each tree's non-zero ``idf`` per ``feature_id``."""
     per_tree = F.array(*(F.count_if(F.col("tree_no") == tree_no) for tree_no in range(n_trees)))
-    n_docs, n_classes, n_entries = vectors.rows.agg(per_tree, F.max("label") + 1, F.sum(F.size(INDICES))).first()
+    n_docs, n_classes = vectors.rows.agg(per_tree, F.max("label") + 1).first()
     idf = inverse_document_frequency(F.count("*"), F.lit(n_docs)[F.col("tree_no")], MIN_DF)
     weights = vectors.entries().groupBy("tree_no", "feature_id").agg(idf.alias("idf")).where("idf > 0")
 
@@ -112,4 +112,5 @@ def _grow(vectors: Vectors, n_trees: int, depth: int) -> tuple[CountTrees, DataF
     weighted = weights.toArrow()
     allowed = np.zeros((n_trees, vectors.width), dtype=bool)
     allowed[weighted["tree_no"].to_numpy(), weighted["feature_id"].to_numpy()] = True
-    return CountTrees.grow(vectors, allowed, check_class_count(n_classes or 1), n_entries or 0, depth), weights
+    n_classes = check_class_count(vectors.rows.sparkSession, n_classes or 1)
+    return CountTrees.grow(vectors, allowed, n_classes, depth), weights

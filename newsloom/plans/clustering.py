@@ -15,12 +15,15 @@ from newsloom.sources.reports import write_cluster_report
 from newsloom.sources.store import Store, fingerprint
 
 
-def cluster_articles(vectors: Vectors, labels: Labels, output: str, iterations: int = 1) -> DataFrame:
+def cluster_articles(
+    vectors: Vectors, labels: Labels, output: str, iterations: int = 1, sample: float = 1.0
+) -> DataFrame:
     """Write each cluster's mix of categories as ``cluster_report`` and return it in long form.
 
-    The report assigns the articles to the final centroids, which is one step beyond ``iterations``.
+    The report assigns the articles to the final centroids, which is one step beyond ``iterations``. The centroids
+    come from all articles, unless ``sample`` names a smaller share.
     """
-    mix = checkpoint(kmeans.composition(kmeans.run(vectors, iterations + 1), labels))
+    mix = checkpoint(kmeans.composition(kmeans.run(vectors, iterations + 1, sample), labels))
     write_cluster_report(mix, labels, f"{output}/cluster_report")
     return mix
 

@@ -111,7 +111,9 @@ SELECT article_id, predicted_category, margin FROM winners JOIN feed USING (doc)
 def svm_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train an SVM on a fresh tenth of the training points in each of 20 steps, and predict all points."""
     classes = range(class_count(read_table(spark, data_dir, "labelled_points")))
-    return _predict_points(spark, data_dir, lambda points: train_svm(points, classes, 20, batch_fraction=0.1))
+    return _predict_points(
+        spark, data_dir, lambda points: train_svm(points, classes, 20, batch_fraction=0.1, hinge_slack=0.0)
+    )
 
 
 def naive_bayes_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,30 @@ def test_copies_of_one_vector_all_join_the_lowest_cluster_at_distance_zero(spark
     assert rows_of(result, "cluster", "sq_distance") == [(4, 0.0)] * 21
 
 
+@pytest.mark.parametrize("case", ["two points", "common offset", "unlisted features"])
+def test_very_large_values_do_not_drown_small_distances(spark, any_budget, case):
+    draw = np.random.default_rng(1)
+    matrix = {
+        "two points": np.array([[1e8, 1], [1e8, 6]]),
+        "common offset": 1e8 + draw.integers(-50, 50, (16, 40)) / 8,
+        "unlisted features": np.where(np.arange(40) % 39 == 0, 123_456_789_012, draw.poisson(0.5, (16, 40))),
+    }[case]
+    labels = np.arange(len(matrix)) % 2
+    result, (clusters, distances) = kmeans.run(vectors_of(spark, matrix, labels), steps=1), plain_step(matrix, labels)
+    expected = [(n, cluster, pytest.approx(distances[n], rel=1e-9)) for n, cluster in enumerate(clusters)]
+    assert rows_of(result, "point_id", "cluster", "sq_distance") == expected
+
+
+def test_centroids_come_from_a_sample_only_on_request(spark):
+    matrix, labels = np.random.default_rng(1).normal(size=(90, 3)), np.arange(90) % 3
+    vectors = vectors_of(spark, matrix, labels)
+    n_uses = column_of(kmeans.with_sample_weights(vectors, 0.4).rows, "n_uses")
+    drawn = matrix.repeat(n_uses, axis=0)
+    clusters, _ = plain_step(drawn, labels.repeat(n_uses))
+    distances = ((matrix[:, None] - [drawn[clusters == k].mean(axis=0) for k in range(3)]) ** 2).sum(axis=2)
+    assert column_of(kmeans.run(vectors, 2, sample=0.4), "sq_distance") == pytest.approx(distances.min(axis=1))
+
+
 def test_the_trace_goes_on_after_nothing_moves(spark):
     trace = kmeans.trace(vectors_of(spark, np.array([[0.0], [1.0], [9.0]]), [0, 1, 1]), 4)
     assert [(step.n_moved, step.cost) for step in trace] == [(1, 17.0), (0, 0.5), (0, 0.5), (0, 0.5)]

@@ -2,16 +2,19 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from newsloom.errors import InvalidInputError
-from newsloom.operators.labels import MAX_CLASSES, Labels
+from newsloom.operators.labels import INLINE_CATEGORIES, Labels, check_class_count, class_count, one_vs_rest
 from newsloom.operators.sampling import fold_of, is_held_out, sample_with_replacement, times_drawn
+from newsloom.operators.svm import train_svm
 from newsloom.queries import labelling
+from newsloom.session import BROADCAST_SETTING
 from newsloom.sources.store import Store
-from tests.tables import rows_of
+from tests.tables import rows_of, setting, vectors_of
 
 
 def test_labels_agree_with_the_spark_indexer(four_articles):
@@ -19,12 +22,22 @@ def test_labels_agree_with_the_spark_indexer(four_articles):
     assert Labels.fit(four_articles).names() == indexer.labels == ["Football", "Film", "Politics"]
 
 
-def test_any_number_of_categories_can_be_numbered_but_not_modelled(spark):
-    n_categories = MAX_CLASSES + 5
+def test_any_number_of_categories_can_be_numbered_and_only_memory_bounds_a_model(spark):
+    n_categories = INLINE_CATEGORIES + 5
     labels = Labels.fit(spark.range(n_categories).select(F.format_string("%06d", "id").alias("category")))
     assert labels.size == labels.table.where(F.col("label") == F.col("category").cast("long")).count() == n_categories
+    assert len(labels.names()) == n_categories
     with pytest.raises(ValueError, match="at most"):
-        labels.names()
+        check_class_count(spark, 10**7)
+    with setting(spark, BROADCAST_SETTING, 2**30):
+        assert check_class_count(spark, 10**7) == 10**7
+
+
+def test_ten_thousand_and_one_classes_get_targets_and_a_model(spark):
+    vectors = vectors_of(spark, np.eye(2), [0, 10_000])
+    targets = one_vs_rest(vectors.rows, class_count(vectors.rows))
+    assert tuple(targets.agg(F.count("*"), F.sum("target")).first()) == (20_002, 2.0)
+    assert rows_of(train_svm(vectors, range(10_001), steps=1).predict(vectors), "prediction") == [(0,), (10_000,)]
 
 
 def test_unknown_names_are_reported(spark, awkward_data, tmp_path):

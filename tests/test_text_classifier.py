@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.operators.count_trees import BIN_EDGES, CountTrees
+from newsloom.operators.count_trees import CountTrees
 from newsloom.operators.text_classifier import TextClassifier, cross_validate, words
 from newsloom.queries import classification, jobs
 from newsloom.session import small_table
@@ -26,7 +26,7 @@ def purity(labels):
 def plain_tree(matrix, labels, depth):
     """The training predictions of a tree that tries every split, in exact arithmetic."""
     best, best_purity = None, purity(labels)
-    for right in (column >= edge for column in matrix.T for edge in BIN_EDGES if depth):
+    for right in (column >= edge for column in matrix.T for edge in np.unique(column) if depth):
         if 0 < right.sum() < len(labels) and purity(labels[right]) + purity(labels[~right]) > best_purity:
             best, best_purity = right, purity(labels[right]) + purity(labels[~right])
     predictions = np.full(len(labels), np.bincount(labels).argmax())
@@ -54,16 +54,26 @@ def test_trees_grown_together_equal_exhaustive_search(spark):
     labels = draw.choice([0, 0, 1, 3], 1200)
     matrix = draw.poisson(0.4 + 0.8 * (np.arange(12) % 4 == labels[:, None]))
     matrix[:, 5] *= 40
+    matrix[:, 7] += 16
     matrix[0], matrix[:, 6] = 0, 0
     vectors = vectors_of(spark, matrix, labels).with_column("tree_no", F.col("point_id") % 2).checkpoint()
     allowed = np.array([np.arange(12) >= 0, np.arange(12) >= 4])
 
-    predictions = column_of(CountTrees.grow(vectors, allowed, 4, matrix.size, depth=3).predict(vectors), "prediction")
+    predictions = column_of(CountTrees.grow(vectors, allowed, 4, depth=3).predict(vectors), "prediction")
     for tree_no in (0, 1):
         expected = plain_tree(matrix[tree_no::2, allowed[tree_no]], labels[tree_no::2], 3)
         np.testing.assert_array_equal(predictions[tree_no::2], expected)
 
 
+@pytest.mark.parametrize(("counts", "n_wrong"), [([17, 30], 0), (range(1000, 1200), 7)], ids=["two", "many"])
+def test_large_counts_are_told_apart_by_bins_from_the_data(spark, counts, n_wrong):
+    matrix = np.array(counts)[:, None]
+    labels = (matrix[:, 0] > matrix.mean()).astype(int)
+    vectors = vectors_of(spark, matrix, labels).with_column("tree_no", F.lit(0)).checkpoint()
+    tree = CountTrees.grow(vectors, np.array([[True]]), 2, depth=1)
+    assert (column_of(tree.predict(vectors), "prediction") != labels).sum() <= n_wrong
+
+
 def test_words_are_lower_cased_and_stop_words_are_optional(spark):
     documents = small_table(spark, [(1, " The  Goal, THE"), (2, None)], "id long, text string")
     assert rows_of(words(documents, small_table(spark, [("tHe",)], "word string"))) == [(1, ["goal,"]), (2, [])]
