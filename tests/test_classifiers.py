@@ -37,6 +37,15 @@ def test_without_features_the_commonest_class_is_predicted(spark, fit, labels):
     assert column_of(fit(vectors).predict(vectors), "prediction").tolist() == [3] * 20
 
 
+def test_the_forest_does_not_depend_on_how_its_input_is_split(spark):
+    draw = np.random.default_rng(1)
+    vectors = vectors_of(spark, draw.poisson(1.0, (9000, 9)), draw.integers(0, 3, 9000))
+    forests = (fit_forest(vectors.transform(lambda rows, n=n: rows.repartition(n))) for n in (1, 2, 8))
+    first, *others = (column_of(forest.predict(vectors), "prediction").tolist() for forest in forests)
+    assert len(set(first)) == 3
+    assert others == [first, first]
+
+
 def test_dense_models_refuse_a_vocabulary_of_features(spark, separable):
     wide = Vectors(vectors_of(spark, *separable).rows, "point_id", 10**8)
     with pytest.raises(ValueError, match="too many"):
