@@ -12,6 +12,7 @@ from newsloom.session import new_folder
 from newsloom.sources import files
 from newsloom.sources.articles import parse_articles
 from newsloom.sources.lines import read_text_lines
+from newsloom.sources.predictions import read_prediction_lines
 from newsloom.sources.store import Store
 from newsloom.sources.tables import read_table, spread, table_path
 
@@ -37,7 +38,8 @@ def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
 def lines(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
     """A table of lines or, if the data folder lacks it, the lines of the text files in its subfolder ``name``."""
     if files.exists(spark, f"{data_dir}/{name}") and not files.exists(spark, table_path(data_dir, name)):
-        return read_text_lines(spark, f"{data_dir}/{name}")
+        read = read_prediction_lines if name == "prediction_lines" else read_text_lines
+        return read(spark, f"{data_dir}/{name}")
     table = read_table(spark, data_dir, name)
     return spread(table, "line_id") if spread_out else table
 

@@ -45,13 +45,14 @@ def parse_articles(lines: DataFrame) -> ParsedLines:
 def sample_labelled_lines(lines: DataFrame, fraction: float, seed: int = 1) -> DataFrame:
     """Replace the labelled lines by a repeatable sample with replacement, and keep all others.
 
-    The copies of line 7 get the ids 701, 702 and so on.
+    Every line keeps its id, so rejects still point at the input. Further copies of line 7 get -702, -703 and so on.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"the sample must be a share of the lines, got {fraction}")
     times = F.when(F.col("category").isNotNull(), times_drawn("line_id", fraction, seed)).otherwise(1)
     copies = repeat_rows(inspect_article_lines(lines), times)
-    return copies.withColumn("line_id", F.col("line_id") * 100 + F.col("copy_no")).select(*lines.columns)
+    line_id = F.expr("if(copy_no = 1, line_id, -100 * line_id - copy_no)")
+    return copies.withColumn("line_id", line_id).select(*lines.columns)
 
 
 def labelled(articles: DataFrame) -> DataFrame:

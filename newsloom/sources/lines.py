@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.errors import require_none
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.ordering import with_row_key
+from newsloom.sources import files
 from newsloom.sources.tables import spread
 
 
@@ -37,11 +38,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` of a text file, a folder of them or a glob.
 
+    ``file_name`` is the path below the folder, so files of one name in different subfolders stay apart.
     ``line_id`` counts the lines from 0 through the files in path order, however Spark splits the files. The
     text is not shuffled for this. One line count per split is fetched, which is no more than the file listing.
     """
     split = F.concat_ws("\0", "_metadata.file_path", F.format_string("%020d", "_metadata.file_block_start"))
-    lines = with_row_key(spark.read.text(path).select(split.alias("split"), *_file_and_line()))
+    text = spark.read.text(path, recursiveFileLookup=True)
+    lines = with_row_key(text.select(split.alias("split"), *_file_and_line(spark, path)))
     splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("row_key").alias("last_key"))
     splits = splits.toArrow().sort_by("split")
     last_ids = np.cumsum(splits["n_lines"]) - 1
@@ -53,10 +56,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_text_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of the text files that arrive in a folder. A stream has no fixed order, so no ``line_id``."""
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
-    return text.select(F.lit(None).cast("long").alias("line_id"), *_file_and_line())
+    return text.select(F.lit(None).cast("long").alias("line_id"), *_file_and_line(spark, folder))
 
 
-def _file_and_line() -> tuple[Column, Column]:
-    # Spark reports file names percent-encoded, with "+" standing for itself.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return file_name.alias("file_name"), F.col("value").alias("line")
+def _file_and_line(spark: SparkSession, path: str) -> tuple[Column, Column]:
+    depth = files.enclosing_folder(spark, path).count("/")
+    below = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    # Spark reports paths percent-encoded, with "+" standing for itself.
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"), F.col("value").alias("line")

@@ -9,10 +9,25 @@ from newsloom.functions.arrays import once
 from newsloom.functions.numbers import is_finite, parse_decimal
 from newsloom.functions.text import tab_fields
 from newsloom.operators.lookup import Lookup
-from newsloom.sources.lines import ParsedLines
+from newsloom.sources.lines import ParsedLines, read_lines
 from newsloom.sources.store import Store
 
 
+def read_prediction_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines whose ``file_name`` stands for their model.
+
+    In what ``write_prediction_files`` wrote, or its folder ``pairs``, all parts of a model get the model's own name.
+    Any other path is read by ``read_lines``.
+    """
+    export = Store(spark, path.rstrip("/").removesuffix("/pairs"))
+    if not (export.has("models") and export.has("pairs")):
+        return read_lines(spark, path)
+    folder = F.regexp_extract("file_name", "^folder=([^/]*)", 1)
+    lines = read_lines(spark, export.path("pairs")).select("line_id", folder.alias("folder"), "line")
+    named = Lookup.measured(export.load("models"), "folder").attach(lines, F.col("model").alias("file_name"))
+    return named.select("line_id", "file_name", "line")
+
+
 def parse_predictions(lines: DataFrame, label_first: bool = True) -> ParsedLines:
     """Split lines into rows of ``label`` and ``prediction``, both finite doubles, and rejects."""
     numbers = F.transform(tab_fields("line"), lambda field: parse_decimal(F.trim(field)))

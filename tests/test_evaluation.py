@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
+from newsloom import plans
 from newsloom.operators import metrics, roc
-from newsloom.queries import evaluation
+from newsloom.queries import evaluation, inputs, loading
 from newsloom.session import small_table
-from tests.tables import rows_of, write_tables, written_records
+from newsloom.sources.predictions import read_prediction_lines
+from tests.tables import assert_same_table, rows_of, write_tables, written_records
 
 PAIRS = "model string, label double, prediction double"
 SCORES = "model string, class_no long, label long, score double"
@@ -102,3 +104,13 @@ def test_exported_curves_are_in_class_order_and_name_unlisted_classes_null(spark
     assert records.keys() == {"a", "A"}
     classes = [(curve["class_no"], curve["name"]) for curve in records["a"]]
     assert classes == [(0, 'Café "talk"'), (1, "Politics"), (30, None)]
+
+
+@pytest.mark.parametrize(("data", "folder"), [("small_data", "export"), ("awkward_data", "export/pairs")])
+def test_exported_predictions_are_evaluated_under_their_models_names(spark, request, tmp_path, data, folder):
+    data_dir, measures = request.getfixturevalue(data), ["weighted_f1", "weighted_precision", "weighted_fpr"]
+    loading.write_predictions(spark, data_dir, str(tmp_path / "export"))
+    lines, labels = read_prediction_lines(spark, str(tmp_path / folder)), inputs.official_labels(spark, data_dir)
+    found = plans.evaluate_prediction_files(lines, labels, str(tmp_path / "report"))
+    expected = evaluation.model_metrics(spark, data_dir).select("model", *measures)
+    assert_same_table(found.selectExpr("file_name AS model", *measures).toArrow(), expected.toArrow())

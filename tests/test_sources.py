@@ -37,6 +37,19 @@ def test_lines_are_numbered_through_split_and_compressed_files(spark, tmp_path):
     assert numbered == [(line_id, *row) for line_id, row in enumerate(expected)]
 
 
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for name in ("my runs/a/p.tsv", "my runs/b c/p.tsv", "my runs/p.tsv"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("1\t1")
+
+    def names(path):
+        return [name for (name,) in rows_of(read_text_lines(spark, f"{tmp_path}/my runs{path}"), "file_name")]
+
+    assert names("/") == ["a/p.tsv", "b c/p.tsv", "p.tsv"]
+    assert names("/*/p.tsv") == ["a/p.tsv", "b c/p.tsv"]
+    assert names("/a/p.tsv") == ["p.tsv"]
+
+
 def test_an_empty_file_has_no_lines(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     assert read_text_lines(spark, str(tmp_path)).count() == 0
@@ -48,6 +61,7 @@ def test_only_labelled_lines_are_sampled_and_copies_get_unique_ids(spark):
     copies = Counter(line for _, line in sample)
     assert len(dict(sample)) == len(sample)
     assert {copies[line] for line in others} == {1}
+    assert all(line == (labelled + others)[line_id] for line_id, line in sample if line_id >= 0)
     assert {copies[line] for line in labelled} >= {0, 1, 2}
 
 
