@@ -1,19 +1,52 @@
-"""Skip-gram word vectors."""
+"""Skip-gram word vectors with negative sampling, trained in distributed rounds.
+
+The documents are dealt by hash into rounds, and each round into shards. A shard is joined to the current vectors of
+its own terms, takes gradient steps over its documents, and returns how it moved them. The moves are then merged term by
+term. So the model is a table throughout: nothing is collected or broadcast, and every term is trained alike however
+large the vocabulary is. The deal depends only on the corpus and the seed, never on the cluster.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.array_sums import sum_arrays
+from newsloom.operators.blocks import owners_of, to_lists
 from newsloom.operators.corpus import token_rows
-from newsloom.operators.ordering import number_rows
-from newsloom.session import broadcast_budget, checkpoint_measured, small_table
-
-# Word2Vec broadcasts two single-precision layers.
-_MODEL_BYTES_PER_VALUE = 8
+from newsloom.session import checkpoint, checkpoint_measured, small_table
+
+# ``move`` holds how far a term's word vector and context vector are from where they started, as 32-bit floats.
+_MOVE_SCHEMA = "term string, shard int, move binary"
+_MERGED = -1
+# Words start near zero and contexts as random directions, so that a word's first few contexts already place it.
+_STARTING_LENGTHS = (0.03, 1.0)
+_FEWEST_SHARDS = 4
+_SHARD_TOKENS = 4_000_000
+# The tokens of a block share their negative samples, which turns the block's pairs into one matrix product.
+_BLOCK_TOKENS = 32
+_BLOCK_NEGATIVES = 16
+_BLOCKS_PER_STEP = 32
+# A term that occurs more often in one step moves only as far as this many occurrences would move it.
+_OCCURRENCES_PER_STEP = 8
+
+
+@dataclass(frozen=True)
+class _Training:
+    dimensions: int
+    window: int
+    negatives: int
+    step_size: float
+    n_rounds: int
+    seed: int
 
 
 def learn_word_vectors(
@@ -24,68 +57,135 @@ def learn_word_vectors(
     step_size: float = 0.025,
     passes: int = 1,
     seed: int = 1,
+    negatives: int = 5,
+    rounds: int = 3,
 ) -> DataFrame:
     """A ``vector`` and the ``term_count`` of every ``term`` that occurs at least ``min_count`` times.
 
-    Spark's Word2Vec broadcasts its whole model, so it trains as many of the most frequent terms as fit the
-    broadcast budget. Any rarer terms get the mean vector of the trained words around them, from a join.
+    Each document is one sequence, however long. The shards' moves are merged ``rounds`` times in each pass, and the
+    step size falls linearly to nothing. A key among the corpus's columns keeps equal documents from sharing a shard.
     """
-    spark = corpus.sparkSession
-    sentences, text = checkpoint_measured(corpus.select("tokens"), n_tokens=F.sum(F.size("tokens")))
-    counts = token_rows(sentences).groupBy("term").agg(F.count("*").alias("term_count"))
-    terms = number_rows(counts.where(F.col("term_count") >= min_count), [F.desc("term_count"), "term"], "place")
-
-    capacity = broadcast_budget(spark) // (_MODEL_BYTES_PER_VALUE * dimensions)
-    trained_count, n_trained = min_count, terms.n_rows
-    if terms.n_rows > capacity:
-        trained_count = terms.rows.where(F.col("place") == capacity).first()["term_count"] + 1
-        n_trained = terms.rows.where(F.col("term_count") >= trained_count).count()
-
-    vectors = small_table(spark, [], "term string, vector array<double>")
-    if n_trained:
-        model = Word2Vec(
-            inputCol="tokens",
-            vectorSize=dimensions,
-            windowSize=window,
-            minCount=trained_count,
-            stepSize=step_size,
-            maxIter=passes,
-            numPartitions=training_tasks(text["n_tokens"], spark.sparkContext.defaultParallelism),
-            seed=seed,
-        ).fit(sentences)
-        vectors = model.getVectors().select(F.col("word").alias("term"), vector_to_array("vector").alias("vector"))
-    if n_trained < terms.n_rows:
-        vectors = vectors.unionByName(_context_means(sentences, vectors, dimensions, window))
-    return terms.rows.join(vectors, "term", "left").select(
-        "term", "term_count", F.coalesce("vector", _untrained_vector(dimensions, seed)).alias("vector")
-    )
-
-
-def training_tasks(n_tokens: int, cores: int) -> int:
-    """Word2Vec averages what its tasks learn, so many tasks with little text each would leave it untrained.
-
-    A small corpus gets up to 8 tasks of 100,000 tokens or more, and further tasks come with 5 million each.
+    drawn = corpus.select("tokens", F.xxhash64(F.lit(seed), *corpus.columns).alias("draw"))
+    sentences, text = checkpoint_measured(drawn, n_tokens=F.sum(F.size("tokens")))
+    n_shards = max(_FEWEST_SHARDS, math.ceil(text["n_tokens"] / rounds / _SHARD_TOKENS))
+    place = {"round": F.pmod("draw", F.lit(rounds)), "shard": F.pmod(F.hash("draw"), F.lit(n_shards))}
+    sentences = sentences.withColumns(place)
+    uses = token_rows(sentences.select(*place, "tokens")).groupBy("term", *place).count()
+    terms = uses.groupBy("term").agg(F.sum("count").alias("term_count"), F.min(F.struct(*place)).alias("first_use"))
+    terms = terms.where(F.col("term_count") >= min_count).withColumn("hash", F.xxhash64(F.lit(seed), "term"))
+    uses = checkpoint(uses.drop("count").join(terms, "term"))
+
+    training = _Training(dimensions, window, negatives, step_size, passes * rounds, seed)
+    model = small_table(corpus.sparkSession, [], _MOVE_SCHEMA)
+    for round_no in range(training.n_rounds):
+        is_due = F.col("round") == round_no % rounds
+        known = uses.where(is_due).join(model.drop("shard"), "term", "left")
+        sides = (sentences.where(is_due), known)
+        texts, known = (rows.toDF(*rows.columns).repartitionById(n_shards, "shard").groupBy("shard") for rows in sides)
+        moves = texts.cogroup(known).applyInArrow(partial(_train_shard, training, round_no), _MOVE_SCHEMA)
+        moves = moves.union(model).repartition("term").sortWithinPartitions("term", "shard")
+        model = checkpoint(moves.mapInArrow(_merge_moves, _MOVE_SCHEMA))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = _current_layers(pa.table(batch), dimensions)[:, 0].astype(np.float64)
+            yield batch.select(["term", "term_count"]).append_column("vector", to_lists(vectors))
+
+    trained = uses.where(F.struct(*place) == F.col("first_use")).join(model.drop("shard"), "term")
+    return trained.mapInArrow(finish, "term string, term_count long, vector array<double>")
+
+
+def _current_layers(terms: pa.Table, dimensions: int) -> np.ndarray:
+    """Each term's word and context vector: noise that follows from its ``hash``, plus its ``move`` so far."""
+    multipliers = np.random.default_rng(0).integers(2**62, size=dimensions) * 2 + 1
+    noise = (terms["hash"].to_numpy()[:, None] * multipliers / 2**63 * (3 / dimensions) ** 0.5).astype(np.float32)
+    layers = np.stack([length * noise for length in _STARTING_LENGTHS], axis=1)
+    layers[np.asarray(terms["move"].is_valid())] += _floats(terms["move"].drop_null()).reshape(-1, 2, dimensions)
+    return layers
+
+
+def _train_shard(training: _Training, round_no: int, sentences: pa.Table, terms: pa.Table) -> pa.Table:
+    sentences, terms = sentences.sort_by("draw"), terms.sort_by("term")
+    start = _current_layers(terms, training.dimensions)
+    layers = start.copy()
+    if terms.num_rows:
+        tokens = sentences["tokens"].combine_chunks()
+        ids = np.asarray(pc.index_in(tokens.flatten(), terms["term"]).fill_null(-1))
+        draw = np.random.default_rng([training.seed, round_no, terms["shard"][0].as_py()])
+        # Over all shards this samples a term in proportion to its count to the power 3/4.
+        noise = np.bincount(ids[ids >= 0]) * terms["term_count"].to_numpy() ** -0.25
+        _descend(layers, ids[ids >= 0], owners_of(tokens)[ids >= 0], noise / noise.sum(), training, round_no, draw)
+    return terms.select(["term", "shard"]).append_column("move", _packed(layers - start))
+
+
+def _descend(
+    layers: np.ndarray,
+    ids: np.ndarray,
+    documents: np.ndarray,
+    noise: np.ndarray,
+    training: _Training,
+    round_no: int,
+    draw: np.random.Generator,
+) -> None:
+    """Gradient steps on ``layers``, in which each token tells the tokens around it from samples of the ``noise``."""
+    window, n_blocks = training.window, math.ceil(len(ids) / _BLOCK_TOKENS)
+    padding, span = (window, window + n_blocks * _BLOCK_TOKENS - len(ids)), _BLOCK_TOKENS + 2 * window
+    ids = sliding_window_view(np.pad(ids, padding), span)[::_BLOCK_TOKENS]
+    documents = sliding_window_view(np.pad(documents, padding, constant_values=-1), span)[::_BLOCK_TOKENS]
+    samples = draw.choice(len(noise), (n_blocks, _BLOCK_NEGATIVES), p=noise)
+    # Nearer tokens weigh more, as they do on average when every window is shrunk at random.
+    distances = np.abs(np.arange(span) - window - np.arange(_BLOCK_TOKENS)[:, None])
+    closeness = ((window + 1 - distances).clip(0) * (distances > 0) / window).astype(np.float32)
+    rows, n_steps = layers.reshape(-1, training.dimensions), math.ceil(n_blocks / _BLOCKS_PER_STEP)
+    for step in range(n_steps):
+        blocks = slice(step, None, n_steps)
+        own = documents[blocks, window:-window, None]
+        weights = closeness * ((own == documents[blocks, None]) & (own >= 0))
+        touched = np.hstack([2 * ids[blocks, window:-window], 2 * ids[blocks] + 1, 2 * samples[blocks] + 1])
+        words, contexts = np.split(rows[touched], [_BLOCK_TOKENS], axis=1)
+
+        # With the odds of a sample taken off, a product of zero stands for words that are independent.
+        errors = -0.5 - 0.5 * np.tanh((words @ contexts.mT - math.log(training.negatives)) / 2)
+        errors[..., :span] = (1 + errors[..., :span]) * weights
+        errors[..., span:] *= weights.sum(axis=2, keepdims=True) * (training.negatives / _BLOCK_NEGATIVES)
+        gradients = np.concatenate([errors @ contexts, errors.mT @ words], axis=1)
+
+        _, row_no, occurrences = np.unique(touched, return_inverse=True, return_counts=True)
+        rate = training.step_size * (1 - (round_no + step / n_steps) / training.n_rounds)
+        gradients *= (rate * np.minimum(1, _OCCURRENCES_PER_STEP / occurrences)).astype(np.float32)[row_no, None]
+        cells = touched[..., None] * training.dimensions + np.arange(training.dimensions)
+        np.add.at(rows.reshape(-1), cells.reshape(-1), gradients.reshape(-1))
+
+
+def _merge_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the shards' moves of each term, which come sorted, to its earlier move.
+
+    Moves in different directions add up, while moves in one direction are averaged, since adding those would
+    overshoot. That takes only running sums, so a term that every shard has moved needs no more memory than others.
     """
-    wanted = max(1, min(n_tokens // 100_000, 8), n_tokens // 5_000_000)
-    return min(wanted, cores)
+    terms, sums = pa.array([], pa.string()), []
+    for batch in batches:
+        moves, is_new = _floats(batch["move"]).reshape(len(batch), -1), np.asarray(batch["shard"])[:, None] != _MERGED
+        parts = np.hstack([moves * ~is_new, moves * is_new, (moves**2).sum(axis=1, keepdims=True) * is_new])
+        encoded = pa.concat_arrays([terms, batch["term"]]).dictionary_encode()
+        starts = np.flatnonzero(np.diff(encoded.indices, prepend=-1))
+        terms, sums = encoded.dictionary, np.add.reduceat(np.vstack([*sums, parts]), starts, dtype=np.float64)
+        yield _merged(terms[:-1], sums[:-1])
+        terms, sums = terms[-1:], sums[-1:]
+    if len(terms):
+        yield _merged(terms, sums)
 
 
-def _context_means(sentences: DataFrame, trained: DataFrame, dimensions: int, window: int) -> DataFrame:
-    """For every other term, the mean of the ``trained`` vectors within the window around its occurrences.
+def _merged(terms: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+    earlier, added = np.hsplit(sums[:, :-1], 2)
+    agreement = (added**2).sum(axis=1) / np.maximum(sums[:, -1], 1e-30)
+    moves = _packed(earlier + added / np.maximum(agreement, 1)[:, None])
+    return pa.record_batch({"term": terms, "shard": np.full(len(terms), _MERGED, np.int32), "move": moves})
 
-    The trained vectors fit the broadcast budget, because their number was chosen so.
-    """
-    tokens = sentences.select("tokens", F.posexplode("tokens").alias("position", "term"))
-    untrained = tokens.join(F.broadcast(trained.select("term")), "term", "left_anti")
-    first = F.greatest(F.col("position") - window, F.lit(0))
-    context = F.explode(F.slice("tokens", first + 1, F.col("position") + window + 1 - first)).alias("context")
-    with_counter = trained.select(F.col("term").alias("context"), F.array_append("vector", 1.0).alias("sums"))
-    known = untrained.select("term", context).join(F.broadcast(with_counter), "context")
-    mean = F.transform(F.slice("sums", 1, dimensions), lambda total: total / F.col("sums")[dimensions])
-    return sum_arrays(known, "term", "sums", dimensions + 1).select("term", mean.alias("vector"))
-
-
-def _untrained_vector(dimensions: int, seed: int) -> Column:
-    """Small repeatable noise, such as training starts from, for a term that has no trained word nearby."""
-    scale = 2.0**64 * dimensions
-    return F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda i: F.xxhash64("term", i, F.lit(seed)) / scale)
+
+def _floats(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), "<f4")
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows.astype("<f4")], pa.binary())

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.session import broadcast_budget
+from newsloom.session import broadcast_budget, checkpoint
 
 _ROW_OVERHEAD_BYTES = 32
 _MAX_HEAD_ROW_BYTES = 192
@@ -60,10 +60,14 @@ class Lookup:
         """Add ``columns`` of the dictionary to every row of ``facts``; they are null for unknown keys.
 
         Broadcasting the ``head`` settles the hot keys in place, and only the remaining facts are shuffled.
+        The facts are checkpointed for that, so that the two halves do not compute them twice.
         Without a popularity order, adaptive execution splits the hot partitions of a shuffle join.
         """
         head = F.broadcast(self.head.select(self.key, *columns))
         if self.fits_budget:
             return facts.join(head, self.key, "left")
+        if self.popularity is None:
+            return facts.join(self.table.select(self.key, *columns), self.key, "left")
+        facts = checkpoint(facts)
         rare = facts.join(head, self.key, "left_anti").join(self.table.select(self.key, *columns), self.key, "left")
         return facts.join(head, self.key).unionByName(rare)

@@ -4,8 +4,9 @@ A few words are looked up by broadcasting them to one scan. For many, the words
 into cells, and each is sent only to the cells that can hold a neighbour. A large cell is split into shards
 and its visitors into chunks, so a task compares a tile of bounded size and emits only each visitor's best.
 
-Both searches return ``term``, its ``length``, ``neighbour``, ``cosine`` and ``neighbour_rank`` from 1, with
-ties going by code point. They leave out neighbours that are clearly below a query's ``floor`` column.
+Words are numbered in code point order, and pairs carry only those numbers. Both searches return ``word_no``, its
+``length``, ``neighbour_no``, ``cosine`` and ``neighbour_rank`` from 1, with ties going to the lower number. They leave
+out neighbours that are clearly below a query's ``floor`` column.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from newsloom.functions.arrays import once
 from newsloom.functions.draws import uniform_draw
 from newsloom.operators.blocks import from_lists
-from newsloom.operators.ordering import top_k
-from newsloom.session import broadcast_budget, checkpoint, checkpoint_measured, extended_schema
+from newsloom.operators.lookup import Lookup
+from newsloom.operators.ordering import number_rows, top_k
+from newsloom.session import broadcast_budget, checkpoint, extended_schema
 
 TILE_SIDE = 8192
 _QUERIES_PER_PRODUCT = 256
@@ -33,32 +35,63 @@ _SAMPLE_PER_CELL = 32
 _RECALL_SAMPLE = 400
 # Bounds are loosened by this much, so that floating-point error never hides a neighbour.
 _SLACK = 1e-6
-_PAIR_SCHEMA = "term string, length double, neighbour string, cosine double"
+_RANKING = [("word_no", "ascending"), ("cosine", "descending"), ("neighbour_no", "ascending")]
+_PAIR_SCHEMA = "word_no long, length double, neighbour_no long, cosine double"
 
 
-def searchable_words(word_vectors: DataFrame) -> DataFrame:
-    """The non-zero vectors of a ``term``, ``vector`` table, with their ``length`` and the lowest ``floor``."""
-    squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    words = word_vectors.select("term", "vector", once(F.sqrt(squares)).alias("length"))
-    return words.where(F.col("length") > 0).withColumn("floor", F.lit(-1.0))
+@dataclass(frozen=True)
+class SearchableWords:
+    """``rows`` has each word's ``word_no``, ``vector``, ``length`` and the lowest ``floor``; ``terms`` its term."""
+
+    rows: DataFrame
+    size: int
+    terms: Lookup
+
+    @classmethod
+    def of(cls, word_vectors: DataFrame) -> SearchableWords:
+        """Number the non-zero vectors of a ``term``, ``vector`` table."""
+        squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+        words = word_vectors.select("term", "vector", once(F.sqrt(squares)).alias("length"))
+        rows, size, n_bytes = number_rows(words.where(F.col("length") > 0), ["term"], "word_no")
+        terms = Lookup(rows.select("word_no", "term"), "word_no", n_bytes)
+        return cls(rows.drop("term").withColumn("floor", F.lit(-1.0)), size, terms)
+
+    def named(self, rows: DataFrame, **numbers: str) -> DataFrame:
+        """Add columns of terms, each named by a keyword whose value is the column of their numbers."""
+        for name, number in numbers.items():
+            terms = Lookup(self.terms.table.toDF(number, name), number, self.terms.n_bytes)
+            rows = terms.attach(rows, name)
+        return rows
 
 
 def neighbours_of_few(words: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    """The ``k`` nearest other ``words`` of up to ``TILE_SIDE`` of them, exactly and without shuffling the words."""
+    """The ``k`` nearest other ``words`` of up to ``TILE_SIDE`` of them, exactly and without shuffling the words.
+
+    A task keeps each query's best so far, which raises its floor for later batches, and emits them only at its end.
+    """
     if queries.num_rows > TILE_SIDE:
         raise ValueError(f"use a WordIndex for more than {TILE_SIDE} queries")
-    shared = words.sparkSession.sparkContext.broadcast(queries)
+    shared = words.sparkSession.sparkContext.broadcast(queries.sort_by("word_no"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking, floors, best = shared.value.drop_columns("floor"), np.asarray(shared.value["floor"]).copy(), []
         for batch in batches:
-            yield from _best_pairs(shared.value, pa.table(batch), k + 1).to_batches()
+            found = _best_pairs(asking.append_column("floor", pa.array(floors)), pa.table(batch), k + 1)
+            if best:
+                found = pa.concat_tables([*best, found]).sort_by(_RANKING)
+            query_nos = np.asarray(asking["word_no"]).searchsorted(found["word_no"])
+            places = np.arange(len(query_nos)) - query_nos.searchsorted(query_nos)
+            floors[query_nos[places == k]] = np.asarray(found["cosine"])[places == k]
+            best = [found.filter(places <= k)]
+        for pairs in best:
+            yield from pairs.to_batches()
 
     return _ranked(words.mapInArrow(task, _PAIR_SCHEMA), k)
 
 
 @dataclass(frozen=True)
 class WordIndex:
-    """``words`` are ``searchable_words`` with their ``cell``.
+    """``words`` are the rows of ``SearchableWords`` with their ``cell``.
 
     A cell holds ``sizes[cell]`` words, all within the angle ``radii[cell]`` of the unit vector ``centres[cell]``.
     """
@@ -70,15 +103,10 @@ class WordIndex:
     tile_side: int
 
     @classmethod
-    def build(cls, word_vectors: DataFrame, cell_size: int | None = None, tile_side: int = TILE_SIDE) -> WordIndex:
-        """Index the non-zero vectors of a ``term``, ``vector`` table.
-
-        By default a cell holds about the square root of the number of words.
-        """
-        words, measured = checkpoint_measured(
-            searchable_words(word_vectors), n=F.count("*"), dimensions=F.max(F.size("vector"))
-        )
-        n_words, dimensions = measured["n"], max(measured["dimensions"], 1)
+    def build(cls, searchable: SearchableWords, cell_size: int | None = None, tile_side: int = TILE_SIDE) -> WordIndex:
+        """Index some words. By default a cell holds about the square root of their number."""
+        words, n_words = searchable.rows, searchable.size
+        dimensions = len(words.first()["vector"]) if n_words else 1
         most_cells = broadcast_budget(words.sparkSession) // (8 * dimensions)
         n_cells = min(n_words // (cell_size or math.isqrt(n_words) + 64), most_cells)
         if n_cells < 2:
@@ -100,12 +128,12 @@ class WordIndex:
         members = self.words
         shards = _ceil_divide(self.sizes, self.tile_side)
         if shards.sum() > 1:
-            queries = checkpoint(self._routed(queries, k, n_probes, shards))
+            queries = checkpoint(self.routed(queries, k, n_probes))
         else:
             queries = queries.withColumn("cells", F.array("cell"))
         if shards.max() > 1:
             # Of many equal vectors, only the first few can be among anyone's nearest.
-            members = checkpoint(top_k(members, ["vector"], ["term"], k + 1).drop("rank"))
+            members = checkpoint(top_k(members, ["vector"], ["word_no"], k + 1).drop("rank"))
             shards = _ceil_divide(self._rows_per_cell(members), self.tile_side)
         visits = queries.withColumn("cell", F.explode("cells")).drop("cells")
         chunks = self._chunks_per_cell(visits)
@@ -118,10 +146,10 @@ class WordIndex:
         """How many nearest cells hold ``recall`` of the true ``k`` nearest words, measured on a sample."""
         if len(self.centres) == 1:
             return 1
-        sample = self.words.where(uniform_draw("term", "recall", seed) < _RECALL_SAMPLE / self.sizes.sum())
-        homes = self.words.select(F.col("term").alias("neighbour"), "cell")
+        sample = self.words.where(uniform_draw("word_no", "recall", seed) < _RECALL_SAMPLE / self.sizes.sum())
+        homes = self.words.select(F.col("word_no").alias("neighbour_no"), "cell")
         nearest = neighbours_of_few(self.words, sample.limit(TILE_SIDE).toArrow(), k)
-        pairs = nearest.join(homes, "neighbour").join(sample.select("term", "vector"), "term")
+        pairs = nearest.join(homes, "neighbour_no").join(sample.select("word_no", "vector"), "word_no")
         centres = self.words.sparkSession.sparkContext.broadcast(self.centres)
 
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,19 +161,21 @@ class WordIndex:
         needed = pairs.mapInArrow(places, "place long").agg(F.percentile_approx("place", recall)).first()[0]
         return needed or len(self.centres)
 
-    def _routed(self, queries: DataFrame, k: int, n_probes: int | None, shards: np.ndarray) -> DataFrame:
-        """Raise each query's ``floor`` to its k-th best cosine in its own shard, and list the ``cells`` in reach.
+    def routed(self, queries: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
+        """Raise each query's ``floor`` to a cosine that ``k`` words surely reach, and list the ``cells`` in reach.
 
-        By the triangle inequality, a cell is out of reach if the angle to its centre, less its radius, is
-        wider than the angle that the floor allows.
+        By the triangle inequality, the angle to a cell's words is that to its centre, give or take its radius. The
+        floor comes from the query's own shard, or from the nearest cells that hold enough words together.
         """
-        geometry = queries.sparkSession.sparkContext.broadcast((self.centres, self.radii))
+        geometry = queries.sparkSession.sparkContext.broadcast((self.centres, self.radii, self.sizes))
+        shards = _ceil_divide(self.sizes, self.tile_side)
 
         def route(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            (centres, radii), floors, cells = geometry.value, [], []
+            (centres, radii, sizes), floors, cells = geometry.value, [], []
             for part, cosines in _cosines(visitors, _directions(residents)):
-                floor = np.maximum(part["floor"], _kth_highest(cosines, k + 1))
                 to_centres = _directions(part) @ centres.T
+                assured = _cosine_of_enough(_angle(to_centres) + radii, sizes, k + 1)
+                floor = np.max([part["floor"], _kth_highest(cosines, k + 1), assured], axis=0)
                 reach = _angle(to_centres) - radii <= _angle(floor)[:, None] + _SLACK
                 if n_probes:
                     reach &= to_centres >= _kth_highest(to_centres, n_probes)[:, None]
@@ -179,9 +209,7 @@ def synonym_queries(words: DataFrame, threshold: float) -> DataFrame:
 def synonyms_among(nearest: DataFrame, threshold: float) -> DataFrame:
     """The neighbours whose ``score``, the cosine times the length of the word's own vector, exceeds a threshold."""
     score = F.col("cosine") * F.col("length")
-    return nearest.where(score > threshold).select(
-        "term", F.col("neighbour").alias("synonym"), "cosine", score.alias("score")
-    )
+    return nearest.where(score > threshold).select("word_no", "neighbour_no", "cosine", score.alias("score"))
 
 
 def synonyms(word_vectors: DataFrame, k: int = 1000, threshold: float = 1.0) -> DataFrame:
@@ -189,20 +217,24 @@ def synonyms(word_vectors: DataFrame, k: int = 1000, threshold: float = 1.0) ->
 
     On vectors of length 1, the ``threshold`` is a plain cosine.
     """
-    index = WordIndex.build(word_vectors, cell_size=4 * k)
-    return synonyms_among(index.neighbours(synonym_queries(index.words, threshold), k), threshold)
+    words = SearchableWords.of(word_vectors)
+    index = WordIndex.build(words)
+    pairs = synonyms_among(index.neighbours(synonym_queries(index.words, threshold), k), threshold)
+    return words.named(pairs, term="word_no", synonym="neighbour_no").select("term", "synonym", "cosine", "score")
 
 
 def approximate_neighbours(word_vectors: DataFrame, k: int = 10, recall: float = 0.96) -> DataFrame:
     """About the ``k`` nearest words of every word, searching just enough cells to find ``recall`` of them."""
-    index = WordIndex.build(word_vectors)
+    words = SearchableWords.of(word_vectors)
+    index = WordIndex.build(words)
     nearest = index.neighbours(index.words, k, n_probes=index.probes_for_recall(k, recall))
+    nearest = words.named(nearest, term="word_no", neighbour="neighbour_no")
     return nearest.select("term", "neighbour", "neighbour_rank", "cosine")
 
 
 def _fit_centres(words: DataFrame, n_words: int, n_cells: int) -> np.ndarray:
     """Unit vectors from k-means on a sample. They decide how much is searched, never what is found."""
-    sample = words.where(uniform_draw("term", "centres", 1) < _SAMPLE_PER_CELL * n_cells / n_words)
+    sample = words.where(uniform_draw("word_no", "centres", 1) < _SAMPLE_PER_CELL * n_cells / n_words)
     direction = array_to_vector(F.transform("vector", lambda x: x / F.col("length")))
     model = KMeans(k=n_cells, initMode="random", maxIter=4, seed=1).fit(sample.select(direction.alias("features")))
     centres = np.array(model.clusterCenters())
@@ -223,8 +255,8 @@ def _with_nearest_cell(words: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    others = pairs.where(F.col("term") != F.col("neighbour"))
-    return top_k(others, ["term"], [F.desc("cosine"), "neighbour"], k, "neighbour_rank")
+    others = pairs.where(F.col("word_no") != F.col("neighbour_no"))
+    return top_k(others, ["word_no"], [F.desc("cosine"), "neighbour_no"], k, "neighbour_rank")
 
 
 def _by_tile(left: DataFrame, right: DataFrame, tile: list[str]) -> PandasCogroupedOps:
@@ -233,7 +265,7 @@ def _by_tile(left: DataFrame, right: DataFrame, tile: list[str]) -> PandasCogrou
 
 
 def _one_of(parts_per_cell: np.ndarray) -> Column:
-    return F.pmod(F.xxhash64("term"), F.lit(np.maximum(parts_per_cell, 1))[F.col("cell")])
+    return F.pmod(F.xxhash64("word_no"), F.lit(np.maximum(parts_per_cell, 1))[F.col("cell")])
 
 
 def _each_of(parts_per_cell: np.ndarray) -> Column:
@@ -253,7 +285,7 @@ def _best_pairs(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """
     partners, values = [], []
     if members.num_rows:
-        members = members.sort_by("term")
+        members = members.sort_by("word_no")
         vectors, lengths = _vectors(members), np.asarray(members["length"])
         for part, rough in _cosines(queries, _directions(members)):
             passes = rough >= np.maximum(part["floor"], _kth_highest(rough, k))[:, None] - _SLACK
@@ -264,8 +296,8 @@ def _best_pairs(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
                 partners.append(candidates[best])
                 values.append(cosines[best])
     own = np.repeat(np.arange(len(partners)), [len(found) for found in partners])
-    pairs = queries.select(["term", "length"]).take(own)
-    pairs = pairs.append_column("neighbour", members["term"].take(np.concatenate([own[:0], *partners])))
+    pairs = queries.select(["word_no", "length"]).take(own)
+    pairs = pairs.append_column("neighbour_no", members["word_no"].take(np.concatenate([own[:0], *partners])))
     return pairs.append_column("cosine", pa.array(np.concatenate([np.empty(0), *values])))
 
 
@@ -290,5 +322,13 @@ def _kth_highest(cosines: np.ndarray, k: int) -> np.ndarray:
     return np.partition(cosines, -k, axis=1)[:, -k]
 
 
+def _cosine_of_enough(widest_angles: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """Per query, the cosine of the angle within which whole cells hold ``k`` words."""
+    order = widest_angles.argsort(axis=1)
+    is_enough = sizes[order].cumsum(axis=1) >= k
+    angles = np.take_along_axis(widest_angles, order, axis=1) + _SLACK
+    return np.cos(angles.min(axis=1, where=is_enough, initial=np.pi))
+
+
 def _angle(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1.0, 1.0))

@@ -10,14 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.lookup import Lookup, row_bytes
-from newsloom.operators.similarity import (
-    TILE_SIDE,
-    neighbours_of_few,
-    searchable_words,
-    synonym_queries,
-    synonyms,
-    synonyms_among,
-)
+from newsloom.operators.similarity import TILE_SIDE, SearchableWords, neighbours_of_few, synonym_queries, synonyms_among
 from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vectors import Vectors
 from newsloom.session import checkpoint, checkpoint_measured
@@ -47,21 +40,22 @@ class WordBags:
         A seed forms a bag with its later ``synonyms`` if there are ``min_size`` of them. Bags may overlap, and
         the last one that holds a word owns it. No seed depends on another, so many are tried at a time.
         """
-        seeds, batches = [], []
-        for pairs in _synonyms_in_seed_order(word_vectors, _TRIES_PER_BAG * max_bags, n_neighbours, threshold):
-            later = pairs.where(F.col("synonym") > F.col("term"))
-            bags = later.groupBy(F.col("term").alias("seed_term")).agg(F.collect_list("synonym").alias("words"))
-            formed = bags.where(F.size("words") >= min_size).orderBy("seed_term").limit(max_bags - len(seeds))
+        words, seeds, batches = SearchableWords.of(word_vectors), [], []
+        for pairs in _synonyms_in_seed_order(words.rows, _TRIES_PER_BAG * max_bags, n_neighbours, threshold):
+            later = pairs.where("neighbour_no > word_no")
+            bags = later.groupBy(F.col("word_no").alias("seed_no")).agg(F.collect_list("neighbour_no").alias("words"))
+            formed = bags.where(F.size("words") >= min_size).orderBy("seed_no").limit(max_bags - len(seeds))
             batches.append(checkpoint(formed))
-            seeds += sorted(seed for (seed,) in batches[-1].select("seed_term").collect())
+            seeds += sorted(seed for (seed,) in batches[-1].select("seed_no").collect())
             if len(seeds) == max_bags:
                 break
 
         members = reduce(DataFrame.union, batches).select(
-            F.explode(F.array_append("words", F.col("seed_term"))).alias("term"), "seed_term"
+            F.explode(F.array_append("words", F.col("seed_no"))).alias("word_no"), "seed_no"
         )
-        bag_id = F.array_position(F.lit(seeds).cast("array<string>"), F.max("seed_term")) - 1
-        owners = members.groupBy("term").agg(bag_id.alias("bag_id"), F.max("seed_term").alias("seed_term"))
+        bag_id = F.array_position(F.lit(seeds).cast("array<long>"), F.max("seed_no")) - 1
+        owners = members.groupBy("word_no").agg(bag_id.alias("bag_id"), F.max("seed_no").alias("seed_no"))
+        owners = words.named(owners, term="word_no", seed_term="seed_no").select("term", "bag_id", "seed_term")
         owners, measured = checkpoint_measured(owners, n_bytes=F.sum(row_bytes(owners)))
         return cls(owners, len(seeds), measured["n_bytes"])
 
@@ -75,17 +69,16 @@ class WordBags:
         return Vectorizer.of(self.lookup, "bag_id", self.size).apply(corpus, key)
 
 
-def _synonyms_in_seed_order(word_vectors: DataFrame, first_page: int, k: int, threshold: float) -> Iterator[DataFrame]:
-    """All synonyms, as tables for consecutive stretches of the words in code point order.
+def _synonyms_in_seed_order(words: DataFrame, first_page: int, k: int, threshold: float) -> Iterator[DataFrame]:
+    """All synonyms, as tables for consecutive pages of the words in code point order.
 
-    The bags usually fill up within the first page or two, which cost one scan each. Only if they do not is the
-    whole remainder searched.
+    A page costs one scan. Pages double in size, so the search never goes far beyond the last seed that is needed.
     """
-    words, is_untried = searchable_words(word_vectors), F.lit(True)
-    for size in (min(first_page, TILE_SIDE), TILE_SIDE):
-        page = synonym_queries(words, threshold).where(is_untried).orderBy("term").limit(size).toArrow()
+    size, last_tried = min(max(first_page, 1), TILE_SIDE), -1
+    while True:
+        untried = synonym_queries(words, threshold).where(F.col("word_no") > last_tried)
+        page = untried.orderBy("word_no").limit(size).toArrow()
         yield synonyms_among(neighbours_of_few(words, page, k), threshold)
         if page.num_rows < size:
             return
-        is_untried = F.col("term") > max(page["term"].to_pylist())
-    yield synonyms(word_vectors, k, threshold).where(is_untried)
+        size, last_tried = min(2 * size, TILE_SIDE), max(page["word_no"].to_pylist())

@@ -5,22 +5,31 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.operators import word_bags
-from newsloom.operators.embeddings import learn_word_vectors, training_tasks
-from newsloom.operators.similarity import WordIndex, approximate_neighbours, synonym_queries, synonyms_among
+from newsloom.operators.embeddings import learn_word_vectors
+from newsloom.operators.similarity import (
+    SearchableWords,
+    WordIndex,
+    approximate_neighbours,
+    neighbours_of_few,
+    synonym_queries,
+    synonyms_among,
+)
 from newsloom.operators.word_bags import WordBags
-from newsloom.queries import features, text
+from newsloom.queries import features, inputs, text
 from newsloom.session import BROADCAST_SETTING, small_table
 from newsloom.sources.tables import SCHEMAS
 from tests.samples import awkward_tables
 from tests.tables import rows_of, setting
 
 
-def clustered_vectors(n_words, spread=0.2, copies=0):
-    """Ten subjects, with a zero vector, a short one, a long one, and ``copies`` of one vector."""
+def clustered_vectors(n_words, spread=0.2, copies=0, n_subjects=10):
+    """Some subjects, with a zero vector, a short one, a long one, and ``copies`` of one vector."""
     draw = np.random.default_rng(1)
-    vectors = draw.normal(size=(10, 12))[draw.integers(0, 10, n_words)] + spread * draw.normal(size=(n_words, 12))
+    subjects = draw.normal(size=(n_subjects, 12))[draw.integers(0, n_subjects, n_words)]
+    vectors = subjects + spread * draw.normal(size=(n_words, 12))
     vectors *= 1.3 / np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[:3] *= [[0], [0.1], [20]]
     vectors[n_words - copies :] = vectors[3]
@@ -49,10 +58,26 @@ def plain_synonyms(vectors, k):
 @pytest.mark.parametrize(("cell_size", "tile_side"), [(1000, 1000), (1000, 40), (15, 20)])
 def test_synonyms_are_exact_however_the_words_are_tiled(spark, cell_size, tile_side):
     vectors = clustered_vectors(240, copies=80)
-    index = WordIndex.build(table_of(spark, vectors), cell_size, tile_side)
+    words = SearchableWords.of(table_of(spark, vectors))
+    index = WordIndex.build(words, cell_size, tile_side)
     expected = sorted((term, name) for term, names in plain_synonyms(vectors, 18).items() for name in names)
     nearest = index.neighbours(synonym_queries(index.words, 1.0), k=18)
-    assert rows_of(synonyms_among(nearest, 1.0), "term", "synonym") == expected
+    found = words.named(synonyms_among(nearest, 1.0), term="word_no", synonym="neighbour_no")
+    assert rows_of(found, "term", "synonym") == expected
+
+
+def test_many_clustered_words_are_searched_exactly_from_a_small_share_of_the_pairs(spark):
+    vectors = clustered_vectors(40_000, n_subjects=30)
+    index = WordIndex.build(SearchableWords.of(table_of(spark, vectors)))
+    queries = index.words.where("word_no % 400 = 0")
+    compared = [index.sizes[cells].sum() for (cells,) in index.routed(queries, 1000).select("cells").collect()]
+    assert np.mean(compared) < 0.1 * len(vectors)
+
+    units = np.array([vector / np.linalg.norm(vector) for _, vector in sorted(vectors.items()) if vector.any()])
+    nearest = {n: np.argsort(-units @ units[n])[1:1001] for n in range(0, len(units), 400)}
+    expected = [(n, rank, other) for n, others in nearest.items() for rank, other in enumerate(others, start=1)]
+    for found in (index.neighbours(queries, 1000), neighbours_of_few(index.words, queries.toArrow(), 1000)):
+        assert rows_of(found, "word_no", "neighbour_rank", "neighbour_no") == expected
 
 
 @pytest.mark.parametrize("spread", [0.2, 50.0])
@@ -79,7 +104,7 @@ def test_a_small_table_with_zero_equal_and_opposite_vectors_is_searched_exactly(
 
 
 def test_clustered_words_need_few_probes(spark):
-    index = WordIndex.build(table_of(spark, clustered_vectors(600)), cell_size=30)
+    index = WordIndex.build(SearchableWords.of(table_of(spark, clustered_vectors(600))), cell_size=30)
     assert index.probes_for_recall(10, 0.96) <= len(index.centres) / 3
 
 
@@ -98,16 +123,31 @@ def test_bags_equal_trying_one_seed_after_the_other(spark, monkeypatch, max_bags
     assert rows_of(bags.table) == sorted((term, *owner) for term, owner in owners.items())
 
 
-@pytest.mark.parametrize("trained_words", [1000, 25])
-def test_words_of_one_subject_end_up_close_even_beyond_the_model_s_room(spark, trained_words):
+def test_bags_that_fill_on_a_late_page_end_the_search_there(spark, monkeypatch):
+    def recording(words, page, k):
+        pages.append(page["word_no"].to_pylist())
+        return neighbours_of_few(words, page, k)
+
+    pages = []
+    monkeypatch.setattr(word_bags, "TILE_SIDE", 10)
+    monkeypatch.setattr(word_bags, "neighbours_of_few", recording)
+    vectors = {f"w{n:03d}": 2 * np.eye(100)[30 if 30 <= n < 34 else n] for n in range(100)}
+    bags = WordBags.fit(table_of(spark, vectors), max_bags=1, min_size=3)
+    assert rows_of(bags.table) == [(f"w0{n}", 0, "w030") for n in range(30, 34)]
+    assert [n for page in pages for n in page] == list(range(35))
+
+
+def test_every_word_is_trained_alike_whatever_the_budget_and_the_partitions(spark):
     draw = random.Random(1)
     sentences = [
         [f"{subject}{n}" for n in draw.choices(range(12), weights=range(12, 0, -1), k=20)] for subject in "abcd" * 150
     ]
     sentences += [[], ["too", "rare"], *[["hermit"]] * 5]
     corpus = small_table(spark, [(tokens,) for tokens in sentences], "tokens array<string>")
-    with setting(spark, BROADCAST_SETTING, trained_words * 8 * 10):
-        learned = rows_of(learn_word_vectors(corpus, dimensions=10))
+    learned = rows_of(learn_word_vectors(corpus, dimensions=10))
+    with setting(spark, BROADCAST_SETTING, 1), setting(spark, "spark.sql.shuffle.partitions", 3):
+        cramped = rows_of(learn_word_vectors(corpus.repartition(7), dimensions=10))
+    np.testing.assert_allclose([row[2] for row in cramped], [row[2] for row in learned], atol=1e-5)
 
     counts = Counter(token for tokens in sentences for token in tokens)
     assert [(term, count) for term, count, _ in learned] == sorted(item for item in counts.items() if item[1] >= 5)
@@ -117,8 +157,17 @@ def test_words_of_one_subject_end_up_close_even_beyond_the_model_s_room(spark, t
     assert all(term[0] == name[0] for term, ((_, name),) in plain_neighbours(vectors, 1).items())
 
 
-def test_a_small_corpus_is_not_thinned_out_over_a_large_cluster():
-    assert [training_tasks(n_tokens, cores=1000) for n_tokens in (10, 10**6, 10**8, 10**12)] == [1, 8, 20, 1000]
+def test_a_term_s_nearest_other_shares_its_home_category_far_more_often_than_by_chance(spark, medium_data):
+    uses = inputs.archive_corpus(spark, medium_data).select("category", F.explode("tokens").alias("term"))
+    learned = features.word_embeddings(spark, medium_data).join(uses.groupBy("term", "category").count(), "term")
+    homed = learned.where("2 * count > term_count AND category IS NOT NULL").toPandas()
+    units = np.stack(homed.vector).astype(np.float32)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    homes, asked = homed.category.to_numpy(), np.arange(0, len(units), 5)
+    cosines = units[asked] @ units.T
+    cosines[np.arange(len(asked)), asked] = -1
+    by_chance = (homed.category.value_counts(normalize=True) ** 2).sum()
+    assert (homes[cosines.argmax(axis=1)] == homes[asked]).mean() >= 1.3 * by_chance
 
 
 def test_a_single_frequent_word_gets_a_vector(spark):
