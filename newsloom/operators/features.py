@@ -11,10 +11,11 @@ from newsloom.functions.arrays import item_counts
 from newsloom.functions.numbers import inverse_document_frequency
 from newsloom.functions.text import term_bucket, term_hash
 from newsloom.operators.corpus import carried_columns, term_counts
-from newsloom.operators.lookup import Lookup
+from newsloom.operators.lookup import Lookup, row_bytes
 from newsloom.operators.ordering import number_rows
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
-from newsloom.operators.vocabulary import MIN_DF, Vocabulary
+from newsloom.operators.vocabulary import MIN_DF, Vocabulary, document_frequencies
+from newsloom.session import checkpoint_measured, concurrently
 
 _FREQUENCY_ROW_BYTES = 48
 
@@ -42,6 +43,20 @@ def term_weights(corpus: DataFrame, vocabulary: Vocabulary, min_df: int = MIN_DF
     return counts.withColumn("weight", F.col("tf") * vocabulary.idf(min_df)).drop("df")
 
 
+def own_term_weights(corpus: DataFrame, min_df: int = MIN_DF) -> DataFrame:
+    """``term_weights`` by the corpus's own frequencies and without ids, which spares sorting the vocabulary."""
+    counted = document_frequencies(corpus)
+    (terms, totals), n_docs = concurrently(
+        corpus.sparkSession,
+        lambda: checkpoint_measured(counted, n_bytes=F.sum(row_bytes(counted)), df=F.sum("df")),
+        corpus.count,
+    )
+    # No more terms than this can be as widespread, so it serves as a rank.
+    popularity = F.lit(totals["df"]) / F.col("df")
+    counts = Lookup(terms, "term", totals["n_bytes"], popularity).attach(term_counts(corpus), "df")
+    return counts.withColumn("weight", F.col("tf") * inverse_document_frequency(F.col("df"), n_docs, min_df)).drop("df")
+
+
 def frozen_idf_entries(vectors: Vectors, archive: Vectors, min_df: int = MIN_DF) -> DataFrame:
     """The ``entries`` of count vectors, with a TF-IDF ``weight`` by the frequencies in ``archive`` alone."""
     frequencies = archive.entries().groupBy("feature_id").agg(F.count("*").alias("df"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import unicode_lower
-from newsloom.operators.corpus import carried_columns, starts_document, token_rows
+from newsloom.operators.blocks import owners_of, split_by_owner
+from newsloom.operators.corpus import carried_columns
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.ordering import with_row_key
+from newsloom.operators.term_index import TermIndex
 from newsloom.operators.vocabulary import Vocabulary
-from newsloom.session import broadcast_budget
+from newsloom.session import checkpoint
 
 # A list up to this size travels inside the plan.
 _INLINE_LIST_BYTES = 256 * 1024
@@ -36,23 +40,34 @@ def corpus_stop_terms(vocabulary: Vocabulary, ratio: float = 0.03) -> Lookup:
 def remove_terms(corpus: DataFrame, stop_terms: Lookup, key: str | None = None) -> DataFrame:
     """Drop the stop terms from ``tokens``, keeping order and repeats, and count them in ``n_removed``.
 
-    A short list is applied inside each row. A long one is joined to the tokens, and those that remain are put
-    back together by document. Naming the corpus's unique ``key`` saves making one up for that.
+    The list is applied inside each row, as far as it fits the broadcast budget. Only if there is more of it are the
+    distinct terms that remain of each document joined to it. Naming the corpus's unique ``key`` saves making one up.
     """
-    carried = carried_columns(corpus)
-    if stop_terms.n_bytes <= min(_INLINE_LIST_BYTES, broadcast_budget(corpus.sparkSession)):
+    sized = corpus.withColumn("n_removed", F.size("tokens").cast("long"))
+    if stop_terms.fits_budget and stop_terms.n_bytes <= _INLINE_LIST_BYTES:
         terms = stop_terms.table.select("term").toArrow()["term"].to_pylist()
         remover = StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=terms, caseSensitive=True)
-        n_removed = (F.size("tokens") - F.size("kept")).cast("long")
-        return remover.transform(corpus).select(
-            *carried, F.col("kept").alias("tokens"), n_removed.alias("n_removed")
-        )
-    keyed = corpus if key else with_row_key(corpus)
-    sized = keyed.withColumn("n_tokens", F.size("tokens"))
-    marked = stop_terms.attach(token_rows(sized, keep_empty=True), F.lit(True).alias("is_stop"))
-    kept = F.when(F.col("is_stop").isNull() & F.col("term").isNotNull(), F.struct("token_no", "term"))
-    documents = marked.where(kept.isNotNull() | starts_document()).groupBy(*carried_columns(keyed))
-    return documents.agg(
-        F.sort_array(F.collect_list(kept))["term"].alias("tokens"),
-        (F.max("n_tokens") - F.count(kept)).alias("n_removed"),
-    ).select(*carried, "tokens", "n_removed")
+        kept = remover.transform(sized).withColumn("tokens", F.col("kept"))
+    else:
+        kept = _without_head(sized, TermIndex(stop_terms.head.select("term")))
+    if not stop_terms.fits_budget:
+        kept, key = (checkpoint(kept), key) if key else (with_row_key(kept), "row_key")
+        remaining = kept.select(key, F.explode(F.array_distinct("tokens")).alias("term"))
+        found = remaining.join(stop_terms.table, "term", "left_semi").groupBy(key)
+        kept = kept.join(found.agg(F.collect_list("term").alias("stop_terms")), key, "left")
+        others = F.filter("tokens", lambda token: ~F.array_contains("stop_terms", token).eqNullSafe(True))
+        kept = kept.withColumn("tokens", others)
+    return kept.select(*carried_columns(corpus), "tokens", (F.col("n_removed") - F.size("tokens")).alias("n_removed"))
+
+
+def _without_head(corpus: DataFrame, head: TermIndex) -> DataFrame:
+    position = corpus.columns.index("tokens")
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch["tokens"].flatten()
+            stays = head.places(tokens) < 0
+            kept = split_by_owner(tokens.filter(stays), owners_of(batch["tokens"])[stays], len(batch))
+            yield batch.set_column(position, "tokens", kept)
+
+    return corpus.mapInArrow(task, corpus.schema.toNullable())

@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.blocks import SparseRows, owners_of, split_by_owner, summed_entries
 from newsloom.operators.corpus import carried_columns
 from newsloom.operators.lookup import Lookup
+from newsloom.operators.term_index import TermIndex
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
 from newsloom.operators.vocabulary import MIN_DF, Vocabulary
 from newsloom.session import extended_schema
@@ -29,7 +27,7 @@ class Vectorizer:
     several times as much. Only if there is more of it, the ``rest``, are the leftover tokens joined.
     """
 
-    head: Broadcast
+    head: TermIndex
     rest: DataFrame | None
     width: int
 
@@ -37,7 +35,7 @@ class Vectorizer:
     def of(cls, dictionary: Lookup, index: str, width: int, value: Column | float = 1.0) -> Vectorizer:
         """Use a dictionary's ``index`` column. Terms that share an index add up."""
         columns = "term", F.col(index).alias("index"), F.lit(value).alias("value")
-        head = dictionary.table.sparkSession.sparkContext.broadcast(dictionary.head.select(*columns).toArrow())
+        head = TermIndex(dictionary.head.select(*columns))
         return cls(head, None if dictionary.fits_budget else dictionary.table.select(*columns), width)
 
     @classmethod
@@ -64,10 +62,10 @@ class Vectorizer:
         names = schema.names
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms, indices, values = head.value["term"], *map(np.asarray, head.value.select(["index", "value"]))
+            indices, values = head.column("index"), head.column("value")
             for batch in batches:
                 tokens, owners = batch["tokens"].flatten(), owners_of(batch["tokens"])
-                places = np.asarray(pc.index_in(tokens, value_set=terms).fill_null(-1))
+                places = head.places(tokens)
                 found = places >= 0
                 vectors = summed_entries(owners[found], indices[places[found]], values[places[found]], len(batch))
                 leftover = split_by_owner(tokens.filter(~found), owners[~found], len(batch))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.corpus import tokenize
 from newsloom.operators.embeddings import learn_word_vectors
 from newsloom.operators.labels import Labels
 from newsloom.operators.roc import curves_from_scores
@@ -16,7 +15,7 @@ from newsloom.operators.word_bags import WordBags
 from newsloom.plans.preparation import stage_corpus, stage_term_counts
 from newsloom.plans.training_set import TrainingSet
 from newsloom.session import checkpoint, concurrently
-from newsloom.sources.articles import labelled, parse_articles
+from newsloom.sources.articles import labelled
 from newsloom.sources.files import publishing
 from newsloom.sources.reports import write_predicted_categories
 from newsloom.sources.store import Store, fingerprint
@@ -45,21 +44,19 @@ def classify_with_word_bags(lines: DataFrame, output: str, steps: int = 3) -> Da
     """Learn ``word_vectors`` and ``word_bags`` from the labelled lines, and assess an SVM on bag counts.
 
     Also writes the held-out ``roc`` curves and the ``rejected`` lines. Returns every line's prediction, with
-    how many of its tokens the bags cover.
+    how many of its tokens the bags cover. A stopped run can be started again on the same ``output``.
     """
     store = Store(lines.sparkSession, output)
-    articles, rejected = parse_articles(lines)
-    corpus = tokenize(labelled(articles))
-    word_vectors, labels, _ = concurrently(
-        store.spark,
-        lambda: store.keep("word_vectors", learn_word_vectors(corpus)),
-        lambda: Labels.fit(corpus),
-        lambda: store.save("rejected", rejected),
+    store.claim({"lines": fingerprint(lines), "steps": steps})
+    corpus = labelled(stage_corpus(lines, store))
+    word_vectors, labels = concurrently(
+        store.spark, lambda: store.stage("word_vectors", lambda: learn_word_vectors(corpus)), lambda: Labels.fit(corpus)
     )
-    bags = store.keep("word_bags", WordBags.fit(word_vectors))
+    bags = store.stage("word_bags", lambda: WordBags.fit(word_vectors))
     sized = labels.encode(corpus).withColumn("n_tokens", F.size("tokens").cast("long"))
     vectors, model = _split_and_train(bags.vectors(sized, "line_id"), labels, steps)
-    _save_roc(vectors, model, labels, store)
+    if not store.has("roc"):
+        _save_roc(vectors, model, labels, store)
     covered = F.aggregate(VALUES, F.lit(0.0), lambda total, count: total + count).cast("long")
     predictions = labels.decode(model.predict(vectors.with_column("n_bag_tokens", covered)))
     return predictions.withColumn("n_bags", F.lit(bags.size).cast("long"))

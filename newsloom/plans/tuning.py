@@ -36,10 +36,11 @@ def tune_text_classifier(
     articles, rejected = parse_articles(lines)
     articles = labelled(articles)
     articles.selectExpr("article_id AS id", "title", "text", "category AS label").createOrReplaceTempView(view)
-    labels, _ = concurrently(store.spark, lambda: Labels.fit(articles), lambda: store.save("rejected", rejected))
+    tokenized = words(articles.drop("title"), stop_words, "line_id").withColumn("held_out", is_held_out("article_id"))
+    corpus, _ = concurrently(store.spark, lambda: checkpoint(tokenized), lambda: store.save("rejected", rejected))
 
-    corpus = words(labels.encode(articles.drop("title")), stop_words, "line_id")
-    corpus = checkpoint(corpus.withColumn("held_out", is_held_out("article_id")))
+    labels = Labels.fit(corpus)
+    corpus = labels.encode(corpus)
     training = corpus.where("not held_out").select("label", fold_of("article_id", n_folds).alias("fold"), "tokens")
     validation = cross_validate(training, n_folds, widths)
     logger.info("mean weighted F1 by hash width: %s", validation.mean_f1)

@@ -51,8 +51,8 @@ SELECT doc AS article_id, {sql.bucket(1000)} AS bucket, sum(tf)::BIGINT AS tf FR
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each article's term counts by inverse document frequency."""
-    corpus = inputs.archive_corpus(spark, data_dir)
-    return features.term_weights(corpus, Vocabulary.fit(corpus)).select("article_id", "term", "tf", "weight")
+    weights = features.own_term_weights(inputs.archive_corpus(spark, data_dir).drop("category"))
+    return weights.select("article_id", "term", "tf", "weight")
 
 
 TFIDF_SQL = f"""WITH {sql.ARCHIVE}
