@@ -9,7 +9,6 @@ documents, the words to blame are found first, as the spellings that toxic docum
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,24 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import map_texts, offsets_of, run_bounds, text_slices
+from newsloom.llm.batches import map_texts, run_bounds
 from newsloom.llm.crf import fit_chain, forward_backward, minimize
-from newsloom.llm.documents import ROW_KEY, row_key, utf8
-from newsloom.llm.hashing import SpanHashes, mix
+from newsloom.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, row_key, utf8
 from newsloom.llm.sharing import Shared
+from newsloom.llm.token_labels import FEATURE_BITS, WordSample, word_features
 from newsloom.llm.words import DIGIT, Alphabet, Characters, Words, decoded
 from newsloom.operators.blocks import split_by_owner
 from newsloom.session import small_table
 
-_FEATURE_BITS = 20
-_PREFIXES = (3, 4, 5, 6, 7)
-_SUFFIXES = (4,)
-# A cue is this many times as frequent in toxic as in clean text. A rare one must explain this many texts.
-_CUE_LIFT = 10
-_LEAST_GAIN = 1.05
 # Marginals below this are the background of clean text, which would add up over a long document.
 _BACKGROUND = 0.02
-_FEATURE_MULTIPLIERS = mix(np.arange(1 + len(_PREFIXES) + len(_SUFFIXES))) | 1
 _ASSESSMENT = "struct<score: double, toxic_words: double, spans: array<struct<start: long, end: long, peak: double>>>"
 
 
@@ -66,7 +58,7 @@ class ToxicityModel:
 
     def _assess(self, words: Words) -> pa.Array:
         n_words, continues = np.diff(words.bounds), _continues(words.owners)
-        scores = self.weights.take(_features(words)).sum(axis=0, dtype=np.float64) + self.bias
+        scores = self.weights.take(word_features(words)).sum(axis=0, dtype=np.float64) + self.bias
         marginals = forward_backward(scores, continues, self.coupling).tokens
         expected = _expected_toxic_words(marginals, words.owners, len(n_words))
         scores = _sigmoid(_evidence(expected, n_words) @ self.calibration) * (n_words > 0)
@@ -96,7 +88,7 @@ def fit_toxicity(
     Without any toxic document, the model scores everything low.
     """
     texts, toxic, spans, class_sizes = _sample(documents, labels, max_documents // 2, max_bytes // 2)
-    sample = _Sample(texts)
+    sample = WordSample(texts)
     tags = sample.blamed_words(toxic)
     for number, marked in enumerate(spans):
         if marked is not None:
@@ -104,7 +96,7 @@ def fit_toxicity(
     continues = _continues(sample.owners)
     used, features = np.unique(sample.features, return_inverse=True)
     fitted, bias, coupling = fit_chain(features, sample.kinds, tags, continues, penalty, steps)
-    weights = np.zeros(2**_FEATURE_BITS, np.float32)
+    weights = np.zeros(2**FEATURE_BITS, np.float32)
     weights[used] = fitted
 
     marginals = forward_backward((fitted[features].sum(axis=0) + bias)[sample.kinds], continues, coupling).tokens
@@ -115,7 +107,7 @@ def fit_toxicity(
 def _sample(
     documents: DataFrame, labels: DataFrame, class_documents: int, class_bytes: int
 ) -> tuple[pa.Array, np.ndarray, list, np.ndarray]:
-    """The sampled texts with their labels and spans, and the sizes of both classes. No text is shuffled."""
+    """The sampled texts with their labels and spans, and the sizes of both classes. Only those texts move."""
     spans = F.col("spans") if "spans" in labels.columns else F.lit(None).cast("array<struct<start: long, end: long>>")
     judgement = F.struct((F.col("toxic").cast("int") != 0).alias("toxic"), spans.alias("spans")).alias("judgement")
     judged = labels.where("toxic IS NOT NULL").select("doc_id", judgement)
@@ -131,7 +123,7 @@ def _sample(
             chosen[row.text_hash] = row
 
     keys = [(row.doc_key, row.text_hash) for row in chosen.values()]
-    keys = small_table(documents.sparkSession, keys, "doc_key long, text_hash long")
+    keys = small_table(documents.sparkSession, keys, ROW_KEY_SCHEMA)
     texts = documents.select(*row_key(), utf8("text").alias("text")).join(F.broadcast(keys), ROW_KEY, "left_semi")
     texts = texts.distinct().toArrow().sort_by("text_hash")
     rows = [chosen[text_hash] for text_hash in texts["text_hash"].to_pylist()]
@@ -140,90 +132,6 @@ def _sample(
     return texts["text"].combine_chunks(), toxic, [row.spans for row in rows], np.array(class_sizes)
 
 
-class _Sample:
-    """The words of the sampled texts. Word ``t`` is of the kind ``kinds[t]``, a column of ``features``."""
-
-    def __init__(self, texts: pa.Array):
-        alphabet, parts = Alphabet(), []
-        for rows in text_slices(texts) if len(texts) else [slice(0)]:
-            words = Characters(decoded(texts[rows]), alphabet).words(DIGIT)
-            spans = words.character_spans(*[np.arange(len(words))] * 2)
-            parts.append((np.diff(words.bounds), words.hashes, _features(words), np.array(spans, np.int32)))
-        n_words, self._hashes, features, self._spans = (np.concatenate(part, axis=-1) for part in zip(*parts))
-        _, first, self.kinds = np.unique(self._hashes, return_index=True, return_inverse=True)
-        self.features = features[:, first]
-        self.bounds = offsets_of(n_words)
-        self.owners = np.repeat(np.arange(len(texts)), n_words)
-
-    def words_within(self, number: int, spans: list) -> np.ndarray:
-        """Which words of a text overlap any of these spans."""
-        starts, ends = self._spans[:, self.bounds[number] : self.bounds[number + 1]]
-        return np.any([(starts < span.end) & (ends > span.start) for span in spans], axis=0)
-
-    def blamed_words(self, toxic: np.ndarray) -> np.ndarray:
-        """The words of toxic texts that have a cue, which is a feature far more common in toxic than in clean texts.
-
-        A cue must be too frequent for chance, or else be needed to explain several texts that have few other cues.
-        """
-        voters = self._unrelated_texts()
-        n_toxic, n_clean, n_texts = (voters & toxic).sum(), (voters & ~toxic).sum(), len(toxic)
-        if not n_toxic or not n_clean:
-            return np.zeros(len(self.kinds), bool)
-        pairs, repeats = np.unique((self.kinds * n_texts + self.owners)[voters[self.owners]], return_counts=True)
-        kinds, owners = np.divmod(pairs, n_texts)
-        toxic_odds = repeats[toxic[owners]].sum() / repeats[~toxic[owners]].sum()
-        blamed, doubtful = np.zeros(self.features.shape[1], bool), []
-        for cues in self.features[: 1 + len(_PREFIXES)]:
-            found, holders = np.divmod(_distinct(cues[kinds].astype(np.int64) * n_texts + owners), n_texts)
-            texts, words = _by_class(found, toxic[holders]), _by_class(cues[kinds], toxic[owners], repeats)
-            telling = (texts[1] >= 2) & (words[1] >= _CUE_LIFT * toxic_odds * words[0])
-            surprise = texts * np.log(texts.clip(1) / texts.sum(axis=0).clip(1) * voters.sum() / [[n_clean], [n_toxic]])
-            blamed |= (telling & (surprise.sum(axis=0) >= math.log(len(cues))))[cues]
-            rare = np.flatnonzero((telling & (words[1] >= 3 * words[0]))[cues[kinds]])
-            rare = rare[cues[kinds[rare]].argsort()]
-            doubtful += np.split(rare, run_bounds(cues[kinds[rare]])[1:-1])
-        _blame_greedily(blamed, doubtful, kinds, owners, np.diff(self.bounds))
-        return blamed[self.kinds] & toxic[self.owners]
-
-    def _unrelated_texts(self) -> np.ndarray:
-        """All but the later ones of near copies, whose shared rare words would otherwise look like cues."""
-        worded = np.flatnonzero(np.diff(self.bounds))
-        positions = np.arange(len(self.owners))
-        shingles = SpanHashes(self._hashes).of(positions, np.minimum(positions + 5, self.bounds[1:][self.owners]))
-        is_copy = np.zeros(len(worded), bool)
-        for seed in range(2):
-            sketches = np.minimum.reduceat(mix(shingles, seed), self.bounds[worded])
-            is_copy |= ~np.isin(np.arange(len(worded)), np.unique(sketches, return_index=True)[1])
-        return np.isin(np.arange(len(self.bounds) - 1), worded[~is_copy])
-
-
-def _blame_greedily(
-    blamed: np.ndarray, cues: list[np.ndarray], kinds: np.ndarray, owners: np.ndarray, n_words: np.ndarray
-) -> None:
-    """Blame further cues, the most explanatory first. A cue is given by its positions in ``kinds`` and ``owners``.
-
-    Every blamed word halves what is left to explain of its text. A long text offers more words for a coincidence, so
-    explaining it counts for less.
-    """
-    unexplained = np.minimum(1, np.median(n_words) / n_words.clip(1)) ** 0.5
-    unexplained *= 0.5 ** np.bincount(owners, blamed[kinds], len(n_words))
-
-    def effect(cue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        holders, counts = np.unique(owners[cue][~blamed[kinds[cue]]], return_counts=True)
-        return holders, unexplained[holders] * (1 - 0.5**counts)
-
-    queue = [(-unexplained[owners[cue]].sum() / 2, number) for number, cue in enumerate(cues)]
-    heapq.heapify(queue)
-    while queue and -queue[0][0] > _LEAST_GAIN:
-        _, number = heapq.heappop(queue)
-        holders, explained = effect(cues[number])
-        if queue and explained.sum() < -queue[0][0]:
-            heapq.heappush(queue, (-explained.sum(), number))
-        elif explained.sum() > _LEAST_GAIN:
-            unexplained[holders] -= explained
-            blamed[kinds[cues[number]]] = True
-
-
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """Logistic regression, with both classes weighted back to the sizes that they had before sampling."""
     if not toxic.any():
@@ -239,25 +147,6 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, class_sizes: np.ndarray)
     return minimize(objective, np.zeros(3), steps=100)
 
 
-def _features(words: Words) -> np.ndarray:
-    """The hash buckets of each word's spelling, prefixes and suffixes, a row for each."""
-    starts, ends = words.starts, words.ends
-    prefixes = (words.spelling.of(starts, np.minimum(starts + length, ends)) for length in _PREFIXES)
-    suffixes = (words.spelling.of(np.maximum(ends - length, starts), ends) for length in _SUFFIXES)
-    hashes = np.array([words.hashes, *prefixes, *suffixes])
-    return (hashes * _FEATURE_MULTIPLIERS[:, None] >> (64 - _FEATURE_BITS)).astype(np.int32)
-
-
-def _by_class(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    """How often each feature occurs, in a row for clean and a row for toxic texts."""
-    return np.bincount(features + toxic * 2**_FEATURE_BITS, weights, 2 << _FEATURE_BITS).reshape(2, -1)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[run_bounds(ordered)[:-1]]
-
-
 def _continues(owners: np.ndarray) -> np.ndarray:
     return np.diff(owners, prepend=-1) == 0
 
