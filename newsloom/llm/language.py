@@ -130,6 +130,11 @@ def fit_languages(documents: DataFrame, ngrams: NGrams = NGrams(), smoothing: fl
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, with all their columns, whose text is in a learned language with a score of at least ``min_score``."""
+    """The rows, with all their columns, whose text is in a learned language with a score of at least ``min_score``.
+
+    A model that learned no language has nothing to judge by, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     guess = model.identify("text")
     return documents.where((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))

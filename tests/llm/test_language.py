@@ -45,9 +45,11 @@ def test_whole_texts_decide_and_letterless_ones_are_rejected(spark):
     assert rows_of(keep_identified(documents, model)) == rows_of(documents.where("doc_id < 4"))
 
 
-def test_without_labels_nothing_is_identified(spark):
-    documents = documents_of(spark, [(1, "words", None)])
-    assert documents.select(fit_languages(documents).identify("text")).first()[0] == ("und", 0.0)
+def test_without_labels_nothing_is_identified_and_no_worded_text_is_rejected(spark):
+    documents = documents_of(spark, [(1, "words", None), (2, "123", None)])
+    model = fit_languages(documents)
+    assert rows_of(documents.select(model.identify("text"))) == [(("und", 0.0),)] * 2
+    assert rows_of(keep_identified(documents, model), "doc_id") == [(1,)]
 
 
 def test_a_matrix_beyond_the_broadcast_budget_is_refused(spark, tight_budget):
