@@ -22,7 +22,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages that ``lang`` names, and keep the documents whose text is clearly in one of them.
 
     Null and letterless texts go. A document with a null ``lang`` is judged by its text like any other. If no document
-    has a ``lang``, nothing can be identified and none stays.
+    has a ``lang``, all others stay.
     """
     return keep_identified(docs, fit_languages(docs))
 
