@@ -6,6 +6,7 @@ count as gaps. The model is one matrix of languages by hash buckets, whatever th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from newsloom.llm.words import LETTER, Alphabet, Characters, decoded
 from newsloom.session import BROADCAST_SETTING, broadcast_budget
 
 UNDETERMINED = "und"
+# The prior odds that a text is in none of the learned languages.
+UNKNOWN_ODDS = 0.01
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,9 @@ class LanguageModel:
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang`` of a whole text and its probability as ``score``.
 
-        Ties go to the first language in alphabetical order. A text that is null or has no letter is ``und`` with
-        score 0, and so is every text if no language was learned.
+        The languages also compete with the case that all buckets are equally likely, so text in an unknown script and
+        random letters score near 0. Ties go to the first language in alphabetical order. A text that is null or has no
+        letter is ``und`` with score 0, and so is every text if no language was learned.
         """
         shared = Shared(self)
 
@@ -92,7 +96,8 @@ class LanguageModel:
             evidence = [np.add.reduceat(weights.take(buckets) * counts, starts) for weights in self.log_likelihoods]
             joint = np.array(evidence) + self.log_priors[:, None]
             choices[rows[starts]] = joint.argmax(axis=0)
-            scores[rows[starts]] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            unknown = math.log(UNKNOWN_ODDS) - np.add.reduceat(counts, starts) * self.ngrams.bits * math.log(2)
+            scores[rows[starts]] = np.exp(joint.max(axis=0) - np.logaddexp.reduce([*joint, unknown]))
         names = pa.array([*self.languages, UNDETERMINED]).take(choices)
         return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from newsloom.llm import queries
-from newsloom.llm.language import NGrams, fit_languages, keep_identified
+from newsloom.llm.language import UNKNOWN_ODDS, NGrams, fit_languages, keep_identified
 from tests.llm.corpora import SYLLABLES, awkward_rows, documents_of, prose
 from tests.tables import rows_of
 
@@ -30,18 +30,21 @@ def test_scores_equal_naive_bayes_over_spelled_out_ngrams(spark):
             shares = [(counts[gram] + 0.5) / (counts.total() + 2**19) for gram in plain_ngrams(text).elements()]
             joint[lang] = prior * np.prod(shares)
         assert guess.lang == max(joint, key=joint.get)
-        assert guess.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-5)
+        unknown = UNKNOWN_ODDS * 2.0 ** (-20 * plain_ngrams(text).total())
+        assert guess.score == pytest.approx(max(joint.values()) / (sum(joint.values()) + unknown), rel=1e-5)
 
 
-def test_whole_texts_decide_and_letterless_ones_are_rejected(spark):
+def test_whole_texts_decide_and_letterless_or_foreign_ones_are_rejected(spark):
     training = [(n, prose(n, 40, lang), lang) for n in range(30) for lang in SYLLABLES]
     model = fit_languages(documents_of(spark, training + awkward_rows()))
     unseen = [(n, prose(99, 8, lang), None) for n, lang in enumerate(SYLLABLES)]
     unseen += [(3, f"{prose(1, 20_000)} {prose(1, 40_000, 'es')}", "en"), *awkward_rows()[:4]]
+    unseen += [(1000, "Этот текст придуман для проверки и написан на незнакомом языке")]
     documents = documents_of(spark, unseen)
     guesses = [guess for _, guess in rows_of(documents.select("doc_id", model.identify("text")))]
     assert [guess.lang for guess in guesses[:4]] == [*SYLLABLES, "es"]
-    assert guesses[4:] == [("und", 0.0)] * 4
+    assert guesses[4:8] == [("und", 0.0)] * 4
+    assert guesses[8].score < 0.01
     assert rows_of(keep_identified(documents, model)) == rows_of(documents.where("doc_id < 4"))
 
 
