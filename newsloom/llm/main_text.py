@@ -2,7 +2,8 @@
 
 Content has many characters for each tag and few of them in links. Every element gets such a density, and the sum of
 its children's densities. The container with the largest sum is the heart of the page. The lowest density on the path
-from it to the body is the threshold that other regions must reach to count as content too.
+from it to the body is the threshold that other regions must reach to count as content too. If the heart lies in an
+``article`` element, that element gives the extent instead.
 
 Density cannot tell a short article from an advert of the same length, so what the markup itself declares to be a menu,
 an advert, a comment and the like is set aside first.
@@ -39,7 +40,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|category|tag)[-_]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A further region must have this share of the best region's density sum, unless it is marked up like that one.
-_SMALLEST_REGION = 0.25
+_SMALLEST_REGION = 0.5
 
 
 def main_text(html: Column | str) -> Column:
@@ -140,7 +141,7 @@ class Densities:
 
     def _is_link_list(self, element: Element) -> bool:
         mostly_links = self.link_characters[element.number] > 0.7 * self.characters[element.number]
-        return mostly_links and element.tag in _LISTS and self.links[element.number] > 1
+        return mostly_links and element.tag in _LISTS
 
     def _context(self) -> tuple[list[int], list[bool], list[bool]]:
         """For each element: the outermost article around it or 0, whether it is in a link, and whether furniture."""

@@ -32,6 +32,12 @@ LAYOUTS = {
         f"<article><header><h1>Title</h1></header><div>{BODY}</div>{LINKS}<form>Sign up<input></form>"
         f"<section class=comments>{REMARKS}</section><footer>Filed</footer></article><aside>{prose(8, 300)}</aside>"
     ),
+    "meaningless names": (
+        f"<div class=k1>{LINKS}</div><div class=k2>{prose(7, 25)} <a>Accept</a></div><div class=k3>"
+        f"<div class=k4><h1>Title</h1>{BODY}<div class=k5><a href=/buy>Buy this now</a></div></div>"
+        f"<div class=k6><h3>More</h3>{LINKS}<p>{prose(6, 20)}</div></div>"
+        f"<div class=k7>{f'<div><span>reader</span><p>{prose(5, 30)}</p><a>Reply</a></div>' * 6}</div><div>2025</div>"
+    ),
     "inside a form": f"<form><div class='page has-sidebar'><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
 }
 
