@@ -12,6 +12,7 @@ GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"
 _INFLATE_STEP = 2**14
+_INDEX_HEADER = re.compile(r"![\w-]+ | CDX ")
 
 
 class Record(NamedTuple):
@@ -61,7 +62,7 @@ def format_index_line(location: Location, timestamp: str, digest: str) -> str:
 def parse_index(chunks: Iterable[bytes]) -> Iterator[Location]:
     """The entries of a CDXJ index, or of a CDX index with the usual eleven fields."""
     for line in _lines(chunks):
-        if not line.strip() or line.startswith(("!", " CDX")):
+        if not line.strip() or _INDEX_HEADER.match(line):
             continue
         _, _, rest = line.split(" ", 2)
         if rest.startswith("{"):

@@ -99,7 +99,7 @@ def test_an_archive_that_the_zip_layer_compresses_is_refused_by_name(spark, tmp_
 def test_pages_come_back_from_valid_zip_files_with_equal_payloads_stored_once(spark, tmp_path, min_bytes):
     pages = [(n, f"https://www.example.org/{n}", prose(n % 20, 30) if n % 3 else "hot") for n in range(90)]
     pages += [(100, None, None), (101, "a b\r\nWARC-Type: x", ""), (102, "ü", "\r\n\r\nWARC/1.1 🙂" * 50_000)]
-    pages += [(None, "u", "hot"), (None, "u", "no id at all"), *[(103, "u", "a repeated row")] * 2]
+    pages += [(None, "u", "hot"), (None, "!meta", "no id at all"), *[(103, "u", "a repeated row")] * 2]
     table = small_table(spark, [(*page, "a clashing column") for page in pages], PAGE_SCHEMA)
     web_archives.write_packages(flaky(table), str(tmp_path), min_bytes, package_records=20)
 
