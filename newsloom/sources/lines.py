@@ -42,9 +42,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` counts the lines from 0 through the files in path order, however Spark splits the files. The
     text is not shuffled for this. One line count per split is fetched, which is no more than the file listing.
     """
-    split = F.concat_ws("\0", "_metadata.file_path", F.format_string("%020d", "_metadata.file_block_start"))
     text = spark.read.text(path, recursiveFileLookup=True)
-    lines = with_row_key(text.select(split.alias("split"), *_file_and_line(spark, path)))
+    # A second scan might split the files differently, as it does after a change in the number of executors.
+    lines = with_row_key(text.select("_metadata.file_block_start", *_file_and_line(spark, path)))
+    lines = lines.withColumn("split", F.concat_ws("\0", "file_name", F.lpad("file_block_start", 20, "0")))
     splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("row_key").alias("last_key"))
     splits = splits.toArrow().sort_by("split")
     last_ids = np.cumsum(splits["n_lines"]) - 1
