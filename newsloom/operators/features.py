@@ -2,28 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.arrays import item_counts
 from newsloom.functions.numbers import inverse_document_frequency
-from newsloom.functions.text import term_bucket, term_hash
+from newsloom.functions.text import term_hash
+from newsloom.operators.blocks import owners_of, summed_entries
 from newsloom.operators.corpus import carried_columns, term_counts
 from newsloom.operators.lookup import Lookup, row_bytes
 from newsloom.operators.ordering import number_rows
 from newsloom.operators.vectors import INDICES, VALUES, Vectors
 from newsloom.operators.vocabulary import MIN_DF, Vocabulary, document_frequencies
-from newsloom.session import checkpoint_measured, concurrently
+from newsloom.session import checkpoint_measured, concurrently, extended_schema
 
 _FREQUENCY_ROW_BYTES = 48
 
 
-def hashed_vectors(
-    corpus: DataFrame, key: str | None, width: int, bucket: Callable[[Column, int], Column] = term_bucket
+def hashed_vectors(corpus: DataFrame, key: str | None, width: int) -> Vectors:
+    """Token counts in ``width`` buckets by ``term_bucket``; colliding terms add up.
+
+    Needs no vocabulary and no shuffle. A batch of documents hashes each of its distinct terms once.
+    """
+    carried = carried_columns(corpus)
+    schema = extended_schema(corpus.drop("tokens").schema, f"{INDICES} array<long>, {VALUES} array<double>")
+    names = schema.names
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch["tokens"].flatten().dictionary_encode()
+            buckets = (_term_hashes(tokens.dictionary) % width)[np.asarray(tokens.indices)]
+            vectors = summed_entries(owners_of(batch["tokens"]), buckets, np.ones(len(buckets)), len(batch))
+            yield pa.record_batch([*batch.select(carried).columns, *vectors], names=names)
+
+    return Vectors(corpus.mapInArrow(task, schema), key, width)
+
+
+def _term_hashes(terms: pa.Array) -> np.ndarray:
+    """``term_hash`` of each term, as the sum of its characters times falling powers of 31."""
+    lengths = np.asarray(pc.utf8_length(terms))
+    codes, ends = np.frombuffer("".join(terms.to_pylist()).encode("utf-32-le"), np.uint32), np.cumsum(lengths)
+    exponents = (np.repeat(ends, lengths) - 1 - np.arange(len(codes))).astype(np.uint32)
+    sums = np.concatenate([[0], np.cumsum(codes * np.uint32(31) ** exponents, dtype=np.int64)])
+    return (sums[ends] - sums[ends - lengths]).astype(np.int32).astype(np.int64)
+
+
+def bucketed_vectors(
+    corpus: DataFrame, key: str | None, width: int, bucket: Callable[[Column, int], Column]
 ) -> Vectors:
-    """Token counts in ``width`` hash buckets; colliding terms add up. Needs no vocabulary and no shuffle."""
+    """Like ``hashed_vectors``, for any ``bucket`` expression of a token and the width."""
     buckets = F.transform("tokens", lambda token: bucket(token, width))
     return _vectors(corpus, key, width, item_counts(buckets, "index", "value"))
 

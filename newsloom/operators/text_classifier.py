@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.numbers import inverse_document_frequency
 from newsloom.functions.text import whitespace_tokens
 from newsloom.operators.count_trees import CountTrees
-from newsloom.operators.features import hashed_vectors
+from newsloom.operators.features import bucketed_vectors
 from newsloom.operators.labels import check_class_count
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.metrics import class_counts, model_measures
@@ -52,19 +52,19 @@ class TextClassifier:
     @classmethod
     def fit(cls, corpus: DataFrame, width: int = 1_000, depth: int = 5) -> TextClassifier:
         """Learn the ``label`` of a corpus of ``words``."""
-        vectors = hashed_vectors(corpus.select("label", "tokens"), None, width, _bucket).checkpoint()
+        vectors = bucketed_vectors(corpus.select("label", "tokens"), None, width, _bucket).checkpoint()
         tree, idf = _grow(vectors.with_column("tree_no", F.lit(0)), 1, depth)
         return cls(idf.drop("tree_no"), width, np.array(tree))
 
     def predict(self, corpus: DataFrame) -> DataFrame:
         """The corpus's carried columns and the ``prediction``, which is 0 if there were no training rows."""
-        vectors = hashed_vectors(corpus, None, self.width, _bucket).with_column("tree_no", F.lit(0))
+        vectors = bucketed_vectors(corpus, None, self.width, _bucket).with_column("tree_no", F.lit(0))
         return CountTrees(*self.tree).predict(vectors).drop("tree_no").fillna(0, "prediction")
 
     def preview(self, corpus: DataFrame, key: str, n_rows: int = 1) -> DataFrame:
         """The predictions for the ``n_rows`` lowest keys, each with its non-zero TF-IDF ``features``."""
         shown = checkpoint(corpus.orderBy(key).limit(n_rows))
-        entries = hashed_vectors(shown.select(key, "tokens"), key, self.width, _bucket).entries(keep_empty=True)
+        entries = bucketed_vectors(shown.select(key, "tokens"), key, self.width, _bucket).entries(keep_empty=True)
         weight = F.col("feature_value") * F.col("idf")
         weighted = F.collect_list(F.when(weight > 0, F.struct("feature_id", weight.alias("weight"))))
         features = Lookup.measured(self.idf, "feature_id").attach(entries, "idf").groupBy(key)
@@ -88,7 +88,7 @@ def cross_validate(
 ) -> CrossValidation:
     """Score hash widths on a corpus of ``words`` with ``label`` and ``fold``. All trees grow in the same passes."""
     copies = corpus.select("*", F.posexplode(F.lit(list(widths))).alias("width_no", "width"))
-    vectors = hashed_vectors(copies, None, max(widths), lambda word, _: _bucket(word, F.col("width"))).checkpoint()
+    vectors = bucketed_vectors(copies, None, max(widths), lambda word, _: _bucket(word, F.col("width"))).checkpoint()
 
     # Each width has one tree per fold, which learns from all other folds and predicts its own.
     first_tree = F.col("width_no") * n_folds
