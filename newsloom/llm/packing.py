@@ -13,7 +13,7 @@ sequential scheduler however the table is partitioned.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -56,12 +56,21 @@ class DeficitRoundRobin:
         price = (tokens // self.packet_tokens + 1) * self.packet_tokens * CREDITS_PER_TOKEN
         return (price - 1) // self.quanta[queues]
 
-    def sent(self, queue: int, n_rounds: np.ndarray) -> np.ndarray:
+    def sent(self, queue: np.ndarray | int, n_rounds: np.ndarray) -> np.ndarray:
         """The tokens that a queue has sent after so many rounds. An empty queue earns no more credit."""
         credit = np.minimum(n_rounds, self.round_of(queue, self.sizes[queue]) + 1) * self.quanta[queue]
         deficit = credit % (self.packet_tokens * CREDITS_PER_TOKEN)
         return np.minimum((credit - deficit) // CREDITS_PER_TOKEN, self.sizes[queue])
 
+    def turns(self, queues: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Divide stretches of the queues wherever a turn ends. Gives each part's stretch, start and length."""
+        # A queue that earns less than a packet a round sends single packets, and its idle rounds can be skipped.
+        busy = replace(self, quanta=np.maximum(self.quanta, self.packet_tokens * CREDITS_PER_TOKEN))
+        first = busy.round_of(queues, starts)
+        owners, rounds = expand_ranges(first, busy.round_of(queues, ends - 1) - first + 1)
+        part_starts = np.maximum(busy.sent(queues[owners], rounds), starts[owners])
+        return owners, part_starts, np.minimum(busy.sent(queues[owners], rounds + 1), ends[owners]) - part_starts
+
     def stream_positions(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """How many tokens of all queues are sent before each of these."""
         rounds, positions = self.round_of(queues, tokens), tokens.copy()
@@ -75,7 +84,7 @@ def pack_documents(
     encoder: Encoder,
     length: int = 2048,
     weights: Mapping[str | None, float] | None = None,
-    packet_tokens: int = 16,
+    packet_tokens: int = 4,
     max_queues: int = 128,
     seed: int = 0,
 ) -> DataFrame:
@@ -187,9 +196,7 @@ def _cut_pieces(
     """Cut documents where their queue's turn ends, and again where a sequence ends."""
     for rows in (batch[chosen] for batch in batches for chosen in text_slices(batch["ids"], ENCODE_BYTES)):
         queues, ahead, sizes = (np.asarray(rows[name]) for name in ("queue", "ahead", "doc_tokens"))
-        owners, tokens, lengths = _cut_at_multiples(ahead, sizes, schedule.packet_tokens)
-        turns = run_bounds(owners, schedule.round_of(queues[owners], tokens))[:-1]
-        owners, tokens, lengths = owners[turns], tokens[turns], np.add.reduceat(lengths, turns)
+        owners, tokens, lengths = schedule.turns(queues, ahead, ahead + sizes)
         turn_positions = schedule.stream_positions(queues[owners], tokens)
         turn_no, positions, lengths = _cut_at_multiples(turn_positions, lengths, length)
         ids = np.frombuffer(rows["ids"].buffers()[2], id_type, sizes.sum(), value_offsets(rows["ids"])[0])

@@ -37,6 +37,10 @@ def test_the_schedule_equals_a_sequential_deficit_round_robin(queues, packet):
                 sent[queue], deficits[queue] = tokens.stop, deficits[queue] - packet * CREDITS_PER_TOKEN
     queue_nos, tokens = np.array(stream, np.int64).reshape(-1, 2).T
     assert schedule.stream_positions(queue_nos, tokens).tolist() == list(range(len(stream)))
+    used = np.flatnonzero(sizes)
+    owners, starts, lengths = schedule.turns(used, np.zeros_like(used), schedule.sizes[used])
+    turns = sorted(zip(schedule.stream_positions(used[owners], starts), used[owners], starts, lengths))
+    assert [(queue, start + n) for _, queue, start, length in turns for n in range(length)] == stream
 
 
 def test_every_id_lies_in_one_piece_and_all_sequences_but_the_last_are_full(spark, encoder):
