@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from newsloom.llm.batches import expand_ranges, keyed_batch, offsets_of, run_bounds, whole_groups
-from newsloom.llm.components import connected_components, local_roots
+from newsloom.llm.components import LINK_SCHEMA, connected_components, local_roots
 from newsloom.llm.documents import ROW_KEY, ROW_KEY_SCHEMA
 from newsloom.llm.hashing import SpanHashes, mix
 from newsloom.llm.words import Words, spaced_words
 from newsloom.llm.workspace import Workspace
 from newsloom.operators.blocks import owners_of, split_by_owner, to_lists
 
-_TILE_WORDS = 2**20
+_TILE_WORDS = 2**18
+# Strays are copied to every tile of their bucket, so they get tiles this many times as large.
+_STRAY_TILE_FACTOR = 4
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -45,7 +47,7 @@ class Banding:
     threshold: float = 0.8
     recall: float = 0.995
     max_hashes: int = 80
-    tile_size: int = 512
+    tile_size: int = 128
 
     def shape(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the longest bands that reach the recall within ``max_hashes``."""
@@ -77,9 +79,13 @@ class ParagraphSearch:
             banded = paragraphs.withColumn("bucket", F.explode("bands"))
             n_tiles = F.ceil(F.greatest(F.count("*") / banding.tile_size, F.sum("n_words") / _TILE_WORDS))
             buckets = banded.groupBy("bucket").agg(
-                F.count("*").alias("size"), n_tiles.alias("n_tiles"), F.max_by("node", "copies").alias("pivot")
+                F.count("*").alias("size"),
+                n_tiles.alias("n_tiles"),
+                F.max_by("node", "copies").alias("pivot"),
+                F.bit_xor("node").alias("roster"),
             )
-            buckets = bands.table(buckets.where("size > 1"))
+            # Similar paragraphs collide in many bands, and buckets with the same members need only one check.
+            buckets = bands.table(buckets.where("size > 1").dropDuplicates(["size", "roster"]).drop("roster"))
             self._members = work.table(banded.select("bucket", "node").join(buckets, "bucket"))
             self._occurrences = work.table(sketches.drop("bands"))
             colliding = paragraphs.join(self._members, "node", "left_semi")
@@ -100,19 +106,19 @@ class ParagraphSearch:
 
     def _links(self, shingles: DataFrame) -> DataFrame:
         def verified(tiled: DataFrame) -> DataFrame:
-            tiled = tiled.select("bucket", "node", "pivot", F.xxhash64("bucket", "row", "column").alias("tile"))
+            tiled = tiled.select("node", "pivot", F.xxhash64("bucket", "row", "column").alias("tile"))
             tiled = tiled.join(shingles, "node").repartition("tile")
             tiled = tiled.sortWithinPartitions("tile", F.expr("node != pivot"))
             verify = partial(_verify_tiles, self._banding.threshold)
-            return tiled.drop("pivot").mapInArrow(verify, "bucket long, node long, target long")
+            return tiled.drop("pivot").mapInArrow(verify, LINK_SCHEMA)
 
         rows = F.when(F.expr("node = pivot"), _every_tile("n_tiles")).otherwise(F.array(_own_tile("n_tiles")))
         links = self._work.table(verified(self._members.withColumns({"row": F.explode(rows), "column": F.lit(0)})))
         crowded = self._members.where("n_tiles > 1 AND node != pivot")
         if crowded.isEmpty():
             return links
-        settled = links.withColumnRenamed("target", "pivot")
-        strays = self._work.table(crowded.join(settled, ["bucket", "node", "pivot"], "left_anti"))
+        crowded = crowded.withColumn("n_tiles", F.ceil(F.col("n_tiles") / _STRAY_TILE_FACTOR))
+        strays = self._work.table(crowded.join(links.toDF("node", "pivot"), ["node", "pivot"], "left_anti"))
         n_columns = F.ceil(F.count("*") * F.max("n_tiles") / F.max("size")).alias("n_columns")
         columns = self._work.table(strays.groupBy("bucket").agg(n_columns))
         across = {"row": F.explode(_every_tile("n_tiles")), "column": _own_tile("n_columns")}
@@ -195,7 +201,7 @@ def _verify_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterat
             alike = shared / (sizes[start:stop, None] + sizes[start:stop] - shared) >= threshold
             roots[start:stop] = start if alike[0, 1:].all() else start + local_roots(stop - start, *alike.nonzero())
         linked = np.flatnonzero(roots != np.arange(len(roots)))
-        yield batch.select(["bucket", "node"]).take(linked).append_column("target", batch["node"].take(roots[linked]))
+        yield batch.select(["node"]).take(linked).append_column("target", batch["node"].take(roots[linked]))
 
 
 def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
