@@ -29,7 +29,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
 
     ``links`` has the columns of ``LINK_SCHEMA``, in either direction and with any repeats. It is computed once.
     """
-    links = work.table(links.select("node", "target").where("node != target"))
+    links = work.narrow_table(links.select("node", "target").where("node != target"))
     n_links = n_given = links.count()
     n_tasks = task_count(links.sparkSession, 2 * n_given, _LINKS_PER_TASK)
     links = work.table(links.mapInArrow(partial(_merge_batches, n_tasks), _DEALT_LINK_SCHEMA))
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         inward = inward.agg(F.min("node").alias("node")).select("node", "target", "target_task")
         dealt = links.selectExpr("node", "target", "node_task AS task").union(inward).repartitionById(n_tasks, "task")
         schema = f"{_DEALT_LINK_SCHEMA}, own boolean, settled boolean"
-        links = work.table(dealt.mapInArrow(partial(_merge_task, n_tasks, renewed_at), schema))
+        links = work.narrow_table(dealt.mapInArrow(partial(_merge_task, n_tasks, renewed_at), schema))
         n_links, n_settled = links.agg(F.count("*"), F.count_if("settled")).first()
         if n_links == n_settled:
             own = links.where("own").select("node", "component")

@@ -76,20 +76,18 @@ class ParagraphSearch:
             paragraphs = sketches.groupBy("node").agg(F.count("*").alias("copies"), earliest)
             paragraphs = bands.table(paragraphs.select("node", "copies", "earliest.*"))
 
-            banded = paragraphs.withColumn("bucket", F.explode("bands"))
-            n_tiles = F.ceil(F.greatest(F.count("*") / banding.tile_size, F.sum("n_words") / _TILE_WORDS))
-            buckets = banded.groupBy("bucket").agg(
-                F.count("*").alias("size"),
-                n_tiles.alias("n_tiles"),
-                F.max_by("node", "copies").alias("pivot"),
-                F.bit_xor("node").alias("roster"),
-            )
+            banded = paragraphs.select("node", "copies", "n_words", F.explode("bands").alias("bucket"))
+            buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("node").alias("roster"))
             # Similar paragraphs collide in many bands, and buckets with the same members need only one check.
-            buckets = bands.table(buckets.where("size > 1").dropDuplicates(["size", "roster"]).drop("roster"))
-            self._members = work.table(banded.select("bucket", "node").join(buckets, "bucket"))
+            buckets = buckets.where("size > 1").groupBy("size", "roster").agg(F.min("bucket").alias("bucket"))
+            members = bands.narrow_table(banded.join(bands.narrow_table(buckets.drop("roster")), "bucket"))
+            n_tiles = F.ceil(F.greatest(F.count("*") / banding.tile_size, F.sum("n_words") / _TILE_WORDS))
+            pivot = F.max(F.struct("copies", "node"))["node"]
+            layout = bands.narrow_table(members.groupBy("bucket").agg(n_tiles.alias("n_tiles"), pivot.alias("pivot")))
+            self._members = work.narrow_table(members.select("bucket", "node", "size").join(layout, "bucket"))
             self._occurrences = work.table(sketches.drop("bands"))
             colliding = paragraphs.join(self._members, "node", "left_semi")
-            self.requests = work.table(colliding.select(*ROW_KEY, "first", "n_words"))
+            self.requests = work.narrow_table(colliding.select(*ROW_KEY, "first", "n_words"))
 
     def repeats(self, fetched: DataFrame) -> DataFrame:
         """The paragraphs whose cluster has one in a document with a smaller id.
@@ -98,29 +96,30 @@ class ParagraphSearch:
         """
         shingle = partial(_shingle_paragraphs, self._banding.shingle_words)
         shingles = self._work.table(fetched.mapInArrow(shingle, "node long, shingles array<long>"))
-        components = self._work.table(connected_components(self._links(shingles), self._work))
+        components = self._work.narrow_table(connected_components(self._links(shingles), self._work))
         clustered = self._occurrences.join(components, "node", "left")
         cluster = F.coalesce("component", "node").alias("cluster")
-        clustered = self._work.table(clustered.select(*ROW_KEY, "first", "n_words", cluster))
+        clustered = self._work.narrow_table(clustered.select(*ROW_KEY, "first", "n_words", cluster))
         return later_occurrences(clustered, "cluster", self._work)
 
     def _links(self, shingles: DataFrame) -> DataFrame:
         def verified(tiled: DataFrame) -> DataFrame:
             tiled = tiled.select("node", "pivot", F.xxhash64("bucket", "row", "column").alias("tile"))
             tiled = tiled.join(shingles, "node").repartition("tile")
-            tiled = tiled.sortWithinPartitions("tile", F.expr("node != pivot"))
+            tiled = tiled.sortWithinPartitions("tile", F.expr("node != pivot"), "node")
             verify = partial(_verify_tiles, self._banding.threshold)
             return tiled.drop("pivot").mapInArrow(verify, LINK_SCHEMA)
 
         rows = F.when(F.expr("node = pivot"), _every_tile("n_tiles")).otherwise(F.array(_own_tile("n_tiles")))
-        links = self._work.table(verified(self._members.withColumns({"row": F.explode(rows), "column": F.lit(0)})))
+        with_pivots = self._members.withColumns({"row": F.explode(rows), "column": F.lit(0)})
+        links = self._work.narrow_table(verified(with_pivots))
         crowded = self._members.where("n_tiles > 1 AND node != pivot")
         if crowded.isEmpty():
             return links
         crowded = crowded.withColumn("n_tiles", F.ceil(F.col("n_tiles") / _STRAY_TILE_FACTOR))
-        strays = self._work.table(crowded.join(links.toDF("node", "pivot"), ["node", "pivot"], "left_anti"))
+        strays = self._work.narrow_table(crowded.join(links.toDF("node", "pivot"), ["node", "pivot"], "left_anti"))
         n_columns = F.ceil(F.count("*") * F.max("n_tiles") / F.max("size")).alias("n_columns")
-        columns = self._work.table(strays.groupBy("bucket").agg(n_columns))
+        columns = self._work.narrow_table(strays.groupBy("bucket").agg(n_columns))
         across = {"row": F.explode(_every_tile("n_tiles")), "column": _own_tile("n_columns")}
         along = {"row": _own_tile("n_tiles"), "column": F.explode(_every_tile("n_columns"))}
         tiled = [side.join(columns, "bucket").withColumns(tile) for side, tile in ((strays, across), (crowded, along))]
@@ -130,7 +129,7 @@ class ParagraphSearch:
 def later_occurrences(stretches: DataFrame, key: str, work: Workspace) -> DataFrame:
     """The stretches whose ``key`` also occurs in a document with a smaller id."""
     owners = stretches.groupBy(key).agg(F.min("doc_key").alias("owner"), F.max("doc_key").alias("latest"))
-    later = stretches.join(work.table(owners.where("owner < latest")), key).where("doc_key > owner")
+    later = stretches.join(work.narrow_table(owners.where("owner < latest")), key).where("doc_key > owner")
     return later.select(*ROW_KEY, "first", "n_words")
 
 

@@ -41,7 +41,7 @@ class PassageSearch:
             )
             colliding = segments.join(search.table(buckets.where("shared")), "bucket")
             copied = F.expr("content = original AND doc_key > owner").alias("copied")
-            colliding = work.table(colliding.select(*ROW_KEY, "first", "n_words", copied, "varied"))
+            colliding = work.narrow_table(colliding.select(*ROW_KEY, "first", "n_words", copied, "varied"))
         self._copied = colliding.where("copied").drop("copied", "varied")
         self.requests = colliding.where("varied AND NOT copied").drop("copied", "varied")
 

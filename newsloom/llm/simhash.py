@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from newsloom.llm.batches import expand_ranges, map_texts, whole_groups
 from newsloom.llm.components import LINK_SCHEMA, connected_components, local_roots
 from newsloom.llm.documents import NO_ID, ROW_KEY, join_findings, row_key
-from newsloom.llm.workspace import Workspace
+from newsloom.llm.workspace import Workspace, compacted
 from newsloom.session import small_table
 
 _SEED = 42
@@ -64,14 +64,14 @@ def near_duplicate_groups(
         raise ValueError(f"the radius must be 0 to 63, got {radius}")
     with Workspace(documents.sparkSession, "simhash") as work:
         rows = work.result(documents.select("doc_id", *row_key(), fingerprint("text", shingle_words).alias("node")))
-        nodes = work.table(rows.groupBy("node").agg(F.min(F.struct(*ROW_KEY)).alias("leader")))
+        nodes = work.narrow_table(rows.groupBy("node").agg(F.min(F.struct(*ROW_KEY)).alias("leader")))
         buckets = _bounded_buckets(nodes.select("node"), radius, bucket_size, work)
-        buckets = buckets.repartition("bucket").sortWithinPartitions("bucket")
+        buckets = buckets.repartition("bucket").sortWithinPartitions("bucket", "node")
         components = connected_components(buckets.mapInArrow(partial(_link_buckets, radius), LINK_SCHEMA), work)
-        nodes = work.table(nodes.join(components, "node", "left"))
+        nodes = work.narrow_table(nodes.join(components, "node", "left"))
         leaders = nodes.where("component IS NOT NULL").groupBy("component").agg(F.min("leader").alias("leader"))
-        linked = nodes.drop("leader").join(work.table(leaders), "component")
-        groups = work.result(nodes.where("component IS NULL").unionByName(linked))
+        linked = nodes.drop("leader").join(work.narrow_table(leaders), "component")
+        groups = work.result(compacted(nodes.where("component IS NULL").unionByName(linked)))
     return rows.join(groups, "node").select(
         "doc_id",
         F.col("node").alias("fingerprint"),
@@ -99,7 +99,7 @@ def _bounded_buckets(nodes: DataFrame, radius: int, bucket_size: int, work: Work
         entries = entries.select("node", F.explode("wider").alias("mask"))
         entries = entries.withColumn("bucket", F.xxhash64("mask", F.expr("node & mask")))
         sizes = entries.groupBy("mask", "bucket").count()
-        crowded = work.table(sizes.where(f"count > {bucket_size} AND bit_count(~mask) > {radius}"))
+        crowded = work.narrow_table(sizes.where(f"count > {bucket_size} AND bit_count(~mask) > {radius}"))
         wider = [(mask, _wider_masks(mask, radius)) for (mask,) in crowded.select("mask").distinct().collect()]
         if not wider:
             return reduce(DataFrame.union, (level.select("bucket", "node") for level in [*bounded, entries]))

@@ -18,7 +18,7 @@ from newsloom.functions.arrays import bind, once
 from newsloom.llm.documents import ROW_KEY, join_findings, keyed_texts, utf8
 from newsloom.llm.paragraphs import Banding, ParagraphSearch
 from newsloom.llm.passages import PassageSearch
-from newsloom.llm.workspace import Workspace
+from newsloom.llm.workspace import Workspace, compacted
 
 
 def find_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:
@@ -46,7 +46,7 @@ def find_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = B
             for name, search in searches.items()
         ]
         cuts = bind(F.sort_array(F.collect_set(stretch)), _merged).alias("cuts")
-        return work.result(DataFrame.union(*repeats).groupBy(*ROW_KEY).agg(cuts))
+        return work.result(compacted(DataFrame.union(*repeats).groupBy(*ROW_KEY).agg(cuts)))
 
 
 def report_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:

@@ -38,11 +38,23 @@ class Workspace:
         """Compute a table that is needed only inside the block."""
         return _written(frame, f"{self._folder}/{uuid.uuid4().hex}")
 
+    def narrow_table(self, frame: DataFrame) -> DataFrame:
+        """The same in few files; see ``compacted``."""
+        return self.table(compacted(frame))
+
     def result(self, frame: DataFrame) -> DataFrame:
         """Compute a table that outlives the block."""
         return _written(frame, new_folder(self._spark, self._name))
 
 
+def compacted(frame: DataFrame) -> DataFrame:
+    """Narrow rows in one partition per core. In partitions that are sized for texts they would make tiny files.
+
+    A rerun task must give the same rows again, as it must before any shuffle.
+    """
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+
+
 def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
     """The session's number of shuffle partitions, or more if a task would get over ``per_task`` of ``amount``."""
     return max(shuffle_partitions(spark), math.ceil(amount / per_task))
