@@ -1,27 +1,30 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library.
 
 Byte-pair tokenizers encode each word by itself, and most words of a corpus are repeats. So texts are cut where no
-token can cross, the library encodes each distinct piece once, and a worker remembers the pieces that it met first.
+token can cross, a worker remembers the ids of recent pieces, and the library encodes only the others.
 """
 
 from __future__ import annotations
 
 import os
 import string
-from array import array
+from itertools import product
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from newsloom.llm.batches import value_offsets
+from newsloom.llm.batches import expand_ranges, offsets_of, value_offsets
+from newsloom.llm.hashing import GOLDEN, mix
 
-# Large slices repeat more of their words.
-ENCODE_BYTES = 2**21
-_REMEMBERED_PIECES = 690_000
-_LONGEST_REMEMBERED_BYTES = 32
-_PIECES_PER_CALL = 512
+ENCODE_BYTES = 2**20
+_SLOT_BITS, _SLOT_BYTES, _SLOT_IDS = 22, 15, 7
+_PIECES_PER_CALL = 256
+# Where a pair of adjacent bytes allows a cut.
+_BEFORE, _BETWEEN, _BETWEEN_IF_LATIN = 1, 2, 3
+_LATIN_LEAD_BYTE = 0xC3
 # UTF-8 characters that start with one of these bytes are never white space.
 _NON_SPACE_LEAD_BYTES = bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _TRIAL_TEXT = "It's a  b \n\nc\nd.\ne, 12 345 über  Σ!? x-ray (yes) can't \t f_g; " + " ".join(
@@ -61,45 +64,109 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(self.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._recent = _RecentPieces(self.id_type)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         marks = set(string.punctuation + " \n").difference(*added)
-        letters = list(string.ascii_letters.encode())
-        # Indexed by two adjacent bytes. Texts are cut between a letter and a mark, and before a gap that opens a word.
-        self._cut_between, self._cut_before = np.zeros((2, 256, 256), bool)
-        self._cut_between[np.ix_(letters, [ord(mark) for mark in marks])] = True
-        self._cut_before[np.ix_(list(b" \n"), [*letters, *string.digits.encode(), *_NON_SPACE_LEAD_BYTES])] = True
+        letters = string.ascii_letters.encode()
+        # Texts are cut between a letter and a mark, and before a gap that opens a word.
+        openings = list(product(b" \n", letters + string.digits.encode() + _NON_SPACE_LEAD_BYTES))
+        self._word_openings = set(map(bytes, openings))
+        self._cuts = np.zeros((256, 256), np.uint8)
+        self._cuts[tuple(zip(*product(letters, map(ord, marks))))] = _BETWEEN
+        accented = (chr(code).encode()[1] for code in range(0xC0, 0x100) if chr(code).isalpha())
+        self._cuts[tuple(zip(*product(accented, map(ord, marks))))] = _BETWEEN_IF_LATIN
+        self._cuts[tuple(zip(*openings))] = _BEFORE
         trial = "".join([_TRIAL_TEXT, *(f" a\n {token} b{token}c" for token in added)]).encode()
-        if self._encode_pieces(pa.array([trial]))[0].tobytes() != self._ids_of([trial])[0]:
-            self._cut_between[:] = self._cut_before[:] = False
+        if self._encode_pieces(pa.array([trial]))[0].tobytes() != self._encode_apart([trial])[0]:
+            self._cuts[:], self._word_openings, self._recent = 0, set(), _RecentPieces(self.id_type)
 
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         offsets = value_offsets(texts)
         content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-        pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
+        pair_cuts = self._cuts.ravel()[content[:-1].astype(np.uint16) << 8 | content[1:]]
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = self._cut_before.ravel()[pairs]
-        is_cut[1:-1] |= self._cut_between.ravel()[pairs]
+        is_cut[:-2] = pair_cuts == _BEFORE
+        is_cut[1:-1] |= pair_cuts == _BETWEEN
+        is_cut[2:-1] |= (pair_cuts[1:] == _BETWEEN_IF_LATIN) & (content[:-2] == _LATIN_LEAD_BYTE)
         is_cut[offsets - offsets[0]] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = split_bytes(content, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.binary()).take(pieces.indices)
-        ends = value_offsets(encoded) // self.id_type.itemsize
-        ids = np.frombuffer(encoded.buffers()[2] or b"", self.id_type, ends[-1])
-        return ids, ends[cuts.searchsorted(offsets - offsets[0])]
+        keys = _RecentPieces.keys_of(content, cuts)
+        counts, recalled = self._recent.recall(keys)
+        is_new = counts < 0
+        new = split_bytes(content, cuts).filter(is_new).dictionary_encode()
+        encoded = pa.array(self._ids_of(new.dictionary.to_pylist()), pa.binary()).take(new.indices)
+        counts[is_new] = np.diff(value_offsets(encoded)) // self.id_type.itemsize
+        new_ids = np.frombuffer(encoded.buffers()[2] or b"", self.id_type, counts[is_new].sum())
+        self._recent.remember(keys[:, is_new], counts[is_new], new_ids)
+
+        from_new = np.repeat(is_new, counts)
+        ids = np.empty(len(from_new), self.id_type)
+        ids[from_new], ids[~from_new] = new_ids, recalled
+        return ids, offsets_of(counts)[cuts.searchsorted(offsets - offsets[0])]
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        type_code = self.id_type.char
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            chosen = missing[start : start + _PIECES_PER_CALL]
-            texts = [pieces[i].decode(errors="replace") for i in chosen]
-            for i, encoding in zip(chosen, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[i] = array(type_code, encoding.ids).tobytes()
-            if len(self._known) < _REMEMBERED_PIECES:
-                self._known.update((pieces[i], found[i]) for i in chosen if len(pieces[i]) <= _LONGEST_REMEMBERED_BYTES)
-        return found
+        found = {}
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            chosen = pieces[start : start + _PIECES_PER_CALL]
+            words = [piece for piece in chosen if piece[:2] in self._word_openings]
+            found.update(zip(words, self._encode_together(words)))
+            others = [piece for piece in chosen if piece not in found]
+            found.update(zip(others, self._encode_apart(others)))
+        return list(map(found.get, pieces))
+
+    def _encode_apart(self, pieces: list[bytes]) -> list[bytes]:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Pieces that open a word may follow any other, and one long text takes the library half the time."""
+        texts = [word.decode(errors="replace") for word in words]
+        encoding = self._tokenizer.encode("".join(texts), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        bounds = token_starts.searchsorted(offsets_of(list(map(len, texts))))
+        return split_bytes(np.array(encoding.ids, self.id_type), bounds).to_pylist()
+
+
+class _RecentPieces:
+    """A hash table of fixed size from short pieces to their ids, in which a newcomer replaces the slot's holder.
+
+    A slot holds a piece's bytes and length as two integers, then its ids and their number.
+    """
+
+    def __init__(self, id_type: np.dtype):
+        self._slots = np.zeros(2**_SLOT_BITS, [("key", "<u8", 2), ("ids", id_type, _SLOT_IDS), ("count", id_type)])
+
+    @staticmethod
+    def keys_of(content: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Each piece's first 15 bytes, and its length in the last byte."""
+        padded = np.pad(content, (0, 16))
+        eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+        lengths = np.diff(cuts).clip(max=_SLOT_BYTES + 1)
+        high, low = np.array([divmod(256 ** min(n, _SLOT_BYTES) - 1, 2**64) for n in range(_SLOT_BYTES + 2)], "<u8").T
+        tags = lengths.astype("<u8") << 56
+        return np.array([eight_bytes[cuts[:-1]] & low[lengths], eight_bytes[8:][cuts[:-1]] & high[lengths] | tags])
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's number of ids, or -1 if it is not held, and the ids of those held."""
+        slots = self._slots.take(self._places(keys))
+        is_held = (slots["key"][:, 0] == keys[0]) & (slots["key"][:, 1] == keys[1])
+        counts = slots["count"] * is_held
+        stride, first = (n // counts.itemsize for n in (slots.itemsize, slots.dtype.fields["ids"][1]))
+        _, positions = expand_ranges(first + stride * np.arange(len(slots)), counts)
+        return np.where(is_held, counts, np.int64(-1)), slots.view(counts.dtype)[positions]
+
+    def remember(self, keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        """Hold those of the pieces that fit a slot."""
+        fitting = np.flatnonzero((keys[1] >> 56 <= _SLOT_BYTES) & (counts <= _SLOT_IDS))
+        entries = np.zeros(len(fitting), self._slots.dtype)
+        entries["key"], entries["count"] = keys.T[fitting], counts[fitting]
+        entries["ids"] = np.pad(ids, (0, _SLOT_IDS))[offsets_of(counts)[fitting, None] + np.arange(_SLOT_IDS)]
+        self._slots.put(self._places(keys[:, fitting]), entries)
+
+    @staticmethod
+    def _places(keys: np.ndarray) -> np.ndarray:
+        return (mix(keys[0] + keys[1] * np.uint64(GOLDEN)) >> (64 - _SLOT_BITS)).view(np.intp)
 
 
 def split_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -18,7 +18,8 @@ from newsloom.session import small_table
 from tests.llm.corpora import awkward_rows, documents_of, prose
 from tests.tables import flaky, rows_of
 
-FRAGMENTS = [*"aBé1 \n\t.,'s<|ΣЖ漢́  \x85", "  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"aBéß×1 \n\t.,'s<|ΣЖ漢\u0301\xa0\u2003\x85\x00", "  ", "'ll", "the", " abcdefghijklmn"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module")
