@@ -7,6 +7,7 @@ alike the document fills alike, and what it fills differently the document does
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.batches import keyed_batch, offsets_of, text_batches
+from newsloom.llm.batches import expand_ranges, keyed_batch, offsets_of, text_batches
 from newsloom.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, join_findings, keyed_texts
 from newsloom.llm.hashing import SpanHashes, mix
 from newsloom.llm.sharing import Shared
@@ -38,8 +39,11 @@ class Matching:
     """What counts as a match.
 
     A window has ``window`` tokens, or is a whole item that has from ``shortest_item`` up to that many. Still shorter
-    items match nothing, as they would occur by chance. At least ``min_plain`` of a window must be wording instead of
-    slots. An alignment's consistency is 1 if its slot values correspond one to one, and falls with each conflict.
+    items match nothing, as they would occur by chance. A window of which less than ``min_plain`` is wording instead of
+    slots is widened until it has as much wording as a full window needs, or is the whole item. A template without any
+    wording would fit every list of values, so such an item is found only with its own values, and numbers that a single
+    character divides count as one token of it. An alignment's consistency is 1 if its slot values correspond one to
+    one, and falls with each conflict.
     """
 
     window: int = 10
@@ -56,12 +60,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     credited to the smallest of them, so that a stock phrase does not multiply the rows.
     """
     with Workspace(documents.sparkSession, "leaks") as work:
-        items = keyed_texts(benchmark, "item_id").mapInArrow(partial(_item_windows, matching), _WINDOW_SCHEMA)
+        schema = f"{_WINDOW_SCHEMA}, opening long"
+        items = keyed_texts(benchmark, "item_id").mapInArrow(partial(_item_windows, matching), schema)
         pattern = F.transform("slots", lambda value: F.array_position("slots", value)).alias("pattern")
         origin = F.struct(F.col("doc_key").alias("item_id"), "position", "slots")
-        items = work.table(items.groupBy("window", pattern).agg(F.min(origin).alias("item")).drop("pattern"))
+        items = work.table(items.groupBy("window", "opening", pattern).agg(F.min(origin).alias("item")).drop("pattern"))
         widths = [width for (width,) in items.select(F.size("item.slots")).distinct().collect()]
-        scan = partial(_document_windows, widths, Shared(_bloom_filter(items)))
+        sought = items.select("window").union(items.where("opening != window").select("opening"))
+        scan = partial(_document_windows, matching.window, widths, Shared(_bloom_filter(sought)))
         hits = keyed_texts(documents).mapInArrow(scan, _WINDOW_SCHEMA).join(items, "window")
         return work.result(_alignments(hits).where(F.col("consistency") >= matching.min_consistency))
 
@@ -115,38 +121,73 @@ def _bloom_filter(items: DataFrame) -> np.ndarray:
 
 
 def _item_windows(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, words, is_template, tokens in _views(batches):
-        owners, plain = words.owners[tokens.first], offsets_of(tokens.plain)
-        widths, hashes = np.bincount(owners).clip(max=matching.window)[owners], SpanHashes(tokens.symbols)
-        for width in range(min(matching.shortest_item, matching.window), matching.window + 1):
-            worded = np.flatnonzero(plain[width:] - plain[:-width] >= matching.min_plain * width)
-            windows = _hashed_windows(hashes, width, is_template)
-            yield _window_rows(batch, words, is_template, tokens, windows, worded[widths[worded] == width], width)
+    """The items' windows, each with the hash of its ``opening``, which is all of it unless it was widened."""
+    shortest = min(matching.shortest_item, matching.window)
+    for batch, words, (verbatim, template) in _views(batches):
+        many_values = np.diff(template.first.searchsorted(words.bounds)) >= shortest
+        for is_template, tokens in ((False, verbatim), (True, template)):
+            bounds, plain = tokens.first.searchsorted(words.bounds), offsets_of(tokens.plain)
+            telling = (np.diff(plain[bounds]) > 0) | (many_values & (not is_template))
+            items = np.flatnonzero(telling & (np.diff(bounds) >= shortest))
+            starts, widths = _worded_spans(matching, plain, bounds[items], bounds[items + 1])
+            hashes = SpanHashes(tokens.symbols)
+            for width in np.unique(widths).tolist():
+                chosen = starts[widths == width]
+                openings = _keys(hashes.of(chosen, chosen + min(width, matching.window)), is_template)
+                rows = _window_rows(batch, words, is_template, tokens, hashes, chosen, width)
+                yield rows.append_column("opening", pa.array(openings))
+
+
+def _worded_spans(
+    matching: Matching, plain: np.ndarray, item_starts: np.ndarray, item_ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and widths of windows that cover the items. ``plain`` counts the wording before each token."""
+    widths = (item_ends - item_starts).clip(max=matching.window)
+    owners, starts = expand_ranges(item_starts, item_ends - item_starts - widths + 1)
+    ends, lowest, highest = starts + widths[owners], item_starts[owners], item_ends[owners]
+    worded = plain[ends] - plain[starts] >= matching.min_plain * widths[owners]
+    needed = math.ceil(matching.min_plain * matching.window)
+    wide_ends = plain.searchsorted(plain[starts] + needed).clip(ends, highest)
+    wide_starts = (plain.searchsorted(plain[wide_ends] - needed, "right") - 1).clip(lowest, starts)
+    # The windows that start within one run of slots would all be widened to the same wording.
+    kept = worded | (plain[starts + 1] > plain[starts]) | (starts == lowest) | (ends == highest)
+    starts, ends = np.where(worded, starts, wide_starts), np.where(worded, ends, wide_ends)
+    return starts[kept], (ends - starts)[kept]
 
 
 def _document_windows(
-    widths: Sequence[int], bloom: Shared[np.ndarray], batches: Iterator[pa.RecordBatch]
+    window: int, widths: Sequence[int], bloom: Shared[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch, words, is_template, tokens in _views(batches):
-        hashes = SpanHashes(tokens.symbols)
-        for width in widths:
-            windows = _hashed_windows(hashes, width, is_template)
-            filter_words = bloom.value[windows & (len(bloom.value) - 1)]
-            passed = np.bitwise_and.reduce([filter_words >> (windows >> shift & 63) for shift in _BIT_SHIFTS]) & 1
-            if passed.any():
-                yield _window_rows(batch, words, is_template, tokens, windows, np.flatnonzero(passed), width)
-
-
-def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, bool, Tokens]]:
+    """The windows that pass the filter. Those wider than ``window`` are hashed only where their opening passes."""
+    for batch, words, views in _views(batches):
+        for is_template, tokens in zip((False, True), views):
+            hashes, bounds = SpanHashes(tokens.symbols), tokens.first.searchsorted(words.bounds)
+            opened = {
+                width: _passing(bloom.value, _keys(hashes.windows(width), is_template))
+                for width in {min(width, window) for width in widths}
+            }
+            for width in widths:
+                chosen = opened[min(width, window)]
+                chosen = chosen[chosen + width <= bounds[words.owners[tokens.first[chosen]] + 1]]
+                chosen = chosen[_passing(bloom.value, _keys(hashes.of(chosen, chosen + width), is_template))]
+                if len(chosen):
+                    yield _window_rows(batch, words, is_template, tokens, hashes, chosen, width)
+
+
+def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, tuple[Tokens, Tokens]]]:
     canonicalizer = Canonicalizer()
     for batch in text_batches(batches):
         words = canonicalizer.words(decoded(batch["text"]))
-        for is_template, tokens in zip((False, True), canonicalizer.views(words)):
-            yield batch, words, is_template, tokens
+        yield batch, words, canonicalizer.views(words)
+
+
+def _keys(hashes: np.ndarray, is_template: bool) -> np.ndarray:
+    return mix(hashes, is_template).view(np.int64)
 
 
-def _hashed_windows(hashes: SpanHashes, width: int, is_template: bool) -> np.ndarray:
-    return mix(hashes.windows(width), is_template).view(np.int64)
+def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    filter_words = bloom[keys & (len(bloom) - 1)]
+    return np.flatnonzero(np.bitwise_and.reduce([filter_words >> (keys >> shift & 63) for shift in _BIT_SHIFTS]) & 1)
 
 
 def _window_rows(
@@ -154,18 +195,17 @@ def _window_rows(
     words: Words,
     is_template: bool,
     tokens: Tokens,
-    windows: np.ndarray,
+    hashes: SpanHashes,
     chosen: np.ndarray,
     width: int,
 ) -> pa.RecordBatch:
-    """Rows of ``_WINDOW_SCHEMA`` for those ``chosen`` windows that lie within one text."""
-    chosen = chosen[words.owners[tokens.first[chosen]] == words.owners[tokens.last[chosen + width - 1]]]
+    """Rows of ``_WINDOW_SCHEMA`` for the windows that start at the ``chosen`` tokens."""
     owners = words.owners[tokens.first[chosen]]
     start, end = words.character_spans(tokens.first[chosen], tokens.last[chosen + width - 1])
     return keyed_batch(
         batch,
         owners,
-        window=windows[chosen],
+        window=_keys(hashes.of(chosen, chosen + width), is_template),
         is_template=np.full(len(chosen), is_template),
         position=chosen - tokens.first.searchsorted(words.bounds[owners]),
         start=start,

@@ -48,6 +48,31 @@ def test_reparameterized_questions_are_caught_if_their_slots_are_consistent(spar
     assert "pounds of flour for the village fair" in texts[2][leaks[2][0].start : leaks[2][0].end]
 
 
+def test_questions_that_are_mostly_numbers_names_and_units_are_caught(spark, any_budget):
+    # The questions and their copies are made up for the test.
+    race = "{} runs {} {} in {} {} and {} runs {} {} in {} {}. Who is faster?"
+    items = {
+        1: race.format("Tom", 5, "km", 30, "minutes", "Mary", 8, "km", 45, "minutes"),
+        2: "Find the median of 12, 15, 7, 22, 31, 9, 18 and 40.",
+        3: "17 + 4 * 93 - 28 / 7 + 61 = ?",
+        4: f"Sum up {', '.join(map(str, range(500)))}.",
+    }
+    texts = {
+        1: f"{prose(1, 30)} {race.format('Ann', 3, 'miles', 2, 'hours', 'Bob', 7, 'miles', 4, 'hours')} {prose(2, 9)}",
+        2: f"{prose(3, 30)} {items[2]}",
+        3: "Find the median of 1, 2, 3, 4, 5, 6, 7 and 8.",
+        4: f"Homework: {items[3]}",
+        5: items[4],
+        6: race.format("Ann", 3, "miles", 3, "hours", "Ann", 3, "km", 3, "days"),
+        7: "Find the mean of 1, 2, 3, 4, 5, 6, 7 and 8.",
+        8: "Find the median of 12, 15, 7, 22, 31, 9, 18",
+        9: "and 40.",
+    }
+    flagged = flag_contamination(documents_of(spark, texts.items(), 1), benchmark_of(spark, list(items.items())))
+    found = {(row.doc_id, leak.item_id, leak.reparameterized) for row in flagged.collect() for leak in row.leaks}
+    assert found == {(1, 1, True), (2, 2, False), (3, 2, True), (4, 3, False), (5, 4, False)}
+
+
 def test_clean_rows_stay_untouched_even_under_a_leaking_row_s_id(spark):
     clean = documents_of(spark, awkward_rows())
     documents = clean.union(documents_of(spark, [(908, ORIGINAL), (None, prose(7, 12)), *[(1, ORIGINAL)] * 2]))
