@@ -27,7 +27,7 @@ from newsloom.llm.documents import ROW_KEY, ROW_KEY_SCHEMA
 from newsloom.llm.hashing import SpanHashes, mix
 from newsloom.llm.words import Words, spaced_words
 from newsloom.llm.workspace import Workspace
-from newsloom.operators.blocks import owners_of, split_by_owner, to_lists
+from newsloom.operators.blocks import owners_of, split_by_owner
 
 _TILE_WORDS = 2**18
 # Strays are copied to every tile of their bucket, so they get tiles this many times as large.
@@ -62,14 +62,15 @@ class Banding:
 class ParagraphSearch:
     """The search in two steps, between which the caller fetches the texts that ``requests`` asks for.
 
-    A paragraph is a line of at least ``min_words`` words. Stretches are given by the row key, their ``first`` word
-    from 0 and their ``n_words``.
+    A paragraph is a line of any length. One that is shorter than a shingle is alike only to its equals. As one edit
+    weighs much in a short line, each maximal run of lines under ``min_words`` that has so many words in all, a block,
+    is a paragraph too. Stretches are given by the row key, their ``first`` word from 0 and their ``n_words``.
     """
 
     def __init__(self, texts: DataFrame, min_words: int, banding: Banding, work: Workspace):
         self._banding, self._work = banding, work
-        sketch = partial(_sketch_paragraphs, max(min_words, banding.shingle_words), banding)
-        schema = f"{ROW_KEY_SCHEMA}, first long, n_words long, node long, bands array<long>"
+        sketch = partial(_sketch_paragraphs, min_words, banding)
+        schema = f"{ROW_KEY_SCHEMA}, first long, n_words long, is_block boolean, node long, bands array<long>"
         with Workspace(texts.sparkSession, "bands") as bands:
             sketches = bands.table(texts.mapInArrow(sketch, schema))
             earliest = F.min(F.struct(*ROW_KEY, "first", "n_words", "bands")).alias("earliest")
@@ -92,15 +93,27 @@ class ParagraphSearch:
     def repeats(self, fetched: DataFrame) -> DataFrame:
         """The paragraphs whose cluster has one in a document with a smaller id.
 
-        ``fetched`` has each requested ``text`` with its ``stretches``.
+        ``fetched`` has each requested ``text`` with its ``stretches``. A paragraph's ``n_repeated`` is its length, or
+        that of the longest such earlier paragraph if that is less.
         """
         shingle = partial(_shingle_paragraphs, self._banding.shingle_words)
         shingles = self._work.table(fetched.mapInArrow(shingle, "node long, shingles array<long>"))
         components = self._work.narrow_table(connected_components(self._links(shingles), self._work))
         clustered = self._occurrences.join(components, "node", "left")
         cluster = F.coalesce("component", "node").alias("cluster")
-        clustered = self._work.narrow_table(clustered.select(*ROW_KEY, "first", "n_words", cluster))
-        return later_occurrences(clustered, "cluster", self._work)
+        clustered = self._work.narrow_table(clustered.select(*ROW_KEY, "first", "n_words", "is_block", cluster))
+        lengths = clustered.groupBy("cluster", "n_words").agg(
+            F.min("doc_key").alias("owner"), F.max("doc_key").alias("latest")
+        )
+        owners = lengths.groupBy("cluster").agg(
+            F.min("owner").alias("owner"),
+            F.max("latest").alias("latest"),
+            F.collect_list(F.struct("owner", "n_words")).alias("lengths"),
+        )
+        later = clustered.join(self._work.narrow_table(owners.where("owner < latest")), "cluster")
+        earlier = F.filter("lengths", lambda length: length["owner"] < F.col("doc_key"))
+        n_repeated = F.least("n_words", F.array_max(earlier["n_words"])).alias("n_repeated")
+        return later.where("doc_key > owner").select(*ROW_KEY, "first", "n_words", n_repeated, "is_block")
 
     def _links(self, shingles: DataFrame) -> DataFrame:
         def verified(tiled: DataFrame) -> DataFrame:
@@ -157,15 +170,26 @@ def _shingles(words: Words, first: np.ndarray, n_words: np.ndarray, width: int)
     return owners, mix(SpanHashes(words.hashes).windows(width)[starts])
 
 
+def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word and the length of every line and block, and which are blocks."""
+    bounds = np.union1d(0, words.starts.searchsorted(np.flatnonzero(words.characters.codes == ord("\n"))))
+    first, n_words = bounds[:-1], np.diff(bounds)
+    runs = run_bounds(words.owners[first], n_words < min_words)
+    run_words = np.diff(bounds[runs])
+    blocks = np.flatnonzero((n_words[runs[:-1]] < min_words) & (run_words >= min_words))
+    is_block = np.repeat([False, True], [len(first), len(blocks)])
+    return np.append(first, first[runs[blocks]]), np.append(n_words, run_words[blocks]), is_block
+
+
 def _sketch_paragraphs(min_words: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_bands, n_rows = banding.shape()
     multipliers = (mix(np.arange(n_bands * n_rows)) | 1).reshape(n_bands, n_rows, 1)
     for batch, words in spaced_words(batches):
-        bounds = np.append(0, words.starts.searchsorted(np.flatnonzero(words.characters.codes == ord("\n"))))
-        first, n_words = (values[np.diff(bounds) >= min_words] for values in (bounds[:-1], np.diff(bounds)))
-        owners, shingles = _shingles(words, first, n_words, banding.shingle_words)
+        first, n_words, is_block = _paragraphs(words, min_words)
+        shingled = np.flatnonzero(n_words >= banding.shingle_words)
+        owners, shingles = _shingles(words, first[shingled], n_words[shingled], banding.shingle_words)
         shingles, starts = shingles.astype(np.uint32), run_bounds(owners)[:-1]
-        bands = np.empty((len(first), n_bands), np.uint64)
+        bands = np.empty((len(shingled), n_bands), np.uint64)
         for band, factors in enumerate(multipliers):
             minima = np.minimum.reduceat(factors.astype(np.uint32) * shingles, starts, axis=1)
             bands[:, band] = mix(minima * factors).sum(axis=0)
@@ -175,8 +199,9 @@ def _sketch_paragraphs(min_words: int, banding: Banding, batches: Iterator[pa.Re
             owners,
             first=first - words.bounds[owners],
             n_words=n_words,
+            is_block=is_block,
             node=_paragraph_hashes(words, first, n_words),
-            bands=to_lists(bands.view(np.int64)),
+            bands=split_by_owner(bands.view(np.int64).ravel(), shingled.repeat(n_bands), len(first)),
         )
 
 

@@ -25,9 +25,12 @@ def find_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = B
     """The row keys of the documents that repeat earlier ones, each with its ``cuts``.
 
     Words are divided by white space and compared regardless of case. A cut is a maximal run of repeated words, as a
-    struct of its ``first`` word from 0 and its ``n_words``. A word is repeated if it lies in a line of ``min_words`` or
-    more whose cluster of similar lines reaches into a document with a smaller id, or in any ``min_words`` consecutive
-    words that such a document has too. What repeats only within one document, or under one id, is left alone.
+    struct of its ``first`` word from 0 and its ``n_words``. A word is repeated if it lies in a line of any length whose
+    cluster of similar lines reaches into a document with a smaller id, or in any ``min_words`` consecutive words that
+    such a document has too. A run is cut if it repeats ``min_words`` or more, so a lone short line stays; a line counts
+    for no more words than the longest earlier one of its cluster has. A block of short lines that is similar to earlier
+    text as a whole is cut too: from its first repeated word to its last if those span ``min_words``, so that a new
+    heading stays, and else all of it. What repeats only within one document, or under one id, is left alone.
     """
     texts = keyed_texts(documents)
     stretch = F.struct("first", "n_words")
@@ -41,12 +44,12 @@ def find_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = B
             *(F.collect_set(F.when(F.col("search") == name, stretch)).alias(name) for name in searches)
         )
         fetched = work.table(texts.join(requests.hint("shuffle_hash"), ROW_KEY).dropDuplicates(ROW_KEY))
-        repeats = [
+        paragraphs, passages = [
             search.repeats(fetched.where(F.size(name) > 0).select(*ROW_KEY, "text", F.col(name).alias("stretches")))
             for name, search in searches.items()
         ]
-        cuts = bind(F.sort_array(F.collect_set(stretch)), _merged).alias("cuts")
-        return work.result(compacted(DataFrame.union(*repeats).groupBy(*ROW_KEY).agg(cuts)))
+        passages = passages.withColumns({"n_repeated": F.col("n_words"), "is_block": F.lit(False)})
+        return work.result(compacted(_cuts(paragraphs.unionByName(passages), min_words)))
 
 
 def report_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = Banding()) -> DataFrame:
@@ -78,22 +81,51 @@ def remove_repeats(documents: DataFrame, min_words: int = 50, banding: Banding =
     return rows.select(F.when(F.col("cuts").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
+def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Join each document's repeated stretches into runs, and keep those that repeat ``min_words`` or more."""
+    stretch = F.struct("first", "n_words", "n_repeated")
+    found = repeats.where(~F.col("is_block") | (F.col("n_repeated") >= min_words)).groupBy(*ROW_KEY)
+    found = found.agg(
+        bind(F.sort_array(F.collect_set(F.when(~F.col("is_block"), stretch))), _merged).alias("runs"),
+        F.collect_set(F.when(F.col("is_block"), stretch)).alias("blocks"),
+    )
+    blocks = F.transform("blocks", lambda block: _trimmed(block, F.col("runs"), min_words))
+    runs = bind(F.sort_array(F.concat("runs", blocks)), _merged)
+    long_runs = F.filter(runs, lambda run: run["n_repeated"] >= min_words)
+    cuts = F.transform(long_runs, lambda run: run.dropFields("n_repeated"))
+    return found.select(*ROW_KEY, once(cuts).alias("cuts")).where(F.size("cuts") > 0)
+
+
+def _trimmed(block: Column, runs: Column, min_words: int) -> Column:
+    """A block without what lies outside the outermost ``runs`` that touch it, unless that leaves too few words."""
+    touching = F.filter(runs, lambda run: (run["first"] <= _end(block)) & (_end(run) >= block["first"]))
+    first = F.greatest(block["first"], F.array_min(touching["first"]))
+    n_words = F.least(_end(block), F.array_max(F.transform(touching, _end))) - first
+    return F.when(n_words >= min_words, block.withField("first", first).withField("n_words", n_words)).otherwise(block)
+
+
+def _end(stretch: Column) -> Column:
+    return stretch["first"] + stretch["n_words"]
+
+
 def _merged(stretches: Column) -> Column:
-    """Sorted stretches, with those that touch or overlap joined."""
+    """Sorted stretches, with those that touch or overlap joined and their ``n_repeated`` added up."""
 
     def add(state: Column, stretch: Column) -> Column:
         last = state["last"]
         reach = F.greatest(last["n_words"], stretch["first"] + stretch["n_words"] - last["first"])
         begun = F.struct(closed(state).alias("cuts"), stretch.alias("last"))
         touches = stretch["first"] <= last["first"] + last["n_words"]
-        return F.when(touches, state.withField("last.n_words", reach)).otherwise(begun)
+        joined = last.withField("n_words", reach).withField("n_repeated", last["n_repeated"] + stretch["n_repeated"])
+        return F.when(touches, state.withField("last", joined)).otherwise(begun)
 
     def closed(state: Column) -> Column:
         return F.array_append(state["cuts"], state["last"])
 
-    cut = "struct<first: long, n_words: long>"
-    start = F.struct(F.array(), stretches[0]).cast(f"struct<cuts: array<{cut}>, last: {cut}>")
-    return F.aggregate(stretches, start, add, closed)
+    cut = "struct<first: long, n_words: long, n_repeated: long>"
+    opening = F.get(stretches, 0).withField("n_repeated", F.lit(0))
+    start = F.struct(F.array(), opening).cast(f"struct<cuts: array<{cut}>, last: {cut}>")
+    return F.array_compact(F.aggregate(stretches, start, add, closed))
 
 
 def _remaining_text() -> Column:

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -14,20 +14,42 @@ from tests.tables import rows_of
 
 def plain_remainders(rows, min_words=50):
     """Each document's id and remaining words, by comparing all paragraphs and listing all windows."""
-    paragraphs, owners, removed = [], {}, set()
+    paragraphs, blocks, owners, removed = [], set(), {}, set()
     for doc_id, text in sorted(rows):
         words, first = text.lower().split(), 0
         for start in range(len(words) - min_words + 1):
             if owners.setdefault(tuple(words[start : start + min_words]), doc_id) < doc_id:
                 removed.update((doc_id, position) for position in range(start, start + min_words))
-        for line in map(str.split, text.lower().split("\n")):
-            if len(line) >= min_words:
-                paragraphs.append(((doc_id, first, len(line)), set(zip(*(line[i:] for i in range(5))))))
-            first += len(line)
+        spans, lengths = [], [len(line.split()) for line in text.split("\n") if line.split()]
+        for is_short, run in groupby(lengths, lambda length: length < min_words):
+            start = first
+            for length in run:
+                spans.append((first, length))
+                first += length
+            if is_short and first - start >= min_words:
+                spans.append((start, first - start))
+                blocks.add((doc_id, start, first - start))
+        for start, length in spans:
+            part = words[start : start + length]
+            paragraphs.append(((doc_id, start, length), set(zip(*(part[i:] for i in range(5)))) or {tuple(part)}))
     links = ((a, b) for (a, x), (b, y) in combinations(paragraphs, 2) if 9 * len(x & y) >= 4 * (len(x) + len(y)))
-    for (doc_id, first, n_words), (owner, _, _) in plain_components(links).items():
-        if owner < doc_id:
-            removed.update((doc_id, position) for position in range(first, first + n_words))
+    clusters, repeated, counted = plain_components(links), set(removed), set(removed)
+    for paragraph, root in sorted(clusters.items(), key=lambda entry: entry[0] in blocks):
+        doc_id, first, n_words = paragraph
+        earlier = max((length for (n, _, length), other in clusters.items() if other == root and n < doc_id), default=0)
+        positions = [(doc_id, position) for position in range(first, first + n_words)]
+        if paragraph not in blocks and earlier:
+            repeated.update(positions)
+            counted.update(positions[:earlier])
+        elif earlier >= min_words:
+            known = [position for position in range(first - 1, first + n_words + 1) if (doc_id, position) in repeated]
+            inner = [(n, position) for n, position in positions if known and known[0] <= position <= known[-1]]
+            for marked in (repeated, counted):
+                marked.update(inner if len(inner) >= min_words else positions)
+    for _, run in groupby(enumerate(sorted(repeated)), lambda entry: (entry[1][0], entry[1][1] - entry[0])):
+        positions = {position for _, position in run}
+        if len(positions & counted) >= min_words:
+            removed |= positions
     return [(n, [word for i, word in enumerate(text.split()) if (n, i) not in removed]) for n, text in sorted(rows)]
 
 
@@ -69,6 +91,28 @@ def test_cuts_keep_the_layout_and_leave_every_other_row_as_it_is(spark):
     assert rows_of(remaining) == rows_of(expected)
 
 
+def test_a_near_copy_that_spans_short_lines_is_cut_and_lone_short_lines_stay(spark):
+    first, second, third = prose(1, 20), prose(2, 27), prose(3, 20)
+    rows = [
+        (1, f"{first}\n{second}\nSo far\n{third}"),
+        (2, f"Head\n{first}\n{edited(second, 26)}\n\nSo far\n{third}\nfoot"),
+        (3, f"{first}\n{prose(4, 9)}\n{second}\n{prose(5, 9)}\n{third}"),
+        (4, f"{first}\n{edited(second, 0)}\nSo far"),
+    ]
+    expected = [(n, 69, "Head\nfoot") if n == 2 else (n, 0, text) for n, text in rows]
+    assert rows_of(report_repeats(documents_of(spark, rows)), "doc_id", "removed_words", "text") == expected
+
+
+def test_short_lines_that_are_alike_only_together_are_cut(spark):
+    first, second, third = prose(1, 40), prose(2, 20), prose(3, 40)
+    rows = [
+        (1, f"{first}\n{second}\n{third}"),
+        (2, f"Head\n{first}\n{edited(second, 8, 11)}\n{third}"),
+        (3, f"{first} {edited(second, 8, 11)} {third}".replace(" ", "\n")),
+    ]
+    assert remainders(report_repeats(documents_of(spark, rows))) == [(1, rows[0][1].split()), (2, ["Head"]), (3, [])]
+
+
 def test_the_query_equals_a_plain_search(spark, tiny_data):
     rows = rows_of(queries.load_table(spark, tiny_data, "documents"), "doc_id", "text")
     report, expected = queries.repeated_passages(spark, tiny_data), plain_remainders(rows)
