@@ -6,7 +6,8 @@ from it to the body is the threshold that other regions must reach to count as c
 ``article`` element, that element gives the extent instead.
 
 Density cannot tell a short article from an advert of the same length, so what the markup itself declares to be a menu,
-an advert, a comment and the like is set aside first.
+an advert, a comment and the like is set aside first. Away from the heart, a region that has nothing but boxes which end
+in a link such as "Accept" or "Reply" is left out too. No region is left out for its size.
 """
 
 from __future__ import annotations
@@ -39,8 +40,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "category-social" describe the article instead of naming a part of the page.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|category|tag)[-_]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# A further region must have this share of the best region's density sum, unless it is marked up like that one.
-_SMALLEST_REGION = 0.5
+# Blocks that hold running text without being paragraphs.
+_ITEMS = frozenset("caption dd dt figcaption li td th".split())
 
 
 def main_text(html: Column | str) -> Column:
@@ -60,7 +61,7 @@ def main_text(html: Column | str) -> Column:
 def extract(html: str) -> str:
     """The main text of one page."""
     page = Page(html.removeprefix("\ufeff"))
-    kept = [*Densities(page.elements).content(), True]
+    kept = [*Densities(page).content(), True]
     return " ".join("".join(text for number, text in page.runs if kept[number]).split())
 
 
@@ -76,8 +77,9 @@ def composite_density(characters: int, tags: int, link_characters: int, links: i
 class Densities:
     """The counts, ``density`` and ``density_sum`` of each element, by its number. Furniture counts for nothing."""
 
-    def __init__(self, elements: list[Element]):
-        self._elements = elements
+    def __init__(self, page: Page):
+        self._elements = elements = page.elements
+        self._runs = page.runs
         self._article, self._in_link, self._furniture = self._context()
         self._count()
         if self._spare_wrappers():
@@ -108,27 +110,52 @@ class Densities:
         return kept
 
     def _regions(self, best: Element, peaks: list[int | None]) -> set[int]:
-        """The best subtrees of all elements that can be reached from the body without falling below the threshold."""
+        """The heart, and what branches off its path to the body and reaches the threshold or continues the story."""
         path, element = set(), best
         while element:
             path.add(element.number)
             element = element.parent
         threshold = min(self.density[number] for number in path)
-        reached, regions = {0}, {best.number}
+        story = best
+        while story.parent and self.characters[story.parent.number] == self.characters[story.number]:
+            story = story.parent
+        regions, outside_widgets = {best.number}, self._outside_widgets()
         for element in self._elements[1:]:
-            number, peak = element.number, peaks[element.number]
-            if element.parent.number in reached and self.density[number] >= threshold:
-                reached.add(number)
-                if peak and self.density_sum[peak] >= _SMALLEST_REGION * self.density_sum[best.number]:
-                    regions.add(peak)
+            number, parent = element.number, element.parent.number
+            if parent not in path or number in path or parent == best.number:
+                continue
+            beside, prose = element.parent is story.parent, self._prose[number] == self.characters[number]
+            # Density grows with length, so a short part that is all prose is measured by its sum as well.
+            dense = max(self.density[number], prose * self.density_sum[peaks[number] or number]) >= threshold
             alike = element.tag == best.tag and element.attributes == best.attributes
             alike = alike and (best.attributes or best.tag == "section")
-            if element.parent is best.parent and (alike or element.tag in _PROSE and element.parent.number):
-                regions.add(number)
-            elif element.tag == "h1" and element.parent.number in path:
+            continues = element.tag == "h1" or beside and (alike or prose and parent)
+            if continues or dense and (beside or outside_widgets[number]):
                 regions.add(number)
         return regions
 
+    def _outside_widgets(self) -> list[bool]:
+        """Whether each element has text besides headings and widgets.
+
+        A widget is a container of one paragraph at most that ends in a link of its own, like "Accept" or "Reply".
+        """
+        last = [-1] * len(self._elements)
+        for position, (number, text) in enumerate(self._runs):
+            if text.strip():
+                last[number] = position
+        found = [e.characters > 0 and self._elements[e.block].tag not in HEADINGS for e in self._elements]
+        paragraphs = [int(e.tag in ("p", "br") or e.block == e.number and found[e.number]) for e in self._elements]
+        for element in self._elements[:0:-1]:
+            number, parent = element.number, element.parent.number
+            if found[number] and element.tag in _CONTAINERS and paragraphs[number] <= 1:
+                ending = self._elements[self._runs[last[number]][0]]
+                found[number] = not (self._in_link[ending.number] and ending.block == number)
+            if not self._furniture[number]:
+                found[parent] |= found[number]
+                last[parent] = max(last[parent], last[number])
+                paragraphs[parent] += paragraphs[number]
+        return found
+
     def _peaks(self) -> list[int | None]:
         """For each element, the container within it that has the largest density sum."""
         sums = self.density_sum
@@ -155,12 +182,16 @@ class Densities:
     def _count(self) -> None:
         self.characters = [element.characters for element in self._elements]
         self.link_characters = [n * linked for n, linked in zip(self.characters, self._in_link)]
+        blocks = [self._elements[element.block].tag for element in self._elements]
+        counts = zip(self.characters, blocks, self._in_link)
+        self._prose = [n * (block in _PROSE or block in _ITEMS and not linked) for n, block, linked in counts]
         self.tags, self.links = [0] * len(self._elements), [0] * len(self._elements)
         for element in self._elements[:0:-1]:
             number, parent = element.number, element.parent.number
             if not self._furniture[number]:
                 self.characters[parent] += self.characters[number]
                 self.link_characters[parent] += self.link_characters[number]
+                self._prose[parent] += self._prose[number]
                 self.tags[parent] += self.tags[number] + 1
                 self.links[parent] += self.links[number] + (element.tag == "a")
 

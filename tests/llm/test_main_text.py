@@ -53,6 +53,22 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{LAYOUTS[layout]}</body>") == STORY
 
 
+@pytest.mark.parametrize("menu", ["", f"<nav>{LINKS}</nav>", f"<div>{LINKS}</div>"], ids=["none", "marked", "unmarked"])
+@pytest.mark.parametrize("n_paragraphs", [11, 40])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=intro>{}</div><div class=story>{}</div>",
+        "<main><div class=intro>{}</div><div class=story>{}</div></main>",
+        "<div><div class=intro>{}</div></div><div><div class=story>{}</div><div><a>Print</a></div></div>",
+    ],
+)
+def test_a_story_split_unevenly_over_different_containers_is_whole(layout, n_paragraphs, menu):
+    paragraphs = [prose(n, 60) for n in range(n_paragraphs)]
+    parts = ("".join(f"<p>{text}</p>" for text in part) for part in (paragraphs[:3], paragraphs[3:]))
+    assert extract(menu + layout.format(*parts)) == " ".join(paragraphs)
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
