@@ -2,8 +2,8 @@
 
 Content has many characters for each tag and few of them in links. Every element gets such a density, and the sum of
 its children's densities. The container with the largest sum is the heart of the page. The lowest density on the path
-from it to the body is the threshold that other regions must reach to count as content too. If the heart lies in an
-``article`` element, that element gives the extent instead.
+from it to the body is the threshold that other regions must reach to count as content too. An ``article`` element
+around the heart is only a hint: running text in it, or in the articles beside it, counts even below the threshold.
 
 Density cannot tell a short article from an advert of the same length, so what the markup itself declares to be a menu,
 an advert, a comment and the like is set aside first. Away from the heart, a region that has nothing but boxes which end
@@ -101,39 +101,51 @@ class Densities:
         """Whether each element's own text belongs to the article."""
         peaks = self._peaks()
         best = self._elements[peaks[0]]
-        article = self._article[best.number]
-        regions = {article} if article else self._regions(best, peaks)
+        path, element = set(), best
+        while element:
+            path.add(element.number)
+            element = element.parent
+        regions = self._regions(best, path, peaks)
         kept = [0 in regions]
         for element in self._elements[1:]:
             inside = element.number in regions or kept[element.parent.number]
             kept.append(inside and not self._furniture[element.number] and not self._is_link_list(element))
+        for number in path:
+            kept[number] |= self._article[number] > 0 and not self._is_link_list(self._elements[number])
         return kept
 
-    def _regions(self, best: Element, peaks: list[int | None]) -> set[int]:
+    def _regions(self, best: Element, path: set[int], peaks: list[int | None]) -> set[int]:
         """The heart, and what branches off its path to the body and reaches the threshold or continues the story."""
-        path, element = set(), best
-        while element:
-            path.add(element.number)
-            element = element.parent
         threshold = min(self.density[number] for number in path)
-        story = best
+        story = self._elements[self._article[best.number] or best.number]
         while story.parent and self.characters[story.parent.number] == self.characters[story.number]:
             story = story.parent
+        earlier = self._elements[: best.number]
+        headline = max((e.number for e in earlier if e.tag == "h1" and not self._furniture[e.number]), default=math.inf)
         regions, outside_widgets = {best.number}, self._outside_widgets()
         for element in self._elements[1:]:
             number, parent = element.number, element.parent.number
             if parent not in path or number in path or parent == best.number:
                 continue
-            beside, prose = element.parent is story.parent, self._prose[number] == self.characters[number]
+            beside = element.parent is story.parent or parent >= story.number
+            prose = self._prose[number] == self.characters[number]
             # Density grows with length, so a short part that is all prose is measured by its sum as well.
             dense = max(self.density[number], prose * self.density_sum[peaks[number] or number]) >= threshold
             alike = element.tag == best.tag and element.attributes == best.attributes
             alike = alike and (best.attributes or best.tag == "section")
             continues = element.tag == "h1" or beside and (alike or prose and parent)
-            if continues or dense and (beside or outside_widgets[number]):
+            leads = prose and number < best.number and (beside or number > headline)
+            hinted = beside and self._article[best.number] and self._is_article_text(element, peaks[number])
+            if continues or leads or hinted or dense and (beside or outside_widgets[number]):
                 regions.add(number)
         return regions
 
+    def _is_article_text(self, element: Element, peak: int | None) -> bool:
+        """Whether an element is part of an article and, if it is a container, mostly running text."""
+        mostly_prose = 2 * self._prose[element.number] > self.characters[element.number]
+        is_box = element.tag in _CONTAINERS and element.tag != "article" and not mostly_prose
+        return self._article[peak or element.number] > 0 and not is_box
+
     def _outside_widgets(self) -> list[bool]:
         """Whether each element has text besides headings and widgets.
 
@@ -172,11 +184,12 @@ class Densities:
 
     def _context(self) -> tuple[list[int], list[bool], list[bool]]:
         """For each element: the outermost article around it or 0, whether it is in a link, and whether furniture."""
-        article, in_link, furniture = [0], [False], [False]
+        article, in_main, in_link, furniture = [0], [False], [False], [False]
         for element in self._elements[1:]:
             article.append(article[element.parent.number] or element.number * (element.tag == "article"))
             in_link.append(in_link[element.parent.number] or element.tag == "a")
-            furniture.append(_is_furniture(element, in_article=article[-1] > 0))
+            in_main.append(in_main[element.parent.number] or element.tag == "main")
+            furniture.append(_is_furniture(element, in_article=article[-1] > 0 or in_main[-1]))
         return article, in_link, furniture
 
     def _count(self) -> None:

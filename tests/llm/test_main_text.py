@@ -38,6 +38,13 @@ LAYOUTS = {
         f"<div class=k6><h3>More</h3>{LINKS}<p>{prose(6, 20)}</div></div>"
         f"<div class=k7>{f'<div><span>reader</span><p>{prose(5, 30)}</p><a>Reply</a></div>' * 6}</div><div>2025</div>"
     ),
+    "live blog": (
+        f"<nav>{LINKS}</nav><main><h1>Title</h1><article id=a><p>{FIRST}<p>{SECOND}</article>"
+        f"<article id=b><p>Short.</article><article id=c><p>{THIRD}</article></main>"
+    ),
+    "lead outside the article": f"<h1>Title</h1><p>{FIRST}</p><article><p>{SECOND}<p>Short.<p>{THIRD}</article>{LINKS}",
+    "header outside the article": f"<main><header><h1>Title</h1></header><article>{BODY}</article></main>",
+    "box in the article": f"<article><h1>Title</h1><div>{BODY}</div><div>3 votes so far <a>Vote</a></div></article>",
     "inside a form": f"<form><div class='page has-sidebar'><nav>{LINKS}</nav><div><h1>Title</h1>{BODY}</div></form>",
 }
 
