@@ -76,6 +76,12 @@ def test_a_story_split_unevenly_over_different_containers_is_whole(layout, n_par
     assert extract(menu + layout.format(*parts)) == " ".join(paragraphs)
 
 
+def test_short_articles_beside_a_long_one_are_kept():
+    entries = [[FIRST], [prose(n, 60) for n in range(3, 7)], [SECOND, THIRD]]
+    articles = "".join(f"<article id=e{n}><p>{'<p>'.join(entry)}</article>" for n, entry in enumerate(entries))
+    assert extract(f"<main>{articles}</main>") == " ".join(text for entry in entries for text in entry)
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
