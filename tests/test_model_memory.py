@@ -31,3 +31,8 @@ def long_vectors(spark, monkeypatch):
 def test_long_vectors_are_assigned_in_small_blocks(long_vectors):
     assigned = Centroids.of_labels(long_vectors).assign(long_vectors)
     assert rows_of(assigned, "id", "cluster", "sq_distance") == [(n, n % 2, 0.0) for n in range(100)]
+
+
+def test_cluster_totals_of_long_vectors_are_added_up_in_small_blocks(long_vectors):
+    totals = kmeans.step(long_vectors, Centroids.of_labels(long_vectors)).centroids.totals()
+    assert rows_of(totals) == [(k, feature, 50.0 * (k + 1), 50) for k in (0, 1) for feature in range(WIDTH)]
