@@ -56,3 +56,8 @@ def test_a_long_stop_list_within_the_budget_shuffles_no_token(four_articles, mon
     removed = stopwords.remove_terms(corpus, stop_terms)
     assert "Exchange" not in plan_of(removed)
     assert rows_of(removed) == inlined
+
+
+def test_the_batch_classifier_tokenizes_archive_and_feed_once_each(spark, awkward_data, plans):
+    plans.append(plan_of(named_queries()["classify_unlabelled"](spark, awkward_data)))
+    assert sum(plan.count("regexp_extract_all") for plan in plans) == 2
