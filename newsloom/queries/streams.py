@@ -56,9 +56,11 @@ STREAM_WORDCLOUDS_SQL = f"WITH {sql.TRAINING}, {sql.clouds(0.02, 100)} FROM clou
 def stream_classify_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Label the feed as it arrives, with an SVM that is trained on the archive and stored beforehand."""
     store = _model_store(spark, data_dir, output, "stream_classify")
+    # A resumed run that has its vocabulary reads the archive's words once at most, and need not save them.
+    corpus = inputs.archive_corpus if store.has("vocabulary") else inputs.saved_training_corpus
     training, feed = concurrently(
         spark,
-        lambda: TrainingSet.staged(inputs.archive_corpus(spark, data_dir), "article_id", store),
+        lambda: TrainingSet.staged(corpus(spark, data_dir), "article_id", store),
         lambda: table_stream(data_dir, "incoming_articles", store),
     )
     model = store.stage("model", lambda: train_svm(training.count_vectors(), range(training.labels.size)))

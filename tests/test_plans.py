@@ -61,3 +61,8 @@ def test_a_long_stop_list_within_the_budget_shuffles_no_token(four_articles, mon
 def test_the_batch_classifier_tokenizes_archive_and_feed_once_each(spark, awkward_data, plans):
     plans.append(plan_of(named_queries()["classify_unlabelled"](spark, awkward_data)))
     assert sum(plan.count("regexp_extract_all") for plan in plans) == 2
+
+
+def test_the_stream_classifier_tokenizes_the_archive_once(spark, awkward_data, plans):
+    named_queries()["stream_classify_articles"](spark, awkward_data)
+    assert sum(plan.count("regexp_extract_all") for plan in plans if "published_at" not in plan) == 1
