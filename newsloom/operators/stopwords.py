@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import unicode_lower
-from newsloom.operators.blocks import owners_of, split_by_owner
+from newsloom.operators.blocks import bounded, owners_of, split_by_owner
 from newsloom.operators.corpus import carried_columns
 from newsloom.operators.lookup import Lookup
 from newsloom.operators.ordering import with_row_key
@@ -64,7 +64,7 @@ def _without_head(corpus: DataFrame, head: TermIndex) -> DataFrame:
     position = corpus.columns.index("tokens")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "tokens"):
             tokens = batch["tokens"].flatten()
             stays = head.places(tokens) < 0
             kept = split_by_owner(tokens.filter(stays), owners_of(batch["tokens"])[stays], len(batch))
