@@ -36,3 +36,8 @@ def test_long_vectors_are_assigned_in_small_blocks(long_vectors):
 def test_cluster_totals_of_long_vectors_are_added_up_in_small_blocks(long_vectors):
     totals = kmeans.step(long_vectors, Centroids.of_labels(long_vectors)).centroids.totals()
     assert rows_of(totals) == [(k, feature, 50.0 * (k + 1), 50) for k in (0, 1) for feature in range(WIDTH)]
+
+
+def test_a_step_with_joined_means_moves_long_vectors_in_small_blocks(long_vectors, tight_budget):
+    moved = kmeans.run(long_vectors, steps=1)
+    assert rows_of(moved, "id", "cluster", "sq_distance") == [(n, n % 2, 0.0) for n in range(100)]
