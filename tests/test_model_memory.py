@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -11,6 +13,8 @@ from newsloom.operators.vectors import Vectors
 from tests.tables import rows_of
 
 WIDTH = 4000
+N_CLUSTERS = 32
+IDS_PER_ROW = 1000
 
 
 @pytest.fixture
@@ -28,6 +32,41 @@ def long_vectors(spark, monkeypatch):
     return Vectors.from_dense(rows.selectExpr("*", f"array_repeat(label + 1, {WIDTH}) AS x"), "id", "x", WIDTH)
 
 
+@pytest.fixture
+def small_workers(spark, monkeypatch):
+    """A task fails if it allocates more than 24 MiB at a time, broadcasts included."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def map_within_limit(frame, task, schema):
+        def traced(batches):
+            tracemalloc.start()
+            try:
+                yield from task(batches)
+                peak = tracemalloc.get_traced_memory()[1]
+            finally:
+                tracemalloc.stop()
+            if peak > 24 * 1024**2:
+                raise MemoryError(f"a task took {peak} bytes")
+
+        return map_in_arrow(frame, traced, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_within_limit)
+
+
+@pytest.fixture(params=[4, 10], ids=["broadcast", "joined"])
+def wide_vectors(spark, request):
+    """Some rows per cluster, each with terms of its own, so that the means are wide and mostly zero."""
+    n_rows = N_CLUSTERS * request.param
+    rows = spark.range(n_rows, numPartitions=20).selectExpr(
+        "id",
+        f"id % {N_CLUSTERS} AS label",
+        f"sequence(id * {IDS_PER_ROW}, (id + 1) * {IDS_PER_ROW} - 1, 100) AS feature_indices",
+        f"array_repeat(1D, {IDS_PER_ROW // 100}) AS feature_values",
+    )
+    return Vectors(rows, "id", n_rows * IDS_PER_ROW).checkpoint()
+
+
 def test_long_vectors_are_assigned_in_small_blocks(long_vectors):
     assigned = Centroids.of_labels(long_vectors).assign(long_vectors)
     assert rows_of(assigned, "id", "cluster", "sq_distance") == [(n, n % 2, 0.0) for n in range(100)]
@@ -41,3 +80,10 @@ def test_cluster_totals_of_long_vectors_are_added_up_in_small_blocks(long_vector
 def test_a_step_with_joined_means_moves_long_vectors_in_small_blocks(long_vectors, tight_budget):
     moved = kmeans.run(long_vectors, steps=1)
     assert rows_of(moved, "id", "cluster", "sq_distance") == [(n, n % 2, 0.0) for n in range(100)]
+
+
+def test_cluster_totals_need_no_room_per_term_and_cluster(wide_vectors, small_workers):
+    totals = kmeans.step(wide_vectors, Centroids.of_labels(wide_vectors)).centroids.totals()
+    n_docs = wide_vectors.width // IDS_PER_ROW // N_CLUSTERS
+    expected = [(term // IDS_PER_ROW % N_CLUSTERS, term, 1.0, n_docs) for term in range(0, wide_vectors.width, 100)]
+    assert rows_of(totals) == sorted(expected)
