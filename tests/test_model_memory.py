@@ -9,7 +9,10 @@ import pytest
 
 from newsloom.operators import kmeans
 from newsloom.operators.kmeans import Centroids
+from newsloom.operators.lookup import Lookup
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vectors import Vectors
+from newsloom.session import small_table
 from tests.tables import rows_of
 
 WIDTH = 4000
@@ -87,3 +90,17 @@ def test_cluster_totals_need_no_room_per_term_and_cluster(wide_vectors, small_wo
     n_docs = wide_vectors.width // IDS_PER_ROW // N_CLUSTERS
     expected = [(term // IDS_PER_ROW % N_CLUSTERS, term, 1.0, n_docs) for term in range(0, wide_vectors.width, 100)]
     assert rows_of(totals) == sorted(expected)
+
+
+def test_a_step_needs_no_room_per_term_and_cluster(wide_vectors, small_workers):
+    n_rows = wide_vectors.width // IDS_PER_ROW
+    distance = pytest.approx(10 * (1 - N_CLUSTERS / n_rows), rel=1e-12)
+    moved = kmeans.run(wide_vectors, steps=1)
+    assert rows_of(moved, "id", "cluster", "sq_distance") == [(n, n % N_CLUSTERS, distance) for n in range(n_rows)]
+
+
+def test_a_large_vocabulary_takes_little_room_beside_its_text(spark, small_workers):
+    terms = Lookup.measured(spark.range(800_000).selectExpr("concat('word', id) AS term", "id"), "term")
+    corpus = small_table(spark, [(1, ["word799999", "unknown", "word7", "word7"])], "id long, tokens array<string>")
+    assert terms.fits_budget
+    assert rows_of(Vectorizer.of(terms, "id", 800_000).apply(corpus).rows) == [(1, [7, 799_999], [2.0, 1.0])]

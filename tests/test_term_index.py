@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from newsloom.operators import term_index
 from newsloom.operators.term_index import TermIndex
@@ -28,3 +29,12 @@ def test_terms_that_share_a_hash_are_told_apart(spark, monkeypatch):
     places = index.places(pa.array(["café", "", "goal", "café", "vote", None]))
     assert index.column("term")[places[:4]].tolist() == ["café", "", "goal", "café"]
     assert places[4:].tolist() == [-1, -1]
+
+
+@pytest.mark.parametrize("ids", [(3, 3), (-5, 7), (0, 2**31 - 1), (-(2**40), 1), (1, 2**40)])
+def test_columns_keep_their_exact_values(spark, ids):
+    rows = [("goal", ids[0], 0.1), ("vote", ids[1], 0.1)]
+    index = TermIndex(small_table(spark, rows, "term string, id long, x double"))
+    places = index.places(pa.array(["goal", "vote"]))
+    assert index.column("id")[places].tolist() == list(ids)
+    assert index.column("x")[places].tolist() == [0.1, 0.1]
