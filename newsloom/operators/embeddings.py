@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.operators.blocks import owners_of, to_lists
@@ -71,9 +71,11 @@ def learn_word_vectors(
     place = {"round": F.pmod("draw", F.lit(rounds)), "shard": F.pmod(F.hash("draw"), F.lit(n_shards))}
     sentences = sentences.withColumns(place)
     uses = token_rows(sentences.select(*place, "tokens")).groupBy("term", *place).count()
-    terms = uses.groupBy("term").agg(F.sum("count").alias("term_count"), F.min(F.struct(*place)).alias("first_use"))
-    terms = terms.where(F.col("term_count") >= min_count).withColumn("hash", F.xxhash64(F.lit(seed), "term"))
-    uses = checkpoint(uses.drop("count").join(terms, "term"))
+    # A term has one row per round and shard at most, however frequent it is.
+    of_term = Window.partitionBy("term")
+    totals = {"term_count": F.sum("count").over(of_term), "first_use": F.min(F.struct(*place)).over(of_term)}
+    uses = uses.withColumns(totals).where(F.col("term_count") >= min_count).drop("count")
+    uses = checkpoint(uses.withColumn("hash", F.xxhash64(F.lit(seed), "term")))
 
     training = _Training(dimensions, window, negatives, step_size, passes * rounds, seed)
     model = small_table(corpus.sparkSession, [], _MOVE_SCHEMA)

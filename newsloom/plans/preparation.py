@@ -12,7 +12,7 @@ from newsloom.operators.vectors import Vectors
 from newsloom.operators.word_bags import WordBags
 from newsloom.plans.training_set import TrainingSet
 from newsloom.session import concurrently
-from newsloom.sources.articles import parse_articles, unlabelled
+from newsloom.sources.articles import labelled, parse_articles, unlabelled
 from newsloom.sources.store import Store, fingerprint
 
 
@@ -28,7 +28,7 @@ def prepare_features(lines: DataFrame, output: str, hash_width: int = 1000, stop
     training = TrainingSet.staged(corpus, "line_id", store)
     concurrently(
         store.spark,
-        lambda: _stage_word_bags(training, store, stopword_ratio),
+        lambda: _stage_word_bags(corpus, training, store, stopword_ratio),
         lambda: stage_term_counts(corpus, training, store),
         lambda: store.stage("train_hashed", lambda: hashed_vectors(training.corpus, "line_id", hash_width)),
     )
@@ -48,17 +48,17 @@ def stage_corpus(lines: DataFrame, store: Store) -> DataFrame:
 
 def stage_term_counts(corpus: DataFrame, training: TrainingSet, store: Store) -> list[Vectors]:
     """Stage the count vectors of the labelled lines as ``train_tf`` and of the others as ``test_tf``."""
-    return concurrently(
-        store.spark,
-        lambda: store.stage("train_tf", training.count_vectors),
-        lambda: store.stage("test_tf", lambda: training.vectorizer.apply(unlabelled(corpus), "line_id")),
-    )
+    # Side by side, each stage would fetch and broadcast the vocabulary for a vectorizer of its own.
+    return [
+        store.stage("train_tf", training.count_vectors),
+        store.stage("test_tf", lambda: training.vectorizer.apply(unlabelled(corpus), "line_id")),
+    ]
 
 
-def _stage_word_bags(training: TrainingSet, store: Store, stopword_ratio: float) -> None:
+def _stage_word_bags(corpus: DataFrame, training: TrainingSet, store: Store, stopword_ratio: float) -> None:
     def learn() -> DataFrame:
         stop_terms = corpus_stop_terms(training.vocabulary, stopword_ratio)
-        return learn_word_vectors(remove_terms(training.corpus.select("line_id", "tokens"), stop_terms, "line_id"))
+        return learn_word_vectors(remove_terms(labelled(corpus).select("line_id", "tokens"), stop_terms, "line_id"))
 
     word_vectors = store.stage("word_vectors", learn)
     bags = store.stage("word_bags", lambda: WordBags.fit(word_vectors))

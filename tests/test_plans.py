@@ -8,8 +8,12 @@ import pytest
 
 from newsloom.operators import stopwords
 from newsloom.operators.corpus import tokenize
+from newsloom.operators.embeddings import learn_word_vectors
+from newsloom.operators.vectorizer import Vectorizer
 from newsloom.operators.vocabulary import Vocabulary
 from newsloom.queries.catalog import named_queries
+from newsloom.session import small_table
+from newsloom.sources.store import Store
 from tests.tables import rows_of
 
 
@@ -66,3 +70,29 @@ def test_the_batch_classifier_tokenizes_archive_and_feed_once_each(spark, awkwar
 def test_the_stream_classifier_tokenizes_the_archive_once(spark, awkward_data, plans):
     named_queries()["stream_classify_articles"](spark, awkward_data)
     assert sum(plan.count("regexp_extract_all") for plan in plans if "published_at" not in plan) == 1
+
+
+def test_preparing_features_fetches_the_vocabulary_once_and_joins_labels_only_to_store_them(
+    spark, awkward_data, plans, monkeypatch
+):
+    fetched, counts = [], Vectorizer.counts
+    monkeypatch.setattr(Vectorizer, "counts", lambda vocabulary: fetched.append(vocabulary) or counts(vocabulary))
+    named_queries()["prepare_features"](spark, awkward_data)
+    assert len(fetched) == 1
+    assert sum(bool(re.search(r"Join \[name#", plan)) for plan in plans) == 3
+
+
+def test_word_vectors_count_their_tokens_once_whatever_the_rows_hold(spark, plans):
+    rows = [(1, ["oak", "elm"] * 2), (1, ["oak", "elm"] * 2), (None, ["oak", None, "elm", "ash"]), (2, []), (3, None)]
+    learned = learn_word_vectors(small_table(spark, rows, "line_id long, tokens array<string>"), dimensions=4)
+    assert rows_of(learned, "term", "term_count") == [("elm", 5), ("oak", 5)]
+    assert sum(plan.count("Generate posexplode") for plan in plans) == 1
+
+
+@pytest.mark.parametrize(("ratio", "ids"), [(0, []), (0.2, [5, 6]), (0.8, range(8)), (1, range(10))])
+def test_the_scan_for_stop_terms_skips_the_rarer_ones(spark, tmp_path, ratio, ids):
+    terms = small_table(spark, [(f"term{n}", n, 1) for n in range(10)], "term string, term_id long, df long")
+    vocabulary = Store(spark, str(tmp_path)).keep("vocabulary", Vocabulary(terms, 10, 1, 600, n_merged=3))
+    widespread = vocabulary.most_widespread(ratio)
+    assert rows_of(widespread, "term_id") == [(n,) for n in ids]
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(term_id", plan_of(widespread))
