language_id: count n-grams for the model without sorting them

Symptom: Language identification spent four fifths of its CPU in Python, about the same per text for fitting as for scoring.
Evidence: On 0.51 GB, Python took 98 of 121 CPU seconds; fitting sorted all n-grams into counts per text, only to add those up per language.
Fix: Fitting adds each n-gram straight to its language's row, and the hashing that scoring shares works in place with fewer copies.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 242 -> 252 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1428 -> 1157 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 12.19 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 189 -> 140 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -39,23 +39,27 @@ class NGrams:
         if SLICE_ROWS << self.bits > 2**32:
             raise ValueError(f"too many buckets: 2 ** {self.bits}")
 
-    def count(self, characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of texts by buckets, as rows, columns and counts in row order."""
+    def cells(self, characters: Characters, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, the flat place of every n-gram in a matrix of buckets where text ``i`` has ``rows[i]``."""
         letters = characters.kinds == LETTER
-        kept = letters.copy()
-        kept[1:] |= letters[:-1]
-        codes = (characters.lower * letters)[kept]
-        sizes = np.add.reduceat(kept, characters.text_starts[:-1], dtype=np.intp)
-        rows = np.repeat(np.arange(len(sizes), dtype=np.uint32) << self.bits, sizes)
-        earlier = np.concatenate([np.zeros(self.longest, np.uint32), codes])
-        hashes, in_word, cells = np.zeros_like(codes), np.ones(len(codes), bool), []
+        row_starts = np.repeat(rows << self.bits, np.diff(characters.text_starts))
+        codes = np.concatenate([np.zeros(self.longest, np.uint32), characters.lower * letters])
+        is_letter = codes != 0
+        codes += 1
+        hashes, in_word = np.zeros(len(letters), np.uint32), letters | is_letter[self.longest - 1 : -1]
         for reach in range(self.longest):
-            leading = earlier[self.longest - reach :][: len(codes)]
-            hashes = ((hashes ^ hashes >> 15) + leading + 1) * np.uint32(GOLDEN >> 32)
-            cells.append((rows | hashes >> (32 - self.bits))[in_word if reach else codes != 0])
+            leading = slice(self.longest - reach, len(codes) - reach)
+            hashes ^= hashes >> 15
+            hashes += codes[leading]
+            hashes *= np.uint32(GOLDEN >> 32)
+            yield (row_starts | hashes >> (32 - self.bits)).compress(in_word if reach else letters)
             if reach:
-                in_word &= leading != 0
-        cells = np.concatenate(cells)
+                in_word &= is_letter[leading]
+
+    def count(self, characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sparse matrix of texts by buckets, as rows, columns and counts in row order."""
+        texts = np.arange(len(characters.text_starts) - 1, dtype=np.uint32)
+        cells = np.concatenate([*self.cells(characters, texts)])
         cells.sort()
         bounds = run_bounds(cells)
         distinct = cells[bounds[:-1]].astype(np.intp)
@@ -120,9 +124,9 @@ def fit_languages(documents: DataFrame, ngrams: NGrams = NGrams(), smoothing: fl
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, alphabet = np.zeros(n_cells, np.int64), Alphabet()
         for batch in text_batches(batches):
-            rows, buckets, counts = ngrams.count(Characters(decoded(batch["text"]), alphabet))
-            numbers = np.asarray(pc.index_in(batch["lang"], pa.array(languages)), np.intp)
-            np.add.at(totals, (numbers << ngrams.bits)[rows] + buckets, counts)
+            numbers = np.asarray(pc.index_in(batch["lang"], pa.array(languages)), np.min_scalar_type(n_cells))
+            for cells in ngrams.cells(Characters(decoded(batch["text"]), alphabet), numbers):
+                np.add.at(totals, cells, 1)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     counted = labelled.withColumn("text", utf8("text")).mapInArrow(count_task, "cell long, n long")

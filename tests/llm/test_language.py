@@ -9,6 +9,7 @@ import pytest
 
 from newsloom.llm import queries
 from newsloom.llm.language import UNKNOWN_ODDS, NGrams, fit_languages, keep_identified
+from newsloom.llm.words import Alphabet, Characters
 from tests.llm.corpora import SYLLABLES, awkward_rows, documents_of, prose
 from tests.tables import rows_of
 
@@ -34,6 +35,23 @@ def test_scores_equal_naive_bayes_over_spelled_out_ngrams(spark):
         assert guess.score == pytest.approx(max(joint.values()) / (sum(joint.values()) + unknown), rel=1e-5)
 
 
+@pytest.mark.parametrize("bits", [3, 17])
+def test_fitting_adds_up_odd_rows_without_counting_each_text_by_itself(spark, bits):
+    class Unsorted(NGrams):
+        def count(self, characters):
+            raise AssertionError("fitting needs no counts per text")
+
+    rows = [*awkward_rows(), (1, None, "fr", "a"), (2, "", "it", "a"), (3, "unknown", "und", "a")]
+    model = fit_languages(documents_of(spark, rows), Unsorted(bits=bits))
+    assert model.languages == ["de", "en", "it"]
+    assert np.exp(model.log_priors) == pytest.approx(np.array([2, 7, 1]) / 10)
+    for lang, log_likelihoods in zip(model.languages, model.log_likelihoods):
+        texts = [text for _, text, label, _ in rows if label == lang and text is not None]
+        _, buckets, counts = NGrams(bits=bits).count(Characters(texts, Alphabet()))
+        totals = np.bincount(buckets, counts, 2**bits) + 0.1
+        np.testing.assert_allclose(log_likelihoods, np.log(totals / totals.sum()), rtol=1e-6)
+
+
 def test_whole_texts_decide_and_letterless_or_foreign_ones_are_rejected(spark):
     training = [(n, prose(n, 40, lang), lang) for n in range(30) for lang in SYLLABLES]
     model = fit_languages(documents_of(spark, training + awkward_rows()))
