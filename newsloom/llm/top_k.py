top_inner_product_search: spend less on checking score bounds

Symptom: The search spent two thirds of its CPU in Python, nearly all of it on the lower and upper bounds of every query-vector pair.
Evidence: On 51,282 vectors Python took 9.4 of 14.5 CPU seconds; bounds were recomputed in doubles each time the unread part of the lists halved.
Fix: After the first check the lists are read much further between checks, and bounds use 32-bit floats whenever those are exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 167 -> 160 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 1811 -> 784 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 151 -> 56 s, peak JVM execution memory of a task 346 -> 346 MB; with hot keys, at 0.6 GB of input CPU 173 -> 152 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -86,18 +86,19 @@ def block_winners(
     seen, unseen = np.zeros_like(block), np.ones_like(block)
     asking, rows, winners, depth = np.arange(len(queries)), np.arange(n_rows), [], 0
     while len(asking):
-        deeper = depth + max(1, (n_rows - 2 * depth) // 4)
+        deeper = _next_depth(depth, n_rows)
         for entries in (slice(depth, deeper), slice(n_rows - deeper, n_rows - depth)):
             seen[holders[entries], dimensions], unseen[holders[entries], dimensions] = lists[entries], 0
         depth = deeper
 
         reach = queries[asking] * lists[[depth - 1, n_rows - depth], None]
         known = queries[asking] @ seen[rows].T
-        lower = np.where(open_pairs, known + reach.min(axis=0) @ unseen[rows].T, -np.inf)
-        upper = known + reach.max(axis=0) @ unseen[rows].T
         bars = floors[asking, None]
         if len(rows) >= k:
-            bars = np.maximum(bars, np.partition(lower, -k, axis=1)[:, [-k]])
+            lower = np.where(open_pairs, known + reach.min(axis=0) @ unseen[rows].T, -np.inf)
+            lower.partition(-k, axis=1)
+            bars = np.maximum(bars, lower[:, [-k]])
+        upper = known + reach.max(axis=0) @ unseen[rows].T
         open_pairs = open_pairs & (upper >= bars)
         if 2 * depth >= n_rows:
             above, tied = open_pairs & (upper > bars), open_pairs & (upper == bars)
@@ -107,12 +108,21 @@ def block_winners(
         query_no, row_no = open_pairs[decided].nonzero()
         winners.append([asking[decided][query_no], rows[row_no]])
         contested = open_pairs[~decided].any(axis=0)
-        asking, rows, open_pairs = asking[~decided], rows[contested], open_pairs[~decided][:, contested]
+        asking, rows, open_pairs = asking[~decided], rows[contested], open_pairs[~decided].compress(contested, axis=1)
     query_no, row_no = np.concatenate(winners, axis=1)
     scores = (queries[query_no] * block[row_no]).sum(axis=1)
     return np.array([query_no, row_no, scores], np.int64)[:, scores >= floors[query_no]], depth
 
 
+def _next_depth(depth: int, n_rows: int) -> int:
+    """How far from either end the lists are read before the bounds are checked again.
+
+    Reading serves all queries at once, while a check costs work for every pair. So the first check comes when half of
+    a list is read, and each later one when a sixteenth of the rest is left.
+    """
+    return depth + max(1, (n_rows - 2 * depth) * 15 // 32 if depth else n_rows // 4)
+
+
 def _usable(table: DataFrame) -> DataFrame:
     table = table.select(F.col("vec_id").cast("long"), once(F.col("vector").cast("array<long>")).alias("vector"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -122,9 +132,9 @@ def _usable(table: DataFrame) -> DataFrame:
 def _search_tile(asking: pa.Table, stored: pa.Table, width: int, k: int, skip_own_id: bool) -> pa.Table:
     query_ids, ids = asking["vec_id"].to_numpy(), stored["vec_id"].to_numpy()
     queries, vectors = _matrix(asking["vector"], width), _matrix(stored["vector"], width)
-    # Doubles are exact below 2**53 and far faster. Larger sums take Python's unbounded integers.
+    # Floats are exact below 2**24, doubles below 2**53, and both far faster than Python's unbounded integers.
     largest = width * int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0))
-    number = np.float64 if largest < 2**53 else object
+    number = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
     block_rows, found = max(min(_BLOCK_CELLS // width, 4096), 1), [np.empty((3, 0), np.int64)]
     for first in range(0, len(queries), _QUERIES_PER_PASS):
         chosen = slice(first, first + _QUERIES_PER_PASS)

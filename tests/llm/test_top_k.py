@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from newsloom.llm import queries, top_k
@@ -45,6 +46,35 @@ def test_reading_stops_early_once_no_outsider_can_qualify():
     assert depth <= 250
 
 
+def test_a_search_that_must_read_everything_checks_its_bounds_only_a_few_times(monkeypatch):
+    depths, next_depth = [], top_k._next_depth
+    monkeypatch.setattr(top_k, "_next_depth", lambda depth, n_rows: depths.append(depth) or next_depth(depth, n_rows))
+    tied = np.ones((4096, 4))
+    winners, depth = block_winners(tied[:1], tied, np.ones((1, 4096), bool), np.array([-np.inf]), 2)
+    assert (winners[1].tolist(), depth) == ([0, 1], 2048)
+    assert len(depths) <= 5
+
+
+@pytest.mark.parametrize(("top", "number"), [(2**23 - 1, np.float32), (2**24, np.float64)])
+def test_scores_take_the_narrowest_type_that_tells_them_apart(monkeypatch, top, number):
+    used = set()
+
+    def recording(asking, block, *others):
+        used.add(block.dtype)
+        return block_winners(asking, block, *others)
+
+    def tile(rows):
+        return pa.Table.from_pylist([{"vec_id": n, "hash": n, "vector": vector} for n, vector in rows])
+
+    monkeypatch.setattr(top_k, "block_winners", recording)
+    monkeypatch.setattr(top_k, "_BLOCK_CELLS", 6)
+    asking = [(7, [1, 1]), (8, [-1, -1]), (9, [])]
+    stored = [(0, [top, top - 2]), (1, []), (1, []), (2, [top]), (3, [top, top - 1]), (4, [top, top]), (7, [top, top])]
+    found = top_k._search_tile(tile(asking), tile(stored), 2, 2, True).drop_columns("query_hash").to_pylist()
+    assert [tuple(row.values()) for row in found] == [(q, n, score) for q, _, n, score in plain_top(asking, stored, 2)]
+    assert used == {np.dtype(number)}
+
+
 @pytest.mark.parametrize("tile_cells", [2**22, 120])
 def test_the_search_equals_scoring_every_pair_however_it_is_tiled(spark, monkeypatch, tile_cells):
     monkeypatch.setattr(top_k, "_BLOCK_CELLS", 300)
