language_id: list the languages without reading the texts

Symptom: Fitting decoded every training text twice, the first time only to list the languages and count their documents.
Evidence: On 0.51 GB that first scan took 3 JVM CPU seconds in both earlier measurements, to produce 128 rows.
Fix: The list comes from the language column alone, and the n-gram pass counts the documents. Languages without any text are still left out.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 242 -> 252 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1428 -> 1157 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 12.19 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 189 -> 140 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -112,30 +112,36 @@ def fit_languages(documents: DataFrame, ngrams: NGrams = NGrams(), smoothing: fl
     Rows with a null text, or a null or ``und`` language, teach nothing. Repeated rows count as often as they occur.
     The matrix must fit the session's broadcast budget.
     """
-    labelled = documents.where(F.col("text").isNotNull()).select(F.col("lang").cast("string"), "text")
-    labelled = labelled.where(F.col("lang") != UNDETERMINED)
+    named = documents.select(F.col("lang").cast("string"), "text").where(F.col("lang") != UNDETERMINED)
+    labelled = named.where(F.col("text").isNotNull())
     most = broadcast_budget(documents.sparkSession) // (4 << ngrams.bits)
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(most + 1))
-    if len(sizes) > most:
+    # Leaving out the languages without a text means reading all texts, so that is done only if the matrix needs it.
+    for rows in (named, labelled):
+        languages = [lang for (lang,) in rows.select("lang").distinct().orderBy("lang").take(most + 1)]
+        if len(languages) <= most:
+            break
+    else:
         raise ValueError(f"more than {most} languages: use fewer buckets or raise {BROADCAST_SETTING}")
-    languages = list(sizes)
+    # The cells of the matrix are followed by each language's number of texts.
     n_cells = len(languages) << ngrams.bits
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, alphabet = np.zeros(n_cells, np.int64), Alphabet()
+        totals, alphabet = np.zeros(n_cells + len(languages), np.int64), Alphabet()
         for batch in text_batches(batches):
             numbers = np.asarray(pc.index_in(batch["lang"], pa.array(languages)), np.min_scalar_type(n_cells))
+            np.add.at(totals[n_cells:], numbers, 1)
             for cells in ngrams.cells(Characters(decoded(batch["text"]), alphabet), numbers):
                 np.add.at(totals, cells, 1)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     counted = labelled.withColumn("text", utf8("text")).mapInArrow(count_task, "cell long, n long")
     cells = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.full((len(languages), 2**ngrams.bits), smoothing)
-    totals.reshape(-1)[cells["cell"].to_numpy()] += cells["n"].to_numpy()
+    totals = np.zeros(n_cells + len(languages))
+    totals[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    learned = np.flatnonzero(totals[n_cells:])
+    sizes, totals = totals[n_cells:][learned], totals[:n_cells].reshape(-1, 2**ngrams.bits)[learned] + smoothing
     log_likelihoods = np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32)
-    log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageModel(ngrams, languages, log_priors, log_likelihoods)
+    return LanguageModel(ngrams, [languages[n] for n in learned], np.log(sizes / sizes.sum()), log_likelihoods)
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:

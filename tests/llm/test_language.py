@@ -78,6 +78,26 @@ def test_a_matrix_beyond_the_broadcast_budget_is_refused(spark, tight_budget):
         fit_languages(documents_of(spark, [(1, "words")]))
 
 
+def test_listing_the_languages_reads_no_text(spark, tmp_path, monkeypatch):
+    documents_of(spark, awkward_rows()).write.parquet(str(tmp_path / "documents"))
+    documents = spark.read.parquet(str(tmp_path / "documents"))
+    plans, take = [], type(documents).take
+
+    def recording(frame, n_rows):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return take(frame, n_rows)
+
+    monkeypatch.setattr(type(documents), "take", recording)
+    assert fit_languages(documents).languages == ["de", "en"]
+    assert re.findall("ReadSchema: (.*)", "".join(plans)) == ["struct<lang:string>"]
+
+
+def test_languages_without_a_text_take_no_room_in_the_budget(spark, tight_budget):
+    textless = [(2, None, "de"), (3, None, "fr")]
+    assert fit_languages(documents_of(spark, [(1, "words", "en"), *textless]), NGrams(bits=6)).languages == ["en"]
+    assert fit_languages(documents_of(spark, textless[:1]), NGrams(bits=6)).languages == []
+
+
 def test_the_query_predicts_held_out_languages(spark, tiny_data):
     guessed = queries.language_id(spark, tiny_data).join(queries.load_table(spark, tiny_data, "documents"), "doc_id")
     rows = guessed.collect()
